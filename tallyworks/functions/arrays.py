@@ -31,3 +31,37 @@ def changes(values: Column) -> Column:
 def varies(values: Column) -> Column:
     """Whether the array holds at least two different values."""
     return F.array_min(values) < F.array_max(values)
+
+
+def centred(values: Column) -> Column:
+    """The values less their mean."""
+    return F.zip_with(values, F.array_repeat(array_mean(values), F.size(values)), lambda value, mean: value - mean)
+
+
+def autocorrelations(deviations: Column, lags: int) -> Column:
+    """For lags 1 to ``lags``: the sum of lagged products of centred values over their sum of squares."""
+
+    def lagged_products(lag: Column) -> Column:
+        pairs = F.greatest(F.size(deviations) - lag, F.lit(0))
+        return dot(F.slice(deviations, lag + 1, pairs), F.slice(deviations, 1, pairs))
+
+    products = F.transform(F.sequence(F.lit(1), F.lit(lags)), lagged_products)
+    return F.zip_with(products, F.array_repeat(dot(deviations, deviations), lags), F.try_divide)
+
+
+def partial_autocorrelations(acf: Column) -> Column:
+    """The last Yule-Walker coefficient of each order, by the Durbin-Levinson recursion."""
+
+    def add_lag(state: Column, correlation: Column) -> Column:
+        weights = state["weights"]
+        earlier = F.slice(acf, 1, F.size(weights))
+        partial = F.try_divide(correlation - dot(weights, F.reverse(earlier)), 1 - dot(weights, earlier))
+        adjusted = F.zip_with(weights, F.reverse(weights), lambda weight, mirror: weight - partial * mirror)
+        return F.struct(
+            F.concat(adjusted, F.array(partial)).alias("weights"),
+            F.concat(state["partials"], F.array(partial)).alias("partials"),
+        )
+
+    nothing = F.array().cast("array<double>")
+    start = F.struct(nothing.alias("weights"), nothing.alias("partials"))
+    return F.aggregate(acf, start, add_lag, lambda state: state["partials"])

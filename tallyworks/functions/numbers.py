@@ -1,5 +1,8 @@
 """Ratios, bins and number formats."""
 
+from collections.abc import Mapping
+from itertools import batched
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,17 @@ def ratio(part: Column, whole: Column) -> Column:
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of the named columns times their weights, a null counting as 0.
+
+    Terms are added in pairs, because a chain of hundreds makes the expression tree too deep.
+    """
+    terms = [f"coalesce(`{name}`, 0) * {float(weight)!r}D" for name, weight in weights.items()] or ["0D"]
+    while len(terms) > 1:
+        terms = [f"({' + '.join(pair)})" for pair in batched(terms, 2)]
+    return F.expr(terms[0])
+
+
 def finite(value: Column) -> Column:
     """The value, or null for NaN and infinities."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -38,13 +38,3 @@ def exclude_values(frame: DataFrame, column: str, values: Sequence, keep_null: b
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def unpivot_by_position(frame: DataFrame, columns: Sequence[str], keep: Sequence[str], position: str, value: str) -> DataFrame:
-    """One row per input row and column, which is identified by its place in ``columns``, from 0.
-
-    Grouping by a small integer is much cheaper than by a name; ``name_positions`` restores the
-    names once the rows have been aggregated.
-    """
-    quoted = ", ".join(f"`{name}`" for name in columns)
-    return frame.select(*keep, F.posexplode(F.expr(f"array({quoted})")).alias(position, value))

@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self._system.makeQualified(self._target).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._system.exists(self._target)
 
