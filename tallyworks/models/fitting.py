@@ -16,7 +16,8 @@ SERIES_PER_CHUNK = 192
 MAX_ITERATIONS = 80
 RELATIVE_TOLERANCE = 1e-6
 NUDGE = 1e-7
-DAMPING_TRIALS = np.array([[0.03], [1.0], [30.0]])
+# The steps tried in each iteration: a factor on the current damping, and one on the step's length.
+TRIALS = ((0.1, 2.5), (0.1, 1), (3, 0.55), (100, 1))
 # Keeps the likelihood of a perfect fit finite.
 SMALLEST_VARIANCE = 1e-12
 
@@ -79,6 +80,7 @@ def least_squares(
     parameters = starts.reshape(size, -1).clip(lower, upper)
     loss = sum_of_squares(errors_of(parameters[:, None], panel.take(owner)))[0]
     damping = np.full(owner.size, 0.01)
+    damping_factors, stretches = np.array(TRIALS).T[:, :, None]
     probes = NUDGE * np.eye(size, size + 1, 1)[:, :, None]
 
     moving = np.flatnonzero((loss > 0) & (loss < np.inf))
@@ -86,9 +88,9 @@ def least_squares(
         if not moving.size:
             break
         part, here, low, high = panel.take(owner[moving]), parameters[:, moving], lower[:, moving], upper[:, moving]
-        dampings = DAMPING_TRIALS * damping[moving]
+        dampings = damping_factors * damping[moving]
         steps = _damped_steps(errors_of(here[:, None] + probes, part), (here <= low).T, (here >= high).T, dampings)
-        trials = (here[:, None] + steps).clip(low[:, None], high[:, None])
+        trials = np.ascontiguousarray((here[:, None] + stretches * steps).clip(low[:, None], high[:, None]))
         losses = sum_of_squares(errors_of(trials, part))
 
         best = losses.argmin(axis=0), np.arange(moving.size)

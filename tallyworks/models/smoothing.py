@@ -1,5 +1,6 @@
 """Exponential smoothing in error-correction form (Hyndman, Koehler, Snyder and Grose, 2002)."""
 
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -7,11 +8,16 @@ from pyspark.sql import Column
 
 from tallyworks.models.fitting import Panel, least_squares, log_likelihood, series_function, side_by_side, sum_of_squares
 
+SEASONAL_FIT = "alpha double, beta double, gamma double, sse double, residuals array<double>, forecast array<double>"
 # Alpha, beta and gamma at which seasonal fits are tried first; the best few are then refined.
 SEASONAL_GRID = (*product((0.1, 0.3, 0.5, 0.7), (0, 0.01, 0.1), (0, 0.1, 0.3)), *product((0.02,), (0, 0.002), (0.2,)))
 REFINED_STARTS = 3
+UNIT, FREE = (0.0, 1.0), (-np.inf, np.inf)
 # The range of the factor by which a trend shrinks each day.
 TREND_DAMPING = {"none": (0.0, 0.0), "additive": (1.0, 1.0), "damped": (0.8, 0.98)}
+# Alpha, beta as a share of it, and damping from which non-seasonal fits start. They run from a level
+# that never moves to one that follows every value.
+TREND_STARTS = ((0, 0, 0.98), (0.03, 0.1, 0.98), (0.3, 0.6, 0.8), (1, 0, 0.8))
 
 
 def holt_winters(history: Column, steps: int, season: int, fixed: tuple[float, float, float] | None = None) -> Column:
@@ -19,8 +25,12 @@ def holt_winters(history: Column, steps: int, season: int, fixed: tuple[float, f
 
     The history must span two seasons, from which the starting states are taken.
     """
-    schema = "alpha double, beta double, gamma double, sse double, residuals array<double>, forecast array<double>"
-    return series_function(_holt_winters, schema, steps=steps, season=season, fixed=fixed)(history)
+    return series_function(_holt_winters, SEASONAL_FIT, steps=steps, season=season, fixed=fixed)(history)
+
+
+def seasonal_state_space(history: Column, steps: int, season: int) -> Column:
+    """The same model by maximum likelihood, in which the starting states are estimated too."""
+    return series_function(_state_space, SEASONAL_FIT, steps=steps, season=season)(history)
 
 
 def trend_smoothing(history: Column, error_type: Column, trend_type: Column, steps: int) -> Column:
@@ -29,58 +39,82 @@ def trend_smoothing(history: Column, error_type: Column, trend_type: Column, ste
     return series_function(_trend_smoothing, schema, steps=steps)(history, error_type, trend_type)
 
 
-def _predict(panel: Panel, alpha, beta, level, trend, damping=None, gamma=None, seasons=None) -> np.ndarray:
-    """One-step predictions. Beyond a series' end no error corrects them, so there they are its forecasts."""
-    level, trend = level + 0 * alpha, trend + 0 * alpha
-    predictions = np.empty((len(panel.values), *level.shape))
-    for day, (actual, observed) in enumerate(zip(*panel)):
+def _follow(misses: np.ndarray, observed: np.ndarray, state: np.ndarray, rates: np.ndarray, damping=None) -> None:
+    """Turn values into misses of the one-step prediction, moving the level and trend in ``state`` along.
+
+    Beyond a series' end its values are 0 and correct nothing, so there a miss is minus the forecast.
+    """
+    level, trend = state
+    for miss, seen in zip(misses, observed):
         if damping is not None:
             trend *= damping
         level += trend
-        predictions[day] = level if seasons is None else level + seasons[day % len(seasons)]
-        error = (actual - predictions[day]) * observed
-        level += alpha * error
-        trend += beta * error
-        if seasons is not None:
-            seasons[day % len(seasons)] += gamma * error
-    return predictions
+        miss -= level
+        state += rates * (miss * seen)
+
+
+def _from_first_value(panel: Panel) -> np.ndarray:
+    """The recursions are the same at any level, and lose no digits when they run near 0."""
+    return (panel.values - panel.values[0]) * panel.observed
+
+
+def _seasonal_misses(rates: np.ndarray, shifts: np.ndarray, panel: Panel, season: int) -> np.ndarray:
+    """``shifts``, unless empty, move the starting trend and each starting season."""
+    misses = _from_first_value(panel)[:, None] + np.zeros(rates[0].shape)
+    level = misses[:season].mean(axis=0)
+    state = np.array([level, (misses[season : 2 * season].mean(axis=0) - level) / season])
+    seasons = misses[:season] - level
+    if len(shifts):
+        unit = np.abs(_from_first_value(panel)).max(axis=0)
+        state[1] += shifts[0] * unit
+        seasons += shifts[1:] * unit
+    for start in range(0, len(misses), season):
+        cycle, observed = misses[start : start + season], panel.observed[start : start + season]
+        cycle -= seasons[: len(cycle)]
+        _follow(cycle, observed, state, rates[:2])
+        seasons[: len(cycle)] += rates[2] * cycle * observed[:, None]
+    return misses
+
 
+def _rates(shares: np.ndarray) -> np.ndarray:
+    """The search runs in the unit cube: beta is a share of alpha, and gamma of what alpha leaves."""
+    return np.array([shares[0], shares[0] * shares[1], (1 - shares[0]) * shares[2]])
 
-def _errors(panel: Panel, predictions: np.ndarray) -> np.ndarray:
-    return (panel.values[:, None] - predictions) * panel.observed[:, None]
+
+def _seasonal_errors(parameters: np.ndarray, panel: Panel, season: int) -> np.ndarray:
+    return _seasonal_misses(_rates(parameters), parameters[3:], panel, season) * panel.observed[:, None]
+
+
+def _best_shares(panel: Panel, season: int) -> np.ndarray:
+    grid = np.array([(alpha, beta / alpha, gamma / (1 - alpha)) for alpha, beta, gamma in SEASONAL_GRID]).T
+    losses = sum_of_squares(_seasonal_errors(grid[:, :, None] * panel.observed[0], panel, season))
+    starts = grid[:, losses.argsort(axis=0, kind="stable")[:REFINED_STARTS]]
+    return least_squares(partial(_seasonal_errors, season=season), panel, starts, np.reshape(UNIT, (2, 1, 1)))[0]
 
 
 def _holt_winters(histories: np.ndarray, steps: int, season: int, fixed: tuple | None) -> dict:
-    def predict(part: Panel, alpha, beta, gamma) -> np.ndarray:
-        level, later = part.values[:season].mean(axis=0), part.values[season : 2 * season].mean(axis=0)
-        seasons = (part.values[:season] - level)[:, None] + 0 * alpha
-        return _predict(part, alpha, beta, level, (later - level) / season, gamma=gamma, seasons=seasons)
-
-    def rates(shares: np.ndarray) -> np.ndarray:
-        # The search runs in the unit cube: beta is a share of alpha, and gamma of what alpha leaves.
-        return np.array([shares[0], shares[0] * shares[1], (1 - shares[0]) * shares[2]])
-
-    def errors_of(shares: np.ndarray, part: Panel) -> np.ndarray:
-        return _errors(part, predict(part, *rates(shares)))
-
-    everyone = np.ones(len(histories))
-    if fixed:
-        chosen = np.outer(fixed, everyone)
-    else:
-        panel, _ = side_by_side(histories)
-        grid = np.array([(alpha, beta / alpha, gamma / (1 - alpha)) for alpha, beta, gamma in SEASONAL_GRID]).T
-        promising = sum_of_squares(errors_of(grid[:, :, None] * everyone, panel)).argsort(axis=0, kind="stable")
-        unit_cube = np.array([0.0, 1.0])[:, None, None]
-        chosen = rates(least_squares(errors_of, panel, grid[:, promising[:REFINED_STARTS]], unit_cube)[0])
+    panel, _ = side_by_side(histories)
+    rates = np.outer(fixed, panel.observed[0]) if fixed else _rates(_best_shares(panel, season))
+    return _seasonal_fit(histories, rates, rates[:0], steps, season)
+
+
+def _state_space(histories: np.ndarray, steps: int, season: int) -> dict:
+    panel, _ = side_by_side(histories)
+    starts = np.pad(_best_shares(panel, season), ((0, 1 + season), (0, 0)))[:, None]
+    bounds = np.transpose([[UNIT] * 3 + [FREE] * (1 + season)])
+    parameters, _ = least_squares(partial(_seasonal_errors, season=season), panel, starts, bounds)
+    return _seasonal_fit(histories, _rates(parameters), parameters[3:], steps, season)
 
+
+def _seasonal_fit(histories: np.ndarray, rates: np.ndarray, shifts: np.ndarray, steps: int, season: int) -> dict:
     panel, lengths = side_by_side(histories, steps)
-    predictions = predict(panel, *chosen[:, None])
-    errors = _errors(panel, predictions)[:, 0]
+    paths = _seasonal_misses(rates[:, None], shifts[:, None], panel, season)[:, 0].T
+    residuals = [path[:length] for path, length in zip(paths, lengths)]
     return {
-        **dict(zip(("alpha", "beta", "gamma"), chosen)),
-        "sse": sum_of_squares(errors),
-        "residuals": [path[:length] for path, length in zip(errors.T, lengths)],
-        "forecast": [path[length : length + steps] for path, length in zip(predictions[:, 0].T, lengths)],
+        **dict(zip(("alpha", "beta", "gamma"), rates)),
+        "sse": [np.square(errors).sum() for errors in residuals],
+        "residuals": residuals,
+        "forecast": [values[0] - path[len(values) :][:steps] for values, path in zip(histories, paths)],
     }
 
 
@@ -94,40 +128,36 @@ def _trend_smoothing(histories: np.ndarray, error_types: np.ndarray, trend_types
             parameters[:, rows], loss[rows] = least_squares(errors_of, panel, *_trend_search(panel, trend_types[rows]))
 
     panel, lengths = side_by_side(scaled, steps)
-    paths = (_trend_predictions(parameters[:, None], panel)[:, 0] * scales).T
+    paths = ((panel.values[0] - _trend_misses(parameters[:, None], panel)[:, 0]) * scales).T
     fitted = np.isfinite(loss)
     return {
         "log_likelihood": np.where(fitted, log_likelihood(loss * scales**2 / lengths, lengths), np.nan),
-        "forecast": [path[length : length + steps] if ok else None for path, length, ok in zip(paths, lengths, fitted)],
+        "forecast": [path[length:][:steps] if ok else None for path, length, ok in zip(paths, lengths, fitted)],
     }
 
 
 def _trend_search(panel: Panel, trend_types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and bounds of alpha, beta as a share of it, the first level and trend, and the damping.
-
-    The starts run from a level that never moves to one that follows every value.
-    """
-    alphas = np.array([0.0, 0.1, 1.0])
-    recency = (1 - alphas[:, None]) ** np.arange(len(panel.values))[:, None, None] * panel.observed[:, None]
-    levels = (recency * panel.values[:, None]).sum(axis=0) / recency.sum(axis=0)
-    starts = np.array(np.broadcast_arrays(alphas[:, None], 0.02, levels, 0.0, 0.98))
-    limits = {
-        kind: ((0, 1), (0, 1), (-np.inf, np.inf), (-np.inf, np.inf), damping) for kind, damping in TREND_DAMPING.items()
-    }
-    return starts, np.array([limits[kind] for kind in trend_types]).T
+    """Starts and bounds of alpha, beta as a share of it, the first level and trend, and the damping."""
+    alphas, beta_shares, dampings = np.array(TREND_STARTS).T[:, :, None]
+    recency = (1 - alphas) ** np.arange(len(panel.values))[:, None, None] * panel.observed[:, None]
+    levels = (recency * _from_first_value(panel)[:, None]).sum(axis=0) / recency.sum(axis=0)
+    bounds = np.array([(UNIT, UNIT, FREE, FREE, TREND_DAMPING[kind]) for kind in trend_types]).T
+    return np.array(np.broadcast_arrays(alphas, beta_shares, levels, 0.0, dampings)), bounds
 
 
-def _trend_predictions(parameters: np.ndarray, panel: Panel) -> np.ndarray:
+def _trend_misses(parameters: np.ndarray, panel: Panel) -> np.ndarray:
     alpha, beta_share, level, trend, damping = parameters
-    return _predict(panel, alpha, alpha * beta_share, level, trend, damping)
+    misses = _from_first_value(panel)[:, None] + np.zeros(alpha.shape)
+    _follow(misses, panel.observed, np.array([level, trend]), np.array([alpha, alpha * beta_share]), damping)
+    return misses
 
 
 def _plain_errors(parameters: np.ndarray, panel: Panel) -> np.ndarray:
-    return _errors(panel, _trend_predictions(parameters, panel))
+    return _trend_misses(parameters, panel) * panel.observed[:, None]
 
 
 def _relative_errors(parameters: np.ndarray, panel: Panel) -> np.ndarray:
     """Relative errors times the predictions' geometric mean: their least squares maximise the likelihood."""
-    predictions = np.where(panel.observed[:, None], _trend_predictions(parameters, panel), 1)
-    typical = np.exp(np.log(predictions).sum(axis=0) / panel.observed.sum(axis=0))
-    return _errors(panel, predictions) * (typical / predictions)
+    errors = _plain_errors(parameters, panel)
+    predictions = np.where(panel.observed, panel.values, 1)[:, None] - errors
+    return errors / predictions * np.exp(np.log(predictions).sum(axis=0) / panel.observed.sum(axis=0))

@@ -5,10 +5,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyworks.functions.text import is_one_of
 
 
+def layout_of(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def conform(
     frame: DataFrame, layout: Mapping[str, str], renames: Mapping[str, str] | None = None, strict: bool = False
 ) -> DataFrame:

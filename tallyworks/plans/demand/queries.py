@@ -135,8 +135,8 @@ def forecast_ets_intervals(spark: SparkSession, data_dir: str, holdout: int = HO
 
 
 def smoothing_diagnostics(spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
-    """Rates, information criteria and residual checks of every subcategory's seasonal smoothing fit."""
-    return smoothing.holt_winters_summary(_subcategories(spark, data_dir), holdout, season)
+    """Rates, information criteria and residual checks of every subcategory's state-space fit."""
+    return smoothing.state_space_summary(_subcategories(spark, data_dir), holdout, season)
 
 
 def forecast_auto_ets(spark: SparkSession, data_dir: str, holdout: int = HORIZON) -> DataFrame:

@@ -1,10 +1,10 @@
 """Exponential smoothing of every series: Holt-Winters, prediction intervals and automatic choice."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import look_up
-from tallyworks.models.smoothing import holt_winters, trend_smoothing
+from tallyworks.models.smoothing import holt_winters, seasonal_state_space, trend_smoothing
 from tallyworks.plans.demand.diagnostics import with_information_criteria, with_residual_checks
 from tallyworks.plans.demand.histories import Histories, Split, at_step, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, SEASON, SHORTEST_TRAINING
@@ -26,17 +26,19 @@ def holt_winters_forecasts(
     histories: Histories, holdout: int = HORIZON, season: int = SEASON, fixed: tuple[float, float, float] | None = None
 ) -> DataFrame:
     """Each held-out day beside its forecast, with the smoothing rates and the training ``sse``."""
-    return _forecast_days(histories, holdout, season, fixed).drop("n_train")
+    model = holt_winters(F.col("train"), holdout, season, fixed)
+    return _forecast_days(seasonal_split(histories, holdout, season), model).drop("n_train")
 
 
 def prediction_intervals(histories: Histories, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
-    """Forecasts with 95% bounds. An error lives on in level, trend and season, so the bounds widen."""
+    """State-space forecasts with 95% bounds. An error lives on in level, trend and season, so the bounds widen."""
     age = F.col("step") - 1
     echo = F.col("alpha") + age * F.col("beta") + F.when(age % season == 0, F.col("gamma")).otherwise(0)
     spread = F.sum(F.when(age == 0, 1).otherwise(echo**2)).over(Window.partitionBy(*histories.keys).orderBy("step"))
     sigma2 = F.col("sse") / F.col("n_train")
+    model = seasonal_state_space(F.col("train"), holdout, season)
     return (
-        _forecast_days(histories, holdout, season)
+        _forecast_days(seasonal_split(histories, holdout, season), model)
         .withColumn("margin", NORMAL_97_5 * F.sqrt(sigma2 * spread))
         .select(
             *histories.keys,
@@ -52,15 +54,17 @@ def prediction_intervals(histories: Histories, holdout: int = HORIZON, season: i
     )
 
 
-def holt_winters_summary(histories: Histories, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
-    """Rates, information criteria and residual checks of the fit behind the forecasts and intervals."""
+def state_space_summary(histories: Histories, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
+    """Rates, information criteria and residual checks of the fit behind the intervals."""
     n_train, sigma2 = F.col("n_train"), F.col("sigma2")
     fits = (
-        _fits(histories, holdout, season)
+        _fits(seasonal_split(histories, holdout, season), seasonal_state_space(F.col("train"), holdout, season))
         .select(*histories.keys, "n_train", *RATES, (F.col("sse") / n_train).alias("sigma2"), "residuals")
         .withColumn("log_likelihood", -n_train / 2 * (F.log(2 * F.pi() * sigma2) + 1))
     )
-    return with_residual_checks(with_information_criteria(fits, F.lit(len(RATES) + 1), n_train)).drop("residuals")
+    # The rates, the starting seasons and trend, and the error variance.
+    n_params = F.lit(len(RATES) + season + 2)
+    return with_residual_checks(with_information_criteria(fits, n_params, n_train)).drop("residuals")
 
 
 def trend_candidates(split: Split, steps: int = HORIZON) -> DataFrame:
@@ -88,12 +92,11 @@ def automatic_smoothing(histories: Histories, holdout: int = HORIZON) -> DataFra
     )
 
 
-def _fits(histories: Histories, holdout: int, season: int, fixed: tuple | None = None) -> DataFrame:
-    rows = seasonal_split(histories, holdout, season).rows
-    return rows.withColumn("fit", holt_winters(F.col("train"), holdout, season, fixed)).select("*", "fit.*").drop("fit")
+def _fits(split: Split, model: Column) -> DataFrame:
+    return split.rows.withColumn("fit", model).select("*", "fit.*").drop("fit")
 
 
-def _forecast_days(histories: Histories, holdout: int, season: int, fixed: tuple | None = None) -> DataFrame:
-    return held_out_days(_fits(histories, holdout, season, fixed)).select(
-        *histories.keys, "step", "ds", "actual", at_step("forecast").alias("forecast"), *RATES, "sse", "n_train"
+def _forecast_days(split: Split, model: Column) -> DataFrame:
+    return held_out_days(_fits(split, model)).select(
+        *split.keys, "step", "ds", "actual", at_step("forecast").alias("forecast"), *RATES, "sse", "n_train"
     )

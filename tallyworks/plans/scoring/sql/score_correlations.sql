@@ -3,7 +3,7 @@ WITH names(name) AS (VALUES ('score'), ('vendor_score'), ('dpd_20_75')), long AS
     ON score, vendor_score, dpd_20_75 INTO NAME name VALUE v
 ), pairs AS (
     SELECT x.name AS row_name, y.name AS column_name, count(*) AS pair_count,
-        CASE WHEN min(x.v) < max(x.v) AND min(y.v) < max(y.v) THEN corr(x.v, y.v) END AS correlation
+        CASE WHEN min(x.v) < max(x.v) AND min(y.v) < max(y.v) THEN nullif(corr(x.v, y.v), 'NaN') END AS correlation
     FROM long AS x JOIN long AS y USING (application_id)
     GROUP BY 1, 2
 )

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tallyworks.operators.prepare import nan_to_null
+from tallyworks.operators.prepare import conform, layout_of, nan_to_null
 
 DIALECT = {
     "header": True,
@@ -12,6 +12,7 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 INDEX_HEADER = ""
 ROWS_PER_FILE = 1_000_000
 
@@ -35,8 +36,10 @@ def read_csv(
     Empty text and NaN become null, and ``index`` drops a leading unnamed column. A file whose text
     may hold ``line_breaks`` is read by one task; turn that off to split very large files.
     """
-    stored = StructType([StructField(INDEX_HEADER, StringType()), *schema]) if index else schema
-    rows = spark.read.options(
-        **DIALECT, multiLine=line_breaks, mode="FAILFAST", enforceSchema=False, positiveInf="Infinity", negativeInf="-Infinity"
-    ).csv(path, stored)
-    return nan_to_null(rows.selectExpr(*(f"`{name}`" for name in schema.names)))
+    # Pandas writes a column of whole numbers as 1.0 and 0.0 as soon as it has a gap.
+    small_integers = {field.name for field in schema if field.dataType == IntegerType()}
+    stored = [StructField(field.name, DoubleType()) if field.name in small_integers else field for field in schema]
+    if index:
+        stored.insert(0, StructField(INDEX_HEADER, StringType()))
+    reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, positiveInf="inf", negativeInf="-inf")
+    return conform(nan_to_null(reader.csv(path, StructType(stored))), layout_of(schema))

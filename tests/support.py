@@ -1,11 +1,71 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallyworks.sources import merging
+from tallyworks.sources.schemas import SCHEMAS
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_while_copying(table: str) -> AbstractContextManager:
+    """Stop merges into ``table`` at the worst moment: old rows gone, and only one new row written."""
+
+    def interrupted(write: Callable) -> Callable:
+        def write_partly(rows: DataFrame, output_dir: str, name: str, *partitioning):
+            if name != table:
+                return write(rows, output_dir, name, *partitioning)
+            write(rows.limit(1), output_dir, name, *partitioning)
+            raise Stopped
+
+        return write_partly
+
+    return mock.patch.multiple(
+        merging, write_table=interrupted(merging.write_table), write_partitions=interrupted(merging.write_partitions)
+    )
+
+
+def data_files(folder: Path) -> set[Path]:
+    """Every write gives its files new names, so equal sets mean that nothing was rewritten."""
+    return set(folder.rglob("*.parquet"))
+
+
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A small DataFrame from a schema in DDL and rows as tuples."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in ascending order with nulls first."""
+    rows = map(tuple, result.select(*columns or "*").collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def table_of(name: str, rows: list[dict]) -> pa.Table:
+    """An input table under its declared schema. Columns that a row leaves out are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        pq.write_table(table_of(name, rows), folder / f"{name}.parquet")
+    return str(folder)
 
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
