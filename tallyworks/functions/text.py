@@ -1,8 +1,7 @@
 """Matching and cutting product text."""
 
+import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +11,10 @@ def keyword_match(
     text: Column, all_of: Sequence[str] = (), any_of: Sequence[str] = (), none_of: Sequence[str] = ()
 ) -> Column:
     """Case-insensitive substring tests. Null text contains nothing, so the answer is never null."""
-    folded = F.lower(F.coalesce(text, F.lit("")))
-
-    def has(word: str) -> Column:
-        return folded.contains(word.lower())
-
-    tests = [*map(has, all_of), *(~has(word) for word in none_of)]
+    tests = [f"(?=.*{re.escape(word)})" for word in all_of] + [f"(?!.*{re.escape(word)})" for word in none_of]
     if any_of:
-        tests.append(reduce(or_, map(has, any_of)))
-    return reduce(and_, tests, F.lit(True))
+        tests.append(f"(?=.*(?:{'|'.join(map(re.escape, any_of))}))")
+    return F.coalesce(text, F.lit("")).rlike(r"(?isu)\A" + "".join(tests)) if tests else F.lit(True)
 
 
 def strip_size_suffix(article: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """The recursions of time-series models, as Arrow-batched column functions over one array per series.
 
-This is only what SQL cannot express. Spark builds and distributes the series, lists and chooses
-among candidate models, and derives criteria, intervals and diagnostics from the fits.
+This is only what SQL cannot express. Spark builds, splits and distributes the series, chooses among
+the fitted models, and derives errors, criteria, intervals and diagnostics from them.
 """
 
 import sys

@@ -11,7 +11,14 @@ from itertools import product
 import numpy as np
 from pyspark.sql import Column
 
-from tallyworks.models.fitting import SMALLEST_VARIANCE, Panel, least_squares, log_likelihood, series_function, side_by_side
+from tallyworks.models.fitting import (
+    SMALLEST_VARIANCE,
+    Panel,
+    least_squares,
+    log_likelihood,
+    series_function,
+    side_by_side,
+)
 
 LARGEST_PARTIAL = 0.999
 # How far the fitted mean may lie from the sample mean, in standard deviations.
@@ -28,12 +35,12 @@ def arima(history: Column, steps: Column, order: tuple[int, int, int]) -> Column
 
 
 def arima_likelihoods(history: Column, differences: Column, max_p: int, max_q: int) -> Column:
-    """The arrays ``p``, ``q`` and ``log_likelihood`` of all orders up to the given ones.
+    """An array of the ``p``, ``q`` and ``log_likelihood`` of all orders up to the given ones.
 
     Each order starts from the fits of the two orders just inside it, so it is never worse than they are.
     """
-    schema = "p array<int>, q array<int>, log_likelihood array<double>"
-    return series_function(_likelihoods, schema, max_p=max_p, max_q=max_q)(history, differences)
+    schema = "orders array<struct<p: int, q: int, log_likelihood: double>>"
+    return series_function(_likelihoods, schema, max_p=max_p, max_q=max_q)(history, differences)["orders"]
 
 
 def _polynomial(partials: np.ndarray) -> np.ndarray:
@@ -78,7 +85,9 @@ def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]
     starts = np.zeros((1 + p + q, 2, len(histories)))
     first_lags = [0, *[1] * (p > 0), *[1 + p] * (q > 0)]
     bounds = _bounds(differences, [True] * (p + q))
-    starts[first_lags, 1], _ = least_squares(partial(_errors, p=min(p, 1)), panel, starts[first_lags, :1], bounds[:, first_lags])
+    starts[first_lags, 1], _ = least_squares(
+        partial(_errors, p=min(p, 1)), panel, starts[first_lags, :1], bounds[:, first_lags]
+    )
     parameters, loss = least_squares(partial(_errors, p=p), panel, starts, bounds)
 
     means, variances = centres + scales * parameters[0], np.maximum(loss * scales**2 / lengths, SMALLEST_VARIANCE)
@@ -96,7 +105,9 @@ def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]
     }
 
 
-def _forecast(history: np.ndarray, residuals: np.ndarray, mean: float, ar: np.ndarray, ma: np.ndarray, steps: int, d: int):
+def _forecast(
+    history: np.ndarray, residuals: np.ndarray, mean: float, ar: np.ndarray, ma: np.ndarray, steps: int, d: int
+):
     padding = len(ar) + len(ma)
     path = np.pad(np.diff(history, d) - mean, (padding, steps))
     errors = np.pad(residuals, (padding, steps))
@@ -115,12 +126,17 @@ def _likelihoods(histories: np.ndarray, differences: np.ndarray, max_p: int, max
     fits, losses = {(0, 0): white_noise}, {(0, 0): (panel.values**2).sum(axis=0)}
     for lags in range(1, max_p + max_q + 1):
         orders = [(p, q) for p, q in product(range(max_p + 1), range(max_q + 1)) if p + q == lags]
-        starts = [np.stack([fits.get(inner, white_noise) for inner in ((p - 1, q), (p, q - 1))], axis=1) for p, q in orders]
+        starts = [
+            np.stack([fits.get(inner, white_noise) for inner in ((p - 1, q), (p, q - 1))], axis=1) for p, q in orders
+        ]
         bounds = [_bounds(differences, [*(np.arange(max_p) < p), *(np.arange(max_q) < q)]) for p, q in orders]
         copies = panel.take(np.tile(np.arange(count), len(orders)))
         parameters, loss = least_squares(partial(_errors, p=max_p), copies, np.dstack(starts), np.dstack(bounds))
         fits.update(zip(orders, np.hsplit(parameters, len(orders))))
         losses.update(zip(orders, np.split(loss, len(orders))))
     likelihoods = log_likelihood(np.array(list(losses.values())) * scales**2 / lengths, lengths)
-    p_values, q_values = np.array(list(losses), dtype=np.int32).T
-    return {"p": [p_values] * count, "q": [q_values] * count, "log_likelihood": list(likelihoods.T)}
+    return {
+        "orders": [
+            [{"p": p, "q": q, "log_likelihood": value} for (p, q), value in zip(losses, row)] for row in likelihoods.T
+        ]
+    }

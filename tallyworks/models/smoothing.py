@@ -6,7 +6,14 @@ from itertools import product
 import numpy as np
 from pyspark.sql import Column
 
-from tallyworks.models.fitting import Panel, least_squares, log_likelihood, series_function, side_by_side, sum_of_squares
+from tallyworks.models.fitting import (
+    Panel,
+    least_squares,
+    log_likelihood,
+    series_function,
+    side_by_side,
+    sum_of_squares,
+)
 
 SEASONAL_FIT = "alpha double, beta double, gamma double, sse double, residuals array<double>, forecast array<double>"
 # Alpha, beta and gamma at which seasonal fits are tried first; the best few are then refined.
@@ -33,10 +40,14 @@ def seasonal_state_space(history: Column, steps: int, season: int) -> Column:
     return series_function(_state_space, SEASONAL_FIT, steps=steps, season=season)(history)
 
 
-def trend_smoothing(history: Column, error_type: Column, trend_type: Column, steps: int) -> Column:
-    """A non-seasonal model of maximum likelihood, starting states included. A failed fit gives nulls."""
-    schema = "log_likelihood double, forecast array<double>"
-    return series_function(_trend_smoothing, schema, steps=steps)(history, error_type, trend_type)
+def trend_smoothing(history: Column, steps: int) -> Column:
+    """An array of all non-seasonal models, each of maximum likelihood, starting states included.
+
+    Multiplicative errors are tried only if all values are positive. A failed fit has no likelihood
+    and no forecast.
+    """
+    model = "error_type: string, trend_type: string, log_likelihood: double, forecast: array<double>"
+    return series_function(_trend_smoothing, f"models array<struct<{model}>>", steps=steps)(history)["models"]
 
 
 def _follow(misses: np.ndarray, observed: np.ndarray, state: np.ndarray, rates: np.ndarray, damping=None) -> None:
@@ -118,22 +129,26 @@ def _seasonal_fit(histories: np.ndarray, rates: np.ndarray, shifts: np.ndarray,
     }
 
 
-def _trend_smoothing(histories: np.ndarray, error_types: np.ndarray, trend_types: np.ndarray, steps: int) -> dict:
+def _trend_smoothing(histories: np.ndarray, steps: int) -> dict:
     scales = np.array([values.std() or 1.0 for values in histories])
-    scaled = histories / scales
-    parameters, loss = np.empty((5, len(scaled))), np.empty(len(scaled))
-    for error_type, errors_of in (("additive", _plain_errors), ("multiplicative", _relative_errors)):
-        if (rows := error_types == error_type).any():
-            panel, _ = side_by_side(scaled[rows])
-            parameters[:, rows], loss[rows] = least_squares(errors_of, panel, *_trend_search(panel, trend_types[rows]))
-
-    panel, lengths = side_by_side(scaled, steps)
-    paths = ((panel.values[0] - _trend_misses(parameters[:, None], panel)[:, 0]) * scales).T
-    fitted = np.isfinite(loss)
-    return {
-        "log_likelihood": np.where(fitted, log_likelihood(loss * scales**2 / lengths, lengths), np.nan),
-        "forecast": [path[length:][:steps] if ok else None for path, length, ok in zip(paths, lengths, fitted)],
-    }
+    everyone, positive = np.arange(len(histories)), np.flatnonzero([values.min() > 0 for values in histories])
+    families = {"additive": (everyone, _plain_errors), "multiplicative": (positive, _relative_errors)}
+    models = [[] for _ in histories]
+    for error_type, (eligible, errors_of) in families.items():
+        if not eligible.size:
+            continue
+        owners, trend_types = map(np.array, zip(*product(eligible, TREND_DAMPING)))
+        scaled = histories[owners] / scales[owners]
+        panel, lengths = side_by_side(scaled)
+        parameters, loss = least_squares(errors_of, panel, *_trend_search(panel, trend_types))
+        likelihoods = log_likelihood(loss * scales[owners] ** 2 / lengths, lengths)
+        paths = panel.values[0] - _trend_misses(parameters[:, None], side_by_side(scaled, steps)[0])[:, 0]
+        for owner, trend_type, likelihood, path, length in zip(owners, trend_types, likelihoods, paths.T, lengths):
+            model = {"error_type": error_type, "trend_type": str(trend_type)}
+            if np.isfinite(likelihood):
+                model |= {"log_likelihood": likelihood, "forecast": path[length:][:steps] * scales[owner]}
+            models[owner].append(model)
+    return {"models": models}
 
 
 def _trend_search(panel: Panel, trend_types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -25,7 +25,9 @@ def as_of_days(events: DataFrame, event_day: str, period: Period, day: str, tole
     gathered, so the work after the scan is bounded by the calendar. Joining on the result turns an
     as-of lookup into an equi-join.
     """
-    calendar = events.agg(F.collect_set(event_day).alias("dates")).select("dates", F.explode(period.each_day()).alias(day))
+    calendar = events.agg(F.collect_set(event_day).alias("dates")).select(
+        "dates", F.explode(period.each_day()).alias(day)
+    )
     latest = F.array_max(F.filter("dates", lambda candidate: candidate <= F.col(day)))
     if tolerance is not None:
         latest = F.when(F.datediff(day, latest) <= tolerance, latest)

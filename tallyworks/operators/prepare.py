@@ -10,6 +10,11 @@ from pyspark.sql.types import StructType
 from tallyworks.functions.text import is_one_of
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names as SQL identifiers."""
+    return [f"`{name}`" for name in names]
+
+
 def layout_of(schema: StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
 
@@ -21,7 +26,9 @@ def conform(
     frame = frame.withColumnsRenamed(dict(renames)) if renames else frame
     present = set(frame.columns)
     sources = {name: f"`{name}`" if strict or name in present else "null" for name in layout}
-    return frame.selectExpr(*(f"cast({sources[name]} as {data_type}) as `{name}`" for name, data_type in layout.items()))
+    return frame.selectExpr(
+        *(f"cast({sources[name]} as {data_type}) as `{name}`" for name, data_type in layout.items())
+    )
 
 
 def nan_to_null(frame: DataFrame) -> DataFrame:
@@ -43,3 +50,20 @@ def exclude_values(frame: DataFrame, column: str, values: Sequence, keep_null: b
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that one of them lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
+
+
+def count_combinations(frame: DataFrame, often_null: Sequence[str] = ()) -> DataFrame:
+    """The distinct rows of a frame of numbers and flags, each with its count ``n``.
+
+    Spark's fast aggregation map takes only keys without nulls, so each of the ``often_null`` columns
+    is grouped as a flag and a filled value.
+    """
+    types = dict(frame.dtypes)
+    flags = {name: f"_has_{name}" for name in often_null}
+    filled = frame.withColumns(
+        {name: F.coalesce(name, F.lit(0).cast(types[name])) for name in flags}
+        | {flag: F.col(name).isNotNull() for name, flag in flags.items()}
+    )
+    counts = filled.groupBy(*filled.columns).agg(F.count("*").alias("n"))
+    restored = {name: F.when(F.col(flag), F.col(name)) for name, flag in flags.items()}
+    return counts.withColumns(restored).drop(*flags.values())

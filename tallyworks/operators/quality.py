@@ -20,7 +20,9 @@ def reconcile_totals(origins: Mapping[str, DataFrame], report: DataFrame, places
     amounts = stack([report.select(*origins), *sources])
     pairs = [
         F.struct(
-            F.lit(name).alias("measure"), F.col(f"source_{name}").alias("source_total"), F.col(name).alias("report_total")
+            F.lit(name).alias("measure"),
+            F.col(f"source_{name}").alias("source_total"),
+            F.col(name).alias("report_total"),
         )
         for name in origins
     ]

@@ -27,6 +27,11 @@ def fill_missing_days(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def days_in_order() -> Column:
+    """An aggregate that gathers a series' (ds, y) pairs, oldest first."""
+    return F.sort_array(F.collect_list(F.struct("ds", "y")))
+
+
 def pack(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series: its ``first_day``, its length ``n`` and its ``values``, with 0 for missing days."""
     days = F.col("_days")
@@ -41,7 +46,7 @@ def pack(observed: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(
             F.min("ds").alias("first_day"),
             (F.datediff(F.max("ds"), F.min("ds")) + 1).alias("n"),
-            F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("_days"),
+            days_in_order().alias("_days"),
         )
         .select(*keys, "first_day", "n", values.alias("values"))
     )
@@ -51,7 +56,9 @@ def difference(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each day but the first with its ``difference`` from the day before, and the series' ``first_value``."""
     in_time = _in_time(keys)
     changed = {"difference": F.col("y") - F.lag("y").over(in_time), "first_value": F.first("y").over(_so_far(keys))}
-    return series.withColumns({**changed, "_day": F.row_number().over(in_time)}).where(F.col("_day") > 1).drop("_day", "y")
+    return series.withColumns(
+        {**changed, "_day": F.row_number().over(in_time)}
+    ).where(F.col("_day") > 1).drop("_day", "y")
 
 
 def undifference(differences: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +103,9 @@ def with_split_roles(series: DataFrame, keys: Sequence[str], fraction: float, sk
     numbered = series.withColumns(
         {
             "day_no": F.count("*").over(_so_far(keys)) - 1,
-            "_length": F.count("*").over(_in_time(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_length": F.count("*").over(
+                _in_time(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            ),
         }
     )
     by_fraction = F.when(day_no >= fraction_cut(length, fraction), "test").when(day_no < skip, "skipped")

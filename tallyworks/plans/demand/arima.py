@@ -1,12 +1,12 @@
 """ARIMA for every series: fits of a given order, their forecasts and diagnostics, and an order search."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import array_mean, changes
 from tallyworks.models.arima import arima, arima_likelihoods
 from tallyworks.models.unit_root import dickey_fuller
-from tallyworks.plans.demand.diagnostics import with_information_criteria, with_residual_checks
+from tallyworks.plans.demand.diagnostics import information_criteria, with_residual_checks
 from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
 from tallyworks.plans.demand.settings import ARIMA_ORDER, LARGEST_SEARCHED_ORDER, STATIONARY_BELOW
 from tallyworks.sources.tables import write_table
@@ -42,11 +42,20 @@ def arima_summary(histories: Histories, order: Order = ARIMA_ORDER) -> DataFrame
     """Parameters, information criteria and residual checks of every series' fit."""
     p, d, q = order
     n_params = _parameter_count(F.lit(p), F.lit(d), F.lit(q))
-    fits = with_information_criteria(fit_arima(histories, order), n_params, F.size("residuals"))
+    criteria = information_criteria(F.col("log_likelihood"), n_params, F.size("residuals"))
+    fits = fit_arima(histories, order).withColumns(criteria)
     coefficients = ["ar_coefficients", "ma_coefficients"] if p else ["ma_coefficients"]
     return with_residual_checks(
         fits.select(
-            *histories.keys, "n_train", "fitted_mean", "sigma2", *coefficients, "log_likelihood", "aic", "bic", "residuals"
+            *histories.keys,
+            "n_train",
+            "fitted_mean",
+            "sigma2",
+            *coefficients,
+            "log_likelihood",
+            "aic",
+            "bic",
+            "residuals",
         )
     )
 
@@ -58,25 +67,30 @@ def search_orders(
 
     A series is differenced until the unit-root test finds it stationary, at most twice.
     """
-    train = F.col("train")
-    d = F.coalesce(
-        F.when(F.col("level_test.statistic") < STATIONARY_BELOW, 0),
-        F.when(F.col("change_test.statistic") < STATIONARY_BELOW, 1),
+    train, d = F.col("train"), F.col("d")
+    differences = F.coalesce(
+        F.when(dickey_fuller(train)["statistic"] < STATIONARY_BELOW, 0),
+        F.when(dickey_fuller(changes(train))["statistic"] < STATIONARY_BELOW, 1),
         F.lit(2),
     )
-    orders = (
-        histories.split_by_fraction()
-        .varying()
-        .rows.withColumns({"level_test": dickey_fuller(train), "change_test": dickey_fuller(changes(train))})
-        .withColumn("d", d)
-        .withColumn("fits", arima_likelihoods(train, F.col("d"), max_p, max_q))
-        .select(*histories.keys, "d", "n_train", F.inline(F.arrays_zip("fits.p", "fits.q", "fits.log_likelihood")))
-        .withColumn("n_params", _parameter_count(F.col("p"), F.col("d"), F.col("q")))
-    )
-    best_first = Window.partitionBy(*histories.keys).orderBy(F.asc_nulls_last("aic"), "n_params", "p")
-    chosen = (F.row_number().over(best_first) == 1).alias("chosen")
-    return with_information_criteria(orders, F.col("n_params"), F.col("n_train") - F.col("d")).select(
-        *histories.keys, "p", "q", "d", "n_train", "n_params", "log_likelihood", "aic", chosen
+
+    def scored(order: Column) -> Column:
+        n_params = _parameter_count(order["p"], d, order["q"])
+        aic = information_criteria(order["log_likelihood"], n_params, F.col("n_train") - d)["aic"]
+        return F.struct(aic.alias("aic"), n_params.alias("n_params"), order.alias("order"))
+
+    series = histories.split_by_fraction().varying().rows.withColumn("d", differences)
+    ranked = series.withColumn("ranked", F.sort_array(F.transform(arima_likelihoods(train, d, max_p, max_q), scored)))
+    return ranked.select("*", F.posexplode_outer("ranked").alias("place", "fit")).select(
+        *histories.keys,
+        "fit.order.p",
+        "fit.order.q",
+        "d",
+        "n_train",
+        "fit.n_params",
+        "fit.order.log_likelihood",
+        "fit.aic",
+        (F.col("place") == 0).alias("chosen"),
     )
 
 

@@ -8,7 +8,7 @@ from tallyworks.plans.demand.accuracy import best_model, error_measures
 from tallyworks.plans.demand.baselines import BASELINES, baseline_paths
 from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, SEASON
-from tallyworks.plans.demand.smoothing import seasonal_split, trend_candidates
+from tallyworks.plans.demand.smoothing import ranked_trend_models, seasonal_split
 from tallyworks.sources.tables import write_table
 
 MODELS = (*BASELINES, "holt_winters", "auto_ets")
@@ -20,11 +20,12 @@ def held_out_forecasts(histories: Histories, holdout: int = HORIZON, season: int
     Every model adds its forecasts to the series' own row, so they meet without a join.
     """
     train = F.col("train")
-    paths = (
-        trend_candidates(seasonal_split(histories, holdout, season), holdout)
-        .where("chosen")
-        .withColumnRenamed("forecast", "auto_ets")
-        .withColumns({"holt_winters": holt_winters(train, holdout, season)["forecast"], **baseline_paths(train, holdout, season)})
+    paths = seasonal_split(histories, holdout, season).rows.withColumns(
+        {
+            **baseline_paths(train, holdout, season),
+            "holt_winters": holt_winters(train, holdout, season)["forecast"],
+            "auto_ets": ranked_trend_models(train, holdout)[0]["model"]["forecast"],
+        }
     )
     forecasts = (at_step(model).alias(model) for model in MODELS)
     return held_out_days(paths).select(*histories.keys, "n_train", "step", "ds", "actual", *forecasts)

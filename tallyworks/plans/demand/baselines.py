@@ -36,7 +36,9 @@ def baseline_backtest(histories: Histories, holdout: int = HORIZON, season: int
     split = histories.hold_out(holdout)
     days = held_out_days(split.rows.withColumns(baseline_paths(F.col("train"), holdout, season)))
     scores = [
-        F.struct(F.lit(name).alias("model"), *(value.alias(kind) for kind, value in error_measures(at_step(name)).items()))
+        F.struct(
+            F.lit(name).alias("model"), *(value.alias(kind) for kind, value in error_measures(at_step(name)).items())
+        )
         for name in BASELINES
     ]
     winner = best_model({name: F.round(F.col("scores")[place]["mae"], 9) for place, name in enumerate(BASELINES)})

@@ -37,10 +37,9 @@ def partial_autocorrelation(histories: Histories, lags: int = CORRELATION_LAGS)
     return _with_band(rows, histories, "pacf", 1 / F.col("changes"))
 
 
-def with_information_criteria(fits: DataFrame, n_params: Column, count: Column) -> DataFrame:
-    """Add ``aic`` and ``bic`` to rows that hold the ``log_likelihood`` of ``count`` observations."""
-    deviance = -2 * F.col("log_likelihood")
-    return fits.withColumns({"aic": 2 * n_params + deviance, "bic": n_params * F.log(count) + deviance})
+def information_criteria(log_likelihood: Column, n_params: Column, count: Column) -> dict[str, Column]:
+    """The ``aic`` and ``bic`` of a model that was fitted to ``count`` observations."""
+    return {"aic": 2 * n_params - 2 * log_likelihood, "bic": n_params * F.log(count) - 2 * log_likelihood}
 
 
 def with_residual_checks(fits: DataFrame, lags: int = CORRELATION_LAGS) -> DataFrame:

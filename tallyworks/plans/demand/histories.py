@@ -33,8 +33,13 @@ class Histories:
 
     @classmethod
     def of(cls, days: DataFrame, keys: Sequence[str]) -> "Histories":
-        """From at most one row of ``ds`` and ``y`` per series and day. This is the only shuffle the models need."""
-        return cls(pack(spread(days, *keys), keys), tuple(keys))
+        """From at most one row of ``ds`` and ``y`` per series and day."""
+        return cls(pack(days, keys), tuple(keys))
+
+    @classmethod
+    def for_fitting(cls, days: DataFrame, keys: Sequence[str]) -> "Histories":
+        """The same, shared out over all cores by the shuffle that gathers the series."""
+        return cls.of(spread(days, *keys), keys)
 
     def hold_out(self, days: int = HORIZON, shortest_training: int = SHORTEST_TRAINING) -> Split:
         """Test on each series' last ``days``. Series that leave too little to train on are dropped."""

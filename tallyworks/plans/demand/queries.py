@@ -21,7 +21,7 @@ from tallyworks.plans.demand.settings import (
 )
 from tallyworks.plans.demand.study import run_demand_study
 from tallyworks.runtime import output_folder
-from tallyworks.sources.tables import read_table
+from tallyworks.sources.tables import read_table, write_table
 
 BY_SUBCATEGORY = ("subcategory",)
 STOCK_DAY = date(2024, 11, 30)
@@ -51,10 +51,16 @@ def sales_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.features(_sales(spark, data_dir))
 
 
-def seasonal_expected_demand(spark: SparkSession, data_dir: str, base: float = sales.BASE_ORDERS) -> DataFrame:
-    """Expected orders for every product and day, from the monthly profile of its subcategory."""
+def seasonal_expected_demand(
+    spark: SparkSession, data_dir: str, base: float = sales.BASE_ORDERS, output_dir: str | None = None
+) -> DataFrame:
+    """Expected orders for every product and day, from the monthly profile of its subcategory.
+
+    The profile is stored first. Its size is then known, and while it is small the sales need no shuffle.
+    """
     rows = _sales(spark, data_dir)
-    return sales.expected_orders(rows, sales.monthly_profile(rows), base)
+    profile = write_table(sales.monthly_profile(rows), output_folder(spark, output_dir), "monthly_profile")
+    return sales.expected_orders(rows, profile, base)
 
 
 def stock_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,9 @@ def forecast_baselines(spark: SparkSession, data_dir: str, steps: int = HORIZON,
     return baselines.baseline_forecasts(_products(spark, data_dir), steps, season)
 
 
-def sku_baseline_backtest(spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
+def sku_baseline_backtest(
+    spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON
+) -> DataFrame:
     """The three baselines scored on every product's hold-out, with the best marked."""
     return baselines.baseline_backtest(_products(spark, data_dir), holdout, season)
 
@@ -124,17 +132,23 @@ def holt_winters_fixed(
     return smoothing.holt_winters_forecasts(_subcategories(spark, data_dir), fixed=rates).drop(*smoothing.RATES)
 
 
-def forecast_holt_winters(spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
+def forecast_holt_winters(
+    spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON
+) -> DataFrame:
     """Holt-Winters forecasts of every subcategory's hold-out, with rates fitted by least squares."""
     return smoothing.holt_winters_forecasts(_subcategories(spark, data_dir), holdout, season)
 
 
-def forecast_ets_intervals(spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
+def forecast_ets_intervals(
+    spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON
+) -> DataFrame:
     """Forecasts of every subcategory's hold-out with 95% prediction intervals."""
     return smoothing.prediction_intervals(_subcategories(spark, data_dir), holdout, season)
 
 
-def smoothing_diagnostics(spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
+def smoothing_diagnostics(
+    spark: SparkSession, data_dir: str, holdout: int = HORIZON, season: int = SEASON
+) -> DataFrame:
     """Rates, information criteria and residual checks of every subcategory's state-space fit."""
     return smoothing.state_space_summary(_subcategories(spark, data_dir), holdout, season)
 
@@ -163,7 +177,7 @@ def _series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _subcategories(spark: SparkSession, data_dir: str) -> Histories:
-    return Histories.of(sales.group_days(_sales(spark, data_dir), *BY_SUBCATEGORY), BY_SUBCATEGORY)
+    return Histories.for_fitting(sales.group_days(_sales(spark, data_dir), *BY_SUBCATEGORY), BY_SUBCATEGORY)
 
 
 def _products(spark: SparkSession, data_dir: str) -> Histories:

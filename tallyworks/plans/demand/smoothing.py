@@ -1,11 +1,11 @@
 """Exponential smoothing of every series: Holt-Winters, prediction intervals and automatic choice."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.text import look_up
 from tallyworks.models.smoothing import holt_winters, seasonal_state_space, trend_smoothing
-from tallyworks.plans.demand.diagnostics import with_information_criteria, with_residual_checks
+from tallyworks.plans.demand.diagnostics import information_criteria, with_residual_checks
 from tallyworks.plans.demand.histories import Histories, Split, at_step, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, SEASON, SHORTEST_TRAINING
 
@@ -32,14 +32,11 @@ def holt_winters_forecasts(
 
 def prediction_intervals(histories: Histories, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
     """State-space forecasts with 95% bounds. An error lives on in level, trend and season, so the bounds widen."""
-    age = F.col("step") - 1
-    echo = F.col("alpha") + age * F.col("beta") + F.when(age % season == 0, F.col("gamma")).otherwise(0)
-    spread = F.sum(F.when(age == 0, 1).otherwise(echo**2)).over(Window.partitionBy(*histories.keys).orderBy("step"))
     sigma2 = F.col("sse") / F.col("n_train")
     model = seasonal_state_space(F.col("train"), holdout, season)
     return (
         _forecast_days(seasonal_split(histories, holdout, season), model)
-        .withColumn("margin", NORMAL_97_5 * F.sqrt(sigma2 * spread))
+        .withColumn("margin", NORMAL_97_5 * F.sqrt(sigma2 * _variance_growth(season)))
         .select(
             *histories.keys,
             "step",
@@ -64,34 +61,54 @@ def state_space_summary(histories: Histories, holdout: int = HORIZON, season: in
     )
     # The rates, the starting seasons and trend, and the error variance.
     n_params = F.lit(len(RATES) + season + 2)
-    return with_residual_checks(with_information_criteria(fits, n_params, n_train)).drop("residuals")
+    criteria = information_criteria(F.col("log_likelihood"), n_params, n_train)
+    return with_residual_checks(fits.withColumns(criteria)).drop("residuals")
 
 
-def trend_candidates(split: Split, steps: int = HORIZON) -> DataFrame:
-    """The split's rows once per non-seasonal model, fitted; ``chosen`` marks each series' lowest BIC.
+def ranked_trend_models(history: Column, steps: int = HORIZON) -> Column:
+    """An array of each non-seasonal ``model`` with its ``bic`` and ``n_params``, best first and failed last."""
 
-    Multiplicative errors are tried only where all training values are positive.
-    """
-    additive_only, both = F.lit(["additive"]), F.lit(["additive", "multiplicative"])
-    fitted = (
-        split.rows.withColumn("error_type", F.explode(F.when(F.array_min("train") > 0, both).otherwise(additive_only)))
-        .withColumn("trend_type", F.explode(F.lit(list(TREND_PARAMETERS))))
-        .withColumn("fit", trend_smoothing(F.col("train"), F.col("error_type"), F.col("trend_type"), steps))
-        .select("*", "fit.*", look_up(F.col("trend_type"), TREND_PARAMETERS).alias("n_params"))
-        .drop("fit")
-    )
-    best_first = Window.partitionBy(*split.keys).orderBy(F.asc_nulls_last("bic"), "n_params", "error_type")
-    scored = with_information_criteria(fitted, F.col("n_params"), F.col("n_train"))
-    return scored.withColumn("chosen", F.row_number().over(best_first) == 1)
+    def scored(model: Column) -> Column:
+        n_params = look_up(model["trend_type"], TREND_PARAMETERS)
+        bic = information_criteria(model["log_likelihood"], n_params, F.size(history))["bic"]
+        return F.struct(
+            bic.isNull().alias("failed"), bic.alias("bic"), n_params.alias("n_params"), model.alias("model")
+        )
+
+    return F.sort_array(F.transform(trend_smoothing(history, steps), scored))
 
 
 def automatic_smoothing(histories: Histories, holdout: int = HORIZON) -> DataFrame:
-    """Every non-seasonal candidate of every series that varies, with its BIC and forecasts."""
-    return trend_candidates(histories.hold_out(holdout).varying(), holdout).select(
-        *histories.keys, "error_type", "trend_type", "n_train", "n_params", "log_likelihood", "bic", "forecast", "chosen"
+    """Every non-seasonal model of every series that varies, with its forecasts; ``chosen`` marks the lowest BIC."""
+    series = histories.hold_out(holdout).varying().rows.withColumn(
+        "ranked", ranked_trend_models(F.col("train"), holdout)
+    )
+    return series.select("*", F.posexplode_outer("ranked").alias("place", "fit")).select(
+        *histories.keys,
+        "fit.model.error_type",
+        "fit.model.trend_type",
+        "n_train",
+        "fit.n_params",
+        "fit.model.log_likelihood",
+        "fit.bic",
+        "fit.model.forecast",
+        (F.col("place") == 0).alias("chosen"),
     )
 
 
+def _variance_growth(season: int) -> Column:
+    """The variance at ``step`` over that of one step.
+
+    An error that is j days old has moved the forecast by alpha + j * beta, and by gamma more if j is
+    a whole number of seasons. This is 1 plus the sum of those squares, in closed form.
+    """
+    alpha, beta, gamma = map(F.col, RATES)
+    days = F.col("step") - 1.0
+    seasons = F.floor(days / season)
+    daily = days * (alpha**2 + alpha * beta * (days + 1) + beta**2 * (days + 1) * (2 * days + 1) / 6)
+    return 1 + daily + gamma * seasons * (2 * alpha + gamma + beta * season * (seasons + 1))
+
+
 def _fits(split: Split, model: Column) -> DataFrame:
     return split.rows.withColumn("fit", model).select("*", "fit.*").drop("fit")
 

@@ -20,7 +20,7 @@ def run_demand_study(daily_sales: DataFrame, output_dir: str, key: str = "subcat
     The sales are summed into series once; all tests and models read that much smaller table.
     """
     series = write_table(fill_missing_days(sales.group_days(daily_sales, key), [key]), output_dir, "demand_series")
-    histories = Histories.of(series, [key])
+    histories = Histories.for_fitting(series, [key])
     results = {
         "arima_order_selection": lambda: arima.search_orders(histories),
         "demand_forecast_backtest": lambda: backtest.compare_models(histories, output_dir),

@@ -68,4 +68,6 @@ def _campaign_totals(stats: DataFrame, campaigns: DataFrame, time: str) -> DataF
     owners = campaigns.groupBy("external_id").agg(F.min("organization_id").alias("owner"))
     summed = stats.groupBy(time, "external_id", "sku").agg(*totals({"spend": "stat_sum"}, MONEY), *totals(REACH, UNITS))
     org = look_up(F.col("owner"), ORGANISATIONS, UNKNOWN_CAMPAIGN_OWNER)
-    return summed.join(owners, "external_id", "left").select(time, "external_id", "sku", org.alias("org"), "spend", *REACH)
+    return summed.join(owners, "external_id", "left").select(
+        time, "external_id", "sku", org.alias("org"), "spend", *REACH
+    )

@@ -43,7 +43,14 @@ def record_checks(reports: Sequence[Report], output_dir: str, name: str) -> None
         checks = stack(reconcile(report, [report.revenue]) for report in reports)
         for check in write_table(checks, output_dir, f"{name}_revenue_check").collect():
             level = logging.INFO if check.balanced else logging.WARNING
-            log.log(level, "%s from %s: %s differs from its source by %s", check.mp, check.period_start, check.measure, check.gap)
+            log.log(
+                level,
+                "%s from %s: %s differs from its source by %s",
+                check.mp,
+                check.period_start,
+                check.measure,
+                check.gap,
+            )
 
     def list_repeats() -> None:
         repeats = write_table(repeated_articles(reports), output_dir, f"{name}_repeated_articles").count()
@@ -76,5 +83,9 @@ def off_platform_fates(
     return (
         per_sku.join(reported, "sku", "left")
         .groupBy("sheet", fate.alias("fate"))
-        .agg(F.sum("row_count").alias("row_count"), F.count("sku").alias("sku_count"), total("amount", MONEY).alias("amount"))
+        .agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("sku").alias("sku_count"),
+            total("amount", MONEY).alias("amount"),
+        )
     )

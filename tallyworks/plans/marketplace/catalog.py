@@ -74,6 +74,12 @@ def complete_cards(pages: DataFrame) -> DataFrame:
     return flatten_cards(pages).select("sku", *VARIANT, *RECENCY).dropna(subset=["sku", "article", "title", "subject"])
 
 
+def card_variants(pages: DataFrame) -> DataFrame:
+    """Every distinct description of a SKU, with how many cards give it and when it was last updated."""
+    counted = F.count("*").alias("card_count"), F.max("updated_at").alias("updated_at")
+    return complete_cards(pages).groupBy("sku", *VARIANT).agg(*counted).select("*", subcategory())
+
+
 def current_cards(cards: DataFrame, *extra: Column) -> DataFrame:
     """Each SKU's newest card across organisations, with its subcategory."""
     return latest_per_key(cards, ["sku"], RECENCY, *extra).select("*", subcategory())

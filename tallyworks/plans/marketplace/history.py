@@ -45,11 +45,16 @@ def weekly_revenue(finance: DataFrame, rates: TaxRates = WB_TAX) -> DataFrame:
             total(DERIVED_COUNTS["sales_with_return"], UNITS).alias("sales_with_return"),
         )
     )
-    lines = [F.expr(WB_LINES[name]).cast(LINES[name]).alias(name) for name in ("net_revenue", "own_price_revenue", "net_units")]
+    lines = [
+        F.expr(WB_LINES[name]).cast(LINES[name]).alias(name)
+        for name in ("net_revenue", "own_price_revenue", "net_units")
+    ]
     return weeks.select("week_start", "org", "sku", *lines).withColumn("tax", tax_on(F.col("net_revenue"), rates))
 
 
-def backfill_weeks(finance: DataFrame, output_dir: str, week_of: date | None = None, rates: TaxRates = WB_TAX) -> DataFrame:
+def backfill_weeks(
+    finance: DataFrame, output_dir: str, week_of: date | None = None, rates: TaxRates = WB_TAX
+) -> DataFrame:
     """Store every week, or only the one that holds ``week_of``, and return the whole history.
 
     The previous week's revenue is added on reading, so rerunning a week leaves the next one right.

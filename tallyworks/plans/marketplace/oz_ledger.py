@@ -121,7 +121,9 @@ CHARGE_MEASURES = {
     ),
     "storage": _outgoing(Accruals(groups=(FULFILMENT,), except_types=(CROSS_DOCK, REMOVAL, RETURN_DELIVERY))),
     "reviews": _outgoing(Accruals((REVIEW_POINTS, REVIEW_PURCHASE))),
-    "promotion": _outgoing(Accruals(groups=(ADS,), except_types=(STENCIL, SEARCH, TOP, REVIEW_POINTS, REVIEW_PURCHASE))),
+    "promotion": _outgoing(
+        Accruals(groups=(ADS,), except_types=(STENCIL, SEARCH, TOP, REVIEW_POINTS, REVIEW_PURCHASE))
+    ),
 }
 LEDGER_MEASURES = REVENUE_MEASURES | CHARGE_MEASURES
 
@@ -153,5 +155,7 @@ def _by_kind(ledger: DataFrame, period: Period, *keys: str) -> DataFrame:
     return (
         ledger.where(period.has_day("accrual_date"))
         .groupBy(*keys, "service_group", "accrual_type")
-        .agg(F.count("*").alias("row_count"), F.sum("quantity").alias("quantity"), total("amount", MONEY).alias("amount"))
+        .agg(
+            F.count("*").alias("row_count"), F.sum("quantity").alias("quantity"), total("amount", MONEY).alias("amount")
+        )
     )

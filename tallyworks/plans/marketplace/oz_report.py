@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.aggregates import MONEY, REAL, UNITS, typed_totals
 from tallyworks.functions.numbers import ratio
 from tallyworks.functions.text import strip_size_suffix
-from tallyworks.operators.allocation import reallocate
+from tallyworks.operators.allocation import reallocate, with_share
 from tallyworks.operators.joins import fill_from
 from tallyworks.operators.prepare import exclude_values, stack
 from tallyworks.period import Period
@@ -51,7 +51,9 @@ class OzSources:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "OzSources":
-        return cls(*(read_table(spark, data_dir, name) for name in ("oz_ledger", "oz_stock", "sheet_rows", "api_pages")))
+        return cls(
+            *(read_table(spark, data_dir, name) for name in ("oz_ledger", "oz_stock", "sheet_rows", "api_pages"))
+        )
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,9 @@ class OzTotals:
     def of(cls, sources: OzSources, period: Period) -> "OzTotals":
         """Scan each source once; the merge reads the first three totals more than once."""
         reused = materialize_all(
-            ledger_totals(sources.ledger, period), article_levels(sources.stock, period), oz_spend(sources.sheets, period)
+            ledger_totals(sources.ledger, period),
+            article_levels(sources.stock, period),
+            oz_spend(sources.sheets, period),
         )
         return cls(period, *reused, article_owners(sources.pages))
 
@@ -79,7 +83,9 @@ class OzTotals:
         from anti joins, because a full outer join cannot be split when one key is hot.
         """
         booked = self.ledger.join(self.stock, "article", "left").join(self.spend, "sku", "left")
-        only_stocked = self.stock.where(F.col("closing_stock").isNotNull()).join(self._known("article"), "article", "anti")
+        only_stocked = self.stock.where(F.col("closing_stock").isNotNull()).join(
+            self._known("article"), "article", "anti"
+        )
         only_advertised = self.spend.join(self._known("sku"), "sku", "anti")
         lines = fill_from(stack([booked, only_stocked, only_advertised]), self.owners, "article")
         return lines.groupBy("article", "org").agg(*typed_totals(FACTS))
@@ -107,7 +113,15 @@ def build_oz_report(sources: OzSources, period: Period) -> Report:
 
 def reallocate_charges(facts: DataFrame) -> DataFrame:
     """Replace each pooled charge by the row's share of its pool. ``facts`` is read several times."""
-    return reallocate(reallocate(facts, POOLED_PER_ORG, ["org"]), POOLED_OVERALL)
+    return reallocate(reallocate(facts, POOLED_OVERALL), POOLED_PER_ORG, ["org"])
+
+
+def allocation_shares(facts: DataFrame) -> DataFrame:
+    """The three shares by which ``reallocate_charges`` divides its pools; null where the weights add up to 0."""
+    shares = with_share(facts, "revenue_op", "revenue_share")
+    shares = with_share(shares, "avg_stock", "stock_share")
+    shares = with_share(shares, "avg_stock", "org_stock_share", ["org"])
+    return shares.select("article", "org", "revenue_op", "avg_stock", "revenue_share", "stock_share", "org_stock_share")
 
 
 def order_value(ledger: DataFrame, pages: DataFrame, period: Period) -> DataFrame:

@@ -11,7 +11,9 @@ from tallyworks.period import Period
 
 def stock_by_day(captures: DataFrame, since: date) -> DataFrame:
     """Stock per day, organisation and article."""
-    return _daily(captures.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz")), "organization_id", "article")
+    return _daily(
+        captures.where(F.col("created_at") >= F.lit(since).cast("timestamp_ntz")), "organization_id", "article"
+    )
 
 
 def article_levels(captures: DataFrame, period: Period) -> DataFrame:

@@ -39,7 +39,9 @@ def tax_on(revenue: Column, rates: TaxRates) -> Column:
     return revenue.cast(REAL) * (look_up(F.col("org"), rates.by_org, rates.default) + rates.surcharge)
 
 
-def wb_pnl(report: DataFrame, rates: TaxRates = WB_TAX, labels: tuple[str, ...] = ("org", "sku", "article")) -> DataFrame:
+def wb_pnl(
+    report: DataFrame, rates: TaxRates = WB_TAX, labels: tuple[str, ...] = ("org", "sku", "article")
+) -> DataFrame:
     """The profit-and-loss lines of each row of a WB report."""
     return _lines(report, labels, WB_LINES, rates)
 

@@ -117,7 +117,9 @@ def product_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_subcategories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subcategory of every card, by keywords in its title."""
-    return product_cards(spark, data_dir).select("fetch_id", "card_no", "sku", "title", "subject", catalog.subcategory())
+    return product_cards(spark, data_dir).select(
+        "fetch_id", "card_no", "sku", "title", "subject", catalog.subcategory()
+    )
 
 
 def wb_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -125,6 +127,11 @@ def wb_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return catalog.upsert_catalog(read_table(spark, data_dir, "api_pages"), output_folder(spark, output_dir))
 
 
+def wb_card_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct descriptions of each WB SKU, which show the cards that disagree."""
+    return catalog.card_variants(read_table(spark, data_dir, "api_pages"))
+
+
 def wb_acceptance_fees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual WB acceptance fees per organisation and SKU."""
     return wb_charges.acceptance_fees(read_table(spark, data_dir, "api_pages"))
@@ -161,10 +168,17 @@ def wb_finance_rollup(spark: SparkSession, data_dir: str, period: Period = REPOR
     return wb_finance.finance_rollup(read_table(spark, data_dir, "wb_finance"), period)
 
 
+def wb_deductions(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """From own-price revenue to payout per organisation and SKU, compensations included."""
+    return wb_finance.deductions(wb_finance_rollup(spark, data_dir, period))
+
+
 def wb_penalty_spread(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Each WB product's own penalties plus its revenue share of those booked to no product."""
     rollup = materialize(wb_finance_rollup(spark, data_dir, period).select("org", "sku", "revenue_spp", "penalty"))
-    return wb_finance.spread_penalties(rollup).select("org", "sku", "revenue_spp", "own_penalty", "revenue_share", "penalty")
+    return wb_finance.spread_penalties(rollup).select(
+        "org", "sku", "revenue_spp", "own_penalty", "revenue_share", "penalty"
+    )
 
 
 def wb_sku_shares(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -267,6 +281,11 @@ def oz_reallocated_costs(spark: SparkSession, data_dir: str, period: Period = RE
     return oz_report.reallocate_charges(facts).select("article", "org", *oz_report.POOLED)
 
 
+def oz_allocation_shares(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Each OZ article's shares of revenue and stock, which explain the charges it is given."""
+    return oz_report.allocation_shares(materialize(oz_article_facts(spark, data_dir, period)))
+
+
 def oz_order_value(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The realised unit price and the value of orders per OZ article."""
     ledger, pages = (read_table(spark, data_dir, name) for name in ("oz_ledger", "api_pages"))

@@ -70,6 +70,20 @@ def spread_penalties(rollup: DataFrame) -> DataFrame:
     )
 
 
+def deductions(rollup: DataFrame) -> DataFrame:
+    """What WB takes from each product's own-price revenue, item by item, and the payout that is left.
+
+    A compensation is paid to the seller, so among the deductions it changes sign.
+    """
+    items = ("discount", "commission", "log_to_wb", "log_to_seller", "log_sales", "penalty")
+    taken = " + ".join((*items, "compensation"))
+    return (
+        rollup.select("org", "sku", "revenue_op", *items, (-F.col("wb_compensations")).alias("compensation"))
+        .withColumn("payout", F.expr(f"revenue_op - ({taken})").cast(MONEY))
+        .withColumn("payout_share", ratio(F.col("payout"), F.col("revenue_op")))
+    )
+
+
 def revenue_ranking(finance: DataFrame, period: Period) -> DataFrame:
     """All SKUs by descending revenue, with each one's share and the share of those down to it."""
     revenue = (

@@ -91,4 +91,6 @@ def _active_products(sources: WbSources, period: Period, settled: DataFrame, spe
         stock = stock.drop("acceptance")
         settled = settled.join(acceptance_fees(sources.pages), ["org", "sku"], "left")
     active = F.col("revenue_spp").isNotNull() | F.col("observed_days").isNotNull() | F.col("internal_ads").isNotNull()
-    return settled.join(stock.join(spend, "sku", "full"), "sku", "full").where(active & (F.col("sku") != UNATTRIBUTED_SKU))
+    return settled.join(stock.join(spend, "sku", "full"), "sku", "full").where(
+        active & (F.col("sku") != UNATTRIBUTED_SKU)
+    )

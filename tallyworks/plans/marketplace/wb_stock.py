@@ -35,7 +35,9 @@ def warehouse_stock(captures: DataFrame, period: Period, outbound_weight: float
     labelled = captures.where(period.has_moment("created_at")).withColumn("org", _org_label())
     kept = _counted_warehouses(last_snapshots(_by_minute(labelled, place, QUANTITIES)))
     weighted = F.col("quantity") + F.col("in_way_from_client") + F.col("in_way_to_client") * float(outbound_weight)
-    return kept.groupBy("stock_date", "sku", *place).agg(*totals(QUANTITIES, UNITS)).withColumn("weighted_stock", weighted)
+    return kept.groupBy(
+        "stock_date", "sku", *place
+    ).agg(*totals(QUANTITIES, UNITS)).withColumn("weighted_stock", weighted)
 
 
 def on_hand_by_minute(captures: DataFrame) -> DataFrame:
@@ -104,7 +106,8 @@ def active_assortment(captures: DataFrame) -> DataFrame:
     """Estimated numbers of SKUs and barcodes in stock per week and warehouse, from mergeable sketches."""
     in_stock = _counted_warehouses(captures.where(F.col("quantity") > 0))
     estimates = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(f"{name}_estimate") for name in ("sku", "barcode")
+        F.hll_sketch_estimate(F.hll_sketch_agg(name, SKETCH_BITS)).alias(f"{name}_estimate")
+        for name in ("sku", "barcode")
     ]
     return in_stock.groupBy(week_start(F.to_date("created_at")).alias("week_start"), "warehouse_name").agg(
         F.count("*").alias("capture_count"), *estimates

@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.aggregates import UNITS, totals
 from tallyworks.functions.text import is_one_of
-from tallyworks.operators.prepare import nan_to_null
+from tallyworks.operators.prepare import count_combinations, nan_to_null, quoted
+from tallyworks.runtime import materialize
 from tallyworks.sources.csv_files import read_csv
 from tallyworks.sources.schemas import RULES, SCHEMAS
 from tallyworks.sources.tables import read_table
@@ -18,6 +20,7 @@ ISSUED_STATUSES = ("LoanIssued", "LoanReturned")
 LABELS = ("fpd_30", "surplus_60", "ltv_60", "dpd_20_75")
 FIRST_PAYMENT_MISSED = "fpd_30"
 DEFAULTED = "dpd_20_75"
+CLASS_COUNTS = {"loans": "1", "bad": DEFAULTED}
 SEGMENTS = ("all", "first", "repeat")
 
 
@@ -55,9 +58,13 @@ class LoanBook:
     @classmethod
     def of(cls, applications: DataFrame, outcomes: DataFrame, rules: Sequence[str] = RULES) -> "LoanBook":
         """``is_issued`` is null without an outcome; ``is_first`` is false unless the loan is known to be."""
-        packed = applications.withColumn("rule_values", F.expr(f"array({', '.join(f'`{rule}`' for rule in rules)})"))
+        others = [name for name in applications.columns if name not in rules]
+        packed = applications.selectExpr(*quoted(others), f"array({', '.join(quoted(rules))}) as rule_values")
         decided = nan_to_null(outcomes).withColumn("is_issued", is_issued().cast("int"))
-        rows = packed.drop(*rules).join(decided, F.col("application_id") == F.col("loan_id"), "left")
+        if rules:
+            # The planner sizes an array as one element and would broadcast gigabytes of applications.
+            decided = decided.hint("merge")
+        rows = packed.join(decided, F.col("application_id") == F.col("loan_id"), "left")
         return cls(rows.withColumn("is_first", F.col("loan_serial").eqNullSafe(0)), tuple(rules))
 
     @classmethod
@@ -80,6 +87,15 @@ class LoanBook:
     def where(self, condition: Column) -> "LoanBook":
         return replace(self, rows=self.rows.where(condition))
 
+    def for_training(self) -> "LoanBook":
+        """The rule values of the loans known to be good or bad, materialised for repeated passes."""
+        known = self.rows.where(F.col(DEFAULTED).isin(0, 1)).select("rule_values", DEFAULTED)
+        return replace(self, rows=materialize(known))
+
+    def class_counts(self) -> tuple[int, int]:
+        """How many loans there are, and how many of them are bad."""
+        return tuple(self.rows.agg(*totals(CLASS_COUNTS, UNITS)).first())
+
     def with_features(self, columns: Sequence[str]) -> "LoanBook":
         """Treat further numeric columns as if they were rules."""
         extra = F.array(*(F.col(name).cast("double") for name in columns))
@@ -100,7 +116,7 @@ class LoanBook:
         This is the one pass over the book that all rule statistics share. It is reduced within each
         task, and its size depends on the number of rules and values, not of applications.
         """
-        return self.unpivoted(*by).groupBy("rule_no", "category", *by).agg(F.count("*").alias("n")).dropna(subset="category")
+        return count_combinations(self.unpivoted(*by).where(F.col("category").isNotNull()), often_null=by)
 
     def rule_numbers(self) -> DataFrame:
         """Every ``rule_no``, for results that list a rule even if it never has a value."""

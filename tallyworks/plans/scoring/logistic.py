@@ -1,6 +1,6 @@
 """A logistic model of default on the rule values, trained on earlier loans."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,11 +10,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.aggregates import UNITS, totals
 from tallyworks.functions.numbers import weighted_sum
-from tallyworks.plans.scoring.loans import DEFAULTED
-from tallyworks.runtime import materialize
-from tallyworks.sources.schemas import RULES
+from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
 
 TRAINED_BEFORE = date(2024, 7, 1)
 
@@ -34,20 +31,17 @@ class DefaultModel:
         return spark.createDataFrame(pa.table({"term": list(terms), "weight": pa.array(terms.values(), pa.float64())}))
 
 
-def fit_default_model(
-    applications: DataFrame, outcomes: DataFrame, trained_before: date = TRAINED_BEFORE, rules: Sequence[str] = RULES
-) -> DefaultModel:
+def fit_default_model(book: LoanBook, trained_before: date = TRAINED_BEFORE) -> DefaultModel:
     """Minimise the summed log loss plus half the squared weights. A missing rule value counts as 0."""
-    values = F.expr(f"array({', '.join(f'coalesce(`{rule}`, 0)' for rule in rules)})")
-    earlier = applications.where(F.col("application_date") < trained_before).select("application_id", values.alias("values"))
-    training = materialize(earlier.join(_labels(outcomes), "application_id").select("label", "values"))
-    loans, bad = training.agg(*totals({"loans": "1", "bad": "label"}, UNITS)).first()
+    training = book.where(F.col("application_date") < trained_before).for_training()
+    loans, bad = training.class_counts()
     if bad in (0, loans):
         return DefaultModel({}, None)
     # MLlib averages the loss over the loans, so the penalty is scaled down to match.
-    estimator = LogisticRegression(regParam=1 / loans, standardization=False, tol=1e-9, maxIter=500)
-    fitted = estimator.fit(training.select("label", array_to_vector(F.col("values")).alias("features")))
-    return DefaultModel(dict(zip(rules, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    estimator = LogisticRegression(labelCol=DEFAULTED, regParam=1 / loans, standardization=False, tol=1e-9, maxIter=500)
+    features = array_to_vector(F.transform("rule_values", lambda value: F.coalesce(value, F.lit(0.0))))
+    fitted = estimator.fit(training.rows.withColumn("features", features))
+    return DefaultModel(dict(zip(book.rules, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 
 def default_probabilities(
@@ -55,11 +49,10 @@ def default_probabilities(
 ) -> DataFrame:
     """Every application's probability of default, beside its label and its part in training."""
     scored = applications.select("application_id", "application_date", model.probability().alias("probability"))
+    labels = outcomes.where(F.col(DEFAULTED).isin(0, 1)).select(
+        F.col("loan_id").alias("application_id"), F.col(DEFAULTED).alias("label")
+    )
     role = F.when(F.col("label").isNull(), "unlabelled").when(F.col("application_date") < trained_before, "train")
-    return scored.join(_labels(outcomes), "application_id", "left").select(
+    return scored.join(labels, "application_id", "left").select(
         "application_id", role.otherwise("test").alias("sample_role"), "label", "probability"
     )
-
-
-def _labels(outcomes: DataFrame) -> DataFrame:
-    return outcomes.where(F.col(DEFAULTED).isin(0, 1)).selectExpr("loan_id as application_id", f"{DEFAULTED} as label")

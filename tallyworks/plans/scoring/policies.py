@@ -13,10 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.aggregates import UNITS, totals
-from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
-from tallyworks.runtime import materialize
+from tallyworks.plans.scoring.loans import CLASS_COUNTS, DEFAULTED, LoanBook
 
-COUNTS = {"loans": "1", "bad": DEFAULTED}
 DECLINE_STEPS = pa.schema(
     {
         "round_no": pa.int32(),
@@ -52,15 +50,15 @@ def decline_sequence(book: LoanBook, max_rules: int = 10) -> DataFrame:
     A rule fires when its value is above 0. The next pick is the one that fires on the most bad
     loans beyond what the current default rate would give it.
     """
-    remaining = _known_outcomes(book)
-    loans, bad = remaining.rows.agg(*totals(COUNTS, UNITS)).first()
+    remaining = book.for_training()
+    loans, bad = remaining.class_counts()
     steps = []
     while len(steps) < max_rules:
         pick = (
             remaining.unpivoted(DEFAULTED)
             .where(F.col("category") > 0)
             .groupBy("rule_no")
-            .agg(*totals(COUNTS, UNITS))
+            .agg(*totals(CLASS_COUNTS, UNITS))
             .withColumn("excess", _excess(F.col("loans"), F.col("bad"), F.lit(loans), F.lit(bad)))
             .orderBy(F.desc("excess"), "rule_no")
             .first()
@@ -80,7 +78,7 @@ def rule_tree(book: LoanBook, max_depth: int = 4, min_leaf: int = 100) -> DataFr
     All nodes of a level are split in one pass, and every value of every rule is tried as a
     threshold, so each split is the exact best rather than the best of a sample.
     """
-    known = _known_outcomes(book)
+    known = book.for_training()
     leaves: list[Path] = []
     growing: list[Path] = [()]
     while growing and len(growing[0]) < max_depth:
@@ -95,7 +93,7 @@ def rule_tree(book: LoanBook, max_depth: int = 4, min_leaf: int = 100) -> DataFr
     names = F.lit([" AND ".join(map(str, path)) for path in leaves])
     return (
         known.rows.groupBy(_node(known, leaves))
-        .agg(*totals(COUNTS, UNITS))
+        .agg(*totals(CLASS_COUNTS, UNITS))
         .select(
             names[F.col("node")].alias("leaf_path"),
             F.col("loans").alias("loan_count"),
@@ -105,11 +103,6 @@ def rule_tree(book: LoanBook, max_depth: int = 4, min_leaf: int = 100) -> DataFr
     )
 
 
-def _known_outcomes(book: LoanBook) -> LoanBook:
-    rows = book.rows.where(F.col(DEFAULTED).isin(0, 1)).select("rule_values", DEFAULTED)
-    return LoanBook(materialize(rows), book.rules)
-
-
 def _excess(loans: Column, bad: Column, all_loans: Column, all_bad: Column) -> Column:
     """A group's bad loans beyond its fair share, times ``all_loans``: a whole number, so ties are exact."""
     exact = "decimal(18,0)"
@@ -127,14 +120,14 @@ def _best_splits(book: LoanBook, paths: list[Path], min_leaf: int) -> DataFrame:
     placed = LoanBook(book.rows.select("*", _node(book, paths)).dropna(subset="node"), book.rules)
     up_to = Window.partitionBy("node", "rule_no").orderBy("threshold")
     whole = up_to.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = [F.sum(name).over(frame) for frame in (up_to, whole) for name in COUNTS]
+    sums = [F.sum(name).over(frame) for frame in (up_to, whole) for name in CLASS_COUNTS]
     left, right, excess = F.col("left"), F.col("right"), F.col("excess")
     # Within a node, the fall in impurity is proportional to excess^2 / (left * right).
     candidate = F.struct((-(excess**2) / left / right).alias("change"), "rule_no", "threshold")
     return (
         placed.unpivoted("node", DEFAULTED)
         .groupBy("node", "rule_no", F.coalesce("category", F.lit(0)).alias("threshold"))
-        .agg(*totals(COUNTS, UNITS))
+        .agg(*totals(CLASS_COUNTS, UNITS))
         .withColumns({"left": sums[0], "right": sums[2] - sums[0], "excess": _excess(*sums).cast("double")})
         .where((F.least(left, right) >= min_leaf) & (excess != 0))
         .groupBy("node")

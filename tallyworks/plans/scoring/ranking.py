@@ -50,7 +50,8 @@ def information_values(
 def label_correlations(book: LoanBook, frequencies: DataFrame) -> DataFrame:
     """Every rule's correlation with default and with a missed first payment."""
     correlations = [
-        weighted_pearson(F.col("category"), F.col(label), F.col("n")).alias(name) for name, label in CORRELATED_WITH.items()
+        weighted_pearson(F.col("category"), F.col(label), F.col("n")).alias(name)
+        for name, label in CORRELATED_WITH.items()
     ]
     rules = stack([frequencies, book.rule_numbers()]).groupBy("rule_no").agg(*correlations)
     return rules.select(book.rule_name(), *CORRELATED_WITH)

@@ -59,7 +59,9 @@ def category_summaries(frequencies: DataFrame, target: str = DEFAULTED) -> DataF
 def category_profile(book: LoanBook, categories: DataFrame) -> DataFrame:
     """The values of every rule in every segment, and how many applications and labels each has."""
     category_count = F.count("*").over(Window.partitionBy(*RULE_IN_SEGMENT)).alias("category_count")
-    return categories.select("segment", book.rule_name(), "category", "application_count", "labelled_count", category_count)
+    return categories.select(
+        "segment", book.rule_name(), "category", "application_count", "labelled_count", category_count
+    )
 
 
 def tested_rules(categories: DataFrame) -> DataFrame:
@@ -91,7 +93,9 @@ def tested_rules(categories: DataFrame) -> DataFrame:
                 "dof": F.when(is_pair, welch_dof).otherwise(kruskal_dof),
             }
         )
-        .withColumn("p_value", F.when(is_pair, student_t_two_sided(statistic, dof)).otherwise(chi_square_tail(statistic, dof)))
+        .withColumn(
+            "p_value", F.when(is_pair, student_t_two_sided(statistic, dof)).otherwise(chi_square_tail(statistic, dof))
+        )
     )
 
 
@@ -102,7 +106,9 @@ def welch_tests(book: LoanBook, tests: DataFrame) -> DataFrame:
         for measure in ("n", "mean")
         for number, side in enumerate(("lower", "upper"))
     ]
-    return tests.where(F.col("category_count") == 2).select("segment", book.rule_name(), *groups, "statistic", "dof", "p_value")
+    return tests.where(F.col("category_count") == 2).select(
+        "segment", book.rule_name(), *groups, "statistic", "dof", "p_value"
+    )
 
 
 def kruskal_tests(book: LoanBook, tests: DataFrame) -> DataFrame:

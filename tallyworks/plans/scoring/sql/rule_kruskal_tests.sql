@@ -11,12 +11,14 @@ WITH testable AS (
     FROM {{segmented_loans}} JOIN {{rule_results}} USING (application_id) JOIN testable USING (segment, rule)
     WHERE dpd_20_75 IS NOT NULL
 ), groups AS (
-    SELECT segment, rule, category_count, category, count(*) AS m, sum(mean_rank) AS rank_sum, sum(ties ** 2 - 1) AS tied
+    SELECT segment, rule, category_count, category, count(*) AS m, sum(mean_rank) AS rank_sum,
+        sum(ties ** 2 - 1) AS tied
     FROM ranked
     GROUP BY ALL
 ), tests AS (
     SELECT segment, rule, category_count, sum(m)::BIGINT AS n,
-        abs(12 / (n * (n + 1)) * sum(rank_sum ** 2 / m) - 3 * (n + 1)) / nullif(1 - sum(tied) / (n ** 3 - n), 0) AS statistic
+        abs(12 / (n * (n + 1)) * sum(rank_sum ** 2 / m) - 3 * (n + 1))
+            / nullif(1 - sum(tied) / (n ** 3 - n), 0) AS statistic
     FROM groups
     GROUP BY segment, rule, category_count
 ), nodes AS (

@@ -1,5 +1,7 @@
 WITH names(name) AS (VALUES ('score'), ('vendor_score'), ('dpd_20_75')), long AS (
-    UNPIVOT (SELECT application_id, score::DOUBLE AS score, vendor_score, dpd_20_75::DOUBLE AS dpd_20_75 FROM {{loan_book}})
+    UNPIVOT (
+        SELECT application_id, score::DOUBLE AS score, vendor_score, dpd_20_75::DOUBLE AS dpd_20_75 FROM {{loan_book}}
+    )
     ON score, vendor_score, dpd_20_75 INTO NAME name VALUE v
 ), pairs AS (
     SELECT x.name AS row_name, y.name AS column_name, count(*) AS pair_count,

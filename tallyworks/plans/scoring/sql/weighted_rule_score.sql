@@ -5,5 +5,6 @@ WITH raw AS (
 ), bounded AS (
     SELECT *, min(raw_score) OVER () AS low, max(raw_score) OVER () AS high FROM raw
 )
-SELECT application_id, raw_score, round_even(999 - 899 * (raw_score - low) / nullif(high - low, 0), 0)::INT AS scaled_score
+SELECT application_id, raw_score,
+    round_even(999 - 899 * (raw_score - low) / nullif(high - low, 0), 0)::INT AS scaled_score
 FROM bounded

@@ -39,6 +39,8 @@ def run_score_study(spark: SparkSession, applications_csv: str, outcomes_csv: st
     }
 
     def store(name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        return write_table(compute(), output_dir, name).agg(F.lit(name).alias("result_name"), F.count("*").alias("row_count"))
+        return write_table(compute(), output_dir, name).agg(
+            F.lit(name).alias("result_name"), F.count("*").alias("row_count")
+        )
 
     return stack(concurrently(spark, *(partial(store, *result) for result in results.items())))

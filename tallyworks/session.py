@@ -13,9 +13,17 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A report has a few hundred generated classes, which its other periods and checks use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows down building wide reports.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the inputs are small and the files are near.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -23,5 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
     The defaults affect speed only: every job returns the same rows in any other session.
     """
-    builder = SparkSession.builder.appName("tallyworks").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tallyworks").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

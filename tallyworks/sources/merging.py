@@ -67,9 +67,8 @@ class MergedTable:
         label = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
         if self._receipt(label).exists():
             return
-        changes.persist()
         try:
-            merged = combine(self.touched_by(changes), changes)
+            merged = combine(self._touched_by(changes.persist()) if self._location().exists() else self.read(), changes)
             with scratch_folder(self._location(".pending"), prefix=f"{label}.") as pending:
                 merged.write.parquet(pending.path)
                 (pending / "_READY").touch()
@@ -77,9 +76,9 @@ class MergedTable:
         finally:
             changes.unpersist()
 
-    def touched_by(self, changes: DataFrame) -> DataFrame:
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``changes`` has rows."""
-        if self.partition_by is None or not self._location().exists():
+        if self.partition_by is None:
             return self.read()
         # One value per day, week or bucket, however many rows change.
         touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.prepare import quoted
 from tallyworks.sources.files import Location
 from tallyworks.sources.schemas import SCHEMAS
 
@@ -36,7 +37,7 @@ def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 def read_result(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:
     """A result table, with its partition columns back in the places that ``schema`` gives them."""
-    return spark.read.schema(schema).parquet(f"{output_dir}/{name}").selectExpr(*(f"`{column}`" for column in schema.names))
+    return spark.read.schema(schema).parquet(f"{output_dir}/{name}").selectExpr(*quoted(schema.names))
 
 
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -1,8 +1,10 @@
 """Every product's last-value and mean forecast, refreshed as daily sales arrive in any order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import array_sum
+from tallyworks.operators.series import days_in_order
 from tallyworks.plans.demand.sales import product_days
 from tallyworks.plans.demand.settings import MEAN_WINDOW
 from tallyworks.sources.merging import MergedTable, hash_bucket
@@ -10,43 +12,40 @@ from tallyworks.streaming.runner import catch_up
 
 
 def keep_forecasts(sales: DataFrame, output_dir: str, window: int = MEAN_WINDOW) -> DataFrame:
-    """One row per product. A day that is delivered again replaces its earlier value.
+    """One row per product. A day that a later batch delivers again replaces its earlier value.
 
     Beside the forecasts the table keeps each product's first day and its last ``window`` days, which
     is all that any later row can need.
     """
-    days = product_days(sales)
-    schema = _forecasts(days, window).schema
-    table = MergedTable(sales.sparkSession, output_dir, "sku_forecasts", schema, partition_by="bucket")
+
+    def arrivals(rows: DataFrame) -> DataFrame:
+        return _forecasts(rows.groupBy("sku").agg(days_in_order().alias("days")), window)
 
     def refresh(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        known = stored.select("sku", F.inline("kept_days"), F.lit(False).alias("is_new"))
-        versions = known.unionByName(arrived.select("sku", "ds", "y", F.lit(True).alias("is_new")))
-        return _forecasts(versions.repartition("sku").groupBy("sku", "ds").agg(F.max_by("y", "is_new").alias("y")), window)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.withColumn("bucket", hash_bucket("sku")), refresh, batch_id)
-
-    return catch_up(days, table, on_batch).drop("kept_days", "bucket")
-
-
-def _forecasts(days: DataFrame, window: int) -> DataFrame:
-    product = Window.partitionBy("sku")
-    length = F.datediff(F.max("ds"), F.min("ds")) + 1
-    flags = {
-        "is_recent": F.datediff(F.max("ds").over(product), "ds") < window,
-        "is_first": F.col("ds") == F.min("ds").over(product),
-    }
-    return (
-        days.withColumns(flags)
-        .where("is_recent or is_first")
-        .groupBy("sku")
-        .agg(
-            F.max("ds").alias("last_day"),
-            length.cast("bigint").alias("series_days"),
-            F.max_by("y", "ds").cast("double").alias("last_forecast"),
-            (F.sum(F.when(F.col("is_recent"), F.col("y"))) / F.least(length, F.lit(window))).alias("mean_forecast"),
-            F.sort_array(F.collect_list(F.struct("ds", "y"))).alias("kept_days"),
-        )
-        .withColumn("bucket", hash_bucket("sku"))
+        both = stored.selectExpr("sku", "days as old").join(arrived.selectExpr("sku", "days as new"), "sku", "full")
+        unchanged = F.filter("old", lambda day: ~F.array_contains("new.ds", day["ds"]))
+        merged = F.coalesce(F.sort_array(F.concat(unchanged, "new")), "old", "new")
+        return _forecasts(both.select("sku", merged.alias("days")), window)
+
+    days = product_days(sales)
+    table = MergedTable(sales.sparkSession, output_dir, "sku_forecasts", arrivals(days).schema, partition_by="bucket")
+    stored = catch_up(days, table, lambda batch, batch_id: table.merge(arrivals(batch), refresh, batch_id))
+    return stored.drop("days", "bucket")
+
+
+def _forecasts(products: DataFrame, window: int) -> DataFrame:
+    first, last = F.element_at("days", 1), F.element_at("days", -1)
+    length = F.datediff(last["ds"], first["ds"]) + 1
+
+    def is_recent(day: Column) -> Column:
+        return F.datediff(last["ds"], day["ds"]) < window
+
+    return products.select(
+        "sku",
+        last["ds"].alias("last_day"),
+        length.cast("bigint").alias("series_days"),
+        last["y"].cast("double").alias("last_forecast"),
+        (array_sum(F.filter("days", is_recent)["y"]) / F.least(length, F.lit(window))).alias("mean_forecast"),
+        F.filter("days", lambda day, position: is_recent(day) | (position == 0)).alias("days"),
+        hash_bucket("sku").alias("bucket"),
     )

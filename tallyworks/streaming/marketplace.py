@@ -70,9 +70,13 @@ def keep_current_cards(pages: DataFrame, output_dir: str) -> DataFrame:
         return latest_per_key(cards, ["bucket", "org", "sku"], RECENCY)
 
     def arrivals(card_pages: DataFrame) -> DataFrame:
-        return newest(flatten_cards(card_pages).drop("created_at").dropna(subset="sku").withColumn("bucket", hash_bucket("sku")))
+        return newest(
+            flatten_cards(card_pages).drop("created_at").dropna(subset="sku").withColumn("bucket", hash_bucket("sku"))
+        )
 
-    table = MergedTable(pages.sparkSession, output_dir, "wb_cards_current", arrivals(pages).schema, partition_by="bucket")
+    table = MergedTable(
+        pages.sparkSession, output_dir, "wb_cards_current", arrivals(pages).schema, partition_by="bucket"
+    )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         unreadable = batch.where(payload("cards").isNull()).withColumn("batch_id", F.lit(batch_id))

@@ -19,14 +19,41 @@ SKUS = [0, 1, 1, 1, 1, 2, 3, 4, 5, 2**53 + 1]
 ARTICLES = ["A-red-42", "A-red-42", "A-red-44", "a-red-44 ", "A", "A-", "-A", "", "B-x-1", "нет", "нет-0", None]
 DAYS = [date(2024, 12, 31), date(2025, 1, 1), date(2025, 1, 6), date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 9)]
 DAYS += [date(2025, 5, day) for day in (11, 12, 15, 18, 19)]
-TIMES = [time(0), time(2, 30), time(3, 31), time(9, 59), time(10, 0, 59), time(10, 1), time(10, 5), time(10, 5, 59, 999999)]
+TIMES = [
+    time(0),
+    time(2, 30),
+    time(3, 31),
+    time(9, 59),
+    time(10, 0, 59),
+    time(10, 1),
+    time(10, 5),
+    time(10, 5, 59, 999999),
+]
 DATE_TEXTS = [
     *("24.12.2024", "25.12.2024", " 11.05.2025 ", "12.05.2025", "18.05.2025", "2025-05-05", "05/05/25"),
-    *("2025-03-09 02:30:00", "31.02.2025", "2025-13-05", "5.5.2025", "05.05.2025?", "05.05.2025\n", "уточнить", "", None),
+    *(
+        "2025-03-09 02:30:00",
+        "31.02.2025",
+        "2025-13-05",
+        "5.5.2025",
+        "05.05.2025?",
+        "05.05.2025\n",
+        "уточнить",
+        "",
+        None,
+    ),
 ]
 TITLES = [
     *("КОЖАНАЯ Куртка", "куртка зимняя", "Куртка зимняя стеганая", "куртка стёганая зимняя", "Kуртка зимняя"),
-    *("куртка демисезонная", "Пальто-пиджак", "дубленка авиатор", "Дубленка двусторонняя", "дублёнка двухцветная", "", None),
+    *(
+        "куртка демисезонная",
+        "Пальто-пиджак",
+        "дубленка авиатор",
+        "Дубленка двусторонняя",
+        "дублёнка двухцветная",
+        "",
+        None,
+    ),
 ]
 BROKEN_BODIES = [
     *(None, "", "null", "[]", "<html>busy</html>", '{"error": "slow down"}', '{"result": null}', '{"result": []}'),
@@ -97,7 +124,10 @@ def awkward_rows() -> dict[str, list[dict]]:
 
 def _draw(rng: random.Random, table: str, count: int, **choices) -> list[dict]:
     """Random rows, a tenth of them twice. Measures without choices get small signed values and nulls."""
-    usual = {AMOUNT: [*map(Decimal, ("0", "0.0001", "10.5", "-7.25", "1999.99", "350")), None], LONG: [0, 0, 1, 2, 7, -1, None]}
+    usual = {
+        AMOUNT: [*map(Decimal, ("0", "0.0001", "10.5", "-7.25", "1999.99", "350")), None],
+        LONG: [0, 0, 1, 2, 7, -1, None],
+    }
     options = {field.name: choices.get(field.name) or usual[field.dataType] for field in SCHEMAS[table]}
     rows = [{name: rng.choice(values) for name, values in options.items()} for _ in range(count)]
     return rows + rows[: count // 10]
@@ -124,7 +154,9 @@ def _pages(rng: random.Random) -> list[dict]:
     documents = {
         "cards": lambda: {"cards": entries(**card)},
         "acceptance": lambda: {"report": entries(nmID=[*SKUS, 20, None], total=[10, 0.1, -3.5, 1e3, None])},
-        "offers": lambda: {"result": {"items": entries(product_id=[1, 2, 3, None], offer_id=[*ARTICLES[:5], "S-1", None])}},
+        "offers": lambda: {
+            "result": {"items": entries(product_id=[1, 2, 3, None], offer_id=[*ARTICLES[:5], "S-1", None])}
+        },
         "offer_detail": lambda: {"result": entry(name=TITLES, sku=[1, 2, None])},
     }
     pages = []
@@ -149,7 +181,9 @@ def _sales(rng: random.Random) -> list[dict]:
         "alternating": [1, 5] * 60,
         "one spike": [0] * 60 + [9] + [0] * 59,
         "huge": [10**9 + value for value in noise(120)],
-        "seasonal": [round(30 + day / 10 + 12 * math.sin(day * math.tau / 24)) + value for day, value in enumerate(noise(200))],
+        "seasonal": [
+            round(30 + day / 10 + 12 * math.sin(day * math.tau / 24)) + value for day, value in enumerate(noise(200))
+        ],
     }
     rows = []
     for name, values in shapes.items():
@@ -161,8 +195,15 @@ def _sales(rng: random.Random) -> list[dict]:
         for day in rng.sample(range(150), 70):
             counts = {"sales_count": rng.choice([0, 2, 8, None]), "return_count": rng.choice([0, 0, 3, None])}
             subcategory = rng.choice(["gaps", "gaps", "gaps ", None])
-            rows.append({"sku": sku, "subcategory": subcategory, "sale_date": date(2024, 12, 31) - timedelta(day), **counts})
-    measures = {"spp": [0.0, 0.2, NAN, None], "price": [999.9, NAN, None], "order_count": [0, 0, 4, None], "stock": [0, 5, 90, None]}
+            rows.append(
+                {"sku": sku, "subcategory": subcategory, "sale_date": date(2024, 12, 31) - timedelta(day), **counts}
+            )
+    measures = {
+        "spp": [0.0, 0.2, NAN, None],
+        "price": [999.9, NAN, None],
+        "order_count": [0, 0, 4, None],
+        "stock": [0, 5, 90, None],
+    }
     return [{**row, **{name: rng.choice(values) for name, values in measures.items()}} for row in rows]
 
 
@@ -181,7 +222,9 @@ def _loans(rng: random.Random) -> dict[str, list[dict]]:
         }
         values["rule_40"] = values["rule_4"]
         score = rng.choice([100, 149, 150, 500 + 200 * bad, 999, None])
-        applications.append({"application_id": number, "application_date": rng.choice(DAYS) - timedelta(240), "score": score, **values})
+        applications.append(
+            {"application_id": number, "application_date": rng.choice(DAYS) - timedelta(240), "score": score, **values}
+        )
         outcomes.append(
             {
                 "loan_id": number if number % 10 else -number - 1,

@@ -15,8 +15,6 @@ TEST_SETTINGS = {
     # Tests are many short jobs, for which compiling quickly matters more than compiling well.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.driver.memory": "4g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 

@@ -88,7 +88,11 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     got, wanted = ((side.sort_by(order) if order else side).to_pylist() for side in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         if got_row != wanted_row:
-            wrong = {name: (value, wanted_row[name]) for name, value in got_row.items() if not _close(value, wanted_row[name])}
+            wrong = {
+                name: (value, wanted_row[name])
+                for name, value in got_row.items()
+                if not _close(value, wanted_row[name])
+            }
             assert not wrong, f"(actual, expected) {wrong} in {got_row}"
 
 
@@ -102,5 +106,7 @@ def _close(actual, expected) -> bool:
     if isinstance(actual, list) and isinstance(expected, list):
         return len(actual) == len(expected) and all(map(_close, actual, expected))
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (
+            math.isnan(actual) and math.isnan(expected)
+        )
     return actual == expected

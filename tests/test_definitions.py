@@ -18,7 +18,9 @@ def results(request, spark):
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["tables"]): pool.submit(
-                lambda job, folder: job(spark, folder).toArrow(), JOBS[case["name"]], request.getfixturevalue(case["tables"])
+                lambda job, folder: job(spark, folder).toArrow(),
+                JOBS[case["name"]],
+                request.getfixturevalue(case["tables"]),
             )
             for case in cases
         }

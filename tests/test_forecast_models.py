@@ -37,7 +37,9 @@ def result(spark, data_dir):
 
 
 def histories_of(spark, **series) -> Histories:
-    days = [(name, date(2020, 1, 1) + timedelta(day), round(y)) for name, ys in series.items() for day, y in enumerate(ys)]
+    days = [
+        (name, date(2020, 1, 1) + timedelta(day), round(y)) for name, ys in series.items() for day, y in enumerate(ys)
+    ]
     return Histories.of(frame(spark, "name string, ds date, y bigint", *days), ["name"])
 
 
@@ -63,7 +65,9 @@ def smooth(y: np.ndarray, alpha: float, beta: float, gamma: float, shifts=(0,) *
         errors.append(actual - level - trend - seasons[day % 24])
         level, trend = level + trend + alpha * errors[-1], trend + beta * errors[-1]
         seasons[day % 24] += gamma * errors[-1]
-    return np.array(errors), [base + level + (ahead + 1) * trend + seasons[(len(y) + ahead) % 24] for ahead in range(48)]
+    return np.array(errors), [
+        base + level + (ahead + 1) * trend + seasons[(len(y) + ahead) % 24] for ahead in range(48)
+    ]
 
 
 def smooth_from_best_states(y: np.ndarray, *rates: float) -> tuple[np.ndarray, list[float]]:
@@ -79,16 +83,23 @@ def unit_root_test(y: np.ndarray) -> tuple:
     y, change = y - y.min(), np.diff(y)
 
     def regress(lags: int, first: int) -> tuple[float, float]:
-        design = np.array([[y[t], 1, *(change[t - lag] for lag in range(1, lags + 1))] for t in range(first, len(change))])
+        design = np.array(
+            [[y[t], 1, *(change[t - lag] for lag in range(1, lags + 1))] for t in range(first, len(change))]
+        )
         weights, _, rank, _ = np.linalg.lstsq(design, change[first:])
         unexplained = np.square(change[first:] - design @ weights).sum()
         if rank < lags + 2 or unexplained < 1e-12:
             raise np.linalg.LinAlgError
-        return unexplained, weights[0] / math.sqrt(unexplained / (len(design) - rank) * np.linalg.inv(design.T @ design)[0, 0])
+        return unexplained, weights[0] / math.sqrt(
+            unexplained / (len(design) - rank) * np.linalg.inv(design.T @ design)[0, 0]
+        )
 
     longest = min(math.ceil(12 * (len(y) / 100) ** 0.25), len(y) // 2 - 2)
     try:
-        lag = min(range(longest + 1), key=lambda lags: (len(change) - longest) * math.log(regress(lags, longest)[0]) + 2 * lags)
+        lag = min(
+            range(longest + 1),
+            key=lambda lags: (len(change) - longest) * math.log(regress(lags, longest)[0]) + 2 * lags,
+        )
     except np.linalg.LinAlgError:
         return None, None, None
     return lag, len(change) - lag, regress(lag, lag)[1]
@@ -98,8 +109,12 @@ def assert_residual_checks(row, errors: np.ndarray, tolerance: float = 1e-6) ->
     centred = errors - errors.mean()
     skewness, kurtosis = (centred**3).mean() / centred.std() ** 3, (centred**4).mean() / centred.var() ** 2 - 3
     expected = [errors.mean(), skewness, kurtosis, len(errors) / 6 * (skewness**2 + kurtosis**2 / 4)]
-    assert [row.residual_mean, row.skewness, row.excess_kurtosis, row.jarque_bera] == approx(expected, tolerance, tolerance)
-    assert row.residual_acf == approx([centred[lag:] @ centred[:-lag] / (centred @ centred) for lag in range(1, 11)], abs=tolerance)
+    assert [row.residual_mean, row.skewness, row.excess_kurtosis, row.jarque_bera] == approx(
+        expected, tolerance, tolerance
+    )
+    assert row.residual_acf == approx(
+        [centred[lag:] @ centred[:-lag] / (centred @ centred) for lag in range(1, 11)], abs=tolerance
+    )
 
 
 def test_unit_root_test_matches_separate_regressions(series, result):
@@ -107,7 +122,9 @@ def test_unit_root_test_matches_separate_regressions(series, result):
     assert tests.keys() == series.keys()
     for name, [row] in tests.items():
         lag, count, statistic = unit_root_test(series[name])
-        assert (row.n, row.used_lag, row.n_obs, row.statistic) == approx((len(series[name]), lag, count, statistic)), name
+        assert (row.n, row.used_lag, row.n_obs, row.statistic) == approx(
+            (len(series[name]), lag, count, statistic)
+        ), name
         assert row.stationary == (None if statistic is None else statistic < -2.86)
         assert (row.p_value is None) == (statistic is None)
 
@@ -136,7 +153,9 @@ def test_intervals_widen_as_errors_accumulate(series, result):
         assert [day.forecast for day in days] == approx(forecast, abs=0.01 * y.std() + 1e-9)
         echoes = [1, *((fit.alpha + age * fit.beta + fit.gamma * (age % 24 == 0)) ** 2 for age in range(1, 48))]
         for day, margin in zip(days, 1.959964 * np.sqrt(fit.sigma2 * np.cumsum(echoes)), strict=True):
-            assert (day.lower_bound, day.upper_bound) == approx((day.forecast - margin, day.forecast + margin), abs=1e-6)
+            assert (day.lower_bound, day.upper_bound) == approx(
+                (day.forecast - margin, day.forecast + margin), abs=1e-6
+            )
 
 
 def test_smoothing_diagnostics_describe_the_fit_behind_the_intervals(series, result):
@@ -208,7 +227,9 @@ def test_arima_fits_are_invertible_and_explain_their_forecasts(series, result):
         one_lag = min(np.square(moving_average_errors(y, y.mean(), [weight / 10])).mean() for weight in range(-9, 10))
         assert 0 < fit.sigma2 <= one_lag * 1.0001
         likelihood = normal_likelihood(np.square(fit.residuals).mean(), len(y))
-        assert (fit.log_likelihood, fit.aic, fit.bic) == approx((likelihood, 28 - 2 * likelihood, 14 * math.log(len(y)) - 2 * likelihood))
+        assert (fit.log_likelihood, fit.aic, fit.bic) == approx(
+            (likelihood, 28 - 2 * likelihood, 14 * math.log(len(y)) - 2 * likelihood)
+        )
         assert_residual_checks(fit, np.array(fit.residuals))
 
         actual = series[name][len(y) + 3 :]
@@ -225,13 +246,17 @@ def test_the_order_search_is_complete_and_never_worse_with_more_lags(series, res
     for name, rows in result(queries.arima_order_selection).items():
         y = training[name]
         d = next((d for d in (0, 1) if (unit_root_test(np.diff(y, d))[2] or 0) < -2.86), 2)
-        assert [(row.p, row.q, row.d, row.n_params) for row in rows] == [(p, q, d, p + q + 1 + (d == 0)) for p in range(4) for q in range(4)]
+        assert [(row.p, row.q, row.d, row.n_params) for row in rows] == [
+            (p, q, d, p + q + 1 + (d == 0)) for p in range(4) for q in range(4)
+        ]
         likelihoods = np.reshape([row.log_likelihood for row in rows], (4, 4))
         assert np.isfinite(likelihoods).all()
         assert np.diff(likelihoods, axis=0).min() > -1e-6 and np.diff(likelihoods, axis=1).min() > -1e-6
         if noise := (np.square(np.diff(y, d)).mean() if d else y.var()):
             assert likelihoods[0, 0] == approx(normal_likelihood(noise, len(y) - d))
-        assert [row.aic for row in rows if row.chosen] == [min(2 * row.n_params - 2 * row.log_likelihood for row in rows)]
+        assert [row.aic for row in rows if row.chosen] == [
+            min(2 * row.n_params - 2 * row.log_likelihood for row in rows)
+        ]
 
 
 @pytest.mark.parametrize("d", [0, 1])
@@ -289,7 +314,10 @@ def test_the_study_stores_every_result_and_summarises_them(spark, data_dir, seri
     for name, y in series.items():
         [test] = result(queries.series_stationarity)[name]
         orders = [(row.p, row.d, row.q) for row in result(queries.arima_order_selection).get(name, []) if row.chosen]
-        covered = [row.lower_bound <= row.actual <= row.upper_bound for row in result(queries.forecast_ets_intervals).get(name, [])]
+        covered = [
+            row.lower_bound <= row.actual <= row.upper_bound
+            for row in result(queries.forecast_ets_intervals).get(name, [])
+        ]
         assert summary[name] == approx(
             (
                 len(y),

@@ -14,7 +14,9 @@ def apply(spark):
     """The values of a column function, in the order of its inputs."""
 
     def evaluate(function, data_type, values):
-        rows = frame(spark, f"place int, x {data_type}", *enumerate(values)).select("place", function(F.col("x"))).collect()
+        rows = frame(spark, f"place int, x {data_type}", *enumerate(values)).select(
+            "place", function(F.col("x"))
+        ).collect()
         return [value for _, value in sorted(rows)]
 
     return evaluate
@@ -26,7 +28,9 @@ def test_handwritten_dates_must_match_wholly_and_exist(apply):
         "2025-03-09 02:30:00": date(2025, 3, 9),
         " 29.02.2024 ": date(2024, 2, 29),
         "31/12/99": date(2099, 12, 31),
-        **dict.fromkeys(["29.02.2025", "1.2.2025", "01.02.2025?", "01.02.2025\n", "01/02/2025", "0000-01-01", "", None]),
+        **dict.fromkeys(
+            ["29.02.2025", "1.2.2025", "01.02.2025?", "01.02.2025\n", "01/02/2025", "0000-01-01", "", None]
+        ),
     }
     assert apply(dates.parse_date, "string", cases) == list(cases.values())
 
@@ -49,13 +53,21 @@ def test_keywords_ignore_case_and_nothing_else(apply):
     def matches(title):
         return text.keyword_match(title, all_of=["куртка"], any_of=["зимн", "лёгк"], none_of=["стеган"])
 
-    cases = {"ЗИМНЯЯ КУРТКА": True, "куртка легкая": False, "куртка зимняя стеганая": False, "Kуртка зимняя": False, None: False}
+    cases = {
+        "ЗИМНЯЯ КУРТКА": True,
+        "куртка легкая": False,
+        "куртка зимняя стеганая": False,
+        "Kуртка зимняя": False,
+        None: False,
+    }
     assert apply(matches, "string", cases) == list(cases.values())
 
 
 def test_first_tag_falls_back_on_the_default(apply):
     tags = [[{"name": "a"}, {"name": "b"}], [{"name": None}, {"name": "b"}], [], None]
-    assert apply(lambda column: text.first_tag(column, "none"), "array<struct<name: string>>", tags) == ["a", *["none"] * 3]
+    assert apply(
+        lambda column: text.first_tag(column, "none"), "array<struct<name: string>>", tags
+    ) == ["a", *["none"] * 3]
 
 
 def test_bins_floor_and_skip_what_is_not_finite(apply):
@@ -64,12 +76,21 @@ def test_bins_floor_and_skip_what_is_not_finite(apply):
 
 
 def test_ratio_of_money_keeps_its_digits(apply):
-    shares = apply(lambda whole: numbers.ratio(F.lit(Decimal("0.0001")), whole), "decimal(38,4)", [Decimal(3000), Decimal(0)])
+    shares = apply(
+        lambda whole: numbers.ratio(F.lit(Decimal("0.0001")), whole), "decimal(38,4)", [Decimal(3000), Decimal(0)]
+    )
     assert shares == [pytest.approx(1 / 3e7, rel=1e-12), None]
 
 
 def test_formats_send_ties_to_the_even_digit(apply):
-    percentages = {0.1234: "12.3%", 0.3125: "31.2%", 0.1235 - 1e-13: "12.4%", 12.0: "1200.0%", -0.5: "-50.0%", None: None}
+    percentages = {
+        0.1234: "12.3%",
+        0.3125: "31.2%",
+        0.1235 - 1e-13: "12.4%",
+        12.0: "1200.0%",
+        -0.5: "-50.0%",
+        None: None,
+    }
     wholes = {12345.6: "12,346", 2.5: "2", 3.5: "4", -1234567.0: "-1,234,567", 0.0: "0", None: None}
     assert apply(numbers.format_percent, "double", percentages) == list(percentages.values())
     assert apply(numbers.format_whole, "double", wholes) == list(wholes.values())
@@ -86,7 +107,9 @@ def test_student_tail_matches_closed_forms(apply):
 
 
 def test_chi_square_tail_matches_its_closed_form(apply):
-    *tails, missing = apply(lambda x: distributions.chi_square_tail(x, F.lit(2)), "double", [0.0, 7.2, 1200.0, 1400.0, None])
+    *tails, missing = apply(
+        lambda x: distributions.chi_square_tail(x, F.lit(2)), "double", [0.0, 7.2, 1200.0, 1400.0, None]
+    )
     assert tails == pytest.approx([1, math.exp(-3.6), math.exp(-600), 0], rel=1e-9, abs=0)
     assert missing is None
 

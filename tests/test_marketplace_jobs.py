@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyworks import Period
 from tallyworks.definitions import sql_definition
-from tallyworks.plans.marketplace import catalog, history, publish, queries
+from tallyworks.plans.marketplace import catalog, history, publish, queries, suppliers
 from tallyworks.plans.marketplace.report import Report
 from tallyworks.plans.marketplace.settings import COMPARISON_PERIOD, REFRESH_DATE, REPORT_PERIOD, TaxRates
 from tallyworks.sources.schemas import SCHEMAS
@@ -47,7 +47,10 @@ def stored(spark, folder, name):
 def test_the_wb_report_allocates_costs_and_records_its_checks(spark, small_shop, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         report = queries.wb_sku_report(spark, small_shop, COMPARISON_PERIOD, str(tmp_path))
-    assert rows_of(report, "sku", "storage", "penalty", "cost", "rrp", "mrp") == [(1, 30, 65, 100, 400, 0), (2, 70, 20, 0, 0, 0)]
+    assert rows_of(report, "sku", "storage", "penalty", "cost", "rrp", "mrp") == [
+        (1, 30, 65, 100, 400, 0),
+        (2, 70, 20, 0, 0, 0),
+    ]
     assert rows_of(stored(spark, tmp_path, "wb_sku_report_revenue_check"), "gap", "balanced") == [(-100, False)]
     assert rows_of(stored(spark, tmp_path, "wb_sku_report_repeated_articles"), "article", "sku") == [(None, 2)]
     assert "revenue_spp differs from its source by -100" in caplog.text
@@ -72,13 +75,17 @@ def test_the_main_run_replaces_the_previous_one(spark, small_shop, awkward_dir,
     table = stored(spark, tmp_path, "two_period_report")
     assert rows_of(table, "sku", "past_net_revenue", "refreshed_on") == [(1, 300, REFRESH_DATE), (2, 100, REFRESH_DATE)]
     checks = rows_of(stored(spark, tmp_path, "two_period_report_revenue_check"), "mp", "period_start", "balanced")
-    assert checks == [(mp, period.start, mp == "OZ") for mp in ("OZ", "WB") for period in (REPORT_PERIOD, COMPARISON_PERIOD)]
+    assert checks == [
+        (mp, period.start, mp == "OZ") for mp in ("OZ", "WB") for period in (REPORT_PERIOD, COMPARISON_PERIOD)
+    ]
 
 
 def test_publishing_replaces_only_its_marketplace_and_period(spark, tmp_path):
     def put(mp: str, period: Period, *articles: str) -> list[tuple]:
         rows = frame(spark, "mp string, article string", *((mp, article) for article in articles))
-        return rows_of(publish.publish_report(Report(mp, period, rows, {}, "revenue"), str(tmp_path), REFRESH_DATE), "article")
+        return rows_of(
+            publish.publish_report(Report(mp, period, rows, {}, "revenue"), str(tmp_path), REFRESH_DATE), "article"
+        )
 
     put("WB", REPORT_PERIOD, "old", "kept")
     put("OZ", REPORT_PERIOD, "withdrawn")
@@ -120,11 +127,18 @@ def test_the_catalogue_is_the_same_whatever_the_order_of_pages(spark, awkward_di
 def test_offers_without_a_usable_detail_are_reported(spark, tmp_path):
     # The pages, one of them cut off, are made up for the test.
     bodies = [
-        ("offers", None, '{"result": {"items": [{"product_id": 1, "offer_id": "a"}, {"product_id": 2, "offer_id": "b"}]}}'),
+        (
+            "offers",
+            None,
+            '{"result": {"items": [{"product_id": 1, "offer_id": "a"}, {"product_id": 2, "offer_id": "b"}]}}',
+        ),
         ("offer_detail", 1, '{"result": {}}'),
         ("offer_detail", 2, '{"result": {"name": "cut'),
     ]
-    pages = [{"fetch_id": n, "org": ORG, "kind": kind, "product_id": product, "body": body} for n, (kind, product, body) in enumerate(bodies)]
+    pages = [
+        {"fetch_id": n, "org": ORG, "kind": kind, "product_id": product, "body": body}
+        for n, (kind, product, body) in enumerate(bodies)
+    ]
     offers = queries.oz_offer_catalog(spark, write_tables(tmp_path, api_pages=pages), str(tmp_path))
     assert rows_of(offers, "article", "name") == [("a", None), ("b", None)]
     assert rows_of(stored(spark, tmp_path, "oz_offers_without_detail")) == [(ORG, 2, "b")]
@@ -132,10 +146,14 @@ def test_offers_without_a_usable_detail_are_reported(spark, tmp_path):
 
 def test_a_daily_extract_rewrites_only_its_own_days(spark, awkward_dir, tmp_path):
     finance = read_table(spark, awkward_dir, "wb_finance")
-    history.merge_daily_finance(finance.where((F.col("date_sales") != MONDAY) | (F.col("sku") != 1) | (F.col("penalty") > 0)), str(tmp_path))
+    history.merge_daily_finance(
+        finance.where((F.col("date_sales") != MONDAY) | (F.col("sku") != 1) | (F.col("penalty") > 0)), str(tmp_path)
+    )
     before = data_files(tmp_path / "wb_finance_daily")
     for _ in range(2):
-        table = history.merge_daily_finance(finance.where((F.col("date_sales") == MONDAY) & (F.col("sku") == 1)), str(tmp_path))
+        table = history.merge_daily_finance(
+            finance.where((F.col("date_sales") == MONDAY) & (F.col("sku") == 1)), str(tmp_path)
+        )
     assert_same_rows(table, run_sql(sql_definition("finance_daily_merge"), awkward_dir))
     assert {path.parent.name for path in before ^ data_files(tmp_path / "wb_finance_daily")} == {f"date_sales={MONDAY}"}
 
@@ -150,7 +168,8 @@ def test_rerunning_a_week_replaces_only_that_week(spark, awkward_dir, tmp_path):
 
 def test_assortment_estimates_are_close_to_the_exact_counts(spark, data_dir):
     exact = run_sql(
-        """SELECT date_trunc('week', created_at)::DATE, warehouse_name, count(*), count(DISTINCT sku), count(DISTINCT barcode)
+        """SELECT date_trunc('week', created_at)::DATE, warehouse_name, count(*),
+            count(DISTINCT sku), count(DISTINCT barcode)
         FROM wb_stock WHERE quantity > 0 AND warehouse_name <> 'Санкт-Петербург Шушары' GROUP BY 1, 2 ORDER BY 1, 2""",
         data_dir,
     )
@@ -158,3 +177,14 @@ def test_assortment_estimates_are_close_to_the_exact_counts(spark, data_dir):
     for estimated, counted in zip(estimates, zip(*exact.to_pydict().values()), strict=True):
         assert estimated[:3] == counted[:3]
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
+
+
+def test_suppliers_keep_articles_that_a_lookup_misses(spark):
+    articles = frame(
+        spark, "product_id int, marketplace_id int, article string", (1, 1, " a "), (2, 9, "b"), (3, 1, "c")
+    )
+    deliveries = [(1, 1, "x"), (1, 1, "y"), (2, 9, "x"), (3, 1, None), (None, 1, "x")]
+    products = frame(spark, "product_id int, supplier_id int, supplier_article string", *deliveries)
+    names = [frame(spark, "id int, name string", (1, name)) for name in ("mill", "WB")]
+    mapped = suppliers.map_supplier_articles(articles, products, *names)
+    assert rows_of(mapped) == [(None, "b", None), ("mill", None, None), ("mill", "a", "WB")]

@@ -45,7 +45,13 @@ def test_null_safe_full_join_merges_its_keys(spark):
 def test_as_of_days_finds_the_latest_earlier_date(spark, tolerance, on_the_31st):
     reports = frame(spark, "start date", (january(6),), (january(13),), (january(13),), (None,))
     found = dict(rows_of(joins.as_of_days(reports, "start", Period(january(5), january(31)), "day", tolerance)))
-    assert [found[january(day)] for day in (5, 6, 12, 13, 31)] == [None, january(6), january(6), january(13), on_the_31st]
+    assert [found[january(day)] for day in (5, 6, 12, 13, 31)] == [
+        None,
+        january(6),
+        january(6),
+        january(13),
+        on_the_31st,
+    ]
 
 
 def test_latest_snapshot_stays_within_the_hour(spark):
@@ -54,7 +60,13 @@ def test_latest_snapshot_stays_within_the_hour(spark):
 
 
 def test_interpolation_keeps_keys_apart(spark):
-    observed = frame(spark, "key string, day date, level bigint", ("a", january(2), 10), ("a", january(5), 40), ("b", january(2), 100))
+    observed = frame(
+        spark,
+        "key string, day date, level bigint",
+        ("a", january(2), 10),
+        ("a", january(5), 40),
+        ("b", january(2), 100),
+    )
     arguments = observed, ["key"], "day", "level", Period(january(1), january(6))
     levels = [level for *_, level in rows_of(snapshots.interpolate_days(*arguments))]
     assert levels == [None, 10, 20, 30, 40, 40, None, 100, 100, 100, 100, 100]
@@ -63,17 +75,41 @@ def test_interpolation_keeps_keys_apart(spark):
 
 def test_shares_are_null_where_the_total_is_zero(spark):
     rows = frame(spark, "id int, org string, weight int", (1, None, 1), (2, None, 3), (3, "a", 2), (4, "a", -2))
-    assert rows_of(allocation.with_share(rows, "weight", "share", ["org"]), "id", "share") == [(1, 0.25), (2, 0.75), (3, None), (4, None)]
-    assert rows_of(allocation.with_share(rows, "weight", "share"), "id", "share") == [(1, 0.25), (2, 0.75), (3, 0.5), (4, -0.5)]
+    assert rows_of(allocation.with_share(rows, "weight", "share", ["org"]), "id", "share") == [
+        (1, 0.25),
+        (2, 0.75),
+        (3, None),
+        (4, None),
+    ]
+    assert rows_of(allocation.with_share(rows, "weight", "share"), "id", "share") == [
+        (1, 0.25),
+        (2, 0.75),
+        (3, 0.5),
+        (4, -0.5),
+    ]
 
 
 def test_reallocation_keeps_each_pool_unless_its_weights_vanish(spark):
-    rows = frame(spark, "id int, org string, fee int, weight int", (1, None, 10, 1), (2, None, 0, 3), (3, None, 30, 0), (4, "a", 8, 0))
-    assert rows_of(allocation.reallocate(rows, {"fee": "weight"}, ["org"]), "id", "fee") == [(1, 10), (2, 30), (3, 0), (4, 0)]
+    rows = frame(
+        spark,
+        "id int, org string, fee int, weight int",
+        (1, None, 10, 1),
+        (2, None, 0, 3),
+        (3, None, 30, 0),
+        (4, "a", 8, 0),
+    )
+    assert rows_of(allocation.reallocate(rows, {"fee": "weight"}, ["org"]), "id", "fee") == [
+        (1, 10),
+        (2, 30),
+        (3, 0),
+        (4, 0),
+    ]
     assert rows_of(allocation.reallocate(rows, {"fee": "weight"}), "id", "fee") == [(1, 12), (2, 36), (3, 0), (4, 0)]
 
 
-@pytest.mark.parametrize(("own_revenue", "penalties"), [(0, [(1, 80), (2, 25)]), (100, [(1, 65), (2, 20)]), (-400, [(1, 5), (2, 0)])])
+@pytest.mark.parametrize(
+    ("own_revenue", "penalties"), [(0, [(1, 80), (2, 25)]), (100, [(1, 65), (2, 20)]), (-400, [(1, 5), (2, 0)])]
+)
 def test_unattributed_amounts_are_added_by_share(spark, own_revenue, penalties):
     rows = frame(spark, "sku int, revenue int, penalty int", (0, own_revenue, 100), (1, 300, 5), (2, 100, 0))
     spread = allocation.spread_unattributed(rows, "penalty", "revenue", F.col("sku") == 0, "share")
@@ -86,7 +122,10 @@ def test_running_totals_carry_across_slices(spark, keys):
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "9")
     rng = random.Random(1)
-    rows = [(rng.choice([None, None, None, "hot", "hot", f"rare {place}"]), place, rng.randint(-5, 9)) for place in range(500)]
+    rows = [
+        (rng.choice([None, None, None, "hot", "hot", f"rare {place}"]), place, rng.randint(-5, 9))
+        for place in range(500)
+    ]
     sums, expected = Counter(), []
     for key, place, value in reversed(rows):
         sums[key if keys else None] += value
@@ -116,13 +155,24 @@ def test_equal_bins_hold_the_maximum_and_a_constant(spark):
     assert rows_of(scaling.with_equal_bins(frame(spark, "x double", (3.0,)), "x", 2)) == [(3, 0, 3, 3)]
 
 
-@pytest.mark.parametrize(("deltas", "balances"), [([-2, -6, 4, -1], [3, 0, 4, 3]), ([-9, 1, 7], [-4, 0, 7]), ([-9, 6], [-4, 2])])
+@pytest.mark.parametrize(
+    ("deltas", "balances"), [([-2, -6, 4, -1], [3, 0, 4, 3]), ([-9, 1, 7], [-4, 0, 7]), ([-9, 6], [-4, 2])]
+)
 def test_balance_forgets_deficits_from_the_second_row(spark, deltas, balances):
-    moves = frame(spark, "key int, ds date, delta int", *((1, january(day), delta) for day, delta in enumerate(deltas, 1)))
+    moves = frame(
+        spark, "key int, ds date, delta int", *((1, january(day), delta) for day, delta in enumerate(deltas, 1))
+    )
     rolled = series.floored_balance(moves, ["key"], opening=F.lit(5))
     assert [balance for _, balance in rows_of(rolled, "ds", "balance")] == balances
 
 
 def test_packing_fills_gaps_in_day_order(spark):
-    days = frame(spark, "key string, ds date, y bigint", ("a", january(5), 7), ("a", january(1), 3), ("a", january(2), -1), ("b", january(9), 4))
+    days = frame(
+        spark,
+        "key string, ds date, y bigint",
+        ("a", january(5), 7),
+        ("a", january(1), 3),
+        ("a", january(2), -1),
+        ("b", january(9), 4),
+    )
     assert rows_of(series.pack(days, ["key"])) == [("a", january(1), 5, [3, -1, 0, 0, 7]), ("b", january(9), 1, [4])]

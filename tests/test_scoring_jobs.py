@@ -75,7 +75,11 @@ def test_the_tree_takes_the_best_split_at_every_node(spark, data_dir, loans):
             return [(" AND ".join(path), len(bad), bad.sum(), bad.mean())]
         _, rule, limit = min(splits)
         sides = {"<=": values[:, rule] <= limit, ">": values[:, rule] > limit}
-        return [leaf for sign, side in sides.items() for leaf in leaves(values[side], bad[side], [*path, f"{RULES[rule]}{sign}{limit}"])]
+        return [
+            leaf
+            for sign, side in sides.items()
+            for leaf in leaves(values[side], bad[side], [*path, f"{RULES[rule]}{sign}{limit}"])
+        ]
 
     assert rows_of(queries.default_rule_tree(spark, data_dir)) == sorted(leaves(*values_and_labels(loans), []))
 
@@ -84,7 +88,9 @@ def test_a_tree_without_an_allowed_split_is_its_root(spark, awkward_dir):
     assert rows_of(queries.default_rule_tree(spark, awkward_dir, min_leaf=5000), "leaf_path") == [("",)]
 
 
-@pytest.mark.parametrize("job", [queries.rule_decline_sequence, queries.default_rule_tree, queries.default_logistic_model])
+@pytest.mark.parametrize(
+    "job", [queries.rule_decline_sequence, queries.default_rule_tree, queries.default_logistic_model]
+)
 def test_nothing_is_learned_from_no_loans(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []
 
@@ -99,7 +105,9 @@ def test_logistic_probabilities_match_newtons_method(spark, data_dir, loans, tmp
         curvature = design.T * (chance * (1 - chance)) @ design + penalty
         weights -= np.linalg.solve(curvature, design.T @ (chance - bad) + penalty @ weights)
 
-    scored = queries.default_logistic_model(spark, data_dir, output_dir=str(tmp_path)).toPandas().sort_values("application_id")
+    scored = queries.default_logistic_model(
+        spark, data_dir, output_dir=str(tmp_path)
+    ).toPandas().sort_values("application_id")
     log_odds = weights[0] + loans[list(RULES)].fillna(0).to_numpy(float) @ weights[1:]
     assert scored.probability.to_numpy() == approx(1 / (1 + np.exp(-log_odds)), abs=0.002)
     roles = np.where(loans.dpd_20_75.isin([0, 1]), np.where(earlier, "train", "test"), "unlabelled")
@@ -128,7 +136,9 @@ def test_monthly_percentiles_lie_near_their_exact_positions(spark, data_dir, loa
 def test_bands_take_any_column_width_and_metrics(spark, data_dir, loans):
     by_rule = queries.score_band_analysis(spark, data_dir, "rule_97", 1, ["main_debt"]).where("segment = 'all'")
     assert dict(rows_of(by_rule, "band", "main_debt")) == approx(loans.groupby("rule_97").main_debt.mean().to_dict())
-    by_debt = queries.score_band_analysis(spark, data_dir, "main_debt", 5000, {"top": ("score", "max")}).where("segment = 'all'")
+    by_debt = queries.score_band_analysis(
+        spark, data_dir, "main_debt", 5000, {"top": ("score", "max")}
+    ).where("segment = 'all'")
     assert dict(rows_of(by_debt, "band", "top")) == loans.groupby(loans.main_debt // 5000 * 5000).score.max().to_dict()
 
 
@@ -141,7 +151,11 @@ def test_the_ranking_takes_rules_target_and_thresholds(spark, awkward_dir, tmp_p
 
 
 @pytest.mark.parametrize(
-    ("job", "measures"), [(queries.score_grid_declined, ["application_count"]), (queries.score_grid_first_loans, ["default_rate", "mean_ltv"])]
+    ("job", "measures"),
+    [
+        (queries.score_grid_declined, ["application_count"]),
+        (queries.score_grid_first_loans, ["default_rate", "mean_ltv"]),
+    ],
 )
 def test_grids_are_also_stored_as_matrices(spark, awkward_dir, tmp_path, job, measures):
     cells = job(spark, awkward_dir, str(tmp_path)).toPandas()

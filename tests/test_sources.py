@@ -49,7 +49,10 @@ def database(spark):
     """An in-process database that holds one table, with repeated rows and nulls in every column."""
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
-    rows = [(number % 20 or None, date(2025, 1, 1 + number % 9) if number % 7 else None, Decimal("0.0001")) for number in range(200)]
+    rows = [
+        (number % 20 or None, date(2025, 1, 1 + number % 9) if number % 7 else None, Decimal("0.0001"))
+        for number in range(200)
+    ]
     stored = frame(spark, "id bigint, day date, amount decimal(18,4)", *rows, (1, None, None))
     stored.write.jdbc(url, "facts")
     return Database(url, readers=4), stored
@@ -66,7 +69,9 @@ def test_a_split_database_read_is_complete(spark, database, split_by):
 def test_a_database_query_is_filtered_and_named_by_position(spark, database):
     connection, stored = database
     recent = F.col("day") >= date(2025, 1, 5)
-    rows = read_relation(spark, connection, '(SELECT "id", "day" FROM facts) picked', "day", recent, ["sku", "stat_date"])
+    rows = read_relation(
+        spark, connection, '(SELECT "id", "day" FROM facts) picked', "day", recent, ["sku", "stat_date"]
+    )
     assert rows_of(rows, "sku", "stat_date") == rows_of(stored.where(recent), "id", "day")
 
 
@@ -77,33 +82,36 @@ def test_a_failed_database_query_raises(spark, database):
 
 def write_workbook(path, settings: str = "") -> None:
     """Two sheets as Excel stores them: shared and rich text, a date serial, a formula, an error and gaps."""
-    shared = "<si><t>Дата</t></si><si><t>sku</t></si><si><r><t>two_x000D_</t></r><r><t xml:space='preserve'> runs</t></r></si>"
+    rich = "<r><t>two_x000D_</t></r><r><t xml:space='preserve'> runs</t></r>"
+    shared = f"<si><t>Дата</t></si><si><t>sku</t></si><si>{rich}</si>"
+    tabs = '<sheet name="Расходы" r:id="b"/><sheet name="Черновик" r:id="a"/>'
+    links = '<Relationship Id="a" Target="sheets/1.xml"/><Relationship Id="b" Target="/xl/sheets/2.xml"/>'
     spend = """
         <row><c r="A1" t="s"><v>0</v></c><c t="s"><v>1</v></c><c r="AB1" t="inlineStr"><is><t>note</t></is></c></row>
         <row><c r="A2"><v>45658.75</v></c><c r="B2"><v>9007199254740993</v></c><c r="AB2" t="s"><v>2</v></c></row>
-        <row><c r="A3" t="str"><f>B9</f><v>02.01.2025</v></c><c r="B3"><v>1.2E3</v></c><c r="AB3" t="e"><v>#N/A</v></c></row>
+        <row><c r="A3" t="str"><f>B9</f><v>02.01.2025</v></c><c r="B3"><v>1.2E3</v></c>
+            <c r="AB3" t="e"><v>#N/A</v></c></row>
         <row><c r="B4"><v>1.5</v></c></row>"""
     with ZipFile(path, "w") as archive:
         archive.writestr(
-            "xl/workbook.xml",
-            f'<workbook {SPREADSHEET} {LINKS}>{settings}<sheets><sheet name="Расходы" r:id="b"/><sheet name="Черновик" r:id="a"/></sheets></workbook>',
-        )
-        archive.writestr(
-            "xl/_rels/workbook.xml.rels",
-            '<Relationships><Relationship Id="a" Target="sheets/1.xml"/><Relationship Id="b" Target="/xl/sheets/2.xml"/></Relationships>',
+            "xl/workbook.xml", f"<workbook {SPREADSHEET} {LINKS}>{settings}<sheets>{tabs}</sheets></workbook>"
         )
+        archive.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         archive.writestr("xl/sharedStrings.xml", f"<sst {SPREADSHEET}>{shared}</sst>")
         archive.writestr("xl/sheets/1.xml", f"<worksheet {SPREADSHEET}><sheetData/></worksheet>")
         archive.writestr("xl/sheets/2.xml", f"<worksheet {SPREADSHEET}><sheetData>{spend}</sheetData></worksheet>")
 
 
 @pytest.mark.parametrize(
-    ("sheets", "settings", "serial_day"), [(["Расходы"], "", date(2025, 1, 1)), (None, '<workbookPr date1904="1"/>', date(2029, 1, 2))]
+    ("sheets", "settings", "serial_day"),
+    [(["Расходы"], "", date(2025, 1, 1)), (None, '<workbookPr date1904="1"/>', date(2029, 1, 2))],
 )
 def test_workbook_cells_are_found_by_header_and_typed(spark, tmp_path, sheets, settings, serial_day):
     write_workbook(tmp_path / "export.xlsx", settings)
     (tmp_path / "~$export.xlsx").write_text("lock file")
-    rows = read_workbooks(spark, str(tmp_path), StructType.fromDDL("sku bigint, day date, note string"), sheets, {"day": "Дата"})
+    rows = read_workbooks(
+        spark, str(tmp_path), StructType.fromDDL("sku bigint, day date, note string"), sheets, {"day": "Дата"}
+    )
     assert rows_of(rows) == [
         ("Расходы", None, None, None),
         ("Расходы", 1200, date(2025, 1, 2), None),
@@ -120,6 +128,15 @@ def test_a_missing_workbook_header_raises(spark, tmp_path):
 def test_a_mistyped_field_costs_only_itself(spark):
     # The damaged page is made up for the test.
     body = '{"report": [{"nmID": "many", "total": 1.5}, 7, {"nmID": 2, "total": []}]}'
-    pages = frame(spark, "fetch_id bigint, kind string, org string, body string", (1, "acceptance", "a", body), (2, "news", "a", body))
-    assert rows_of(page_entries(pages, "acceptance"), "entry_no", "entry.*") == [(1, None, 1.5), (2, None, None), (3, 2, None)]
+    pages = frame(
+        spark,
+        "fetch_id bigint, kind string, org string, body string",
+        (1, "acceptance", "a", body),
+        (2, "news", "a", body),
+    )
+    assert rows_of(page_entries(pages, "acceptance"), "entry_no", "entry.*") == [
+        (1, None, 1.5),
+        (2, None, None),
+        (3, 2, None),
+    ]
     assert rows_of(pages.select("fetch_id", is_readable())) == [(1, True), (2, False)]

@@ -50,7 +50,13 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(spark, awkward_dir, tmp_p
 
 def test_a_later_capture_in_an_excluded_warehouse_removes_the_day(spark, tmp_path):
     def capture(hour: int, warehouse: str) -> list[tuple]:
-        row = {"sku": 1, "created_at": datetime(2025, 1, 1, hour), "warehouse_name": warehouse, "organization_id": 12, "quantity": hour}
+        row = {
+            "sku": 1,
+            "created_at": datetime(2025, 1, 1, hour),
+            "warehouse_name": warehouse,
+            "organization_id": 12,
+            "quantity": hour,
+        }
         deliver(tmp_path / "in", "wb_stock", table_of("wb_stock", [row]))
         return rows_of(queries.stream_wb_stock(spark, str(tmp_path / "in"), str(tmp_path / "out")), "on_hand")
 
@@ -61,7 +67,9 @@ def test_a_later_capture_in_an_excluded_warehouse_removes_the_day(spark, tmp_pat
 
 def test_a_day_that_is_delivered_again_is_corrected(spark, tmp_path):
     def sell(*days: tuple[int, int]) -> list[tuple]:
-        rows = [{"sku": "a", "sale_date": date(2024, 1, day), "sales_count": sold, "return_count": 0} for day, sold in days]
+        rows = [
+            {"sku": "a", "sale_date": date(2024, 1, day), "sales_count": sold, "return_count": 0} for day, sold in days
+        ]
         deliver(tmp_path / "in", "daily_sales", table_of("daily_sales", rows))
         forecasts = queries.stream_demand_forecast(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         return rows_of(forecasts, "series_days", "last_forecast", "mean_forecast")
@@ -73,6 +81,7 @@ def test_a_day_that_is_delivered_again_is_corrected(spark, tmp_path):
 def test_unreadable_card_pages_are_quarantined_once(spark, awkward_dir, tmp_path):
     for _ in range(2):
         queries.stream_catalog_upsert(spark, awkward_dir, str(tmp_path))
-    unreadable = "SELECT fetch_id, body FROM {{parsed_pages}} WHERE kind = 'cards' AND json_type(doc, '$.cards') IS DISTINCT FROM 'ARRAY'"
+    unreadable = """SELECT fetch_id, body FROM {{parsed_pages}}
+        WHERE kind = 'cards' AND json_type(doc, '$.cards') IS DISTINCT FROM 'ARRAY'"""
     quarantined = spark.read.parquet(str(tmp_path / "unreadable_card_pages")).select("fetch_id", "body")
     assert_same_rows(quarantined, run_sql(expand(unreadable), awkward_dir))
