@@ -42,19 +42,13 @@ def record_checks(reports: Sequence[Report], output_dir: str, name: str) -> None
     def check_revenue() -> None:
         checks = stack(reconcile(report, [report.revenue]) for report in reports)
         for check in write_table(checks, output_dir, f"{name}_revenue_check").collect():
-            level = logging.INFO if check.balanced else logging.WARNING
-            log.log(
-                level,
-                "%s from %s: %s differs from its source by %s",
-                check.mp,
-                check.period_start,
-                check.measure,
-                check.gap,
-            )
+            if not check.balanced:
+                finding = f"{check.measure} differs from its source by {check.gap}"
+                log.warning("%s from %s to %s: %s", check.mp, check.period_start, check.period_end, finding)
 
     def list_repeats() -> None:
-        repeats = write_table(repeated_articles(reports), output_dir, f"{name}_repeated_articles").count()
-        log.log(logging.WARNING if repeats else logging.INFO, "%s: %d rows repeat an article", name, repeats)
+        if repeats := write_table(repeated_articles(reports), output_dir, f"{name}_repeated_articles").count():
+            log.warning("%s: %d rows repeat an article", name, repeats)
 
     concurrently(reports[0].rows.sparkSession, check_revenue, list_repeats)
 

@@ -61,10 +61,9 @@ class LoanBook:
         others = [name for name in applications.columns if name not in rules]
         packed = applications.selectExpr(*quoted(others), f"array({', '.join(quoted(rules))}) as rule_values")
         decided = nan_to_null(outcomes).withColumn("is_issued", is_issued().cast("int"))
-        if rules:
-            # The planner sizes an array as one element and would broadcast gigabytes of applications.
-            decided = decided.hint("merge")
-        rows = packed.join(decided, F.col("application_id") == F.col("loan_id"), "left")
+        # Both tables grow with the business, so neither is broadcast. Left to itself, the planner
+        # sizes an array as one element and takes gigabytes of applications for a small table.
+        rows = packed.join(decided.hint("merge"), F.col("application_id") == F.col("loan_id"), "left")
         return cls(rows.withColumn("is_first", F.col("loan_serial").eqNullSafe(0)), tuple(rules))
 
     @classmethod

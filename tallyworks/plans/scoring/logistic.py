@@ -53,6 +53,6 @@ def default_probabilities(
         F.col("loan_id").alias("application_id"), F.col(DEFAULTED).alias("label")
     )
     role = F.when(F.col("label").isNull(), "unlabelled").when(F.col("application_date") < trained_before, "train")
-    return scored.join(labels, "application_id", "left").select(
+    return scored.join(labels.hint("merge"), "application_id", "left").select(
         "application_id", role.otherwise("test").alias("sample_role"), "label", "probability"
     )

@@ -25,7 +25,7 @@ def score_band_analysis(
     metrics: bands.Metrics = bands.PORTFOLIO_METRICS,
 ) -> DataFrame:
     """Volume, approval, default and yield per score band, for all applications and for first loans."""
-    return bands.band_metrics(_plain_book(spark, data_dir), column, width, metrics)
+    return bands.band_metrics(LoanBook.read(spark, data_dir, rules=()), column, width, metrics)
 
 
 def score_band_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,33 +60,33 @@ def weighted_rule_score(
 
 def score_histogram(spark: SparkSession, data_dir: str, bins: int = 100) -> DataFrame:
     """The distributions of the application score and the vendor score on shared bins."""
-    return scores.histogram(_plain_book(spark, data_dir), bins)
+    return scores.histogram(LoanBook.read(spark, data_dir), bins)
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate monthly percentiles of both scores."""
-    return scores.monthly_percentiles(_plain_book(spark, data_dir))
+    return scores.monthly_percentiles(LoanBook.read(spark, data_dir))
 
 
 def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of both scores and default."""
-    return scores.correlation_matrix(_plain_book(spark, data_dir))
+    return scores.correlation_matrix(LoanBook.read(spark, data_dir))
 
 
 def score_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each score separates defaults from good loans in each segment."""
-    return scores.discrimination(_plain_book(spark, data_dir))
+    return scores.discrimination(LoanBook.read(spark, data_dir))
 
 
 def score_grid_declined(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Applications that were not issued, by both scores' bands. The grid is also stored as a matrix."""
-    grid = grids.declined_grid(grids.score_totals(_plain_book(spark, data_dir)))
+    grid = grids.declined_grid(grids.score_totals(LoanBook.read(spark, data_dir)))
     return _store_grid(grid, output_folder(spark, output_dir), "score_grid_declined", ["application_count"])
 
 
 def score_grid_first_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Default rate and yield of first loans, by both scores' bands. Each is also stored as a matrix."""
-    grid = grids.first_loan_grid(grids.score_totals(_plain_book(spark, data_dir)))
+    grid = grids.first_loan_grid(grids.score_totals(LoanBook.read(spark, data_dir)))
     return _store_grid(grid, output_folder(spark, output_dir), "score_grid_first_loans", ["default_rate", "mean_ltv"])
 
 
@@ -156,11 +156,6 @@ def default_logistic_model(
     return logistic.default_probabilities(applications, outcomes, model, trained_before)
 
 
-def _plain_book(spark: SparkSession, data_dir: str) -> LoanBook:
-    """The book with the rules left as columns, for jobs that read one of them at most."""
-    return LoanBook.read(spark, data_dir, rules=())
-
-
 def _categories(book: LoanBook) -> DataFrame:
     return significance.category_summaries(book.frequencies("is_first", DEFAULTED))
 

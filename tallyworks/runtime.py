@@ -1,15 +1,20 @@
 """What jobs need from the cluster: shared scratch space, checkpoints and parallelism."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_changing_settings = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,10 +58,25 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     leaves an explicit partition count alone.
     """
     spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING, "1")))
     return frame.repartition(partitions, *keys)
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Set the session's number of shuffle partitions for a moment."""
+    with _changing_settings:
+        usual = spark.conf.get(PARTITIONS_SETTING, None)
+        spark.conf.set(PARTITIONS_SETTING, count)
+        try:
+            yield
+        finally:
+            if usual is None:
+                spark.conf.unset(PARTITIONS_SETTING)
+            else:
+                spark.conf.set(PARTITIONS_SETTING, usual)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

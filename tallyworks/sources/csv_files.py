@@ -14,7 +14,7 @@ DIALECT = {
 }
 STRICT = {"mode": "FAILFAST", "enforceSchema": False}
 INDEX_HEADER = ""
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, index: bool = False) -> str:

@@ -68,7 +68,7 @@ class MergedTable:
         if self._receipt(label).exists():
             return
         try:
-            merged = combine(self._touched_by(changes.persist()) if self._location().exists() else self.read(), changes)
+            merged = combine(self._touched_by(changes), changes)
             with scratch_folder(self._location(".pending"), prefix=f"{label}.") as pending:
                 merged.write.parquet(pending.path)
                 (pending / "_READY").touch()
@@ -77,7 +77,13 @@ class MergedTable:
             changes.unpersist()
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` has rows."""
+        """The stored rows of the partitions in which ``changes`` has rows.
+
+        Unless the table is new, ``changes`` will be read more than once, so it is cached here.
+        """
+        if not self._location().exists():
+            return self.read()
+        changes.persist()
         if self.partition_by is None:
             return self.read()
         # One value per day, week or bucket, however many rows change.

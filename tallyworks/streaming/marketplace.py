@@ -9,10 +9,10 @@ from tallyworks.plans.marketplace.advertising import weekly_spend
 from tallyworks.plans.marketplace.catalog import RECENCY, flatten_cards
 from tallyworks.plans.marketplace.oz_ledger import LEDGER_MEASURES
 from tallyworks.plans.marketplace.wb_stock import last_snapshots, on_hand_by_day, on_hand_by_minute
-from tallyworks.sources.merging import MergedTable, adding, hash_bucket, replacing
+from tallyworks.sources.merging import MergedTable, adding, hash_bucket
 from tallyworks.sources.pages import payload
 from tallyworks.sources.tables import write_partition
-from tallyworks.streaming.runner import catch_up
+from tallyworks.streaming.runner import catch_up, catch_up_totals
 
 
 def keep_wb_stock(captures: DataFrame, output_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def keep_ledger_days(ledger: DataFrame, output_dir: str) -> DataFrame:
         )
     )
     table = MergedTable(ledger.sparkSession, output_dir, "oz_ledger_daily", days.schema)
-    return catch_up(days, table, lambda changed, _: table.merge(changed, replacing(*keys)), mode="update")
+    return catch_up_totals(days, table, keys)
 
 
 def keep_weekly_ad_spend(stats: DataFrame, campaigns: DataFrame, output_dir: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """Reading an input table as a stream of files, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyworks.runtime import shuffle_partitions
 from tallyworks.sources.files import Location
-from tallyworks.sources.merging import MergedTable
+from tallyworks.sources.merging import MergedTable, replacing
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import input_path
 
 FILES_PER_BATCH = 10_000
+STATE_STORES = 4
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -21,15 +24,33 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def catch_up(
-    stream: DataFrame, table: MergedTable, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> DataFrame:
-    """Process all files that earlier runs have not, and return the table's rows.
+def catch_up(stream: DataFrame, table: MergedTable, on_batch: Callable[[DataFrame, int], None]) -> DataFrame:
+    """Give ``on_batch`` all files that earlier runs have not processed, and return the table's rows.
 
     Progress is kept beside the table, so scheduling the same call again resumes where it stopped.
     """
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(availableNow=True)
-    query = writer.option("checkpointLocation", f"{table.output_dir}/{table.name}.progress").start()
+    return _finish(_writer(stream, table).foreachBatch(on_batch).start(), table)
+
+
+def catch_up_totals(running_totals: DataFrame, table: MergedTable, keys: Sequence[str]) -> DataFrame:
+    """``catch_up`` for a streaming aggregate with few groups, whose changed rows are upserted.
+
+    A query opens one state store per shuffle partition and copies the session's settings as it
+    starts, so the count is lowered for that moment. The scan and its partial sums stay parallel.
+    """
+    writer = _writer(running_totals, table).outputMode("update")
+    upserting = writer.foreachBatch(lambda changed, _: table.merge(changed, replacing(*keys)))
+    with shuffle_partitions(table.spark, STATE_STORES):
+        query = upserting.start()
+    return _finish(query, table)
+
+
+def _writer(stream: DataFrame, table: MergedTable) -> DataStreamWriter:
+    progress = f"{table.output_dir}/{table.name}.progress"
+    return stream.writeStream.trigger(availableNow=True).option("checkpointLocation", progress)
+
+
+def _finish(query: StreamingQuery, table: MergedTable) -> DataFrame:
     try:
         query.awaitTermination()
     finally:

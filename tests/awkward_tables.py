@@ -66,8 +66,8 @@ BROKEN_BODIES = [
 ]
 
 
-def awkward_rows() -> dict[str, list[dict]]:
-    rng = random.Random(7)
+def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
+    rng = random.Random(seed)
     rules = [rule for measure in oz_ledger.LEDGER_MEASURES.values() for rule in measure.plus + measure.minus]
     groups = sorted({group for rule in rules for group in rule.groups})
     types = sorted({kind for rule in rules for kind in rule.types + rule.except_types})
