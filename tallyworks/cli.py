@@ -5,19 +5,24 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from tallyworks.jobs import JOBS
+from tallyworks.jobs import EXPORT_JOBS, JOBS
 from tallyworks.period import Period
 from tallyworks.session import build_session
 from tallyworks.sources.tables import write_table
 
+COMMANDS = JOBS | EXPORT_JOBS
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     given = parser.parse_args(arguments)
-    job = JOBS[given.job]
+    job = COMMANDS[given.job]
     accepted = inspect.signature(job).parameters
 
-    options = {name: Period(*days) for name in ("period", "comparison") if (days := getattr(given, name))}
+    try:
+        options = {name: Period(*days) for name in ("period", "comparison") if (days := getattr(given, name))}
+    except ValueError as problem:
+        parser.error(str(problem))
     options |= {name: day for name in ("since", "as_of", "week_of", "refreshed_on") if (day := getattr(given, name))}
     if unknown := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given.job} does not take --{unknown[0].replace('_', '-')}")
@@ -29,14 +34,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+    listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in COMMANDS.items())
     parser = argparse.ArgumentParser(
         prog="tallyworks",
         description="Run one job and store its result as OUTPUT_DIR/results/JOB.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="JOB")
+    parser.add_argument("job", choices=COMMANDS, metavar="JOB")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="where tables are stored")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")

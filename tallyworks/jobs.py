@@ -1,13 +1,15 @@
-"""Every job that runs on a folder of input tables, by name."""
+"""Every job that runs on a folder, by name: ``JOBS`` read Parquet tables and ``EXPORT_JOBS`` other files."""
 
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.demand import queries as demand
 from tallyworks.plans.marketplace import queries as marketplace
+from tallyworks.plans.marketplace.extract import read_worksheets
 from tallyworks.plans.scoring import queries as scoring
+from tallyworks.plans.scoring.study import run_score_study
 from tallyworks.streaming import queries as streaming
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -16,3 +18,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+
+
+def score_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The whole credit-score study, from a folder that holds applications.csv and outcomes.csv."""
+    return run_score_study(spark, f"{data_dir}/applications.csv", f"{data_dir}/outcomes.csv", output_dir)
+
+
+EXPORT_JOBS: dict[str, Callable[..., DataFrame]] = {"score_study": score_study, "read_worksheets": read_worksheets}

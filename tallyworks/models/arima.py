@@ -20,7 +20,9 @@ from tallyworks.models.fitting import (
     side_by_side,
 )
 
+# These keep the roots apart and clear of the unit circle, onto which a lone spike would push them.
 LARGEST_PARTIAL = 0.999
+LARGEST_INVERSE_ROOT = 0.999
 # How far the fitted mean may lie from the sample mean, in standard deviations.
 LARGEST_MEAN_SHIFT = 1.99
 
@@ -44,11 +46,11 @@ def arima_likelihoods(history: Column, differences: Column, max_p: int, max_q: i
 
 
 def _polynomial(partials: np.ndarray) -> np.ndarray:
-    """The coefficients c of 1 + c1 B + c2 B^2 + ..., which has no root within the unit circle."""
+    """The coefficients c of 1 + c1 B + c2 B^2 + ..., whose roots all lie outside the unit circle."""
     coefficients = partials.copy()
     for lag in range(1, len(partials)):
         coefficients[:lag] = coefficients[:lag] + partials[lag] * coefficients[lag - 1 :: -1]
-    return coefficients
+    return (coefficients.T * LARGEST_INVERSE_ROOT ** np.arange(1, len(partials) + 1)).T
 
 
 def _errors(parameters: np.ndarray, panel: Panel, p: int) -> np.ndarray:
@@ -107,7 +109,7 @@ def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]
 
 def _forecast(
     history: np.ndarray, residuals: np.ndarray, mean: float, ar: np.ndarray, ma: np.ndarray, steps: int, d: int
-):
+) -> np.ndarray:
     padding = len(ar) + len(ma)
     path = np.pad(np.diff(history, d) - mean, (padding, steps))
     errors = np.pad(residuals, (padding, steps))

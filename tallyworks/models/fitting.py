@@ -89,7 +89,8 @@ def least_squares(
             break
         part, here, low, high = panel.take(owner[moving]), parameters[:, moving], lower[:, moving], upper[:, moving]
         dampings = damping_factors * damping[moving]
-        steps = _damped_steps(errors_of(here[:, None] + probes, part), (here <= low).T, (here >= high).T, dampings)
+        products = _cross_products(errors_of(here[:, None] + probes, part), part)
+        steps = _damped_steps(products, (here <= low).T, (here >= high).T, dampings)
         trials = np.ascontiguousarray((here[:, None] + stretches * steps).clip(low[:, None], high[:, None]))
         losses = sum_of_squares(errors_of(trials, part))
 
@@ -105,14 +106,22 @@ def least_squares(
     return parameters[:, winners], loss[winners]
 
 
-def _damped_steps(probed: np.ndarray, at_lower: np.ndarray, at_upper: np.ndarray, dampings: np.ndarray) -> np.ndarray:
-    """One step per damping, from the errors at a point and after nudging each parameter in turn.
+def _cross_products(probed: np.ndarray, panel: Panel) -> np.ndarray:
+    """Per series, the cross products of its errors and of their changes under each parameter's nudge.
 
-    A parameter that is pressed against its bound stays there.
+    Padding is left out: it would alter the rounding, and so let a fit depend on the other series.
     """
     probed[:, 1:] -= probed[:, :1]
-    by_series = np.ascontiguousarray(probed.transpose(2, 0, 1))
-    products = np.nan_to_num(by_series.transpose(0, 2, 1) @ by_series, posinf=0, neginf=0)
+    by_series, lengths = probed.transpose(2, 0, 1), np.count_nonzero(panel.observed, axis=0)
+    products = np.empty((len(lengths), probed.shape[1], probed.shape[1]))
+    for length in np.unique(lengths):
+        alike = np.ascontiguousarray(by_series[lengths == length, :length])
+        products[lengths == length] = alike.mT @ alike
+    return np.nan_to_num(products, posinf=0, neginf=0)
+
+
+def _damped_steps(products: np.ndarray, at_lower: np.ndarray, at_upper: np.ndarray, dampings: np.ndarray) -> np.ndarray:
+    """One Gauss-Newton step per damping. A parameter that is pressed against its bound stays there."""
     slope, curvature = products[:, 0, 1:] / NUDGE, products[:, 1:, 1:] / NUDGE**2
     free = ~((at_lower & (slope >= 0)) | (at_upper & (slope <= 0)))
     curvature = curvature * free[:, :, None] * free[:, None, :]

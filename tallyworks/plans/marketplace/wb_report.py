@@ -33,6 +33,7 @@ MEASURES = {
     **dict.fromkeys(("purchase_price", "package_full", "cost", "rrp", "mrp"), MONEY),
     **dict.fromkeys(("log_inbound", "penalty", "storage", "acceptance", "closing_stock", "avg_stock"), REAL),
 }
+INBOUND_PARTS = {"log_to_wb": REAL, "transit": REAL}
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,10 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     Each source is reduced to its SKUs before any join. Stock, charges and advertising are known per
     SKU only, so a SKU that two organisations sell carries them on both rows.
     """
-    finance = materialize(finance_rollup(sources.finance, period))
+    rollup = finance_rollup(sources.finance, period)
+    finance = materialize(
+        rollup.select(*(name for name in rollup.columns if name in LABELS | MEASURES | INBOUND_PARTS))
+    )
     spend = wb_spend(sources.ad_stats, sources.sheets, period)
     facts = _active_products(sources, period, spread_penalties(finance), spend)
 
@@ -70,7 +74,7 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     if sources.costs is not None:
         facts = fill_from(facts, sources.costs.groupBy("sku").agg(*(F.avg(name).alias(name) for name in PRICES)), "sku")
 
-    parts = {**MEASURES, "log_to_wb": REAL, "transit": REAL}
+    parts = MEASURES | INBOUND_PARTS
     rows = fill_zero(conform(facts, LABELS | parts), parts).withColumns(
         {
             "mp": F.lit("WB"),
@@ -80,7 +84,7 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
         }
     )
     origins = {"revenue_spp": finance, "internal_ads": spend}
-    return Report("WB", period, rows.drop("log_to_wb", "transit"), origins, revenue="revenue_spp", checked_places=0)
+    return Report("WB", period, rows.drop(*INBOUND_PARTS), origins, revenue="revenue_spp", checked_places=0)
 
 
 def _active_products(sources: WbSources, period: Period, settled: DataFrame, spend: DataFrame) -> DataFrame:

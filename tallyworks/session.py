@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are mostly small numbers in wide slots, which this codec packs three times tighter.
+    "spark.io.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A report has a few hundred generated classes, which its other periods and checks use again.
     "spark.sql.codegen.cache.maxEntries": "2000",

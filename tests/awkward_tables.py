@@ -180,6 +180,7 @@ def _sales(rng: random.Random) -> list[dict]:
         "straight": list(range(1, 121)),
         "alternating": [1, 5] * 60,
         "one spike": [0] * 60 + [9] + [0] * 59,
+        "spike as training ends": [0] * 51 + [1] + [0] * 6,
         "huge": [10**9 + value for value in noise(120)],
         "seasonal": [
             round(30 + day / 10 + 12 * math.sin(day * math.tau / 24)) + value for day, value in enumerate(noise(200))

@@ -18,7 +18,14 @@ def test_a_job_runs_for_the_given_period_and_stores_its_result(spark, awkward_di
     assert_same_rows(spark.read.parquet(str(tmp_path / "results" / "oz_ad_spend")), expected)
 
 
-def test_an_option_that_the_job_lacks_is_refused(awkward_dir, tmp_path, capsys):
+@pytest.mark.parametrize(
+    ("options", "complaint"),
+    [
+        (["--as-of", "2025-05-12"], "oz_ad_spend does not take --as-of"),
+        (["--period", "2025-05-12", "2025-05-11"], "before it starts"),
+    ],
+)
+def test_wrong_options_are_refused(awkward_dir, tmp_path, capsys, options, complaint):
     with pytest.raises(SystemExit):
-        cli.main(["rule_woe", awkward_dir, str(tmp_path), "--as-of", "2025-05-12"])
-    assert "rule_woe does not take --as-of" in capsys.readouterr().err
+        cli.main(["oz_ad_spend", awkward_dir, str(tmp_path), *options])
+    assert complaint in capsys.readouterr().err

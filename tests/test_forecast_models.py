@@ -301,7 +301,13 @@ def test_forecasts_ignore_held_out_days_and_other_series(spark):
     def forecasts(histories: Histories):
         return backtest.held_out_forecasts(histories, holdout=14, season=7).drop("actual")
 
-    for model in (forecasts, lambda histories: arima.fit_arima(histories).drop("test"), arima.search_orders):
+    def intervals(histories: Histories):
+        return smoothing.prediction_intervals(histories, holdout=14).drop("actual")
+
+    def arima_fit(histories: Histories):
+        return arima.fit_arima(histories).drop("test")
+
+    for model in (forecasts, intervals, arima_fit, arima.search_orders):
         assert_same_rows(model(crowded).where("name = 'kept'"), model(alone))
 
 
