@@ -1,17 +1,31 @@
-"""Five forecasters compared on one hold-out."""
+"""Five forecasters compared on one hold-out, and the days ahead by each series' winner."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.models.smoothing import holt_winters
+from tallyworks.operators.prepare import stack
 from tallyworks.plans.demand.accuracy import best_model, error_measures
 from tallyworks.plans.demand.baselines import BASELINES, baseline_paths
-from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
+from tallyworks.plans.demand.histories import Histories, at_step, future_days, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, SEASON
 from tallyworks.plans.demand.smoothing import ranked_trend_models, seasonal_split
+from tallyworks.runtime import materialize
 from tallyworks.sources.tables import write_table
 
 MODELS = (*BASELINES, "holt_winters", "auto_ets")
+UNTESTED_MODEL = "mean"
+
+
+def model_paths(history: Column, steps: int, season: int) -> dict[str, Column]:
+    """Each model's next ``steps`` values as an array."""
+    return {
+        **baseline_paths(history, steps, season),
+        "holt_winters": holt_winters(history, steps, season)["forecast"],
+        "auto_ets": ranked_trend_models(history, steps)[0]["model"]["forecast"],
+    }
 
 
 def held_out_forecasts(histories: Histories, holdout: int = HORIZON, season: int = SEASON) -> DataFrame:
@@ -19,14 +33,7 @@ def held_out_forecasts(histories: Histories, holdout: int = HORIZON, season: int
 
     Every model adds its forecasts to the series' own row, so they meet without a join.
     """
-    train = F.col("train")
-    paths = seasonal_split(histories, holdout, season).rows.withColumns(
-        {
-            **baseline_paths(train, holdout, season),
-            "holt_winters": holt_winters(train, holdout, season)["forecast"],
-            "auto_ets": ranked_trend_models(train, holdout)[0]["model"]["forecast"],
-        }
-    )
+    paths = seasonal_split(histories, holdout, season).rows.withColumns(model_paths(F.col("train"), holdout, season))
     forecasts = (at_step(model).alias(model) for model in MODELS)
     return held_out_days(paths).select(*histories.keys, "n_train", "step", "ds", "actual", *forecasts)
 
@@ -40,3 +47,25 @@ def compare_models(histories: Histories, output_dir: str, holdout: int = HORIZON
         .agg(*(errors[model][kind].alias(f"{model}_{kind}") for model in MODELS for kind in ("mape", "mape_f")))
         .withColumn("best_model", best_model({model: F.col(f"{model}_mape") for model in MODELS}))
     )
+
+
+def forecast_with_winners(
+    histories: Histories, output_dir: str, steps: int = HORIZON, season: int = SEASON
+) -> DataFrame:
+    """The ``steps`` days after each series, by the model that did best on its last ``steps`` days.
+
+    Only the winner is fitted again, now on the whole series. A series that is too short to test, or
+    sold nothing in the hold-out, repeats its recent mean.
+    """
+    histories = replace(histories, rows=materialize(histories.rows))
+    winners = compare_models(histories, output_dir, steps, season).select(*histories.keys, "best_model")
+    judged = materialize(histories.rows.join(winners, list(histories.keys), "left")).withColumns(
+        {"model": F.coalesce("best_model", F.lit(UNTESTED_MODEL)), "tested": F.col("best_model").isNotNull()}
+    )
+    paths = stack(
+        judged.where(F.col("model") == model).withColumn("path", path)
+        for model, path in model_paths(F.col("values"), steps, season).items()
+    )
+    return future_days(paths, steps).select(
+        *histories.keys, "step", "ds", "model", "tested", at_step("path").alias("forecast")
+    )

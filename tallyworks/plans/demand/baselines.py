@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import array_mean, changes, dot, last_values
 from tallyworks.plans.demand.accuracy import best_model, error_measures
-from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
+from tallyworks.plans.demand.histories import Histories, at_step, future_days, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, MEAN_WINDOW, SEASON
 
 BASELINES = ("last", "mean", "seasonal")
@@ -27,7 +27,7 @@ def baseline_paths(history: Column, steps: int, season: int = SEASON, window: in
 
 def baseline_forecasts(histories: Histories, steps: int = HORIZON, season: int = SEASON) -> DataFrame:
     """The three baselines for the ``steps`` days after each series' own last day."""
-    days = _future_days(histories.rows.withColumns(baseline_paths(F.col("values"), steps, season)), steps)
+    days = future_days(histories.rows.withColumns(baseline_paths(F.col("values"), steps, season)), steps)
     return days.select(*histories.keys, "step", "ds", *(at_step(name).alias(f"{name}_forecast") for name in BASELINES))
 
 
@@ -69,9 +69,4 @@ def differenced_autoregression(histories: Histories, steps: int = HORIZON) -> Da
     phi, step = F.col("phi"), F.col("step")
     growth = F.when(phi == 1, step).otherwise(phi * (1 - phi**step) / (1 - phi))
     forecast = F.col("level") + F.col("change") * growth
-    return _future_days(fits, steps).select(*histories.keys, "step", "ds", "phi", forecast.alias("forecast"))
-
-
-def _future_days(series: DataFrame, steps: int) -> DataFrame:
-    days = series.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
-    return days.withColumn("ds", F.date_add("first_day", F.col("n") + F.col("step") - 1))
+    return future_days(fits, steps).select(*histories.keys, "step", "ds", "phi", forecast.alias("forecast"))

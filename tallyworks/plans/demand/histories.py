@@ -68,6 +68,12 @@ def held_out_days(rows: DataFrame) -> DataFrame:
     return days.withColumn("ds", F.date_add("origin", "step")).drop("train", "test")
 
 
+def future_days(rows: DataFrame, steps: int) -> DataFrame:
+    """Turn each row of histories into one per day after its last, with the ``step`` from 1 and ``ds``."""
+    days = rows.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    return days.withColumn("ds", F.date_add("first_day", F.col("n") + F.col("step") - 1))
+
+
 def at_step(path: str) -> Column:
     """The element of an array of forecasts that belongs to the row's ``step``."""
     return F.get(path, F.col("step") - 1)

@@ -39,6 +39,15 @@ def demand_forecast_backtest(
     return backtest.compare_models(_subcategories(spark, data_dir), output_folder(spark, output_dir), holdout, season)
 
 
+def demand_forecast_ahead(
+    spark: SparkSession, data_dir: str, steps: int = HORIZON, season: int = SEASON, output_dir: str | None = None
+) -> DataFrame:
+    """The coming days of every subcategory, by the forecaster that won its backtest."""
+    return backtest.forecast_with_winners(
+        _subcategories(spark, data_dir), output_folder(spark, output_dir), steps, season
+    )
+
+
 def demand_arima_holdout(
     spark: SparkSession, data_dir: str, order: arima.Order = ARIMA_ORDER, output_dir: str | None = None
 ) -> DataFrame:

@@ -24,6 +24,7 @@ SETTINGS = {
 # On one machine the inputs are small and the files are near.
 LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
 }
 

@@ -33,13 +33,14 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unreadable value is an error.
 
-    Empty text and NaN become null, and ``index`` drops a leading unnamed column. A file whose text
-    may hold ``line_breaks`` is read by one task; turn that off to split very large files.
+    Empty text and NaN become null, and ``index`` drops a leading unnamed column. Large files are split
+    among tasks, unless they have text columns in which ``line_breaks`` may occur.
     """
     # Pandas writes a column of whole numbers as 1.0 and 0.0 as soon as it has a gap.
     small_integers = {field.name for field in schema if field.dataType == IntegerType()}
     stored = [StructField(field.name, DoubleType()) if field.name in small_integers else field for field in schema]
     if index:
         stored.insert(0, StructField(INDEX_HEADER, StringType()))
-    reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, positiveInf="inf", negativeInf="-inf")
+    whole_files = line_breaks and any(field.dataType == StringType() for field in schema)
+    reader = spark.read.options(**DIALECT, **STRICT, multiLine=whole_files, positiveInf="inf", negativeInf="-inf")
     return conform(nan_to_null(reader.csv(path, StructType(stored))), layout_of(schema))

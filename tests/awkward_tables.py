@@ -30,33 +30,46 @@ TIMES = [
     time(10, 5, 59, 999999),
 ]
 DATE_TEXTS = [
-    *("24.12.2024", "25.12.2024", " 11.05.2025 ", "12.05.2025", "18.05.2025", "2025-05-05", "05/05/25"),
-    *(
-        "2025-03-09 02:30:00",
-        "31.02.2025",
-        "2025-13-05",
-        "5.5.2025",
-        "05.05.2025?",
-        "05.05.2025\n",
-        "уточнить",
-        "",
-        None,
-    ),
+    "24.12.2024",
+    "25.12.2024",
+    " 11.05.2025 ",
+    "12.05.2025",
+    "18.05.2025",
+    "2025-05-05",
+    "05/05/25",
+    "2025-03-09 02:30:00",
+    "31.02.2025",
+    "2025-13-05",
+    "5.5.2025",
+    "05.05.2025?",
+    "05.05.2025\n",
+    "уточнить",
+    "",
+    None,
 ]
 TITLES = [
-    *("КОЖАНАЯ Куртка", "куртка зимняя", "Куртка зимняя стеганая", "куртка стёганая зимняя", "Kуртка зимняя"),
-    *(
-        "куртка демисезонная",
-        "Пальто-пиджак",
-        "дубленка авиатор",
-        "Дубленка двусторонняя",
-        "дублёнка двухцветная",
-        "",
-        None,
-    ),
+    "КОЖАНАЯ Куртка",
+    "куртка зимняя",
+    "Куртка зимняя стеганая",
+    "куртка стёганая зимняя",
+    "Kуртка зимняя",
+    "куртка демисезонная",
+    "Пальто-пиджак",
+    "дубленка авиатор",
+    "Дубленка двусторонняя",
+    "дублёнка двухцветная",
+    "",
+    None,
 ]
 BROKEN_BODIES = [
-    *(None, "", "null", "[]", "<html>busy</html>", '{"error": "slow down"}', '{"result": null}', '{"result": []}'),
+    None,
+    "",
+    "null",
+    "[]",
+    "<html>busy</html>",
+    '{"error": "slow down"}',
+    '{"result": null}',
+    '{"result": []}',
     '{"cards": {"nmID": 1}, "report": 3, "result": {"items": {}}}',
     '{"cards": [], "report": [], "result": {"items": []}}',
     '{"cards": [{"nmID": 1}], "report": [{"nmID": 1}], "cursor": {"to',

@@ -208,6 +208,18 @@ def test_the_backtest_scores_each_model_on_the_hold_out(series, result):
         assert np.ptp(y) or row.best_model in ("last", None)
 
 
+def test_the_days_ahead_come_from_each_winner_fitted_on_all_days(spark, series, result):
+    ahead = result(queries.demand_forecast_ahead)
+    assert ahead.keys() == series.keys()
+    lengthened = histories_of(spark, **{name: np.pad(y, (0, 48)) for name, y in series.items()})
+    refitted = backtest.held_out_forecasts(lengthened).toPandas().sort_values("step").groupby("name")
+    for name, days in ahead.items():
+        winner = next((row.best_model for row in result(queries.demand_forecast_backtest).get(name, [])), None)
+        assert {(day.model, day.tested) for day in days} == {(winner or "mean", winner is not None)}
+        expected = refitted.get_group(name)[winner] if winner else [series[name][-48:].mean()] * 48
+        assert [day.forecast for day in days] == approx(list(expected))
+
+
 def moving_average_errors(y: np.ndarray, mean: float, weights: list[float]) -> np.ndarray:
     errors = [0.0] * len(weights)
     for actual in y:
