@@ -11,19 +11,25 @@ from tallyworks.functions.text import look_up
 from tallyworks.operators.prepare import stack
 from tallyworks.period import Period
 from tallyworks.plans.marketplace.settings import OFF_PLATFORM_LAG_DAYS, ORGANISATIONS, UNKNOWN_CAMPAIGN_OWNER
+from tallyworks.runtime import as_lookup
 
 OFF_PLATFORM_SHEETS = ("external_ads", "blogger_ads", "giveaways")
 REACH = ("click_count", "view_count")
 
 
-def campaign_days(stats: DataFrame, campaigns: DataFrame, since: date) -> DataFrame:
+def campaign_owners(campaigns: DataFrame) -> DataFrame:
+    """One ``owner`` per campaign, so that a campaign listed twice cannot double its spend."""
+    return as_lookup(campaigns.groupBy("external_id").agg(F.min("organization_id").alias("owner")))
+
+
+def campaign_days(stats: DataFrame, owners: DataFrame, since: date) -> DataFrame:
     """WB spend, clicks and views per day, campaign and SKU, with the campaign's organisation."""
-    return _campaign_totals(stats.where(F.col("stat_date") >= since), campaigns, "stat_date")
+    return _campaign_totals(stats.where(F.col("stat_date") >= since), owners, "stat_date")
 
 
-def weekly_spend(stats: DataFrame, campaigns: DataFrame) -> DataFrame:
+def weekly_spend(stats: DataFrame, owners: DataFrame) -> DataFrame:
     """WB spend, clicks and views per week, organisation and SKU."""
-    owned = _campaign_totals(stats.withColumn("week_start", week_start("stat_date")), campaigns, "week_start")
+    owned = _campaign_totals(stats.withColumn("week_start", week_start("stat_date")), owners, "week_start")
     return owned.groupBy("week_start", "org", "sku").agg(*totals(["spend"], MONEY), *totals(REACH, UNITS))
 
 
@@ -63,9 +69,7 @@ def oz_spend(sheets: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def _campaign_totals(stats: DataFrame, campaigns: DataFrame, time: str) -> DataFrame:
-    # One owner per campaign, so that a campaign listed twice cannot double its spend.
-    owners = campaigns.groupBy("external_id").agg(F.min("organization_id").alias("owner"))
+def _campaign_totals(stats: DataFrame, owners: DataFrame, time: str) -> DataFrame:
     summed = stats.groupBy(time, "external_id", "sku").agg(*totals({"spend": "stat_sum"}, MONEY), *totals(REACH, UNITS))
     org = look_up(F.col("owner"), ORGANISATIONS, UNKNOWN_CAMPAIGN_OWNER)
     return summed.join(owners, "external_id", "left").select(

@@ -9,6 +9,7 @@ from tallyworks.functions.dates import utc_clock_time
 from tallyworks.functions.text import first_tag, keyword_match
 from tallyworks.operators.ordering import latest_per_key
 from tallyworks.plans.marketplace.settings import NO_CATEGORY, NO_MANAGER
+from tallyworks.runtime import as_lookup
 from tallyworks.sources.merging import MergedTable, hash_bucket
 from tallyworks.sources.pages import page_entries, payload
 from tallyworks.sources.tables import write_table
@@ -120,7 +121,7 @@ def offer_catalog(pages: DataFrame) -> DataFrame:
         .groupBy("org", "product_id")
         .agg(F.max_by("detail", F.when(usable, F.col("fetch_id"))).alias("detail"))
     )
-    return offers.join(details, ["org", "product_id"], "left").select(
+    return offers.join(as_lookup(details), ["org", "product_id"], "left").select(
         *offers.columns, "detail.name", "detail.sku", usable.alias("has_detail")
     )
 

@@ -128,13 +128,17 @@ CHARGE_MEASURES = {
 LEDGER_MEASURES = REVENUE_MEASURES | CHARGE_MEASURES
 
 
-def ledger_totals(ledger: DataFrame, period: Period, measures: Mapping[str, Measure] = LEDGER_MEASURES) -> DataFrame:
-    """The measures per article, SKU and organisation. Rows without those keys form groups too.
+def ledger_totals(
+    ledger: DataFrame,
+    period: Period,
+    measures: Mapping[str, Measure] = LEDGER_MEASURES,
+    keys: tuple[str, ...] = ("article", "sku", "org"),
+) -> DataFrame:
+    """The measures for each combination of ``keys``. Rows without those keys form groups too.
 
     Raw rows are only summed by kind of accrual, which keeps the large shuffle narrow and spreads a
     busy article over its kinds; the rules then run on those sums.
     """
-    keys = ("article", "sku", "org")
     kinds = _by_kind(ledger, period, *keys)
     return kinds.groupBy(*keys).agg(*(measure.total().alias(name) for name, measure in measures.items()))
 

@@ -31,12 +31,12 @@ POOLED_OVERALL = {
 POOLED_PER_ORG = {"storage": "avg_stock"}
 POOLED = ("reviews", "storage", "other_services", "log_inbound", "log_to_seller")
 
-FACTS = {
+FLOWS = {
     **{name: measure.data_type for name, measure in REVENUE_MEASURES.items()},
     **dict.fromkeys(("commission", "log_sales", "promotion", "internal_ads", *POOLED), MONEY),
-    "closing_stock": UNITS,
-    "avg_stock": REAL,
 }
+LEVELS = {"closing_stock": UNITS, "avg_stock": REAL}
+FACTS = FLOWS | LEVELS
 MEASURES = FACTS | dict.fromkeys(POOLED, REAL)
 
 
@@ -68,27 +68,29 @@ class OzTotals:
 
     @classmethod
     def of(cls, sources: OzSources, period: Period) -> "OzTotals":
-        """Scan each source once; the merge reads the first three totals more than once."""
-        reused = materialize_all(
-            ledger_totals(sources.ledger, period),
-            article_levels(sources.stock, period),
-            oz_spend(sources.sheets, period),
-        )
-        return cls(period, *reused, article_owners(sources.pages))
+        """Scan each source once. The merge and the checks read the ledger and the spend repeatedly."""
+        ledger, spend = materialize_all(ledger_totals(sources.ledger, period), oz_spend(sources.sheets, period))
+        return cls(period, ledger, article_levels(sources.stock, period), spend, article_owners(sources.pages))
 
     def facts(self) -> DataFrame:
         """Ledger measures, stock and advertising per size-level article and organisation.
 
-        Closing stock and advertising that the ledger does not know get rows of their own. They come
-        from anti joins, because a full outer join cannot be split when one key is hot.
+        Each ledger line, one per article, SKU and organisation, takes its SKU's advertising and its
+        article's stock. Advertising and closing stock that no line takes get rows of their own. Lines
+        are summed before any join by article, so an article with very many SKUs is no hot key.
         """
-        booked = self.ledger.join(self.stock, "article", "left").join(self.spend, "sku", "left")
-        only_stocked = self.stock.where(F.col("closing_stock").isNotNull()).join(
-            self._known("article"), "article", "anti"
+        lines = self.ledger.select("article", "org", "sku")
+        advertised = lines.join(self.spend, "sku")
+        only_advertised = self.spend.join(lines.select("sku").distinct(), "sku", "anti")
+        stocked = (
+            stack([self.ledger.withColumn("lines", F.lit(1)), advertised, only_advertised])
+            .groupBy("article", "org")
+            .agg(*typed_totals(FLOWS | {"lines": UNITS}))
+            .join(self.stock, "article", "full")
+            .where(F.col("lines").isNotNull() | F.col("closing_stock").isNotNull())
+            .withColumns({name: F.col(name) * F.coalesce("lines", F.lit(1)) for name in LEVELS})
         )
-        only_advertised = self.spend.join(self._known("sku"), "sku", "anti")
-        lines = fill_from(stack([booked, only_stocked, only_advertised]), self.owners, "article")
-        return lines.groupBy("article", "org").agg(*typed_totals(FACTS))
+        return _under_owners(stocked, self.owners, FACTS)
 
     def report(self, facts: DataFrame) -> Report:
         """Roll materialised ``facts`` up to colour level, after sharing out the pooled charges."""
@@ -101,9 +103,6 @@ class OzTotals:
         rows = exclude_values(colours, "article", [PLACEHOLDER_ARTICLE])
         return Report("OZ", self.period, rows, {"revenue_op": self.ledger, "internal_ads": self.spend}, "revenue_op")
 
-    def _known(self, key: str) -> DataFrame:
-        return self.ledger.select(key).distinct()
-
 
 def build_oz_report(sources: OzSources, period: Period) -> Report:
     """Revenue, charges, advertising and stock of every article. Rows without one keep unattributed money."""
@@ -127,11 +126,16 @@ def allocation_shares(facts: DataFrame) -> DataFrame:
 def order_value(ledger: DataFrame, pages: DataFrame, period: Period) -> DataFrame:
     """The realised price per net unit of each article, and its orders valued at that price."""
     measures = {name: REVENUE_MEASURES[name] for name in ("orders", "sales_with_return", "revenue_op")}
-    lines = fill_from(ledger_totals(ledger, period, measures), article_owners(pages), "article")
+    types = {name: FACTS[name] for name in measures}
+    articles = ledger_totals(ledger, period, measures, keys=("article", "org"))
     net_units = F.col("sales_with_return")
     return (
-        lines.groupBy("article", "org")
-        .agg(*typed_totals({name: FACTS[name] for name in measures}))
+        _under_owners(articles, article_owners(pages), types)
         .withColumn("price", F.when(net_units > 0, ratio(F.col("revenue_op"), net_units)).otherwise(0.0))
         .withColumn("order_value", F.col("orders") * F.col("price"))
     )
+
+
+def _under_owners(articles: DataFrame, owners: DataFrame, measures: dict[str, str]) -> DataFrame:
+    """Move each row without an organisation to the one that lists its article, if any does."""
+    return fill_from(articles, owners, "article").groupBy("article", "org").agg(*typed_totals(measures))

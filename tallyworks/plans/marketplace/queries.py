@@ -189,7 +189,7 @@ def wb_sku_shares(spark: SparkSession, data_dir: str, period: Period = REPORT_PE
 def wb_ad_stats_daily(spark: SparkSession, data_dir: str, since: date = REPORT_PERIOD.start) -> DataFrame:
     """WB advertising per day, campaign and SKU, with the campaign's organisation."""
     stats, campaigns = (read_table(spark, data_dir, name) for name in ("wb_ad_stats", "wb_ad_ids"))
-    return advertising.campaign_days(stats, campaigns, since)
+    return advertising.campaign_days(stats, advertising.campaign_owners(campaigns), since)
 
 
 def wb_ad_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:

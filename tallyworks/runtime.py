@@ -51,6 +51,15 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return concurrently(spark, *(frame.checkpoint for frame in frames))
 
 
+def as_lookup(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. A side that
+    is still being aggregated by the join key does not, so it is materialised first.
+    """
+    return materialize(aggregate)
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over all cores, ahead of work that is heavy for the bytes it reads.
 

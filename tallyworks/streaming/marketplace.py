@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.aggregates import MONEY, total
 from tallyworks.operators.ordering import latest_per_key
-from tallyworks.plans.marketplace.advertising import weekly_spend
+from tallyworks.plans.marketplace.advertising import campaign_owners, weekly_spend
 from tallyworks.plans.marketplace.catalog import RECENCY, flatten_cards
 from tallyworks.plans.marketplace.oz_ledger import LEDGER_MEASURES
 from tallyworks.plans.marketplace.wb_stock import last_snapshots, on_hand_by_day, on_hand_by_minute
@@ -54,11 +54,12 @@ def keep_ledger_days(ledger: DataFrame, output_dir: str) -> DataFrame:
 
 def keep_weekly_ad_spend(stats: DataFrame, campaigns: DataFrame, output_dir: str) -> DataFrame:
     """WB advertising per week, organisation and SKU. ``campaigns`` is a static table."""
-    schema = weekly_spend(stats, campaigns).schema
+    owners = campaign_owners(campaigns)
+    schema = weekly_spend(stats, owners).schema
     table = MergedTable(stats.sparkSession, output_dir, "wb_ad_spend_weekly", schema, partition_by="week_start")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(weekly_spend(batch, campaigns), adding("week_start", "org", "sku"), batch_id)
+        table.merge(weekly_spend(batch, owners), adding("week_start", "org", "sku"), batch_id)
 
     return catch_up(stats, table, on_batch)
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tallyworks.jobs import JOBS
+from tallyworks.plans.marketplace.advertising import campaign_days, campaign_owners
+from tallyworks.plans.marketplace.settings import REPORT_PERIOD
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
 
 
@@ -80,3 +82,19 @@ def test_a_model_is_fitted_once_after_the_series_are_gathered(plan_of, name, pyt
 def test_rule_arrays_are_never_broadcast(spark, sample_dir):
     labelled = LoanBook.read(spark, sample_dir).rows.where(f"{DEFAULTED} = 1").select("rule_values", "ltv_60")
     assert "Broadcast" not in executed_plan(labelled)
+
+
+def test_a_campaign_with_a_third_of_all_products_is_split_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    stats = session.range(60_000).selectExpr(
+        "if(id % 3 = 0, 0, id) as external_id",
+        "date '2025-02-01' as stat_date",
+        "id as sku",
+        *(f"1 as {name}" for name in ("stat_sum", "click_count", "view_count")),
+    )
+    owners = campaign_owners(session.range(60_000).selectExpr("id as external_id", "12 as organization_id"))
+    assert "skew=true" in executed_plan(campaign_days(stats, owners, REPORT_PERIOD.start))
