@@ -29,7 +29,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     implied = {"output_dir": given.output_dir, "refreshed_on": date.today()}
     options = {name: value for name, value in implied.items() if name in accepted} | options
 
-    result = job(build_session(given.master), given.data_dir, **options)
+    spark = build_session(given.master, dict(given.conf))
+    result = job(spark, given.data_dir, **options)
     write_table(result, f"{given.output_dir}/results", given.job).show()
 
 
@@ -45,6 +46,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="where tables are stored")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting; may be repeated",
+    )
     for flag, meaning in (("--period", "the report period"), ("--comparison", "the comparison period")):
         parser.add_argument(flag, nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help=meaning)
     days = {

@@ -12,7 +12,7 @@ from tallyworks.plans.demand.baselines import BASELINES, baseline_paths
 from tallyworks.plans.demand.histories import Histories, at_step, future_days, held_out_days
 from tallyworks.plans.demand.settings import HORIZON, SEASON
 from tallyworks.plans.demand.smoothing import ranked_trend_models, seasonal_split
-from tallyworks.runtime import materialize
+from tallyworks.runtime import materialize, spread
 from tallyworks.sources.tables import write_table
 
 MODELS = (*BASELINES, "holt_winters", "auto_ets")
@@ -59,7 +59,8 @@ def forecast_with_winners(
     """
     histories = replace(histories, rows=materialize(histories.rows))
     winners = compare_models(histories, output_dir, steps, season).select(*histories.keys, "best_model")
-    judged = materialize(histories.rows.join(winners, list(histories.keys), "left")).withColumns(
+    joined = histories.rows.join(winners, list(histories.keys), "left")
+    judged = materialize(spread(joined, *histories.keys)).withColumns(
         {"model": F.coalesce("best_model", F.lit(UNTESTED_MODEL)), "tested": F.col("best_model").isNotNull()}
     )
     paths = stack(

@@ -62,10 +62,8 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     Each source is reduced to its SKUs before any join. Stock, charges and advertising are known per
     SKU only, so a SKU that two organisations sell carries them on both rows.
     """
-    rollup = finance_rollup(sources.finance, period)
-    finance = materialize(
-        rollup.select(*(name for name in rollup.columns if name in LABELS | MEASURES | INBOUND_PARTS))
-    )
+    rollup, parts = finance_rollup(sources.finance, period), MEASURES | INBOUND_PARTS
+    finance = materialize(rollup.select("org", "sku", *(name for name in rollup.columns if name in parts)))
     spend = wb_spend(sources.ad_stats, sources.sheets, period)
     facts = _active_products(sources, period, spread_penalties(finance), spend)
 
@@ -74,7 +72,6 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     if sources.costs is not None:
         facts = fill_from(facts, sources.costs.groupBy("sku").agg(*(F.avg(name).alias(name) for name in PRICES)), "sku")
 
-    parts = MEASURES | INBOUND_PARTS
     rows = fill_zero(conform(facts, LABELS | parts), parts).withColumns(
         {
             "mp": F.lit("WB"),
@@ -95,6 +92,5 @@ def _active_products(sources: WbSources, period: Period, settled: DataFrame, spe
         stock = stock.drop("acceptance")
         settled = settled.join(acceptance_fees(sources.pages), ["org", "sku"], "left")
     active = F.col("revenue_spp").isNotNull() | F.col("observed_days").isNotNull() | F.col("internal_ads").isNotNull()
-    return settled.join(stock.join(spend, "sku", "full"), "sku", "full").where(
-        active & (F.col("sku") != UNATTRIBUTED_SKU)
-    )
+    products = settled.join(stock.join(spend, "sku", "full"), "sku", "full")
+    return products.where(active & (F.col("sku") != UNATTRIBUTED_SKU))

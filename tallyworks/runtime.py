@@ -25,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyworks-")
     if not context.getCheckpointDir():
@@ -67,7 +67,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     leaves an explicit partition count alone.
     """
     spark = frame.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING, "1")))
+    partitions = spark.sparkContext.defaultParallelism
+    if not _on_one_machine(spark):
+        # A cluster may add executors once there are tasks for them.
+        partitions = max(partitions, int(spark.conf.get(PARTITIONS_SETTING)))
     return frame.repartition(partitions, *keys)
 
 
@@ -91,3 +94,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parquet files grow about tenfold in memory, which the check before a broadcast must allow for.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Shuffled rows are mostly small numbers in wide slots, which this codec packs three times tighter.
     "spark.io.compression.codec": "zstd",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

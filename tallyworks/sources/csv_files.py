@@ -9,6 +9,7 @@ from tallyworks.operators.prepare import conform, layout_of, nan_to_null
 DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

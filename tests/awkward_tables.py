@@ -61,7 +61,7 @@ TITLES = [
     "",
     None,
 ]
-BROKEN_BODIES = [
+ODD_BODIES = [
     None,
     "",
     "null",
@@ -75,6 +75,8 @@ BROKEN_BODIES = [
     '{"cards": [{"nmID": 1}], "report": [{"nmID": 1}], "cursor": {"to',
     '{"cards": [{"nmID": 1}], "report": [{"nmID": 1}]} and more',
     '{"cards": [{"nmID": 1}], "report": [{"nmID": 1}]}}',
+    '{"cards": [{"nmID": 1}], "report": [{"nmID": 1}]}, {}',
+    '{"try": 1, "try": 2, "cards": [{"nmID": 70}], "report": [{"nmID": 70}], "result": {"items": [{}], "sku": 70}}',
     "{'cards': [{'nmID': 1}]}",
 ]
 
@@ -175,7 +177,7 @@ def _pages(rng: random.Random) -> list[dict]:
     pages = []
     for kind, document in documents.items():
         sound = [json.dumps(document(), ensure_ascii=page % 2 == 0, indent=page % 3 or None) for page in range(16)]
-        for body in sound + BROKEN_BODIES:
+        for body in sound + ODD_BODIES:
             pages.append({"kind": kind, "org": rng.choice(ORGS), "product_id": rng.choice([1, 2, None]), "body": body})
     rng.shuffle(pages)
     return [{**page, "fetch_id": number, "fetched_at": datetime(2025, 5, 26)} for number, page in enumerate(pages)]

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, run_sql
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    monkeypatch.setattr(cli, "build_session", lambda master, settings: spark)
 
 
 def test_a_job_runs_for_the_given_period_and_stores_its_result(spark, awkward_dir, tmp_path):

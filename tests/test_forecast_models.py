@@ -323,6 +323,26 @@ def test_forecasts_ignore_held_out_days_and_other_series(spark):
         assert_same_rows(model(crowded).where("name = 'kept'"), model(alone))
 
 
+def test_extreme_series_give_finite_fits_and_stop_nothing(spark):
+    days = np.arange(110)
+    histories = histories_of(
+        spark,
+        doubling=2 ** np.minimum(days, 55),
+        outlier=1 + (days == 30) * 10**12,
+        collapse=np.maximum(1, 1000 - 40 * days),
+        growing_zigzag=(-1) ** days * days,
+    )
+    for model in (
+        backtest.held_out_forecasts,
+        smoothing.prediction_intervals,
+        arima.arima_summary,
+        arima.search_orders,
+    ):
+        fits = model(histories).toPandas()
+        assert fits["name"].nunique() == 4
+        assert np.isfinite(fits.select_dtypes("number")).all(axis=None)
+
+
 def test_the_study_stores_every_result_and_summarises_them(spark, data_dir, series, result, tmp_path):
     frame(spark, "stale int", (1,)).write.parquet(str(tmp_path / "series_acf"))
     summary = {row.subcategory: row[1:] for row in queries.demand_study_run(spark, data_dir, str(tmp_path)).collect()}

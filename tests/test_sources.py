@@ -22,7 +22,7 @@ LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relation
 def test_csv_keeps_text_times_and_numbers(spark, tmp_path, index):
     kept = [
         (1, ' "Quoted", and\\ spaced ', 0.1 + 0.2, datetime(2024, 3, 10, 2, 30, 0, 1)),
-        (2, "две\nстроки\r\nи 🎁", math.inf, None),
+        (2, "две\nстроки\r\nи\0 🎁", math.inf, None),
         (3, "#not a comment", -math.inf, None),
     ]
     rows = frame(spark, "id int, note string, x double, at timestamp_ntz", *kept, (4, "", math.nan, None))
