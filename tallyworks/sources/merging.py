@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.aggregates import typed_totals
 from tallyworks.operators.joins import join_null_safe
+from tallyworks.runtime import materialize
 from tallyworks.sources.files import Location, scratch_folder
 from tallyworks.sources.tables import read_result, write_partitions, write_table
 
@@ -67,23 +68,18 @@ class MergedTable:
         label = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
         if self._receipt(label).exists():
             return
-        try:
-            merged = combine(self._touched_by(changes), changes)
-            with scratch_folder(self._location(".pending"), prefix=f"{label}.") as pending:
-                merged.write.parquet(pending.path)
-                (pending / "_READY").touch()
-                self._copy_in(pending, label)
-        finally:
-            changes.unpersist()
+        if self._location().exists():
+            changes = materialize(changes)
+            stored = self._touched_by(changes)
+        else:
+            stored = self.read()
+        with scratch_folder(self._location(".pending"), prefix=f"{label}.") as pending:
+            combine(stored, changes).write.parquet(pending.path)
+            (pending / "_READY").touch()
+            self._copy_in(pending, label)
 
     def _touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` has rows.
-
-        Unless the table is new, ``changes`` will be read more than once, so it is cached here.
-        """
-        if not self._location().exists():
-            return self.read()
-        changes.persist()
+        """The stored rows of the partitions in which ``changes`` has rows."""
         if self.partition_by is None:
             return self.read()
         # One value per day, week or bucket, however many rows change.
