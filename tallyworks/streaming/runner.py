@@ -12,6 +12,8 @@ from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import input_path
 
 FILES_PER_BATCH = 10_000
+# By default Spark skips a new file that is dated a week before the newest one it has seen.
+OLDEST_FILE = "36500d"
 STATE_STORES = 4
 
 
@@ -21,7 +23,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not a plain file.
         path = input_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=OLDEST_FILE)
+    return reader.schema(SCHEMAS[name]).parquet(path)
 
 
 def catch_up(stream: DataFrame, table: MergedTable, on_batch: Callable[[DataFrame, int], None]) -> DataFrame:

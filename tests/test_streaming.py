@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import os
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -10,14 +11,17 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.definitions import expand, sql_definition
-from tallyworks.streaming import queries
+from tallyworks.streaming import marketplace, queries
+from tallyworks.streaming.runner import read_stream
 from tests.support import assert_same_rows, rows_of, run_sql, stopping_while_copying, table_of
 
 
-def deliver(inbox: Path, name: str, rows: pa.Table) -> None:
+def deliver(inbox: Path, name: str, rows: pa.Table) -> Path:
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(rows, path)
+    return path
 
 
 @pytest.mark.parametrize(
@@ -65,6 +69,20 @@ def test_a_later_capture_in_an_excluded_warehouse_removes_the_day(spark, tmp_pat
     assert capture(10, "Тула") == []
 
 
+def test_a_backlog_and_a_file_with_an_old_timestamp_are_all_read(spark, tmp_path):
+    inbox, accrual = tmp_path / "in", table_of("oz_ledger", [{"accrual_date": date(2025, 1, 1)}])
+
+    def rows_counted() -> list[tuple]:
+        ledger = read_stream(spark, str(inbox), "oz_ledger", files_per_batch=1)
+        return rows_of(marketplace.keep_ledger_days(ledger, str(tmp_path / "out")), "row_count")
+
+    for _ in range(2):
+        deliver(inbox, "oz_ledger", accrual)
+    assert rows_counted() == [(2,)]
+    os.utime(deliver(inbox, "oz_ledger", accrual), (0, 0))
+    assert rows_counted() == [(3,)]
+
+
 def test_a_day_that_is_delivered_again_is_corrected(spark, tmp_path):
     def sell(*days: tuple[int, int]) -> list[tuple]:
         rows = [
