@@ -5,7 +5,7 @@ import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from tallyworks.jobs import EXPORT_JOBS, JOBS
+from tallyworks.jobs import EXPORT_JOBS, INCREMENTAL_JOBS, JOBS
 from tallyworks.period import Period
 from tallyworks.session import build_session
 from tallyworks.sources.tables import write_table
@@ -31,14 +31,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = build_session(given.master, dict(given.conf))
     result = job(spark, given.data_dir, **options)
-    write_table(result, f"{given.output_dir}/results", given.job).show()
+    if given.job not in INCREMENTAL_JOBS:
+        write_table(result, f"{given.output_dir}/results", given.job).show()
 
 
 def _parser() -> argparse.ArgumentParser:
     listing = "\n".join(f"  {name}\n      {inspect.getdoc(job).splitlines()[0]}" for name, job in COMMANDS.items())
     parser = argparse.ArgumentParser(
         prog="tallyworks",
-        description="Run one job and store its result as OUTPUT_DIR/results/JOB.",
+        description="Run one job and store its result as OUTPUT_DIR/results/JOB.\n"
+        "Streams, merges and publishing only update their own tables in OUTPUT_DIR.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )

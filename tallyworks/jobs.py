@@ -18,6 +18,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
+# These update part of a growing table, so their result is that table and is not worth copying.
+INCREMENTAL_JOBS = {
+    "finance_daily_merge",
+    "weekly_revenue_backfill",
+    "marketplace_report_publish",
+    "wb_catalog",
+    *(name for name, job in JOBS.items() if job.__module__ == streaming.__name__),
+}
 
 
 def score_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -148,12 +148,18 @@ def oz_offer_catalog(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def finance_daily_merge(
-    spark: SparkSession, data_dir: str, overlap: Period = COMPARISON_PERIOD, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, since: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Daily WB totals, loaded up to the end of ``overlap`` and then refreshed from its start."""
+    """The stored daily WB totals, refreshed with the lines from ``since`` on.
+
+    Without that day this is a first load: history up to the end of the comparison week, followed by a
+    refresh from that week's start.
+    """
     finance, folder = read_table(spark, data_dir, "wb_finance"), output_folder(spark, output_dir)
-    history.merge_daily_finance(finance.where(F.col("date_sales") <= overlap.end), folder)
-    return history.merge_daily_finance(finance.where(F.col("date_sales") >= overlap.start), folder)
+    if since is None:
+        history.merge_daily_finance(finance.where(F.col("date_sales") <= COMPARISON_PERIOD.end), folder)
+        since = COMPARISON_PERIOD.start
+    return history.merge_daily_finance(finance.where(F.col("date_sales") >= since), folder)
 
 
 def weekly_revenue_backfill(

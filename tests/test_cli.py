@@ -18,6 +18,13 @@ def test_a_job_runs_for_the_given_period_and_stores_its_result(spark, awkward_di
     assert_same_rows(spark.read.parquet(str(tmp_path / "results" / "oz_ad_spend")), expected)
 
 
+def test_an_incremental_job_updates_its_table_without_copying_it(spark, awkward_dir, tmp_path):
+    cli.main(["finance_daily_merge", awkward_dir, str(tmp_path), "--since", "2025-05-18"])
+    days = {folder.name for folder in (tmp_path / "wb_finance_daily").glob("date_sales=*")}
+    assert days == {"date_sales=2025-05-18", "date_sales=2025-05-19"}
+    assert not (tmp_path / "results").exists()
+
+
 @pytest.mark.parametrize(
     ("options", "complaint"),
     [
