@@ -1,4 +1,4 @@
-"""Bringing frames into shape: layouts, missing values, stacking and unpivoting."""
+"""Bringing frames into shape: layouts, missing values, stacking and counting."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce

@@ -9,7 +9,9 @@ import posixpath
 import re
 import sys
 from collections.abc import Iterator, Mapping, Sequence
+from datetime import date, timedelta
 from itertools import batched
+from typing import NamedTuple
 from xml.etree import ElementTree
 from zipfile import ZipFile
 
@@ -27,10 +29,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 SHEET_LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 # The day from which date cells count, in the usual system and in that of early Macs.
-EPOCH_1900, EPOCH_1904 = "1899-12-30", "1904-01-01"
+EPOCH_1900, EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
 ROWS_PER_BATCH = 10_000
 
 
+class Wanted(NamedTuple):
+    header: str
+    is_date: bool
+
+
+class Number(str):
+    """The text of a numeric cell, as opposed to text that only looks like a number."""
+
+
 def read_workbooks(
     spark: SparkSession,
     folder: str,
@@ -42,9 +53,10 @@ def read_workbooks(
 
     A column is found by its header in the sheet's first row: its own name, unless ``headers`` gives
     another. A missing header is an error. Empty cells and values of the wrong type become null.
+    A date column may mix date cells with hand-written dates.
     """
-    wanted = [(headers or {}).get(name, name) for name in schema.names]
-    text_columns = ["sheet", "epoch", *(f"cell_{position}" for position in range(len(wanted)))]
+    wanted = [Wanted((headers or {}).get(field.name, field.name), field.dataType == DateType()) for field in schema]
+    text_columns = ["sheet", *(f"cell_{position}" for position in range(len(wanted)))]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -55,21 +67,21 @@ def read_workbooks(
     # Names that start with a tilde are the lock files of workbooks that someone has open.
     files = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True).load(folder)
     cells = files.select("path", "content").mapInArrow(unpack, ", ".join(f"{name} string" for name in text_columns))
-    return cells.select("sheet", *(_typed(F.col(cell), field) for cell, field in zip(text_columns[2:], schema)))
+    return cells.select("sheet", *(_typed(F.col(cell), field) for cell, field in zip(text_columns[1:], schema)))
 
 
 def _typed(text: Column, field: StructField) -> Column:
-    number = text.try_cast("decimal(38,10)")
     if isinstance(field.dataType, DateType):
-        value = F.coalesce(F.date_add(F.col("epoch").cast("date"), number.try_cast("int")), parse_date(text))
+        value = parse_date(text)
     elif isinstance(field.dataType, IntegralType):
+        number = text.try_cast("decimal(38,10)")
         value = F.when(number == F.floor(number), number.try_cast(field.dataType))
     else:
         value = text.try_cast(field.dataType)
     return value.alias(field.name)
 
 
-def _workbook_rows(path: str, content: bytes, sheets: Sequence[str] | None, headers: Sequence[str]) -> Iterator[tuple]:
+def _workbook_rows(path: str, content: bytes, sheets: Sequence[str] | None, wanted: list[Wanted]) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -84,11 +96,18 @@ def _workbook_rows(path: str, content: bytes, sheets: Sequence[str] | None, head
         for tab in tabs[:1] if sheets is None else [tab for tab in tabs if tab.get("name") in sheets]:
             rows = (_cells(row, shared) for row in _elements(archive, parts[tab.get(SHEET_LINK)], "row"))
             positions = {header: position for position, header in next(rows, {}).items()}
-            if missing := [header for header in headers if header not in positions]:
+            if missing := [header for header, _ in wanted if header not in positions]:
                 raise ValueError(f"Sheet {tab.get('name')} of {path} lacks the headers {', '.join(missing)}")
-            order = [positions[header] for header in headers]
             for row in rows:
-                yield tab.get("name"), epoch, *map(row.get, order)
+                cells = ((row.get(positions[header]), is_date) for header, is_date in wanted)
+                yield tab.get("name"), *(_date_text(cell, epoch) if is_date else cell for cell, is_date in cells)
+
+
+def _date_text(cell: str | None, epoch: date) -> str | None:
+    """A date cell is stored as a number of days."""
+    if isinstance(cell, Number) and 0 <= float(cell) < (date.max - epoch).days:
+        return (epoch + timedelta(float(cell))).isoformat()
+    return cell
 
 
 def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
@@ -109,6 +128,8 @@ def _cells(row: ElementTree.Element, shared: Sequence[str]) -> dict[int, str | N
             text = shared[int(text)]
         elif kind == "inlineStr":
             text = "".join(map(_rich_text, cell.findall(f"{MAIN}is")))
+        elif kind in (None, "n") and text:
+            text = Number(text)
         cells[position] = text if text and kind != "e" else None
     return cells
 

@@ -91,7 +91,7 @@ def write_workbook(path, settings: str = "") -> None:
         <row><c r="A2"><v>45658.75</v></c><c r="B2"><v>9007199254740993</v></c><c r="AB2" t="s"><v>2</v></c></row>
         <row><c r="A3" t="str"><f>B9</f><v>02.01.2025</v></c><c r="B3"><v>1.2E3</v></c>
             <c r="AB3" t="e"><v>#N/A</v></c></row>
-        <row><c r="B4"><v>1.5</v></c></row>"""
+        <row><c r="A4" t="inlineStr"><is><t>45658</t></is></c><c r="B4"><v>1.5</v></c></row>"""
     with ZipFile(path, "w") as archive:
         archive.writestr(
             "xl/workbook.xml", f"<workbook {SPREADSHEET} {LINKS}>{settings}<sheets>{tabs}</sheets></workbook>"
