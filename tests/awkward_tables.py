@@ -194,6 +194,8 @@ def _sales(rng: random.Random) -> list[dict]:
         "constant until the hold-out": [3] * 72 + noise(48),
         "straight": list(range(1, 121)),
         "alternating": [1, 5] * 60,
+        "accelerating": [day**2 for day in range(40)],
+        "widening zigzag": [(-1) ** day * day for day in range(40)],
         "one spike": [0] * 60 + [9] + [0] * 59,
         "spike as training ends": [0] * 51 + [1] + [0] * 6,
         "huge": [10**9 + value for value in noise(120)],
