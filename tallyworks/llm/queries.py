@@ -1,12 +1,22 @@
 """The corpus operators with their production settings, as functions of a session and a data folder."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.llm.capture_index import write_capture_index
 from tallyworks.llm.contamination import find_contamination
 from tallyworks.llm.corpus import read_input
+from tallyworks.llm.language import identify_languages, sample_languages
+from tallyworks.llm.licenses import scan_licenses
+from tallyworks.llm.mixing import calibrate_mix
+from tallyworks.llm.near_duplicates import near_duplicate_classes
+from tallyworks.llm.quality import judge_quality
+from tallyworks.llm.repeats import remove_repeats
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.llm.tokenizing import count_tokens, tokenizer_path
+from tallyworks.llm.warc import read_archives, write_archives
 from tallyworks.runtime import output_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -15,6 +25,31 @@ TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text statistics, and its verdict under cutoffs certified for its language."""
+    judged = judge_quality(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", "severity", "tolerance")
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license found in a document, with its coverage and span; a document without any has one row."""
+    scanned = scan_licenses(read_input(spark, data_dir, "documents"))
+    found = scanned.select("doc_id", F.size("matches").alias("n_matches"), F.inline_outer("matches"))
+    return found.withColumnsRenamed({"start": "span_start", "end": "span_end"})
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, and a digest of what remains."""
+    return remove_repeats(read_input(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def packed_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the corpus as token files, and account for every document from what was stored."""
     return export_tokens(read_input(spark, data_dir, "documents"), output_dir)
@@ -45,3 +80,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's predicted language. A third of them are held out of training, to measure accuracy."""
+    documents = read_input(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    predicted = identify_languages(documents, sample_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def warc_capture_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, crawled_at: datetime | None = None
+) -> DataFrame:
+    """Archive the pages as one crawl, by default of this moment, and list every record in index order."""
+    folder = f"{output_folder(spark, output_dir)}/warc"
+    write_archives(read_input(spark, data_dir, "pages"), folder, crawled_at or datetime.now(UTC))
+    index = write_capture_index(read_archives(spark, folder, payloads=False), folder)
+    described = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    return index.select(*described, "url_key", "capture_no", "position")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's calibrated probability under the target mix, and whether it is drawn."""
+    return calibrate_mix(read_input(spark, data_dir, "documents")).drop("row_key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies, and whether it is the one that stays."""
+    classes = near_duplicate_classes(read_input(spark, data_dir, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
