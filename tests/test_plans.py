@@ -3,17 +3,12 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from tallyworks.jobs import JOBS
 from tallyworks.plans.marketplace.advertising import campaign_days, campaign_owners
 from tallyworks.plans.marketplace.settings import REPORT_PERIOD
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
-
-
-def executed_plan(result: DataFrame) -> str:
-    result.toArrow()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+from tests.support import executed_plan
 
 
 @pytest.fixture(scope="module")

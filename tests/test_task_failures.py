@@ -1,24 +1,10 @@
 """Results stay the same when tasks die and Spark runs them again."""
 
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
-
 from tallyworks.definitions import expand, sql_definition
 from tallyworks.plans.marketplace import extract, history, wb_finance
 from tallyworks.plans.marketplace.settings import REPORT_PERIOD
 from tallyworks.sources.tables import read_table
-from tests.support import assert_same_rows, run_sql
-
-
-def unreliable(rows: DataFrame) -> DataFrame:
-    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
-
-    def die_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise OSError("executor lost")
-
-    return rows.repartition(3).mapInArrow(die_once, rows.schema)
+from tests.support import assert_same_rows, run_sql, unreliable
 
 
 def test_the_extract_counts_and_lands_each_row_once(spark, sample_dir, tmp_path):
