@@ -12,7 +12,7 @@ from tallyworks.plans.scoring.loans import LoanBook, by_segment
 # stands for their means.
 Metrics = Mapping[str, tuple[str, str]] | Sequence[str]
 
-PORTFOLIO_METRICS = {
+BAND_METRICS = {
     "application_count": ("application_id", "count"),
     "outcome_count": ("loan_id", "count"),
     "issued_at_count": ("issued_at", "count"),
@@ -29,14 +29,14 @@ BAND_WIDTH = 50
 
 
 def band_metrics(
-    book: LoanBook, column: str = "score", width: int | float = BAND_WIDTH, metrics: Metrics = PORTFOLIO_METRICS
+    book: LoanBook, column: str = "score", width: int | float = BAND_WIDTH, metrics: Metrics = BAND_METRICS
 ) -> DataFrame:
     """The metrics per band of a column, for all applications and for first loans."""
     banded = book.rows.withColumn("band", floor_bin(book.column(column), width)).dropna(subset="band")
     return by_segment(banded).where(F.col("segment") != "repeat").groupBy("segment", "band").agg(*_aggregates(metrics))
 
 
-def metrics_by_rule_value(book: LoanBook, metrics: Metrics = PORTFOLIO_METRICS) -> DataFrame:
+def metrics_by_rule_value(book: LoanBook, metrics: Metrics = BAND_METRICS) -> DataFrame:
     """The metrics for every value of every rule."""
     inputs = dict.fromkeys(column for column, _ in _specified(metrics).values())
     values = book.unpivoted(*inputs).dropna(subset="category").groupBy("rule_no", "category").agg(*_aggregates(metrics))
@@ -44,7 +44,7 @@ def metrics_by_rule_value(book: LoanBook, metrics: Metrics = PORTFOLIO_METRICS)
 
 
 def for_display(
-    table: DataFrame, metrics: Sequence[str] = tuple(PORTFOLIO_METRICS), percentages: Sequence[str] = PERCENTAGES
+    table: DataFrame, metrics: Sequence[str] = tuple(BAND_METRICS), percentages: Sequence[str] = PERCENTAGES
 ) -> DataFrame:
     """The metrics as text: percentages with one decimal, all others as whole numbers."""
     return table.withColumns(

@@ -22,7 +22,7 @@ def score_band_analysis(
     data_dir: str,
     column: str = "score",
     width: int | float = bands.BAND_WIDTH,
-    metrics: bands.Metrics = bands.PORTFOLIO_METRICS,
+    metrics: bands.Metrics = bands.BAND_METRICS,
 ) -> DataFrame:
     """Volume, approval, default and yield per score band, for all applications and for first loans."""
     return bands.band_metrics(LoanBook.read(spark, data_dir, rules=()), column, width, metrics)
