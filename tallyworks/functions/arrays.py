@@ -1,9 +1,16 @@
 """Arithmetic on a daily series held as one array."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``, where Spark might repeat it per use or per element."""
+    return F.transform(F.array(value), body)[0]
+
+
 def last_values(values: Column, count: int) -> Column:
     """The final ``count`` elements, or all of them if there are fewer."""
     return F.slice(values, F.greatest(F.size(values) - count + 1, F.lit(1)), count)

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 # The ways dates are written in the hand-kept sheets.
 HANDWRITTEN_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy", "dd/MM/yy")
 
-ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})\z"
+# The extended or the basic format, down to any of hours, minutes, seconds or their fraction.
+ISO_INSTANT = (
+    r"\A(\d{4})-?(\d\d)-?(\d\d)T(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+)
 
 
 def parse_date(text: Column, formats: Sequence[str] = HANDWRITTEN_FORMATS) -> Column:
@@ -29,7 +32,8 @@ def _shape(date_format: str) -> str:
 
 def utc_clock_time(text: Column) -> Column:
     """An ISO 8601 instant as zoneless UTC time, whatever the session's zone; null if unreadable."""
-    instant = F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp_ltz"))
+    in_full = F.regexp_replace(F.regexp_replace(text, ISO_INSTANT, "$1-$2-$3T$4:$5:$6.$70$8"), ":(?=[:.])", ":00")
+    instant = F.when(text.rlike(ISO_INSTANT), in_full.try_cast("timestamp_ltz"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 

@@ -5,6 +5,17 @@ from itertools import batched
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
+
+NUMERAL = r"\A\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d{1,3})?\s*\z"
+
+
+def parse_number(text: Column, data_type: DataType) -> Column:
+    """The number that a decimal numeral spells. Anything else is null, as is a fraction for a whole type."""
+    if not isinstance(data_type, IntegralType):
+        return F.when(text.rlike(NUMERAL), text.try_cast(data_type))
+    number = text.try_cast("decimal(38,18)")
+    return F.when(text.rlike(NUMERAL), F.when(number % 1 == 0, number.try_cast(data_type)))
 
 
 def ratio(part: Column, whole: Column) -> Column:

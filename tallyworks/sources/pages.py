@@ -6,6 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
+
+from tallyworks.functions.json import parse_json
 
 
 class Payload(NamedTuple):
@@ -24,7 +27,6 @@ PAYLOADS = {
     "offers": Payload("result.items", "array<struct<product_id: bigint, offer_id: string>>"),
     "offer_detail": Payload("result", "struct<name: string, sku: bigint>"),
 }
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "flaw"}
 
 
 def payload(kind: str) -> Column:
@@ -33,20 +35,9 @@ def payload(kind: str) -> Column:
     A field of the wrong type becomes null without costing the rest of the page.
     """
     path, schema = PAYLOADS[kind]
-    # The parsers stop after the first value they meet. Wrapped in an object, a body that is
-    # followed by anything else no longer passes for valid.
-    wrapped = F.concat(F.lit('{"pages":[{"body":'), F.col("body"), F.lit("}]}"))
-    by_field = F.try_variant_get(F.try_parse_json(wrapped), f"$.pages[0].body.{path}", schema)
-    return F.coalesce(by_field, _with_repeated_keys(wrapped, ["body", *path.split(".")], schema))
-
-
-def _with_repeated_keys(wrapped: Column, path: list[str], schema: str) -> Column:
-    """A second reading for valid JSON that a variant cannot hold. Here every field must have its type."""
-    page = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(path), schema)
-    parsed = F.from_json(wrapped, f"pages array<{page}>, flaw string", STRICT_JSON)
-    # Bound once as an array element: fields picked one by one would each get a parse of their own.
-    sound = F.get(F.filter(F.array(parsed), lambda reading: reading["flaw"].isNull()), 0)
-    return reduce(getitem, path, F.get(sound["pages"], 0))
+    names = path.split(".")
+    page = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(names), schema)
+    return reduce(getitem, names, parse_json(F.col("body"), DataType.fromDDL(page)))
 
 
 def is_readable() -> Column:
