@@ -1,7 +1,5 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +51,3 @@ def matching_rows(documents: DataFrame, key: Column, verdicts: DataFrame, how: s
     rows = documents.select(F.col("doc_id").alias("id"), key.alias("key"), F.struct("*").alias("row"))
     named = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("row_key"))
     return rows.join(verdicts.select("doc_id", "row_key"), named, how).select("row.*")
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Inside a lambda it would be repeated per element."""
-    return F.transform(F.array(value), body)[0]

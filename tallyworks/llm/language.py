@@ -12,7 +12,7 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import texts_of
@@ -23,6 +23,7 @@ LETTER = r"\p{L}"
 SAMPLE_ROWS = 128
 PASSAGE_CHARS = 256
 MAX_LANGUAGES = 256
+SLOTS_PER_ROW = 8
 # Texts are parsed in lanes, thousands side by side; a phrase ends with its lane.
 LANE_BYTES = 256
 STEP_BYTES = 2 << 20
@@ -43,14 +44,13 @@ def sample_languages(
     error. Rows without a language or a letter teach nothing, and copies of a text count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    passages = usable.select(
-        F.col("lang").cast("string"), F.substring("text", start.cast("int"), passage_chars).alias("passage")
-    )
-    # Spark keeps each task's best rows before it shuffles them by language.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage"))
-    chosen = passages.distinct().withColumn("rank", rank).where(F.col("rank") <= rows)
-    samples = chosen.groupBy("lang").agg(F.sort_array(F.collect_list("passage"))).take(max_languages + 1)
+    draw = F.xxhash64("text")
+    start = F.pmod(draw, F.greatest(F.length("text") - passage_chars + 1, F.lit(1))).cast("int") + 1
+    entry = F.struct(draw, F.substring("text", start, passage_chars).alias("passage"))
+    # Each task passes on one passage per slot, however many texts and copies it reads.
+    slots = usable.groupBy(F.col("lang").cast("string").alias("lang"), F.pmod(draw, F.lit(SLOTS_PER_ROW * rows)))
+    first_drawn = F.slice(F.sort_array(F.collect_list("entry")), 1, rows)["passage"]
+    samples = slots.agg(F.min(entry).alias("entry")).groupBy("lang").agg(first_drawn).take(max_languages + 1)
     if len(samples) > max_languages:
         raise ValueError(f"There are more than {max_languages} languages")
     return dict(sorted(samples))

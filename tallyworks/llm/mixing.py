@@ -11,7 +11,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import WORD, let, matching_rows, row_key, staged
+from tallyworks.functions.arrays import let
+from tallyworks.llm.corpus import WORD, matching_rows, row_key, staged
+from tallyworks.operators.allocation import with_totals
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.runtime import materialize
 
@@ -24,6 +26,8 @@ TARGETS: Mapping[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 KEEP_SHARE = 0.6
 # The sample is made smaller if it would need more than this share of any category's tokens.
 LARGEST_TAKE = 0.9
+# Under targets that cannot be met, the weight of a full cell would otherwise grow without end.
+LARGEST_WEIGHT = 1e6
 TOLERANCE = 1e-4
 SWEEPS_PER_JOB = 5
 MAX_SWEEPS = 200
@@ -95,15 +99,15 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], keep_share: float = KE
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
-    cells = _with_goals(cells, targets, keep_share).withColumn("weight", F.lit(keep_share))
+    cells = staged(_wanted_cells(cells, targets))
+    few = cells.count() <= CELLS_PER_TASK
+    cells = _with_goals(cells, targets, keep_share, few).withColumn("weight", F.lit(keep_share))
     probability = F.least("weight", F.lit(1.0))
     corrections = [f"correction_{name}" for name in targets]
     for _ in range(MAX_SWEEPS // SWEEPS_PER_JOB):
         cells = cells.withColumn("before", probability)
-        for name, correction in list(zip(targets, corrections)) * SWEEPS_PER_JOB:
-            expected = F.sum(F.col("tokens") * probability).over(Window.partitionBy(name))
-            cells = cells.withColumn(correction, F.col(f"goal_{name}") / expected)
-            cells = cells.withColumn("weight", F.col("weight") * F.col(correction))
+        for name in list(targets) * SWEEPS_PER_JOB:
+            cells = _fit_marginal(cells, name, few)
         cells = materialize(cells)
         gaps = F.greatest(F.lit(0.0), *(F.abs(F.col(correction) - 1) for correction in corrections))
         gap, movement = cells.agg(F.max(gaps), F.max(F.abs(probability - F.col("before")))).first()
@@ -114,19 +118,37 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], keep_share: float = KE
     return cells.select(*targets, "tokens", probability.alias("probability"))
 
 
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: float) -> DataFrame:
+def _fit_marginal(cells: DataFrame, name: str, few: bool) -> DataFrame:
+    """Scale the weights of each category towards its goal. Only cells that are not yet full can supply more."""
+    drawn, goal = F.col("tokens") * F.least("weight", F.lit(1.0)), F.col(f"goal_{name}")
+    cells = _with_sums(cells, name, few, expected=drawn, flexible=F.when(F.col("weight") < 1, drawn))
+    growth = 1 + (goal - F.col("expected")) / F.col("flexible")
+    correction = F.when(growth > 1, growth).otherwise(goal / F.col("expected"))
+    weight = F.least(F.col("weight") * correction, F.lit(LARGEST_WEIGHT))
+    return cells.withColumns({f"correction_{name}": correction, "weight": weight}).drop("expected", "flexible")
+
+
+def _with_sums(cells: DataFrame, name: str, few: bool, **values: Column) -> DataFrame:
+    """Add sums per category: without a shuffle if one task can hold the cells, else by aggregating first."""
+    if few:
+        category = Window.partitionBy(name)
+        return cells.coalesce(1).withColumns({alias: F.sum(value).over(category) for alias, value in values.items()})
+    return with_totals(staged(cells), [name], **{alias: F.sum(value) for alias, value in values.items()})
+
+
+def _wanted_cells(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
+    for name, target in targets.items():
+        if isinstance(target, Mapping):
+            cells = cells.where(_listed_weight(name, target) > 0)
+    return cells.where(F.col("tokens") > 0)
+
+
+def _with_goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: float, few: bool) -> DataFrame:
     """Add ``goal_NAME``, the tokens that the sample should hold of the cell's category in each dimension."""
-    listed = {name: _listed_weight(name, target) for name, target in targets.items() if isinstance(target, Mapping)}
-    for positive in (F.col("tokens"), *listed.values()):
-        cells = cells.where(positive > 0)
-    cells = staged(cells)
-    if cells.count() <= CELLS_PER_TASK:
-        # The usual table of a few thousand cells then needs no shuffle between sweeps.
-        cells = cells.coalesce(1)
-
-    held = {name: F.col(f"held_{name}") for name in targets}
-    wanted = {name: listed[name] if name in listed else F.pow(held[name], float(targets[name])) for name in targets}
-    cells = cells.withColumns({f"held_{name}": F.sum("tokens").over(Window.partitionBy(name)) for name in targets})
+    held, wanted = {name: F.col(f"held_{name}") for name in targets}, {}
+    for name, target in targets.items():
+        cells = _with_sums(cells, name, few, **{f"held_{name}": F.col("tokens")})
+        wanted[name] = _listed_weight(name, target) if isinstance(target, Mapping) else F.pow(held[name], float(target))
     totals = cells.agg(
         F.sum("tokens").alias("tokens"),
         *(F.sum(wanted[name] * F.col("tokens") / held[name]).alias(f"wanted_{name}") for name in targets),

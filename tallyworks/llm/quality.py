@@ -13,8 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.arrays import let
 from tallyworks.llm.binomial import upper_bound
-from tallyworks.llm.corpus import WORD, let, matching_rows, row_key, staged
+from tallyworks.llm.corpus import WORD, matching_rows, row_key, staged
 from tallyworks.operators.joins import join_null_safe
 
 MIN_WORDS = 50
