@@ -11,6 +11,22 @@ from tallyworks.session import build_session
 from tallyworks.sources.tables import write_table
 
 COMMANDS = JOBS | EXPORT_JOBS
+PERIODS = {
+    "period": "the report period",
+    "comparison": "the comparison period",
+    "fee_period": "the period for which the landed acceptance fees were requested",
+}
+DAYS = {
+    "since": "the first day of an open-ended extract",
+    "as_of": "the day of the stock count",
+    "week_of": "rebuild only the week that holds this day",
+    "baseline_before": "the first day after the baseline of a drift report",
+    "refreshed_on": "the date recorded on published rows; today by default",
+}
+SWITCHES = {
+    "line_breaks": "whether quoted CSV text has line breaks; by default a scan finds out",
+    "with_costs": "whether the WB report takes unit prices from the cost sheet",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -20,12 +36,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     accepted = inspect.signature(job).parameters
 
     try:
-        options = {name: Period(*days) for name in ("period", "comparison") if (days := getattr(given, name))}
+        options = {name: Period(*days) for name in PERIODS if (days := getattr(given, name))}
     except ValueError as problem:
         parser.error(str(problem))
-    options |= {name: day for name in ("since", "as_of", "week_of", "refreshed_on") if (day := getattr(given, name))}
+    options |= {name: value for name in DAYS | SWITCHES if (value := getattr(given, name)) is not None}
     if unknown := sorted(options.keys() - accepted.keys()):
-        parser.error(f"{given.job} does not take --{unknown[0].replace('_', '-')}")
+        parser.error(f"{given.job} does not take {_flag(unknown[0])}")
     implied = {"output_dir": given.output_dir, "refreshed_on": date.today()}
     options = {name: value for name, value in implied.items() if name in accepted} | options
 
@@ -56,14 +72,14 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("KEY", "VALUE"),
         help="a Spark setting; may be repeated",
     )
-    for flag, meaning in (("--period", "the report period"), ("--comparison", "the comparison period")):
-        parser.add_argument(flag, nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help=meaning)
-    days = {
-        "--since": "the first day of an open-ended extract",
-        "--as-of": "the day of the stock count",
-        "--week-of": "rebuild only the week that holds this day",
-        "--refreshed-on": "the date recorded on published rows; today by default",
-    }
-    for flag, meaning in days.items():
-        parser.add_argument(flag, type=date.fromisoformat, metavar="DAY", help=meaning)
+    for name, meaning in PERIODS.items():
+        parser.add_argument(_flag(name), nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help=meaning)
+    for name, meaning in DAYS.items():
+        parser.add_argument(_flag(name), type=date.fromisoformat, metavar="DAY", help=meaning)
+    for name, meaning in SWITCHES.items():
+        parser.add_argument(_flag(name), action=argparse.BooleanOptionalAction, help=meaning)
     return parser
+
+
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")

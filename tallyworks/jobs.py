@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.demand import queries as demand
 from tallyworks.plans.marketplace import queries as marketplace
+from tallyworks.plans.marketplace.deliveries import report_from_deliveries
 from tallyworks.plans.marketplace.extract import read_worksheets
 from tallyworks.plans.scoring import queries as scoring
 from tallyworks.plans.scoring.study import run_score_study
@@ -28,9 +29,13 @@ INCREMENTAL_JOBS = {
 }
 
 
-def score_study(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+def score_study(spark: SparkSession, data_dir: str, output_dir: str, line_breaks: bool | None = None) -> DataFrame:
     """The whole credit-score study, from a folder that holds applications.csv and outcomes.csv."""
-    return run_score_study(spark, f"{data_dir}/applications.csv", f"{data_dir}/outcomes.csv", output_dir)
+    return run_score_study(spark, f"{data_dir}/applications.csv", f"{data_dir}/outcomes.csv", output_dir, line_breaks)
 
 
-EXPORT_JOBS: dict[str, Callable[..., DataFrame]] = {"score_study": score_study, "read_worksheets": read_worksheets}
+EXPORT_JOBS: dict[str, Callable[..., DataFrame]] = {
+    "marketplace_report_run": report_from_deliveries,
+    "score_study": score_study,
+    "read_worksheets": read_worksheets,
+}

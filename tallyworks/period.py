@@ -18,6 +18,9 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"The period ends on {self.end}, before it starts on {self.start}")
 
+    def __str__(self) -> str:
+        return f"{self.start} to {self.end}"
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1
@@ -25,6 +28,10 @@ class Period:
     def shifted(self, days: int) -> "Period":
         return Period(self.start + timedelta(days), self.end + timedelta(days))
 
+    def spanning(self, other: "Period") -> "Period":
+        """The shortest period that holds both."""
+        return Period(min(self.start, other.start), max(self.end, other.end))
+
     def has_day(self, day: str) -> Column:
         """Whether a date column lies in the period."""
         return F.col(day).between(self.start, self.end)

@@ -10,9 +10,8 @@ from tallyworks.functions.text import first_tag, keyword_match
 from tallyworks.operators.ordering import latest_per_key
 from tallyworks.plans.marketplace.settings import NO_CATEGORY, NO_MANAGER
 from tallyworks.runtime import as_lookup
-from tallyworks.sources.merging import MergedTable, hash_bucket
+from tallyworks.sources.changelog import ChangeLog
 from tallyworks.sources.pages import page_entries, payload
-from tallyworks.sources.tables import write_table
 
 
 class KeywordRule(NamedTuple):
@@ -88,22 +87,22 @@ def current_cards(cards: DataFrame, *extra: Column) -> DataFrame:
 
 
 def upsert_catalog(pages: DataFrame, output_dir: str) -> DataFrame:
-    """Merge pages into the stored ``wb_catalog``, which holds one current card per SKU, and return it.
+    """Merge pages into the stored catalogue, and return its one current card per SKU.
 
-    Beside it, ``wb_card_versions`` keeps the newest card of every variant of a SKU. That is enough to
+    The store, ``wb_card_versions``, keeps the newest card of every variant of a SKU. That is enough to
     count variants and find the current one, in whatever order pages come and however often they do.
+    An upsert writes only the cards that it brings.
     """
 
     def newest_variants(cards: DataFrame) -> DataFrame:
-        return latest_per_key(cards, ["bucket", "sku", *VARIANT], RECENCY)
+        return latest_per_key(cards, ["sku", *VARIANT], RECENCY)
 
-    changes = newest_variants(complete_cards(pages).withColumn("bucket", hash_bucket("sku")))
-    versions = MergedTable(pages.sparkSession, output_dir, "wb_card_versions", changes.schema, partition_by="bucket")
-    versions.merge(changes, lambda stored, arrived: newest_variants(stored.unionByName(arrived)))
-    current = current_cards(versions.read(), F.count("*").alias("variant_count")).select(
+    changes = newest_variants(complete_cards(pages))
+    versions = ChangeLog(pages.sparkSession, output_dir, "wb_card_versions", changes.schema, newest_variants)
+    versions.append(changes)
+    return current_cards(versions.read(), F.count("*").alias("variant_count")).select(
         "sku", "org", "article", "title", "subject", "subcategory", "manager", "updated_at", "variant_count"
     )
-    return write_table(current, output_dir, "wb_catalog")
 
 
 def listed_offers(pages: DataFrame) -> DataFrame:

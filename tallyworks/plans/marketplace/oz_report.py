@@ -1,6 +1,7 @@
 """The OZ unit-economics report: one row per organisation and colour-level article."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,8 @@ MEASURES = FACTS | dict.fromkeys(POOLED, REAL)
 class OzSources:
     """The raw inputs of the report."""
 
+    TABLES: ClassVar = ("oz_ledger", "oz_stock", "sheet_rows", "api_pages")
+
     ledger: DataFrame
     stock: DataFrame
     sheets: DataFrame
@@ -51,9 +54,7 @@ class OzSources:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "OzSources":
-        return cls(
-            *(read_table(spark, data_dir, name) for name in ("oz_ledger", "oz_stock", "sheet_rows", "api_pages"))
-        )
+        return cls(*(read_table(spark, data_dir, name) for name in cls.TABLES))
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,11 @@ class OzTotals:
     owners: DataFrame
 
     @classmethod
-    def of(cls, sources: OzSources, period: Period) -> "OzTotals":
+    def of(cls, sources: OzSources, period: Period, owners: DataFrame | None = None) -> "OzTotals":
         """Scan each source once. The merge and the checks read the ledger and the spend repeatedly."""
         ledger, spend = materialize_all(ledger_totals(sources.ledger, period), oz_spend(sources.sheets, period))
-        return cls(period, ledger, article_levels(sources.stock, period), spend, article_owners(sources.pages))
+        owners = article_owners(sources.pages) if owners is None else owners
+        return cls(period, ledger, article_levels(sources.stock, period), spend, owners)
 
     def facts(self) -> DataFrame:
         """Ledger measures, stock and advertising per size-level article and organisation.
@@ -104,9 +106,12 @@ class OzTotals:
         return Report("OZ", self.period, rows, {"revenue_op": self.ledger, "internal_ads": self.spend}, "revenue_op")
 
 
-def build_oz_report(sources: OzSources, period: Period) -> Report:
-    """Revenue, charges, advertising and stock of every article. Rows without one keep unattributed money."""
-    totals = OzTotals.of(sources, period)
+def build_oz_report(sources: OzSources, period: Period, owners: DataFrame | None = None) -> Report:
+    """Revenue, charges, advertising and stock of every article. Rows without one keep unattributed money.
+
+    The reports of several periods may share their ``article_owners``.
+    """
+    totals = OzTotals.of(sources, period, owners)
     return totals.report(materialize(totals.facts()))
 
 

@@ -96,6 +96,23 @@ def article_margin(pnl: DataFrame, facts: DataFrame, sheets: DataFrame) -> DataF
     return join_null_safe(earned, goods, ["org", "article"]).withColumn("margin", F.expr("contribution - goods_cost"))
 
 
+def sku_margin(pnl: DataFrame, cost_sheet: DataFrame) -> DataFrame:
+    """What each row of a WB profit and loss earned after the cost of the goods it sold.
+
+    A SKU's unit cost is the mean of all its costings, an empty price counting 0. Units of a SKU that
+    was never costed are counted apart rather than guessed.
+    """
+    costed = total("coalesce(purchase_price, 0) + coalesce(package_full, 0)", REAL)
+    costs = cost_sheet.groupBy("sku").agg((costed / F.count("*")).alias("unit_cost"))
+    earned = pnl.join(costs, "sku", "left").selectExpr(
+        *("org", "sku", "article", "net_units", "unit_cost"),
+        f"{CONTRIBUTION} as contribution",
+        "coalesce(net_units * unit_cost, 0) as goods_cost",
+        "if(unit_cost is null, net_units, 0) as uncosted_units",
+    )
+    return earned.withColumn("margin", F.expr("contribution - goods_cost"))
+
+
 def _lines(report: DataFrame, labels: tuple[str, ...], formulas: dict[str, str], rates: TaxRates) -> DataFrame:
     values = {name: F.expr(formula) for name, formula in formulas.items()}
     values["tax"] = tax_on(values["net_revenue"], rates)

@@ -1,5 +1,6 @@
 """Both marketplaces in one table: for one period, or beside a comparison period."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,12 @@ from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.prepare import conform, stack
 from tallyworks.period import Period
 from tallyworks.plans.marketplace.audit import record_checks
+from tallyworks.plans.marketplace.catalog import article_owners
 from tallyworks.plans.marketplace.oz_report import OzSources, build_oz_report
 from tallyworks.plans.marketplace.pnl import LINES, oz_pnl, wb_pnl
 from tallyworks.plans.marketplace.report import Report
-from tallyworks.plans.marketplace.wb_report import WbSources, build_wb_report
-from tallyworks.runtime import concurrently
+from tallyworks.plans.marketplace.wb_report import Groundwork, WbSources, build_wb_report
+from tallyworks.runtime import concurrently, materialize, materialize_all
 from tallyworks.sources.tables import write_partition, write_table
 
 KEY = {"mp": "string", "org": "string", "article": "string", "sku": "bigint"}
@@ -44,17 +46,26 @@ def publish_two_periods(
 ) -> DataFrame:
     """Store each product's current measures beside its profit and loss in the comparison period.
 
-    The four underlying reports are computed once each and serve both the table and its checks.
+    The four underlying reports are computed once each and serve both the table and its checks. The
+    catalogues are parsed, and WB stock is reduced to days, once for both periods.
     """
     spark = wb.finance.sparkSession
-    reports = concurrently(
+
+    def both_periods(build: Callable[..., Report], sources: WbSources | OzSources, shared: object) -> list[Report]:
+        return concurrently(
+            spark,
+            lambda: build(sources, period, shared).materialized(),
+            lambda: build(sources, comparison, shared).materialized(),
+        )
+
+    groundwork = wb.groundwork(period.spanning(comparison))
+    wb_reports, oz_reports = concurrently(
         spark,
-        lambda: build_wb_report(wb, period).materialized(),
-        lambda: build_oz_report(oz, period).materialized(),
-        lambda: build_wb_report(wb, comparison).materialized(),
-        lambda: build_oz_report(oz, comparison).materialized(),
+        lambda: both_periods(build_wb_report, wb, Groundwork(*materialize_all(*groundwork))),
+        lambda: both_periods(build_oz_report, oz, materialize(article_owners(oz.pages))),
     )
-    wb_now, oz_now, wb_past, oz_past = (report.rows for report in reports)
+    reports = [*wb_reports, *oz_reports]
+    wb_now, wb_past, oz_now, oz_past = (report.rows for report in reports)
     current = stack(conform(rows, LAYOUT) for rows in (wb_now, oz_now))
     earned = (wb_pnl(wb_past, labels=tuple(KEY)), oz_pnl(oz_past, labels=("mp", "org", "article")))
     past = stack(conform(rows, PAST_LAYOUT, PAST_NAMES) for rows in earned)

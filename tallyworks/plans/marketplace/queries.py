@@ -1,6 +1,8 @@
 """Marketplace jobs over a folder of input tables.
 
 Jobs that store tables put them in ``output_dir``, or else in a new folder in the shared space.
+``fee_period`` is the period for which the landed WB acceptance fees were requested; a report that takes
+them for other days gives a warning.
 """
 
 import logging
@@ -30,6 +32,7 @@ from tallyworks.plans.marketplace.oz_report import OzSources, OzTotals, build_oz
 from tallyworks.plans.marketplace.report import Report
 from tallyworks.plans.marketplace.settings import (
     COMPARISON_PERIOD,
+    FEE_PERIOD,
     OZ_TAX,
     PACKAGING_COST,
     REFRESH_DATE,
@@ -45,10 +48,19 @@ log = logging.getLogger(__name__)
 
 
 def wb_sku_report(
-    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_PERIOD,
+    output_dir: str | None = None,
+    fee_period: Period = FEE_PERIOD,
+    with_costs: bool = False,
 ) -> DataFrame:
-    """WB revenue, fees, charges, advertising and stock per organisation and SKU, stored and checked."""
-    return _store_and_check(_wb_report(spark, data_dir, period), output_folder(spark, output_dir), "wb_sku_report")
+    """WB revenue, fees, charges, advertising and stock per organisation and SKU, stored and checked.
+
+    Unit prices come from ``wb_cost_sheet`` if ``with_costs``, and are otherwise 0.
+    """
+    report = build_wb_report(WbSources.read(spark, data_dir, fee_period, with_costs), period)
+    return _store_and_check(report, output_folder(spark, output_dir), "wb_sku_report")
 
 
 def oz_article_report(
@@ -59,10 +71,22 @@ def oz_article_report(
 
 
 def wb_period_pnl(
-    spark: SparkSession, data_dir: str, period: Period = COMPARISON_PERIOD, rates: TaxRates = WB_TAX
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = COMPARISON_PERIOD,
+    rates: TaxRates = WB_TAX,
+    fee_period: Period = FEE_PERIOD,
 ) -> DataFrame:
     """WB revenue, tax, expenses and advertising per organisation and SKU."""
-    return pnl.wb_pnl(_wb_report(spark, data_dir, period).rows, rates)
+    return pnl.wb_pnl(_wb_report(spark, data_dir, period, fee_period).rows, rates)
+
+
+def wb_sku_margin(
+    spark: SparkSession, data_dir: str, period: Period = COMPARISON_PERIOD, fee_period: Period = FEE_PERIOD
+) -> DataFrame:
+    """What each WB SKU earned after fees, tax, advertising and the cost of goods."""
+    earned = wb_period_pnl(spark, data_dir, period, fee_period=fee_period)
+    return pnl.sku_margin(earned, read_table(spark, data_dir, "wb_cost_sheet"))
 
 
 def oz_period_pnl(
@@ -78,12 +102,13 @@ def marketplace_report_publish(
     period: Period = REPORT_PERIOD,
     refreshed_on: date = REFRESH_DATE,
     output_dir: str | None = None,
+    fee_period: Period = FEE_PERIOD,
 ) -> DataFrame:
     """Publish both reports in one layout, replacing earlier rows of the same marketplace and period."""
     folder = output_folder(spark, output_dir)
     published = concurrently(
         spark,
-        lambda: publish.publish_report(_wb_report(spark, data_dir, period), folder, refreshed_on),
+        lambda: publish.publish_report(_wb_report(spark, data_dir, period, fee_period), folder, refreshed_on),
         lambda: publish.publish_report(_oz_report(spark, data_dir, period), folder, refreshed_on),
     )
     return stack(published)
@@ -96,9 +121,10 @@ def two_period_report(
     comparison: Period = COMPARISON_PERIOD,
     refreshed_on: date = REFRESH_DATE,
     output_dir: str | None = None,
+    fee_period: Period = FEE_PERIOD,
 ) -> DataFrame:
     """The main run: both marketplaces' current measures beside the comparison period's profit and loss."""
-    wb, oz = WbSources.read(spark, data_dir), OzSources.read(spark, data_dir)
+    wb, oz = WbSources.read(spark, data_dir, fee_period), OzSources.read(spark, data_dir)
     stored = publish.publish_two_periods(wb, oz, period, comparison, output_folder(spark, output_dir), refreshed_on)
     return stored.drop("refreshed_on")
 
@@ -311,20 +337,26 @@ def oz_article_margin(spark: SparkSession, data_dir: str, period: Period = COMPA
     return pnl.article_margin(pnl.oz_pnl(totals.report(facts).rows), facts, sources.sheets)
 
 
-def manager_pnl(spark: SparkSession, data_dir: str, period: Period = COMPARISON_PERIOD) -> DataFrame:
+def manager_pnl(
+    spark: SparkSession, data_dir: str, period: Period = COMPARISON_PERIOD, fee_period: Period = FEE_PERIOD
+) -> DataFrame:
     """The WB profit and loss per manager and subcategory."""
-    return pnl.pnl_by_manager(_wb_report(spark, data_dir, period).rows)
+    return pnl.pnl_by_manager(_wb_report(spark, data_dir, period, fee_period).rows)
 
 
-def report_reconciliation(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def report_reconciliation(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, fee_period: Period = FEE_PERIOD
+) -> DataFrame:
     """Whether revenue and advertising spend survive both reports without loss or double counting."""
-    checks = stack(audit.reconcile(report, list(report.origins)) for report in _both_reports(spark, data_dir, period))
-    return checks.drop(*audit.PERIOD_COLUMNS)
+    reports = _both_reports(spark, data_dir, period, fee_period)
+    return stack(audit.reconcile(report, list(report.origins)) for report in reports).drop(*audit.PERIOD_COLUMNS)
 
 
-def duplicate_articles(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def duplicate_articles(
+    spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, fee_period: Period = FEE_PERIOD
+) -> DataFrame:
     """Every report row that repeats an article already present in its marketplace's report."""
-    return audit.repeated_articles(_both_reports(spark, data_dir, period)).drop(*audit.PERIOD_COLUMNS)
+    return audit.repeated_articles(_both_reports(spark, data_dir, period, fee_period)).drop(*audit.PERIOD_COLUMNS)
 
 
 def wb_lost_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -337,16 +369,18 @@ def _wb_daily_stock(spark: SparkSession, data_dir: str, period: Period) -> DataF
     return wb_stock.daily_stock(read_table(spark, data_dir, "wb_stock"), period)
 
 
-def _wb_report(spark: SparkSession, data_dir: str, period: Period) -> Report:
-    return build_wb_report(WbSources.read(spark, data_dir), period)
+def _wb_report(spark: SparkSession, data_dir: str, period: Period, fee_period: Period) -> Report:
+    return build_wb_report(WbSources.read(spark, data_dir, fee_period), period)
 
 
 def _oz_report(spark: SparkSession, data_dir: str, period: Period) -> Report:
     return build_oz_report(OzSources.read(spark, data_dir), period)
 
 
-def _both_reports(spark: SparkSession, data_dir: str, period: Period) -> list[Report]:
-    return concurrently(spark, lambda: _wb_report(spark, data_dir, period), lambda: _oz_report(spark, data_dir, period))
+def _both_reports(spark: SparkSession, data_dir: str, period: Period, fee_period: Period) -> list[Report]:
+    return concurrently(
+        spark, lambda: _wb_report(spark, data_dir, period, fee_period), lambda: _oz_report(spark, data_dir, period)
+    )
 
 
 def _store_and_check(report: Report, folder: str, name: str) -> DataFrame:

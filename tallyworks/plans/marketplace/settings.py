@@ -8,6 +8,8 @@ from tallyworks.period import Period
 
 REPORT_PERIOD = Period(date(2025, 1, 1), date(2025, 5, 18))
 COMPARISON_PERIOD = Period(date(2025, 5, 12), date(2025, 5, 18))
+# The days for which the landed acceptance fees were requested. The pages themselves do not say.
+FEE_PERIOD = COMPARISON_PERIOD
 REFRESH_DATE = date(2025, 5, 26)
 
 # The seller's legal entities by their id in the stock and advertising tables.

@@ -73,12 +73,15 @@ def spread_penalties(rollup: DataFrame) -> DataFrame:
 def deductions(rollup: DataFrame) -> DataFrame:
     """What WB takes from each product's own-price revenue, item by item, and the payout that is left.
 
-    A compensation is paid to the seller, so among the deductions it changes sign.
+    The items come from plain column sums, so that a line with a missing value still gives its others. The
+    discount is all that lies between the two revenues, and sales logistics all that the other two kinds
+    leave. A compensation is paid to the seller, so among the deductions it changes sign.
     """
     items = ("discount", "commission", "log_to_wb", "log_to_seller", "log_sales", "penalty")
     taken = " + ".join((*items, "compensation"))
     return (
-        rollup.select("org", "sku", "revenue_op", *items, (-F.col("wb_compensations")).alias("compensation"))
+        rollup.withColumns({name: F.expr(formula).cast(MONEY) for name, formula in DERIVED_AMOUNTS.items()})
+        .select("org", "sku", "revenue_op", *items, (-F.col("wb_compensations")).alias("compensation"))
         .withColumn("payout", F.expr(f"revenue_op - ({taken})").cast(MONEY))
         .withColumn("payout_share", ratio(F.col("payout"), F.col("revenue_op")))
     )

@@ -1,6 +1,8 @@
 """The WB unit-economics report: one row per organisation and SKU."""
 
+import logging
 from dataclasses import dataclass
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +14,14 @@ from tallyworks.period import Period
 from tallyworks.plans.marketplace.advertising import wb_spend
 from tallyworks.plans.marketplace.catalog import complete_cards, current_cards
 from tallyworks.plans.marketplace.report import Report
-from tallyworks.plans.marketplace.settings import ACTUAL_ACCEPTANCE_DAYS, NO_MANAGER, UNATTRIBUTED_SKU
+from tallyworks.plans.marketplace.settings import ACTUAL_ACCEPTANCE_DAYS, FEE_PERIOD, NO_MANAGER, UNATTRIBUTED_SKU
 from tallyworks.plans.marketplace.wb_charges import STOCK_CHARGES, acceptance_fees, daily_rates, with_charges
 from tallyworks.plans.marketplace.wb_finance import finance_rollup, spread_penalties
 from tallyworks.plans.marketplace.wb_stock import daily_stock, stock_levels
 from tallyworks.runtime import materialize
-from tallyworks.sources.tables import read_optional_table, read_table
+from tallyworks.sources.tables import read_table
+
+log = logging.getLogger(__name__)
 
 PRICES = ("purchase_price", "package_full", "rrp", "mrp")
 LABELS = {
@@ -38,7 +42,12 @@ INBOUND_PARTS = {"log_to_wb": REAL, "transit": REAL}
 
 @dataclass(frozen=True)
 class WbSources:
-    """The raw inputs of the report. Without ``costs``, a price list per SKU, unit prices are 0."""
+    """The raw inputs of the report. Without ``costs``, a price list per SKU, unit prices are 0.
+
+    ``fee_period`` is the period for which the acceptance fees among the ``pages`` were requested.
+    """
+
+    TABLES: ClassVar = ("wb_finance", "wb_stock", "wb_weekly", "wb_ad_stats", "sheet_rows", "api_pages")
 
     finance: DataFrame
     stock: DataFrame
@@ -47,16 +56,28 @@ class WbSources:
     sheets: DataFrame
     pages: DataFrame
     costs: DataFrame | None = None
+    fee_period: Period = FEE_PERIOD
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "WbSources":
-        required = ("wb_finance", "wb_stock", "wb_weekly", "wb_ad_stats", "sheet_rows", "api_pages")
-        return cls(
-            *(read_table(spark, data_dir, name) for name in required), read_optional_table(spark, data_dir, "wb_costs")
-        )
+    def read(
+        cls, spark: SparkSession, data_dir: str, fee_period: Period = FEE_PERIOD, with_costs: bool = False
+    ) -> "WbSources":
+        costs = read_table(spark, data_dir, "wb_cost_sheet") if with_costs else None
+        return cls(*(read_table(spark, data_dir, name) for name in cls.TABLES), costs, fee_period)
+
+    def groundwork(self, span: Period) -> "Groundwork":
+        cards = current_cards(complete_cards(self.pages)).select([name for name in LABELS if name != "mp"])
+        return Groundwork(daily_stock(self.stock, span), cards)
 
 
-def build_wb_report(sources: WbSources, period: Period) -> Report:
+class Groundwork(NamedTuple):
+    """What the reports of all periods within one span have in common: stock by day, and the current cards."""
+
+    stock_days: DataFrame
+    cards: DataFrame
+
+
+def build_wb_report(sources: WbSources, period: Period, groundwork: Groundwork | None = None) -> Report:
     """Revenue, fees, allocated charges, advertising and stock of every product active in the period.
 
     Each source is reduced to its SKUs before any join. Stock, charges and advertising are known per
@@ -65,10 +86,8 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     rollup, parts = finance_rollup(sources.finance, period), MEASURES | INBOUND_PARTS
     finance = materialize(rollup.select("org", "sku", *(name for name in rollup.columns if name in parts)))
     spend = wb_spend(sources.ad_stats, sources.sheets, period)
-    facts = _active_products(sources, period, spread_penalties(finance), spend)
-
-    cards = current_cards(complete_cards(sources.pages))
-    facts = fill_from(facts, cards.select("sku", "org", "article", "subject", "subcategory", "manager"), "sku")
+    stock_days, cards = groundwork or sources.groundwork(period)
+    facts = fill_from(_active_products(sources, period, spread_penalties(finance), stock_days, spend), cards, "sku")
     if sources.costs is not None:
         facts = fill_from(facts, sources.costs.groupBy("sku").agg(*(F.avg(name).alias(name) for name in PRICES)), "sku")
 
@@ -84,11 +103,15 @@ def build_wb_report(sources: WbSources, period: Period) -> Report:
     return Report("WB", period, rows.drop(*INBOUND_PARTS), origins, revenue="revenue_spp", checked_places=0)
 
 
-def _active_products(sources: WbSources, period: Period, settled: DataFrame, spend: DataFrame) -> DataFrame:
+def _active_products(
+    sources: WbSources, period: Period, settled: DataFrame, stock_days: DataFrame, spend: DataFrame
+) -> DataFrame:
     """Products with settlements, stock or on-platform ads. Off-platform spend alone makes no row."""
-    charged = with_charges(daily_stock(sources.stock, period), daily_rates(sources.weekly, period))
+    charged = with_charges(stock_days.where(period.has_day("stock_date")), daily_rates(sources.weekly, period))
     stock = stock_levels(charged, period, STOCK_CHARGES)
     if period.days <= ACTUAL_ACCEPTANCE_DAYS:
+        if period != sources.fee_period:
+            log.warning("The WB report for %s takes the acceptance fees of %s", period, sources.fee_period)
         stock = stock.drop("acceptance")
         settled = settled.join(acceptance_fees(sources.pages), ["org", "sku"], "left")
     active = F.col("revenue_spp").isNotNull() | F.col("observed_days").isNotNull() | F.col("internal_ads").isNotNull()

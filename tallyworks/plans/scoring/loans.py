@@ -71,11 +71,13 @@ class LoanBook:
         return cls.of(read_table(spark, data_dir, "applications"), read_table(spark, data_dir, "outcomes"), rules)
 
     @classmethod
-    def read_csv(cls, spark: SparkSession, applications_path: str, outcomes_path: str) -> "LoanBook":
+    def read_csv(
+        cls, spark: SparkSession, applications_path: str, outcomes_path: str, line_breaks: bool | None = None
+    ) -> "LoanBook":
         """From two CSV exports, each led by an unnamed index column."""
         return cls.of(
             read_csv(spark, applications_path, SCHEMAS["applications"], index=True),
-            read_csv(spark, outcomes_path, SCHEMAS["outcomes"], index=True),
+            read_csv(spark, outcomes_path, SCHEMAS["outcomes"], index=True, line_breaks=line_breaks),
         )
 
     def flat_rows(self) -> DataFrame:

@@ -13,13 +13,15 @@ from tallyworks.runtime import concurrently, materialize, output_folder
 from tallyworks.sources.tables import write_table
 
 
-def run_score_study(spark: SparkSession, applications_csv: str, outcomes_csv: str, output_dir: str) -> DataFrame:
+def run_score_study(
+    spark: SparkSession, applications_csv: str, outcomes_csv: str, output_dir: str, line_breaks: bool | None = None
+) -> DataFrame:
     """Store ten result tables, replacing those of an earlier run, and return their row counts.
 
     The CSV files are parsed and joined once, into a columnar table in the shared space from which
     each result reads only its own columns.
     """
-    parsed = LoanBook.read_csv(spark, applications_csv, outcomes_csv)
+    parsed = LoanBook.read_csv(spark, applications_csv, outcomes_csv, line_breaks)
     book = LoanBook(write_table(parsed.rows, output_folder(spark), "loan_book"))
     frequencies, per_score = concurrently(
         spark, lambda: materialize(book.frequencies("is_first", DEFAULTED)), lambda: grids.score_totals(book)

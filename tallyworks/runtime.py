@@ -1,11 +1,9 @@
 """What jobs need from the cluster: shared scratch space, checkpoints and parallelism."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-_changing_settings = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -74,19 +70,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(partitions, *keys)
 
 
-@contextmanager
-def shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Set the session's number of shuffle partitions for a moment."""
-    with _changing_settings:
-        usual = spark.conf.get(PARTITIONS_SETTING, None)
-        spark.conf.set(PARTITIONS_SETTING, count)
-        try:
-            yield
-        finally:
-            if usual is None:
-                spark.conf.unset(PARTITIONS_SETTING)
-            else:
-                spark.conf.set(PARTITIONS_SETTING, usual)
+def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session of its own with the same settings but this one, so that other jobs are not affected."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, PARTITIONS_SETTING: count}.items():
+        if session.conf.isModifiable(key) or session.conf.get(key, None) is None:
+            session.conf.set(key, value)
+    return session
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -30,18 +30,25 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, index: bool = False)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, index: bool = False, line_breaks: bool = True
+    spark: SparkSession, path: str, schema: StructType, index: bool = False, line_breaks: bool | None = None
 ) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unreadable value is an error.
 
     Empty text and NaN become null, and ``index`` drops a leading unnamed column. Large files are split
-    among tasks, unless they have text columns in which ``line_breaks`` may occur.
+    among tasks, unless quoted text in them has ``line_breaks``. If the caller does not say, one parallel
+    scan finds out.
     """
     # Pandas writes a column of whole numbers as 1.0 and 0.0 as soon as it has a gap.
     small_integers = {field.name for field in schema if field.dataType == IntegerType()}
     stored = [StructField(field.name, DoubleType()) if field.name in small_integers else field for field in schema]
     if index:
         stored.insert(0, StructField(INDEX_HEADER, StringType()))
-    whole_files = line_breaks and any(field.dataType == StringType() for field in schema)
-    reader = spark.read.options(**DIALECT, **STRICT, multiLine=whole_files, positiveInf="inf", negativeInf="-inf")
+    if line_breaks is None:
+        line_breaks = any(field.dataType == StringType() for field in schema) and _has_open_quotes(spark, path)
+    reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, positiveInf="inf", negativeInf="-inf")
     return conform(nan_to_null(reader.csv(path, StructType(stored))), layout_of(schema))
+
+
+def _has_open_quotes(spark: SparkSession, path: str) -> bool:
+    """Quotes inside text are doubled, so a line has an odd number of them only if its record goes on."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

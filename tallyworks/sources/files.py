@@ -1,8 +1,10 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +18,11 @@ class Location:
         self._target = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._target.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @classmethod
+    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """From an address with escapes, as ``uri`` and Spark's lists of files give it."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -33,6 +40,16 @@ class Location:
         """What the folder holds; nothing if it does not exist."""
         return [entry.getPath().getName() for entry in self._system.listStatus(self._target)] if self.exists() else []
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._target).getLength()
+
+    def parquet_columns(self) -> list[str]:
+        """The plain columns of a Parquet file, read from its footer without starting a job."""
+        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        schema = reader.readFooter(self._system.getConf(), self._target).getFileMetaData().getSchema()
+        return re.findall(r"^  \w+ \S+ (\w+)", schema.toString(), re.MULTILINE)
+
     def touch(self) -> None:
         self._system.createNewFile(self._target)
 

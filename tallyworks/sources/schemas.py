@@ -80,7 +80,7 @@ SCHEMAS = {
         promotion=AMOUNT,
         media=AMOUNT,
     ),
-    "wb_costs": columns(sku=LONG, purchase_price=AMOUNT, package_full=AMOUNT, rrp=AMOUNT, mrp=AMOUNT),
+    "wb_cost_sheet": columns(sku=LONG, purchase_price=AMOUNT, package_full=AMOUNT, rrp=AMOUNT, mrp=AMOUNT),
     "oz_ledger": columns(
         article=TEXT,
         sku=LONG,

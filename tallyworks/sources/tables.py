@@ -20,19 +20,18 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    """An input table. A declared column that its files lack is an error, where Spark alone would read nulls.
 
-
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    return read_table(spark, data_dir, name) if Location(spark, input_path(data_dir, name)).exists() else None
-
-
-def read_checked_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``read_table``, but a declared column that the files lack is an error instead of nulls."""
-    stored = spark.read.parquet(input_path(data_dir, name)).columns
-    if missing := [column for column in SCHEMAS[name].names if column not in stored]:
-        raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
-    return read_table(spark, data_dir, name)
+    Of several files the first and the last by name are checked, which are usually the oldest and the newest.
+    """
+    path = input_path(data_dir, name)
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    files = sorted(rows.inputFiles())
+    for file in {*files[:1], *files[-1:]}:
+        stored = {column.lower() for column in Location.of_uri(spark, file).parquet_columns()}
+        if missing := [column for column in rows.columns if column not in stored and f"/{column}=" not in file]:
+            raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
+    return rows
 
 
 def read_result(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:

@@ -8,7 +8,7 @@ import io
 import posixpath
 import re
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from itertools import batched
 from typing import NamedTuple
@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructField, StructType
+from pyspark.sql.types import DateType, NumericType, StructField, StructType
 
 from tallyworks.functions.dates import parse_date
+from tallyworks.functions.numbers import parse_number
 
 # Sent along with each task, so that executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,7 +35,7 @@ ROWS_PER_BATCH = 10_000
 
 
 class Wanted(NamedTuple):
-    header: str
+    header: str | None
     is_date: bool
 
 
@@ -55,33 +56,71 @@ def read_workbooks(
     another. A missing header is an error. Empty cells and values of the wrong type become null.
     A date column may mix date cells with hand-written dates.
     """
-    wanted = [Wanted((headers or {}).get(field.name, field.name), field.dataType == DateType()) for field in schema]
-    text_columns = ["sheet", *(f"cell_{position}" for position in range(len(wanted)))]
+    layout = {name: (headers or {}).get(name, name) for name in schema.names}
+    return read_sheets(spark, folder, schema.fields, dict.fromkeys([None] if sheets is None else sheets, layout))
+
+
+def read_sheets(
+    spark: SparkSession,
+    folder: str,
+    fields: Sequence[StructField],
+    layouts: Mapping[str | None, Mapping[str, str]],
+    written_dates: Sequence[str] = (),
+) -> DataFrame:
+    """``read_workbooks`` for sheets that differ: ``layouts`` gives each sheet's header for each of its columns.
+
+    A column that a layout leaves out is null on that sheet. The name None stands for every first sheet.
+    ``written_dates`` are text columns of hand-written dates, in which a date cell becomes ``dd.MM.yyyy``.
+    """
+    dated = {*written_dates, *(field.name for field in fields if field.dataType == DateType())}
+    wanted = {
+        sheet: [Wanted(headers.get(field.name), field.name in dated) for field in fields]
+        for sheet, headers in layouts.items()
+    }
+    text_columns = ["sheet", *(f"cell_{position}" for position in range(len(fields)))]
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
-                for rows in batched(_workbook_rows(path.as_py(), content.as_py(), sheets, wanted), ROWS_PER_BATCH):
+                for rows in batched(_workbook_rows(path.as_py(), content.as_py(), wanted), ROWS_PER_BATCH):
                     yield pa.record_batch([pa.array(cells, pa.string()) for cells in zip(*rows)], names=text_columns)
 
+    cells = _files(spark, folder).mapInArrow(unpack, ", ".join(f"{name} string" for name in text_columns))
+    return cells.select("sheet", *(_typed(F.col(cell), field) for cell, field in zip(text_columns[1:], fields)))
+
+
+def require_sheets(spark: SparkSession, folder: str, sheets: Iterable[str]) -> None:
+    """Fail unless each sheet is in some workbook. One that was not delivered would otherwise read as empty."""
+    required = set(sheets)
+
+    def list_sheets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["content"]):
+            with ZipFile(io.BytesIO(content.as_py())) as archive:
+                names = {tab.get("name") for tab in _elements(archive, "xl/workbook.xml", "sheet")}
+            yield pa.record_batch({"sheet": pa.array(names & required, pa.string())})
+
+    found = _files(spark, folder).mapInArrow(list_sheets, "sheet string").distinct().collect()
+    if missing := sorted(required - {row.sheet for row in found}):
+        raise ValueError(f"The workbooks in {folder} lack the sheets {', '.join(missing)}")
+
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
     # Names that start with a tilde are the lock files of workbooks that someone has open.
-    files = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True).load(folder)
-    cells = files.select("path", "content").mapInArrow(unpack, ", ".join(f"{name} string" for name in text_columns))
-    return cells.select("sheet", *(_typed(F.col(cell), field) for cell, field in zip(text_columns[1:], schema)))
+    reader = spark.read.format("binaryFile").options(pathGlobFilter="[!~]*.xlsx", recursiveFileLookup=True)
+    return reader.load(folder).select("path", "content")
 
 
 def _typed(text: Column, field: StructField) -> Column:
     if isinstance(field.dataType, DateType):
         value = parse_date(text)
-    elif isinstance(field.dataType, IntegralType):
-        number = text.try_cast("decimal(38,10)")
-        value = F.when(number == F.floor(number), number.try_cast(field.dataType))
+    elif isinstance(field.dataType, NumericType):
+        value = parse_number(text, field.dataType)
     else:
         value = text.try_cast(field.dataType)
     return value.alias(field.name)
 
 
-def _workbook_rows(path: str, content: bytes, sheets: Sequence[str] | None, wanted: list[Wanted]) -> Iterator[tuple]:
+def _workbook_rows(path: str, content: bytes, layouts: Mapping[str | None, list[Wanted]]) -> Iterator[tuple]:
     with ZipFile(io.BytesIO(content)) as archive:
         book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
         links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -92,21 +131,22 @@ def _workbook_rows(path: str, content: bytes, sheets: Sequence[str] | None, want
         if "xl/sharedStrings.xml" in archive.namelist():
             shared = [_rich_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
 
-        tabs = list(book.iter(f"{MAIN}sheet"))
-        for tab in tabs[:1] if sheets is None else [tab for tab in tabs if tab.get("name") in sheets]:
+        tabs = {tab.get("name"): tab for tab in book.iter(f"{MAIN}sheet")}
+        tabs[None] = next(iter(tabs.values()))
+        for tab, wanted in ((tabs[name], wanted) for name, wanted in layouts.items() if name in tabs):
             rows = (_cells(row, shared) for row in _elements(archive, parts[tab.get(SHEET_LINK)], "row"))
-            positions = {header: position for position, header in next(rows, {}).items()}
-            if missing := [header for header, _ in wanted if header not in positions]:
+            positions = {header: position for position, header in next(rows, {}).items() if header}
+            if missing := [header for header, _ in wanted if header and header not in positions]:
                 raise ValueError(f"Sheet {tab.get('name')} of {path} lacks the headers {', '.join(missing)}")
             for row in rows:
-                cells = ((row.get(positions[header]), is_date) for header, is_date in wanted)
+                cells = ((row.get(positions.get(header)), is_date) for header, is_date in wanted)
                 yield tab.get("name"), *(_date_text(cell, epoch) if is_date else cell for cell, is_date in cells)
 
 
 def _date_text(cell: str | None, epoch: date) -> str | None:
     """A date cell is stored as a number of days."""
     if isinstance(cell, Number) and 0 <= float(cell) < (date.max - epoch).days:
-        return (epoch + timedelta(float(cell))).isoformat()
+        return f"{epoch + timedelta(float(cell)):%d.%m.%Y}"
     return cell
 
 

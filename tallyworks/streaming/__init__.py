@@ -1,6 +1,6 @@
 """Tables kept current from files as they arrive.
 
 No row is ever too late, so no watermark could ever clear a state store. Whatever grows with the
-data is therefore kept in the result tables themselves, where a partition that no batch touches
-costs nothing. Each batch is applied exactly once, also after a stop.
+data is therefore kept in the result tables themselves, where a batch rewrites only the days it
+touches or appends only its own keys. Each batch is applied exactly once, also after a stop.
 """

@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import array_sum
+from tallyworks.operators.ordering import latest_per_key
 from tallyworks.operators.series import days_in_order
 from tallyworks.plans.demand.sales import product_days
 from tallyworks.plans.demand.settings import MEAN_WINDOW
-from tallyworks.sources.merging import MergedTable, hash_bucket
+from tallyworks.runtime import materialize
+from tallyworks.sources.changelog import ChangeLog
 from tallyworks.streaming.runner import catch_up
 
 
@@ -15,22 +17,27 @@ def keep_forecasts(sales: DataFrame, output_dir: str, window: int = MEAN_WINDOW)
     """One row per product. A day that a later batch delivers again replaces its earlier value.
 
     Beside the forecasts the table keeps each product's first day and its last ``window`` days, which
-    is all that any later row can need.
+    is all that any later row can need. A batch writes only the rows of its own products.
     """
 
     def arrivals(rows: DataFrame) -> DataFrame:
         return _forecasts(rows.groupBy("sku").agg(days_in_order().alias("days")), window)
 
-    def refresh(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        both = stored.selectExpr("sku", "days as old").join(arrived.selectExpr("sku", "days as new"), "sku", "full")
-        unchanged = F.filter("old", lambda day: ~F.array_contains("new.ds", day["ds"]))
-        merged = F.coalesce(F.sort_array(F.concat(unchanged, "new")), "old", "new")
-        return _forecasts(both.select("sku", merged.alias("days")), window)
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows, ["sku"], ["batch_id"])
 
     days = product_days(sales)
-    table = MergedTable(sales.sparkSession, output_dir, "sku_forecasts", arrivals(days).schema, partition_by="bucket")
-    stored = catch_up(days, table, lambda batch, batch_id: table.merge(arrivals(batch), refresh, batch_id))
-    return stored.drop("days", "bucket")
+    schema = arrivals(days).withColumn("batch_id", F.lit(0).cast("bigint")).schema
+    table = ChangeLog(sales.sparkSession, output_dir, "sku_forecasts", schema, newest)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(arrivals(batch).selectExpr("sku", "days as new"))
+        both = arrived.join(table.look_up(arrived, "sku").selectExpr("sku", "days as old"), "sku", "left")
+        unchanged = F.filter("old", lambda day: ~F.array_contains("new.ds", day["ds"]))
+        merged = both.select("sku", F.coalesce(F.sort_array(F.concat(unchanged, "new")), "new").alias("days"))
+        table.append(_forecasts(merged, window).withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    return catch_up(days, table, on_batch).drop("days", "batch_id")
 
 
 def _forecasts(products: DataFrame, window: int) -> DataFrame:
@@ -47,5 +54,4 @@ def _forecasts(products: DataFrame, window: int) -> DataFrame:
         last["y"].cast("double").alias("last_forecast"),
         (array_sum(F.filter("days", is_recent)["y"]) / F.least(length, F.lit(window))).alias("mean_forecast"),
         F.filter("days", lambda day, position: is_recent(day) | (position == 0)).alias("days"),
-        hash_bucket("sku").alias("bucket"),
     )

@@ -10,6 +10,7 @@ from tallyworks.operators.prepare import stack
 from tallyworks.plans.scoring.bands import BAND_WIDTH
 from tallyworks.plans.scoring.loans import DEFAULTED, is_issued
 from tallyworks.runtime import materialize
+from tallyworks.sources.changelog import ChangeLog
 from tallyworks.sources.merging import MergedTable, adding
 from tallyworks.streaming.runner import catch_up
 
@@ -21,8 +22,9 @@ IS_PAIR = "month_start is not null and issued is not null"
 def keep_loan_bands(applications: DataFrame, outcomes: DataFrame, output_dir: str) -> DataFrame:
     """Count each application once its outcome is there too, however long that takes.
 
-    Ids are unique on both sides, so a pair is forgotten as soon as it is counted. Only rows still
-    waiting for their other half are kept, where a stream-to-stream join would keep every row.
+    A batch looks up only its own ids among the waiting rows, and appends those of its rows that did not
+    come as a pair. Ids are unique on both sides, so two halves that have met no longer count as waiting,
+    and compaction forgets them; a stream-to-stream join would keep every row.
     """
     halves = stack(
         [
@@ -34,20 +36,29 @@ def keep_loan_bands(applications: DataFrame, outcomes: DataFrame, output_dir: st
             outcomes.select("loan_id", is_issued().cast("int").alias("issued"), DEFAULTED),
         ]
     )
-    waiting = MergedTable(halves.sparkSession, output_dir, "loans_waiting", halves.schema)
+    waiting = ChangeLog(halves.sparkSession, output_dir, "loans_waiting", halves.schema, _unmatched)
     bands = MergedTable(halves.sparkSession, output_dir, "loan_bands", _band_totals(halves).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        known = (F.max(name).alias(name) for name in halves.columns if name != "loan_id")
-        loans = materialize(batch.unionByName(waiting.read()).groupBy("loan_id").agg(*known))
+        arrived = materialize(_joined(batch))
+        single = arrived.where(f"not ({IS_PAIR})")
+        loans = arrived.unionByName(_joined(single.unionByName(waiting.look_up(single, "loan_id"))))
         # Counted before they leave the waiting table, so a replay finds them in one place or the other.
         bands.merge(_band_totals(loans.where(IS_PAIR)), adding(*BAND), batch_id)
-        waiting.merge(loans.where(f"not ({IS_PAIR})"), lambda _, unmatched: unmatched, batch_id)
+        waiting.append(single, batch_id)
 
     stored = catch_up(halves, bands, on_batch)
     return stored.withColumn("default_rate", ratio(F.col("defaults"), F.col("labelled_count"))).drop("defaults")
 
 
+def _joined(halves: DataFrame) -> DataFrame:
+    return halves.groupBy("loan_id").agg(*(F.max(name).alias(name) for name in halves.columns if name != "loan_id"))
+
+
+def _unmatched(halves: DataFrame) -> DataFrame:
+    return _joined(halves).where(f"not ({IS_PAIR})")
+
+
 def _band_totals(pairs: DataFrame) -> DataFrame:
     counts = {
         "matched_count": "1",

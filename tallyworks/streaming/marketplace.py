@@ -9,11 +9,14 @@ from tallyworks.plans.marketplace.advertising import campaign_owners, weekly_spe
 from tallyworks.plans.marketplace.catalog import RECENCY, flatten_cards
 from tallyworks.plans.marketplace.oz_ledger import LEDGER_MEASURES
 from tallyworks.plans.marketplace.wb_stock import last_snapshots, on_hand_by_day, on_hand_by_minute
-from tallyworks.sources.merging import MergedTable, adding, hash_bucket
+from tallyworks.sources.changelog import ChangeLog
+from tallyworks.sources.merging import MergedTable, adding
 from tallyworks.sources.pages import payload
 from tallyworks.sources.tables import write_partition
 from tallyworks.streaming.runner import catch_up, catch_up_totals
 
+LEDGER_DAYS = "oz_ledger_daily"
+
 
 def keep_wb_stock(captures: DataFrame, output_dir: str) -> DataFrame:
     """Each day's latest stock per SKU and organisation.
@@ -48,7 +51,7 @@ def keep_ledger_days(ledger: DataFrame, output_dir: str) -> DataFrame:
             *(LEDGER_MEASURES[name].total().alias(name) for name in ("revenue_spp", "revenue_op", "commission")),
         )
     )
-    table = MergedTable(ledger.sparkSession, output_dir, "oz_ledger_daily", days.schema)
+    table = MergedTable(ledger.sparkSession, output_dir, LEDGER_DAYS, days.schema)
     return catch_up_totals(days, table, keys)
 
 
@@ -68,21 +71,17 @@ def keep_current_cards(pages: DataFrame, output_dir: str) -> DataFrame:
     """Each organisation's newest card per SKU. Unreadable pages go to ``unreadable_card_pages``."""
 
     def newest(cards: DataFrame) -> DataFrame:
-        return latest_per_key(cards, ["bucket", "org", "sku"], RECENCY)
+        return latest_per_key(cards, ["org", "sku"], RECENCY)
 
     def arrivals(card_pages: DataFrame) -> DataFrame:
-        return newest(
-            flatten_cards(card_pages).drop("created_at").dropna(subset="sku").withColumn("bucket", hash_bucket("sku"))
-        )
+        return newest(flatten_cards(card_pages).drop("created_at").dropna(subset="sku"))
 
-    table = MergedTable(
-        pages.sparkSession, output_dir, "wb_cards_current", arrivals(pages).schema, partition_by="bucket"
-    )
+    table = ChangeLog(pages.sparkSession, output_dir, "wb_cards_current", arrivals(pages).schema, newest)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         unreadable = batch.where(payload("cards").isNull()).withColumn("batch_id", F.lit(batch_id))
         write_partition(unreadable, output_dir, "unreadable_card_pages", {"batch_id": batch_id})
-        table.merge(arrivals(batch), lambda stored, arrived: newest(stored.unionByName(arrived)), batch_id)
+        table.append(arrivals(batch), batch_id)
 
     current = catch_up(pages.where(F.col("kind") == "cards"), table, on_batch)
     return current.select("org", "sku", "article", "subject", "brand", "title", "manager", "updated_at", "fetch_id")

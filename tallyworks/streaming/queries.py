@@ -6,11 +6,15 @@ the table as it then stands. Without ``output_dir`` it starts afresh in the shar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.runtime import output_folder
+from tallyworks.runtime import output_folder, with_shuffle_partitions
+from tallyworks.sources.merging import MergedTable
 from tallyworks.sources.tables import read_table
 from tallyworks.streaming import demand, loans, marketplace
 from tallyworks.streaming.runner import read_stream
 
+# A stream opens one state store per shuffle partition, and the ledger's totals need few.
+STATE_STORES = 4
+
 
 def stream_wb_stock(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each day's latest WB stock, kept current as captures arrive."""
@@ -19,7 +23,9 @@ def stream_wb_stock(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def stream_ledger_daily(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Daily OZ revenue, units and commission per organisation, kept current as ledger exports arrive."""
-    return marketplace.keep_ledger_days(read_stream(spark, data_dir, "oz_ledger"), output_folder(spark, output_dir))
+    session, folder = with_shuffle_partitions(spark, STATE_STORES), output_folder(spark, output_dir)
+    days = marketplace.keep_ledger_days(read_stream(session, data_dir, "oz_ledger"), folder)
+    return MergedTable(spark, folder, marketplace.LEDGER_DAYS, days.schema).read()
 
 
 def stream_ad_spend(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

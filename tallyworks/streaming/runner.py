@@ -5,29 +5,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.runtime import shuffle_partitions
+from tallyworks.sources.changelog import ChangeLog
 from tallyworks.sources.files import Location
 from tallyworks.sources.merging import MergedTable, replacing
-from tallyworks.sources.schemas import SCHEMAS
-from tallyworks.sources.tables import input_path
+from tallyworks.sources.tables import input_path, read_table
 
 FILES_PER_BATCH = 10_000
 # By default Spark skips a new file that is dated a week before the newest one it has seen.
 OLDEST_FILE = "36500d"
-STATE_STORES = 4
+
+Table = MergedTable | ChangeLog
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """An input table's files, present and future. A backlog is worked off in batches of limited size."""
-    path = input_path(data_dir, name)
+    path, schema = input_path(data_dir, name), read_table(spark, data_dir, name).schema
     if Location(spark, path).is_file():
         # The file source takes a folder or a pattern, but not a plain file.
         path = input_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=OLDEST_FILE)
-    return reader.schema(SCHEMAS[name]).parquet(path)
+    return reader.schema(schema).parquet(path)
 
 
-def catch_up(stream: DataFrame, table: MergedTable, on_batch: Callable[[DataFrame, int], None]) -> DataFrame:
+def catch_up(stream: DataFrame, table: Table, on_batch: Callable[[DataFrame, int], None]) -> DataFrame:
     """Give ``on_batch`` all files that earlier runs have not processed, and return the table's rows.
 
     Progress is kept beside the table, so scheduling the same call again resumes where it stopped.
@@ -36,24 +36,17 @@ def catch_up(stream: DataFrame, table: MergedTable, on_batch: Callable[[DataFram
 
 
 def catch_up_totals(running_totals: DataFrame, table: MergedTable, keys: Sequence[str]) -> DataFrame:
-    """``catch_up`` for a streaming aggregate with few groups, whose changed rows are upserted.
-
-    A query opens one state store per shuffle partition and copies the session's settings as it
-    starts, so the count is lowered for that moment. The scan and its partial sums stay parallel.
-    """
+    """``catch_up`` for a streaming aggregate with few groups, whose changed rows are upserted."""
     writer = _writer(running_totals, table).outputMode("update")
-    upserting = writer.foreachBatch(lambda changed, _: table.merge(changed, replacing(*keys)))
-    with shuffle_partitions(table.spark, STATE_STORES):
-        query = upserting.start()
-    return _finish(query, table)
+    return _finish(writer.foreachBatch(lambda changed, _: table.merge(changed, replacing(*keys))).start(), table)
 
 
-def _writer(stream: DataFrame, table: MergedTable) -> DataStreamWriter:
+def _writer(stream: DataFrame, table: Table) -> DataStreamWriter:
     progress = f"{table.output_dir}/{table.name}.progress"
     return stream.writeStream.trigger(availableNow=True).option("checkpointLocation", progress)
 
 
-def _finish(query: StreamingQuery, table: MergedTable) -> DataFrame:
+def _finish(query: StreamingQuery, table: Table) -> DataFrame:
     try:
         query.awaitTermination()
     finally:

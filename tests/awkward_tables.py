@@ -134,6 +134,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         "api_pages": _pages(rng),
         "daily_sales": _sales(rng),
         **_loans(rng),
+        "wb_cost_sheet": _draw(rng, "wb_cost_sheet", 20, sku=[1, 2, 3, 99, None]),
     }
 
 

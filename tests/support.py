@@ -1,8 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyworks.sources import merging
+from tallyworks.sources import changelog, merging
 from tallyworks.sources.schemas import SCHEMAS
 
 
@@ -22,21 +22,25 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stopping_while_copying(table: str) -> AbstractContextManager:
-    """Stop merges into ``table`` at the worst moment: old rows gone, and only one new row written."""
+@contextmanager
+def stopping_while_copying(table: str) -> Iterator[None]:
+    """Stop writes to ``table`` at the worst moment: replaced rows gone, and only one new row written."""
 
     def interrupted(write: Callable) -> Callable:
         def write_partly(rows: DataFrame, output_dir: str, name: str, *partitioning):
-            if name != table:
+            if table not in (name, Path(output_dir).name):
                 return write(rows, output_dir, name, *partitioning)
             write(rows.limit(1), output_dir, name, *partitioning)
             raise Stopped
 
         return write_partly
 
-    return mock.patch.multiple(
-        merging, write_table=interrupted(merging.write_table), write_partitions=interrupted(merging.write_partitions)
-    )
+    whole, partial = interrupted(merging.write_table), interrupted(merging.write_partitions)
+    with (
+        mock.patch.multiple(merging, write_table=whole, write_partitions=partial),
+        mock.patch.object(changelog, "write_table", whole),
+    ):
+        yield
 
 
 def unreliable(rows: DataFrame) -> DataFrame:

@@ -31,11 +31,12 @@ def small_shop(tmp_path_factory):
         return {"sku": sku, "org": ORG, "date_sales": MONDAY, **amounts}
 
     capture = {"created_at": datetime(2025, 5, 12, 9), "warehouse_name": "Тула", "organization_id": 12}
+    costing = {"sku": 1, "purchase_price": Decimal(90), "package_full": Decimal(10), "rrp": Decimal(400)}
     tables = {
         "wb_finance": [line(0, 100, 100), line(1, 300, 5), line(2, 100, 0)],
         "wb_stock": [{**capture, "sku": 1, "quantity": 30}, {**capture, "sku": 2, "quantity": 70}],
         "wb_weekly": [{"org": ORG, "start_date": MONDAY, "storage": Decimal(700)}],
-        "wb_costs": [{"sku": 1, "purchase_price": Decimal(90), "package_full": Decimal(10), "rrp": Decimal(400)}] * 2,
+        "wb_cost_sheet": [costing, costing],
     }
     return write_tables(tmp_path_factory.mktemp("shop"), **NOTHING | tables)
 
@@ -46,7 +47,7 @@ def stored(spark, folder, name):
 
 def test_the_wb_report_allocates_costs_and_records_its_checks(spark, small_shop, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
-        report = queries.wb_sku_report(spark, small_shop, COMPARISON_PERIOD, str(tmp_path))
+        report = queries.wb_sku_report(spark, small_shop, COMPARISON_PERIOD, str(tmp_path), with_costs=True)
     assert rows_of(report, "sku", "storage", "penalty", "cost", "rrp", "mrp") == [
         (1, 30, 65, 100, 400, 0),
         (2, 70, 20, 0, 0, 0),
@@ -56,6 +57,29 @@ def test_the_wb_report_allocates_costs_and_records_its_checks(spark, small_shop,
     assert "revenue_spp differs from its source by -100" in caplog.text
 
 
+def test_fees_that_were_requested_for_other_days_give_a_warning(spark, small_shop, caplog):
+    april = Period(date(2025, 4, 1), date(2025, 4, 30))
+    with caplog.at_level(logging.WARNING):
+        queries.wb_period_pnl(spark, small_shop, april, fee_period=april)
+        queries.wb_period_pnl(spark, small_shop, REPORT_PERIOD)
+        assert "acceptance" not in caplog.text
+        queries.wb_period_pnl(spark, small_shop, april)
+    assert "2025-04-01 to 2025-04-30 takes the acceptance fees of 2025-05-12 to 2025-05-18" in caplog.text
+
+
+def test_deductions_add_up_to_the_settlement_columns_although_lines_have_gaps(spark, tmp_path):
+    lines = [
+        {"sales_op": 100, "sales_spp": 80, "logistics_full": 30, "log_to_wb": 5, "commission": 7},
+        {"return_op": 10, "return_spp": 8, "logistics_full": 4, "log_to_seller": 1, "wb_compensations": 2},
+    ]
+    key = {"sku": 1, "org": ORG, "date_sales": MONDAY}
+    finance = [key | {name: Decimal(amount) for name, amount in line.items()} for line in lines]
+    bridge = queries.wb_deductions(spark, write_tables(tmp_path, wb_finance=finance))
+    assert rows_of(bridge, "revenue_op", "discount", "log_to_wb", "log_to_seller", "log_sales", "payout") == [
+        (90, 18, 5, 1, 28, 80 - 8 - 30 - 4 - 7 + 2)
+    ]
+
+
 def test_tax_rates_are_a_parameter(spark, small_shop):
     pnl = queries.wb_period_pnl(spark, small_shop, rates=TaxRates({ORG: 0.25}, surcharge=0.25))
     assert rows_of(pnl, "sku", "tax") == [(1, 150), (2, 50)]

@@ -2,7 +2,7 @@ from unittest import mock
 
 import pytest
 
-from tallyworks.runtime import concurrently, output_folder, shared_folder
+from tallyworks.runtime import concurrently, output_folder, shared_folder, with_shuffle_partitions
 
 
 def session_on(master: str, folder: str | None) -> mock.Mock:
@@ -30,3 +30,13 @@ def test_concurrent_steps_keep_their_order_and_their_errors(spark):
     assert concurrently(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_another_partition_count_stays_in_a_session_of_its_own(spark):
+    session = spark.newSession()
+    settings = {"spark.sql.session.timeZone": "Asia/Tokyo", "own.setting": "kept", "spark.sql.shuffle.partitions": "9"}
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    other = with_shuffle_partitions(session, 2)
+    assert [other.conf.get(key) for key in settings] == ["Asia/Tokyo", "kept", "2"]
+    assert session.conf.get("spark.sql.shuffle.partitions") == "9"

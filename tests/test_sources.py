@@ -1,23 +1,47 @@
+import csv
 import math
 import uuid
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from zipfile import ZipFile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.plans.marketplace.extract import extract_ad_stats
 from tallyworks.sources.csv_files import read_csv, write_csv
 from tallyworks.sources.database import Database, read_relation
 from tallyworks.sources.pages import is_readable, page_entries
+from tallyworks.sources.tables import read_table
 from tallyworks.sources.workbooks import read_workbooks
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, table_of
 
 SPREADSHEET = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
+def test_a_declared_column_may_be_a_partition_but_not_missing(spark, tmp_path):
+    campaigns, folder = table_of("wb_ad_ids", [{"external_id": 1, "organization_id": 12}]), tmp_path / "дни 100%"
+    pq.write_to_dataset(campaigns, folder / "wb_ad_ids.parquet", partition_cols=["organization_id"])
+    assert rows_of(read_table(spark, str(folder), "wb_ad_ids")) == [(1, 12)]
+    pq.write_table(campaigns.drop_columns("organization_id"), tmp_path / "wb_ad_ids.parquet")
+    with pytest.raises(ValueError, match="wb_ad_ids lacks the columns organization_id"):
+        read_table(spark, str(tmp_path), "wb_ad_ids")
+
+
+@pytest.mark.parametrize(("last_note", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
+def test_one_csv_file_is_split_among_tasks_unless_its_text_has_line_breaks(spark, tmp_path, last_note, is_split):
+    session, path = spark.newSession(), tmp_path / "export.csv"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    rows = [*((number, "plain") for number in range(3000)), (3000, last_note)]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *rows])
+    read = read_csv(session, str(path), StructType.fromDDL("id int, note string"))
+    assert rows_of(read) == rows and (read.rdd.getNumPartitions() > 5) == is_split
+
+
 @pytest.mark.parametrize("index", [False, True])
 def test_csv_keeps_text_times_and_numbers(spark, tmp_path, index):
     kept = [
@@ -75,6 +99,20 @@ def test_a_database_query_is_filtered_and_named_by_position(spark, database):
     assert rows_of(rows, "sku", "stat_date") == rows_of(stored.where(recent), "id", "day")
 
 
+def test_a_recent_slice_of_a_long_table_spreads_over_all_readers(spark, database):
+    connection, _ = database
+    history = spark.range(1000).selectExpr(
+        "id as external_id",
+        "date_add(date '2022-01-01', int(id)) as stat_date",
+        *(f"id as {name}" for name in ("article", "stat_sum", "click_count", "view_count")),
+    )
+    history.write.jdbc(connection.url, "ad_stats")
+    recent = extract_ad_stats(spark, connection, "ad_stats", date(2022, 1, 1) + timedelta(960))
+    assert rows_of(recent, "sku", "stat_sum") == [(number, number) for number in range(960, 1000)]
+    shares = rows_of(recent.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(shares) == connection.readers and max(shares) <= (13,)
+
+
 def test_a_failed_database_query_raises(spark, database):
     with pytest.raises(Exception, match="MISSING"):
         read_relation(spark, database[0], "missing")

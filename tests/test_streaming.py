@@ -1,5 +1,6 @@
 """Streams end with the batch answer, whatever the order of arrival and wherever they are stopped."""
 
+import json
 import os
 import random
 from datetime import date, datetime
@@ -11,9 +12,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyworks.definitions import expand, sql_definition
+from tallyworks.plans.marketplace.queries import wb_catalog
 from tallyworks.streaming import marketplace, queries
 from tallyworks.streaming.runner import read_stream
-from tests.support import assert_same_rows, rows_of, run_sql, stopping_while_copying, table_of
+from tests.support import assert_same_rows, data_files, rows_of, run_sql, stopping_while_copying, table_of
 
 
 def deliver(inbox: Path, name: str, rows: pa.Table) -> Path:
@@ -103,3 +105,38 @@ def test_unreadable_card_pages_are_quarantined_once(spark, awkward_dir, tmp_path
         WHERE kind = 'cards' AND json_type(doc, '$.cards') IS DISTINCT FROM 'ARRAY'"""
     quarantined = spark.read.parquet(str(tmp_path / "unreadable_card_pages")).select("fetch_id", "body")
     assert_same_rows(quarantined, run_sql(expand(unreadable), awkward_dir))
+
+
+def keyed_rows(keys: range, version: int) -> dict[str, list[dict]]:
+    cards = [{"nmID": key, "vendorCode": "a", "subjectName": "s", "title": f"v{version}"} for key in keys]
+    day = date(2024, 1, 1 + version)
+    return {
+        "api_pages": [{"fetch_id": version, "kind": "cards", "org": "o", "body": json.dumps({"cards": cards})}],
+        "daily_sales": [{"sku": str(key), "sale_date": day} for key in keys],
+        "applications": [{"application_id": key, "application_date": day, "score": 1} for key in keys if not version],
+        "outcomes": [{"loan_id": key} for key in keys if version],
+    }
+
+
+@pytest.mark.parametrize(
+    "job", [queries.stream_loan_bands, queries.stream_demand_forecast, queries.stream_catalog_upsert, wb_catalog]
+)
+def test_a_small_batch_on_a_large_table_writes_only_its_own_rows(spark, tmp_path, job):
+    output, written = tmp_path / "out", []
+    for version, keys in enumerate((range(5000), range(0, 5000, 100))):
+        # A stream remembers which files it has read; the batch job is given only the new ones.
+        inbox, before = tmp_path / f"in{version if job is wb_catalog else ''}", data_files(output)
+        for name, rows in keyed_rows(keys, version).items():
+            deliver(inbox, name, table_of(name, rows))
+        result = job(spark, str(inbox), str(output))
+        written.append(sum(pq.read_metadata(path).num_rows for path in data_files(output) - before))
+    assert written[0] == 5000 and 50 <= written[1] <= 51
+    assert result.first().matched_count == 50 if job is queries.stream_loan_bands else result.count() == 5000
+
+
+def test_a_stream_refuses_a_delivery_that_lacks_a_column(spark, tmp_path):
+    accrual = table_of("oz_ledger", [{"accrual_date": date(2025, 1, 1)}])
+    for rows in (accrual, accrual.drop_columns("amount")):
+        deliver(tmp_path, "oz_ledger", rows)
+    with pytest.raises(ValueError, match="oz_ledger lacks the columns amount"):
+        queries.stream_ledger_daily(spark, str(tmp_path))
