@@ -32,10 +32,20 @@ def pearson(x: Column, y: Column) -> Column:
     return _correlation(x, y, F.covar_pop(x, y), F.var_pop(x), F.var_pop(y))
 
 
-def weighted_pearson(x: Column, y: Column, frequency: Column) -> Column:
-    """``pearson`` over a frequency table, in which each row stands for ``frequency`` observations."""
+def weighted_centre(x: Column, y: Column, frequency: Column) -> Column:
+    """The means of ``x`` and ``y`` over the rows of a frequency table that have both, as an array."""
     x, y = _paired(x, y)
     size = F.sum(F.when(x.isNotNull(), frequency))
+    return F.array(*(F.try_divide(F.sum(frequency * values), size) for values in (x, y)))
+
+
+def weighted_pearson(x: Column, y: Column, frequency: Column, centre: Column) -> Column:
+    """``pearson`` over a frequency table, in which each row stands for ``frequency`` observations.
+
+    Values are taken from their group's ``weighted_centre``, as sums of raw squares would cancel out.
+    """
+    x, y = _paired(x - centre[0], y - centre[1])
+    size = F.sum(F.when(x.isNotNull(), frequency))
 
     def co_moment(a: Column, b: Column) -> Column:
         return F.sum(frequency * a * b) - F.sum(frequency * a) * F.try_divide(F.sum(frequency * b), size)

@@ -14,6 +14,7 @@ from tallyworks.functions.numbers import weighted_sum
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
 
 TRAINED_BEFORE = date(2024, 7, 1)
+MAX_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -38,9 +39,13 @@ def fit_default_model(book: LoanBook, trained_before: date = TRAINED_BEFORE) ->
     if bad in (0, loans):
         return DefaultModel({}, None)
     # MLlib averages the loss over the loans, so the penalty is scaled down to match.
-    estimator = LogisticRegression(labelCol=DEFAULTED, regParam=1 / loans, standardization=False, tol=1e-9, maxIter=500)
+    estimator = LogisticRegression(
+        labelCol=DEFAULTED, regParam=1 / loans, standardization=False, tol=1e-9, maxIter=MAX_ITERATIONS
+    )
     features = array_to_vector(F.transform("rule_values", lambda value: F.coalesce(value, F.lit(0.0))))
     fitted = estimator.fit(training.rows.withColumn("features", features))
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The default model has not converged after {MAX_ITERATIONS} iterations")
     return DefaultModel(dict(zip(book.rules, fitted.coefficients.toArray().tolist())), fitted.intercept)
 
 

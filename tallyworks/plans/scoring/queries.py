@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.scoring import bands, grids, logistic, policies, ranking, scores, significance
+from tallyworks.plans.scoring import bands, grids, logistic, policies, ranking, scores, shortlist, significance, stability
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook, mask_labels
 from tallyworks.plans.scoring.significance import THRESHOLDS, Thresholds
 from tallyworks.runtime import output_folder
@@ -136,6 +136,26 @@ def rule_target_correlation(spark: SparkSession, data_dir: str, k: int = 15) ->
     return ranking.most_correlated(LoanBook.read(spark, data_dir), k)
 
 
+def rule_shortlist(
+    spark: SparkSession,
+    data_dir: str,
+    weak_up_to: float = THRESHOLDS.strong_iv,
+    max_overlap: float = shortlist.MAX_OVERLAP,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The strong rules that repeat no stronger one. All pairs' correlations are stored as ``rule_correlations``."""
+    correlations = shortlist.rule_correlations(read_table(spark, data_dir, "applications"), RULES)
+    stored = write_table(correlations, output_folder(spark, output_dir), "rule_correlations")
+    return shortlist.shortlist(rule_information_value(spark, data_dir), stored, weak_up_to, max_overlap)
+
+
+def population_stability(
+    spark: SparkSession, data_dir: str, baseline_before: date = stability.BASELINE_BEFORE
+) -> DataFrame:
+    """How far every rule and both scores have drifted from the baseline applications, month by month."""
+    return stability.stability_indices(LoanBook.read(spark, data_dir), baseline_before)
+
+
 def rule_decline_sequence(spark: SparkSession, data_dir: str, max_rules: int = 10) -> DataFrame:
     """Decline rules picked one after another, and the default rate of the loans they let through."""
     return policies.decline_sequence(LoanBook.read(spark, data_dir), max_rules)

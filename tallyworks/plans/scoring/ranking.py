@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.aggregates import REAL, UNITS, total, totals, weighted_pearson
+from tallyworks.functions.aggregates import REAL, UNITS, total, totals, weighted_centre, weighted_pearson
 from tallyworks.functions.numbers import ratio
+from tallyworks.operators.joins import join_null_safe
 from tallyworks.operators.ordering import top_k
 from tallyworks.operators.prepare import stack
 from tallyworks.plans.scoring.loans import DEFAULTED, FIRST_PAYMENT_MISSED, LABELS, SEGMENTS, LoanBook
@@ -49,11 +50,12 @@ def information_values(
 
 def label_correlations(book: LoanBook, frequencies: DataFrame) -> DataFrame:
     """Every rule's correlation with default and with a missed first payment."""
-    correlations = [
-        weighted_pearson(F.col("category"), F.col(label), F.col("n")).alias(name)
-        for name, label in CORRELATED_WITH.items()
-    ]
-    rules = stack([frequencies, book.rule_numbers()]).groupBy("rule_no").agg(*correlations)
+    pairs = {name: (F.col("category"), F.col(label), F.col("n")) for name, label in CORRELATED_WITH.items()}
+    centres = frequencies.groupBy("rule_no").agg(*(weighted_centre(*pair).alias(name) for name, pair in pairs.items()))
+    # One row per rule.
+    centred = join_null_safe(frequencies, F.broadcast(centres), ["rule_no"], "left")
+    correlations = (weighted_pearson(*pair, F.col(name)).alias(name) for name, pair in pairs.items())
+    rules = stack([centred, book.rule_numbers()]).groupBy("rule_no").agg(*correlations)
     return rules.select(book.rule_name(), *CORRELATED_WITH)
 
 

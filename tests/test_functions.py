@@ -40,7 +40,8 @@ def test_instants_become_utc_clock_time(apply):
         "2024-11-03T06:30:00Z": datetime(2024, 11, 3, 6, 30),
         "2025-03-09T02:30:00.25Z": datetime(2025, 3, 9, 2, 30, 0, 250000),
         "2025-01-01T01:00:00+03:00": datetime(2024, 12, 31, 22),
-        **dict.fromkeys(["2025", "2025-02-30T00:00:00Z", "", None]),
+        **dict.fromkeys(["2025-01-01T10:00Z", "2025-01-01T13+03", "20250101T083000,0-0130"], datetime(2025, 1, 1, 10)),
+        **dict.fromkeys(["2025", "2025-01-01T10:00", "2025-02-30T00:00:00Z", "", None]),
     }
     assert apply(dates.utc_clock_time, "string", cases) == list(cases.values())
 
@@ -135,6 +136,8 @@ def test_correlation_drops_nulls_by_pair_and_is_null_for_a_constant(spark):
     spelled_out = counted.select("*", F.explode(F.sequence(F.lit(1), "n"))).repartition(3)
     x, y, flat, n = map(F.col, counted.columns)
     plain = spelled_out.agg(aggregates.pearson(x, y), aggregates.pearson(x, flat), F.corr(x, y)).first()
-    weighted = counted.agg(aggregates.weighted_pearson(x, y, n), aggregates.weighted_pearson(x, flat, n)).first()
+    pairs = [(x + 1e9, y, n), (x, flat, n)]
+    centres = counted.agg(*(aggregates.weighted_centre(*pair) for pair in pairs)).first()
+    weighted = counted.agg(*(aggregates.weighted_pearson(*pair, F.lit(at)) for pair, at in zip(pairs, centres))).first()
     assert plain[:2] == pytest.approx((plain[2], None))
     assert weighted[:] == pytest.approx((plain[2], None))

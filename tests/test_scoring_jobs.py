@@ -1,5 +1,6 @@
 """Learned policies and approximate results against brute force, and what the scoring jobs store."""
 
+import math
 from datetime import date
 from fractions import Fraction
 
@@ -9,7 +10,7 @@ import pytest
 from pytest import approx
 
 from tallyworks.definitions import sql_definition
-from tallyworks.plans.scoring import queries, significance
+from tallyworks.plans.scoring import queries, ranking, shortlist, significance, stability
 from tallyworks.plans.scoring.loans import LoanBook
 from tallyworks.plans.scoring.significance import Thresholds
 from tallyworks.plans.scoring.study import run_score_study
@@ -176,3 +177,48 @@ def test_the_study_gives_the_same_results_from_csv_files_that_pandas_wrote(spark
         expected = run_sql(sql_definition(name), awkward_dir)
         assert count == expected.num_rows
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), expected)
+
+
+def test_correlation_with_default_survives_a_large_offset(spark):
+    rows = [([10**8 + step], bad, None) for step, bad in ((0, 0), (0, 0), (1, 0), (1, 1))] + [([0], None, 1)]
+    book = LoanBook(frame(spark, "rule_values array<int>, dpd_20_75 int, fpd_30 int", *rows), ("big",))
+    [row] = ranking.label_correlations(book, book.frequencies("dpd_20_75", "fpd_30")).collect()
+    assert row[:] == approx(("big", 1 / math.sqrt(3), None))
+
+
+def test_rule_correlations_are_exact_for_any_whole_numbers(spark):
+    rows = [(2**31 - 1, -(2**31), 5), (2**31 - 2, 1 - 2**31, 5), (2**31 - 3, 2 - 2**31, 5), (0, None, None), (None, 0, 7)]
+    table = frame(spark, "a int, b int, c int", *rows).repartition(2)
+    pairs = shortlist.rule_correlations(table, ["a", "b", "c"]).where("rule = 'a'")
+    assert rows_of(pairs) == [("a", "a", 1, 4), ("a", "b", -1, 3), ("a", "c", None, 3)]
+
+
+def test_the_shortlist_follows_a_plain_pass_over_the_correlation_matrix(spark, data_dir, loans, tmp_path):
+    judged = queries.rule_shortlist(spark, data_dir, 0.02, 0.15, str(tmp_path)).orderBy("iv_rank").collect()
+    values = loans[list(RULES)].astype(float)
+    matrix, kept = values.corr(), []
+    stored = pd.read_parquet(tmp_path / "rule_correlations").pivot(index="rule", columns="other_rule")["correlation"]
+    assert stored.loc[list(RULES), list(RULES)].to_numpy() == approx(matrix.to_numpy(), nan_ok=True)
+    for row in judged:
+        overlaps = matrix.loc[row.rule, kept].abs().round(9).dropna()
+        assert row.closest_rule == (overlaps.idxmax() if len(overlaps) else None)
+        assert row.verdict == ("weak" if row.iv <= 0.02 else "redundant" if overlaps.max() > 0.15 else "kept")
+        assert row.pair_count == (row.closest_rule and len(values[[row.rule, row.closest_rule]].dropna()))
+        kept += [row.rule] * (row.verdict == "kept")
+    assert len(judged) == len(RULES) and {row.verdict for row in judged} == {"weak", "redundant", "kept"}
+
+
+def test_without_applications_every_rule_is_weak(spark, empty_dir):
+    assert rows_of(queries.rule_shortlist(spark, empty_dir), "verdict", "closest_rule") == [("weak", None)] * len(RULES)
+
+
+def test_stability_is_zero_without_drift_and_null_without_a_baseline(spark):
+    before, after = date(2024, 6, 30), date(2024, 7, 9)
+    rows = [(before, [0], 49, math.inf), (before, [1], 50, -0.5), (after, [0], 0, None), (after, [0], 99, -50.0)]
+    columns = "application_date date, rule_values array<int>, score int, vendor_score double"
+    book = LoanBook(frame(spark, columns, *rows), ("flag",))
+    drift = 0.5 * math.log(2) + (1e-6 - 0.5) * math.log(2e-6)
+    assert rows_of(stability.stability_indices(book)) == [
+        (name, date(2024, 7, 1), 2, 2, psi) for name, psi in (("flag", approx(drift)), ("score", 0), ("vendor_score", 0))
+    ]
+    assert set(rows_of(stability.stability_indices(book, before), "baseline_count", "psi")) == {(0, None)}
