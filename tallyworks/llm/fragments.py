@@ -65,18 +65,21 @@ def fragment_bytes(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, le
     return rows
 
 
-def _anchors(segment: np.ndarray, length: int) -> np.ndarray:
-    rivals = most_windows(length)
-    size = length - rivals + 1
-    eights = np.ndarray(len(segment), "<u8", np.pad(segment, (0, 7)), strides=(1,)) << 8 * max(8 - size, 0)
-    hashes = np.zeros(len(segment) - size + 1, np.uint64)
+def substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` bytes."""
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 7)), strides=(1,)) << 8 * max(8 - size, 0)
+    hashes = np.zeros(len(data) - size + 1, np.uint64)
     for start in (*range(0, size - 8, 8), max(size - 8, 0)):
         hashes ^= hashes >> 31
         hashes += eights[start : start + len(hashes)]
         hashes *= np.uint64(0x9E3779B97F4A7C15)
-    hashes >>= 1
-    covered = 1
+    return hashes
+
+
+def _anchors(segment: np.ndarray, length: int) -> np.ndarray:
+    rivals, covered = most_windows(length), 1
+    smallest = substring_hashes(segment, length - rivals + 1) >> 1
     while covered < rivals:
         step = min(covered, rivals - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+        smallest, covered = np.minimum(smallest[:-step], smallest[step:]), covered + step
+    return smallest

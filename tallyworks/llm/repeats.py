@@ -9,25 +9,27 @@ one meet in the same bucket, and each bucket is indexed by one task:
    merges the transforms (see ``bwt``). Each repeated interval names the first document of one window.
 4. The windows of all later documents go back to their shelves, and are cut out there.
 
-An anchor found in too many documents for one bucket goes through Spark's own aggregation instead, which
-reduces it before the shuffle. Hashes and samples decide only the route; bytes decide every match.
+An anchor found in too many documents for one bucket is salted, and so divided among many. The windows that
+come first in their part then meet once more, each in the bucket of its own hash. Hashes and samples
+decide only the route; bytes decide every match.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm.bwt import SHARD_SYMBOLS, repeated_intervals
 from tallyworks.llm.corpus import identified_texts, staged, task_count
-from tallyworks.llm.fragments import cut_fragments, fragment_bytes, widest_fragment
+from tallyworks.llm.fragments import cut_fragments, fragment_bytes, substring_hashes, widest_fragment
 from tallyworks.llm.packets import PACKETS, pack, unpack
-from tallyworks.llm.tasks import offsets_of, ranges, run_starts, slices_by_size, text_bytes
+from tallyworks.llm.tasks import offsets_of, ranges, run_starts, scramble, slices_by_size, text_bytes
 
 MATCH_BYTES = 50
 SHELF_BYTES = 6 << 20
@@ -37,11 +39,13 @@ CROWDED_DOCUMENTS = 20_000
 CROWDED_SIGHTINGS = 25
 # Bounds the broadcast to 8 MB. Any further crowded anchors take the usual route.
 MAX_CROWDED_ANCHORS = 1_000_000
+SHELVES_PER_SALT = 8
 
 # A run of windows, by its first byte on its shelf.
 PLACE = [("shelf", "<i4"), ("start", "<u4"), ("windows", "<i4")]
-SIGHTING = [("anchor", "<u4"), ("doc_id", "<i8"), *PLACE]
-CROWDED = "doc_id long, shelf int, start long, content binary"
+SIGHTING = [("anchor", "<u4"), ("salted", "?"), ("doc_id", "<i8"), *PLACE]
+# Settled packets take places to their shelves; the others take windows to their second bucket.
+FINDINGS = f"{PACKETS}, settled boolean"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -79,11 +83,10 @@ def remove_repeats(
     sightings = shelves().applyInArrow(lambda rows: _sight(_Shelf(rows), length, crowded, buckets), PACKETS)
     shared = grouped(sightings).applyInArrow(lambda sent: _keep_shared(sent), PACKETS)
     fragments = beside_shelves(shared, partial(_fetch_fragments, length=length), PACKETS)
-    repeats = grouped(fragments).applyInArrow(lambda sent: _find_repeats(sent, length), PACKETS)
+    findings = grouped(fragments).applyInArrow(lambda sent: _find_repeats(sent, length, buckets), FINDINGS)
     if len(crowded):
-        rest = shelves().applyInArrow(lambda rows: _crowded_fragments(_Shelf(rows), length, crowded), CROWDED)
-        repeats = repeats.union(_crowded_repeats(staged(rest), length))
-    return beside_shelves(repeats, partial(_cut_out, length=length), RESULT)
+        findings = grouped(findings).applyInArrow(lambda sent: _settle(sent, length), FINDINGS)
+    return beside_shelves(findings, partial(_cut_out, length=length), RESULT)
 
 
 class _Shelf:
@@ -99,55 +102,77 @@ class _Shelf:
 
 
 def _sight(shelf: _Shelf, length: int, crowded: np.ndarray, buckets: int) -> pa.Table:
-    fragments = cut_fragments(shelf.data, shelf.offsets, length)
-    anchors, starts, windows = fragments.where(~np.isin(fragments.anchors, crowded))
-    doc_ids = shelf.doc_ids[shelf.rows_at(starts)]
-    sightings = _records(SIGHTING, anchor=anchors, doc_id=doc_ids, shelf=shelf.number, start=starts, windows=windows)
+    anchors, starts, windows = cut_fragments(shelf.data, shelf.offsets, length)
+    salted = np.isin(anchors, crowded)
+    anchors[salted] = scramble(anchors[salted] + shelf.number // SHELVES_PER_SALT)
+    place = {"shelf": shelf.number, "start": starts, "windows": windows}
+    sightings = _records(SIGHTING, anchor=anchors, salted=salted, doc_id=shelf.doc_ids[shelf.rows_at(starts)], **place)
     return pack(sightings, (anchors >> 32) % buckets)
 
 
 def _keep_shared(sent: pa.Table) -> pa.Table:
     """Tell the shelves which of their fragments this bucket needs."""
-    sightings = unpack(sent, np.dtype(SIGHTING))
-    order = np.argsort(sightings["anchor"])
-    doc_ids, starts = sightings["doc_id"][order], run_starts(sightings["anchor"][order])
-    several = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
-    needed = sightings.take(np.sort(order[several.repeat(np.diff(starts, append=len(order)))]))
+    needed = _possible_repeats(unpack(sent, np.dtype(SIGHTING)))
     return pack(_extended(needed, ("bucket", "<i4"), sent["destination"][0].as_py()), needed["shelf"])
 
 
+def _possible_repeats(records: np.ndarray) -> np.ndarray:
+    """The records whose anchor several documents have, or might have in another bucket."""
+    order = np.argsort(records["anchor"])
+    doc_ids, starts = records["doc_id"][order], run_starts(records["anchor"][order])
+    several = np.minimum.reduceat(doc_ids, starts) < np.maximum.reduceat(doc_ids, starts)
+    possible = records["salted"].copy()
+    possible[order] |= several.repeat(np.diff(starts, append=len(order)))
+    return records.compress(possible)
+
+
 def _fetch_fragments(shelf: _Shelf, sent: pa.Table, length: int) -> pa.Table:
     needed = unpack(sent, np.dtype([*SIGHTING, ("bucket", "<i4")]))
     content = fragment_bytes(shelf.data, needed["start"], needed["windows"], length)
     return pack(_extended(needed, _content_field(length), content), needed["bucket"])
 
 
-def _find_repeats(sent: pa.Table, length: int) -> pa.Table:
-    """Index a bucket's fragments, some anchors at a time, and report the windows that are not the first."""
-    fragments = unpack(sent, np.dtype([*SIGHTING, _content_field(length)]))
+def _find_repeats(sent: pa.Table, length: int, buckets: int) -> pa.Table:
+    repeats, open_windows = [], []
+    for fragments, is_later in _judged(unpack(sent, np.dtype([*SIGHTING, _content_field(length)])), length):
+        repeats.append(_places(fragments, is_later))
+        salted = fragments["salted"]
+        open_windows.append(_single_windows(fragments[salted], ~is_later[salted.repeat(fragments["windows"])], length))
+    places, (windows, hashes) = np.concatenate(repeats), map(np.concatenate, zip(*open_windows))
+    onward = _findings(windows, (hashes >> 32) % buckets, settled=False)
+    return pa.concat_tables([_findings(places, places["shelf"], settled=True), onward])
+
+
+def _settle(sent: pa.Table, length: int) -> pa.Table:
+    """Judge the windows of salted anchors across their parts, and pass on what was settled before."""
+    windows = unpack(sent.filter(~pc.field("settled")), np.dtype([*SIGHTING, _content_field(length)]))
+    repeats = (_places(*verdict) for verdict in _judged(_possible_repeats(windows), length))
+    places = np.concatenate([np.empty(0, PLACE), *repeats])
+    return pa.concat_tables([sent.filter(sent["settled"]), _findings(places, places["shelf"], settled=True)])
+
+
+def _judged(fragments: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fragments of some anchors at a time, with the ``_later_windows`` among them."""
     fragments = fragments.take(np.argsort(fragments["anchor"]))
     strings = _number_distinct(fragments)
     is_new = np.diff(np.maximum.accumulate(strings), prepend=-1) > 0
     bounds = np.append(run_starts(fragments["anchor"]), len(fragments))
     symbols_before = offsets_of((fragments["windows"] + length) * is_new)[bounds]
-
-    found = []
     for anchors in slices_by_size(symbols_before, SHARDS_PER_MERGE * SHARD_SYMBOLS):
         rows = slice(bounds[anchors.start], bounds[anchors.stop])
-        found.append(_later_windows(fragments[rows], strings[rows] - strings[rows.start], is_new[rows], length))
-    repeats = np.concatenate(found)
-    return pack(repeats, repeats["shelf"])
+        yield fragments[rows], _later_windows(fragments[rows], strings[rows] - strings[rows][0], is_new[rows], length)
 
 
 def _number_distinct(fragments: np.ndarray) -> np.ndarray:
-    """Equal fragments get one number, counted in order of first appearance."""
-    rows = np.column_stack([fragments["content"], fragments["windows"].copy()[:, None].view(np.uint8)])
+    """Equal fragments of one anchor get one number, counted in order of first appearance."""
+    headers = (fragments[name].copy()[:, None].view(np.uint8) for name in ("anchor", "windows"))
+    rows = np.column_stack([*headers, fragments["content"]])
     strings = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows)])
     return strings.dictionary_encode().indices.to_numpy()
 
 
 def _later_windows(fragments: np.ndarray, strings: np.ndarray, is_new: np.ndarray, length: int) -> np.ndarray:
-    """The ``PLACE`` of each run of windows whose repeated interval has a smaller ``doc_id``."""
+    """For each window of each fragment, whether its repeated interval holds a smaller ``doc_id``."""
     distinct = fragments.compress(is_new)
     sizes = distinct["windows"] + length
     symbols = np.pad(distinct["content"].astype(np.uint16) + 1, ((0, 0), (0, 1)))
@@ -159,14 +184,34 @@ def _later_windows(fragments: np.ndarray, strings: np.ndarray, is_new: np.ndarra
     firsts = np.minimum.reduceat(holders.repeat(sizes)[suffixes], intervals)
     first_holder = np.empty(len(suffixes), np.int64)
     first_holder[suffixes] = firsts.repeat(np.diff(intervals, append=len(suffixes)))
-
     windows = fragments["windows"]
-    later = first_holder[ranges(offsets_of(sizes)[strings], windows)] < fragments["doc_id"].repeat(windows)
-    places = ranges(fragments["shelf"].astype(np.int64) << 32 | fragments["start"], windows)[later]
+    return first_holder[ranges(offsets_of(sizes)[strings], windows)] < fragments["doc_id"].repeat(windows)
+
+
+def _places(fragments: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The ``PLACE`` of each run of chosen windows."""
+    places = ranges(fragments["shelf"].astype(np.int64) << 32 | fragments["start"], fragments["windows"])[chosen]
     runs = run_starts(places - np.arange(len(places)))
     return _records(PLACE, shelf=places[runs] >> 32, start=places[runs], windows=np.diff(runs, append=len(places)))
 
 
+def _single_windows(fragments: np.ndarray, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each chosen window as a fragment of its own, and the hash of all its bytes, which is now its anchor."""
+    counts, data = fragments["windows"], np.append(fragments["content"], np.zeros(length, np.uint8))
+    rows, skipped = np.arange(len(counts)).repeat(counts)[chosen], ranges(np.zeros_like(counts), counts)[chosen]
+    starts = rows * widest_fragment(length) + skipped
+    singles, hashes = fragments.take(rows), scramble(substring_hashes(data, length)[starts])
+    singles["anchor"], singles["salted"] = hashes, False
+    singles["start"], singles["windows"] = singles["start"] + skipped, 1
+    singles["content"] = fragment_bytes(data, starts, singles["windows"], length)
+    return singles, hashes
+
+
+def _findings(records: np.ndarray, destinations: np.ndarray, settled: bool) -> pa.Table:
+    packets = pack(records, destinations)
+    return packets.append_column("settled", pa.repeat(settled, len(packets)))
+
+
 def _cut_out(shelf: _Shelf, sent: pa.Table, length: int) -> pa.Table:
     repeats = unpack(sent, np.dtype(PLACE))
     repeats = repeats.take(np.argsort(repeats["start"]))
@@ -204,40 +249,6 @@ def _crowded_anchors(texts: DataFrame, length: int, documents: int) -> np.ndarra
     return np.array([row.anchor for row in most_seen.collect()], np.int64).view(np.uint64)
 
 
-def _crowded_fragments(shelf: _Shelf, length: int, crowded: np.ndarray) -> pa.Table:
-    fragments = cut_fragments(shelf.data, shelf.offsets, length)
-    _, starts, windows = fragments.where(np.isin(fragments.anchors, crowded))
-    contents = [shelf.data[start:end].tobytes() for start, end in zip(starts, starts + windows + length - 1)]
-    return pa.table(
-        {
-            "doc_id": shelf.doc_ids[shelf.rows_at(starts)],
-            "shelf": np.full(len(starts), shelf.number, np.int32),
-            "start": starts,
-            "content": pa.array(contents, pa.binary()),
-        }
-    )
-
-
-def _crowded_repeats(fragments: DataFrame, length: int) -> DataFrame:
-    """Later copies of whole fragments, and then of the single windows of those fragments that remain."""
-
-    def later_and_first(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-        judged = pieces.join(staged(pieces.groupBy("content").agg(F.min("doc_id").alias("first"))), "content")
-        return judged.where("doc_id > first"), judged.where("doc_id = first")
-
-    def packed(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-        places = _records(PLACE, **{name: batch[name].to_numpy() for name in batch.column_names})
-        return pack(places, places["shelf"]).to_batches()
-
-    windows = (F.length("content") - (length - 1)).alias("windows")
-    copies, originals = later_and_first(fragments)
-    singles = originals.withColumn("skip", F.explode(F.sequence(F.lit(0), windows - 1))).selectExpr(
-        "doc_id", "shelf", "start + skip AS start", f"substring(content, skip + 1, {length}) AS content"
-    )
-    places = copies.unionByName(later_and_first(staged(singles))[0]).select("shelf", "start", windows)
-    return places.mapInArrow(lambda batches: (packets for batch in batches for packets in packed(batch)), PACKETS)
-
-
 def _records(fields: list[tuple], **columns: np.ndarray | int) -> np.ndarray:
     """A structured array. A number too wide for its field keeps its low bits."""
     records = np.empty(len(columns["start"]), fields)

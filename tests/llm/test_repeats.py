@@ -80,10 +80,11 @@ def test_packets_carry_records_to_their_destinations():
     assert (unpack(packets.slice(1), layout) == records[1::2]).all()
 
 
-@pytest.mark.parametrize(("length", "crowded_documents"), [(50, 20_000), (7, 20_000), (50, 4)])
-def test_removal_equals_a_plain_search_on_either_route(many_partitions, length, crowded_documents):
+@pytest.mark.parametrize(("length", "crowded_documents"), [(50, 20_000), (7, 20), (50, 4)])
+def test_removal_equals_a_plain_search_with_and_without_salt(many_partitions, monkeypatch, length, crowded_documents):
+    monkeypatch.setattr("tallyworks.llm.repeats.SHARD_SYMBOLS", 100)
     rows = patchwork(length)
-    result = remove_repeats(documents(many_partitions, *rows), length, 4000, crowded_documents)
+    result = remove_repeats(documents(many_partitions, *rows), length, 1500, crowded_documents)
     assert rows_of(result) == plain_removal(rows, length)
 
 
