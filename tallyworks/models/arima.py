@@ -11,60 +11,72 @@ from itertools import product
 import numpy as np
 from pyspark.sql import Column
 
+from tallyworks.models.arima_starts import from_partials, with_complex_pairs, with_real_pairs, with_unit_root
 from tallyworks.models.fitting import (
+    CHUNK_CELLS,
     SMALLEST_VARIANCE,
     Panel,
+    descend,
     least_squares,
     log_likelihood,
     series_function,
     side_by_side,
+    sum_of_squares,
 )
+from tallyworks.models.unit_root import differences_needed
 
 # These keep the roots apart and clear of the unit circle, onto which a lone spike would push them.
 LARGEST_PARTIAL = 0.999
 LARGEST_INVERSE_ROOT = 0.999
-# How far the fitted mean may lie from the sample mean, in standard deviations.
+# How far the mean of a given order may lie from the sample mean, in standard deviations.
 LARGEST_MEAN_SHIFT = 1.99
+# Keeps the intermediate products of thousands of trials in the processor's cache.
+DAYS_PER_BLOCK = 16
+FIT = (
+    "fitted_mean double, sigma2 double, ar_coefficients array<double>, ma_coefficients array<double>,"
+    " log_likelihood double, residuals array<double>, forecast array<double>"
+)
 
 
 def arima(history: Column, steps: Column, order: tuple[int, int, int]) -> Column:
-    """The fit of one (p, d, q) and its next ``steps`` values. There is a mean only when d is 0."""
-    schema = (
-        "fitted_mean double, sigma2 double, ar_coefficients array<double>, ma_coefficients array<double>,"
-        " log_likelihood double, residuals array<double>, forecast array<double>"
-    )
-    return series_function(_arima, schema, order=order)(history, steps)
+    """The fit of one (p, d, q) and its next ``steps`` values. There is a mean only when d is 0.
+
+    The mean is fitted freely. If it strays beyond ``LARGEST_MEAN_SHIFT`` the fit is repeated within that
+    bound, and marked as ``mean_bounded``.
+    """
+    return series_function(_arima, f"{FIT}, mean_bounded boolean", order=order)(history, steps)
 
 
-def arima_likelihoods(history: Column, differences: Column, max_p: int, max_q: int) -> Column:
-    """An array of the ``p``, ``q`` and ``log_likelihood`` of all orders up to the given ones.
+def arima_search(history: Column, steps: Column, max_p: int, max_q: int, stationary_below: float) -> Column:
+    """The likelihood of all ``orders`` up to the given ones, and the ``p``, ``d``, ``q`` and fit of the lowest AIC.
 
-    Each order starts from the fits of the two orders just inside it, so it is never worse than they are.
+    The unit-root test chooses d. No order is worse than one inside it, and of equal ones the smaller wins.
     """
-    schema = "orders array<struct<p: int, q: int, log_likelihood: double>>"
-    return series_function(_likelihoods, schema, max_p=max_p, max_q=max_q)(history, differences)["orders"]
+    schema = f"orders array<struct<p: int, q: int, log_likelihood: double>>, p int, d int, q int, {FIT}"
+    options = {"max_p": max_p, "max_q": max_q, "stationary_below": stationary_below}
+    # Each series is copied for some fifty descents at once.
+    return series_function(_search, schema, CHUNK_CELLS // 6, **options)(history, steps)
 
 
 def _polynomial(partials: np.ndarray) -> np.ndarray:
     """The coefficients c of 1 + c1 B + c2 B^2 + ..., whose roots all lie outside the unit circle."""
-    coefficients = partials.copy()
-    for lag in range(1, len(partials)):
-        coefficients[:lag] = coefficients[:lag] + partials[lag] * coefficients[lag - 1 :: -1]
-    return (coefficients.T * LARGEST_INVERSE_ROOT ** np.arange(1, len(partials) + 1)).T
+    return (from_partials(partials).T * LARGEST_INVERSE_ROOT ** np.arange(1, len(partials) + 1)).T
 
 
 def _errors(parameters: np.ndarray, panel: Panel, p: int) -> np.ndarray:
     """One-step errors for a mean, ``p`` autoregressive partials, and the moving-average partials."""
-    centred = panel.values[:, None] - parameters[0]
-    oldest_first = _polynomial(parameters[1 + p :])[::-1].copy()
-    q = len(oldest_first)
-    errors = np.concatenate([np.zeros_like(oldest_first), centred])
-    for lag, coefficient in enumerate(_polynomial(parameters[1 : 1 + p]), start=1):
-        errors[q + lag :] += coefficient * centred[:-lag]
-    for day in range(len(centred) if q else 0):
+    ar, oldest_first = _polynomial(parameters[1 : 1 + p]), _polynomial(parameters[1 + p :])[::-1].copy()
+    q, days = len(oldest_first), len(panel.values)
+    errors = np.zeros((q + days + p, *parameters.shape[1:]))
+    for first in range(0, days, DAYS_PER_BLOCK):
+        centred = panel.values[first : first + DAYS_PER_BLOCK, None] - parameters[0]
+        errors[q + first :][: len(centred)] += centred
+        for lag, coefficient in enumerate(ar, start=1):
+            errors[q + first + lag :][: len(centred)] += coefficient * centred
+    for day in range(days if q else 0):
         errors[q + day] -= np.einsum("j...,j...->...", oldest_first, errors[day : q + day])
-    errors[q:] *= panel.observed[:, None]
-    return errors[q:]
+    errors[q : q + days] *= panel.observed[:, None]
+    return errors[q : q + days]
 
 
 def _standardised(histories: np.ndarray, differences: np.ndarray) -> tuple[Panel, np.ndarray, np.ndarray, np.ndarray]:
@@ -74,37 +86,67 @@ def _standardised(histories: np.ndarray, differences: np.ndarray) -> tuple[Panel
     return *side_by_side((values - c) / s for values, c, s in zip(changes, centres, scales)), centres, scales
 
 
-def _bounds(differences: np.ndarray, in_use: list[bool]) -> np.ndarray:
-    upper = np.vstack([LARGEST_MEAN_SHIFT * (differences == 0), np.outer(in_use, [LARGEST_PARTIAL] * len(differences))])
+def _bounds(differences: np.ndarray, in_use: list[bool], mean_shift: float = np.inf) -> np.ndarray:
+    partials = np.outer(in_use, [LARGEST_PARTIAL] * len(differences))
+    upper = np.vstack([np.where(differences == 0, mean_shift, 0), partials])
     return np.array([-upper, upper])
 
 
-def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]) -> dict:
-    p, d, q = order
-    differences = np.full(len(histories), d)
-    panel, lengths, centres, scales = _standardised(histories, differences)
-    # Start from white noise, and from the best model with at most one lag of each kind.
-    starts = np.zeros((1 + p + q, 2, len(histories)))
+def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]) -> list[dict]:
+    p, d, _ = order
+    panel, *_ = _standardised(histories, np.full(len(histories), d))
+    parameters = _fit_order(panel, order, np.inf)
+    strayed = np.abs(parameters[0]) > LARGEST_MEAN_SHIFT
+    if strayed.any():
+        parameters[:, strayed] = _fit_order(panel.take(np.flatnonzero(strayed)), order, LARGEST_MEAN_SHIFT)
+    fits = _described(histories, steps, [order] * len(histories), parameters, p)
+    return [fit | {"mean_bounded": bounded} for fit, bounded in zip(fits, strayed)]
+
+
+def _fit_order(panel: Panel, order: tuple[int, int, int], mean_shift: float) -> np.ndarray:
+    """Start from white noise, and from the best model with at most one lag of each kind."""
+    (p, d, q), count = order, panel.values.shape[1]
+    starts = np.zeros((1 + p + q, 2, count))
     first_lags = [0, *[1] * (p > 0), *[1 + p] * (q > 0)]
-    bounds = _bounds(differences, [True] * (p + q))
+    bounds = _bounds(np.full(count, d), [True] * (p + q), mean_shift)
     starts[first_lags, 1], _ = least_squares(
         partial(_errors, p=min(p, 1)), panel, starts[first_lags, :1], bounds[:, first_lags]
     )
-    parameters, loss = least_squares(partial(_errors, p=p), panel, starts, bounds)
-
-    means, variances = centres + scales * parameters[0], np.maximum(loss * scales**2 / lengths, SMALLEST_VARIANCE)
-    ar, ma = -_polynomial(parameters[1 : 1 + p]).T, _polynomial(parameters[1 + p :]).T
-    errors = (_errors(parameters[:, None], panel, p)[:, 0] * scales).T
-    residuals = [path[:length] for path, length in zip(errors, lengths)]
-    return {
-        "fitted_mean": means,
-        "sigma2": variances,
-        "ar_coefficients": list(ar),
-        "ma_coefficients": list(ma),
-        "log_likelihood": log_likelihood(variances, lengths),
-        "residuals": residuals,
-        "forecast": [_forecast(*series, d) for series in zip(histories, residuals, means, ar, ma, steps)],
-    }
+    paired = _paired_starts([starts[:, 0]] * min(p, q, 2), panel, p)
+    return least_squares(partial(_errors, p=p), panel, np.hstack([starts, *paired]), bounds)[0]
+
+
+def _paired_starts(smaller: list[np.ndarray], panel: Panel, p: int) -> list[np.ndarray]:
+    """Starts from the fits with one and with two lags fewer of each kind, as far as there are such fits."""
+    return [
+        *(with_real_pairs(fit, p) for fit in smaller[:1]),
+        *(with_complex_pairs(fit, p, lambda trials: sum_of_squares(_errors(trials, panel, p))) for fit in smaller[1:]),
+    ]
+
+
+def _described(
+    histories: np.ndarray, steps: np.ndarray, orders: list[tuple[int, int, int]], parameters: np.ndarray, max_p: int
+) -> list[dict]:
+    """Each series' ``FIT`` in its own units, from ``parameters`` with room for ``max_p`` autoregressive lags."""
+    panel, lengths, centres, scales = _standardised(histories, np.array(orders)[:, 1])
+    means = centres + scales * parameters[0]
+    all_ar, all_ma = -_polynomial(parameters[1 : 1 + max_p]).T, _polynomial(parameters[1 + max_p :]).T
+    errors = (_errors(parameters[:, None], panel, max_p)[:, 0] * scales).T
+    fits = []
+    for row, (p, d, q) in enumerate(orders):
+        ar, ma, residuals = all_ar[row, :p], all_ma[row, :q], errors[row, : lengths[row]]
+        variance = np.maximum(np.square(residuals).mean(), SMALLEST_VARIANCE)
+        fit = {
+            "fitted_mean": means[row],
+            "sigma2": variance,
+            "ar_coefficients": ar,
+            "ma_coefficients": ma,
+            "log_likelihood": log_likelihood(variance, lengths[row]),
+            "residuals": residuals,
+            "forecast": _forecast(histories[row], residuals, means[row], ar, ma, steps[row], d),
+        }
+        fits.append(fit if np.isfinite(variance) else dict.fromkeys(fit))
+    return fits
 
 
 def _forecast(
@@ -121,24 +163,40 @@ def _forecast(
     return forecast
 
 
-def _likelihoods(histories: np.ndarray, differences: np.ndarray, max_p: int, max_q: int) -> dict:
+def _search(histories: np.ndarray, steps: np.ndarray, max_p: int, max_q: int, stationary_below: float) -> list[dict]:
+    differences = np.array([differences_needed(values, stationary_below) for values in histories])
     panel, lengths, _, scales = _standardised(histories, differences)
-    count = len(histories)
-    white_noise = np.zeros((1 + max_p + max_q, count))
-    fits, losses = {(0, 0): white_noise}, {(0, 0): (panel.values**2).sum(axis=0)}
+    fits, losses = _fit_orders(panel, differences, max_p, max_q)
+    orders = list(fits)
+    likelihoods = log_likelihood(np.array(list(losses.values())) * scales**2 / lengths, lengths).T
+    winners = np.nanargmax(likelihoods - np.sum(orders, axis=1), axis=1)
+    chosen = [(orders[winner][0], d, orders[winner][1]) for winner, d in zip(winners, differences)]
+    parameters = np.transpose([fits[p, q][:, row] for row, (p, _, q) in enumerate(chosen)])
+
+    results = _described(histories, steps, chosen, parameters, max_p)
+    for result, (p, d, q), row, winner in zip(results, chosen, likelihoods, winners):
+        result |= {"p": p, "d": d, "q": q, "log_likelihood": row[winner]}
+        scores = np.where(np.isfinite(row), row, None)
+        result["orders"] = [{"p": p, "q": q, "log_likelihood": score} for (p, q), score in zip(orders, scores)]
+    return results
+
+
+def _fit_orders(panel: Panel, differences: np.ndarray, max_p: int, max_q: int) -> tuple[dict, dict]:
+    """The parameters and the loss of every order. All descents for one number of lags run together."""
+    count = len(differences)
+    fits, losses = {(0, 0): np.zeros((1 + max_p + max_q, count))}, {(0, 0): (panel.values**2).sum(axis=0)}
     for lags in range(1, max_p + max_q + 1):
-        orders = [(p, q) for p, q in product(range(max_p + 1), range(max_q + 1)) if p + q == lags]
-        starts = [
-            np.stack([fits.get(inner, white_noise) for inner in ((p - 1, q), (p, q - 1))], axis=1) for p, q in orders
-        ]
-        bounds = [_bounds(differences, [*(np.arange(max_p) < p), *(np.arange(max_q) < q)]) for p, q in orders]
-        copies = panel.take(np.tile(np.arange(count), len(orders)))
-        parameters, loss = least_squares(partial(_errors, p=max_p), copies, np.dstack(starts), np.dstack(bounds))
-        fits.update(zip(orders, np.hsplit(parameters, len(orders))))
-        losses.update(zip(orders, np.split(loss, len(orders))))
-    likelihoods = log_likelihood(np.array(list(losses.values())) * scales**2 / lengths, lengths)
-    return {
-        "orders": [
-            [{"p": p, "q": q, "log_likelihood": value} for (p, q), value in zip(losses, row)] for row in likelihoods.T
-        ]
-    }
+        starts, bounds = {}, []
+        for p, q in (order for order in product(range(max_p + 1), range(max_q + 1)) if sum(order) == lags):
+            nested = [fits[inner][:, None] for inner in ((p - 1, q), (p, q - 1)) if inner in fits]
+            smaller = [fits[p - fewer, q - fewer] for fewer in (1, 2) if fewer <= min(p, q)]
+            undifferenced = [with_unit_root(fits[0, 0], max_p)] if q else []
+            starts[p, q] = np.hstack([*nested, *undifferenced, *_paired_starts(smaller, panel, max_p)])
+            bounds += [_bounds(differences, [*(np.arange(max_p) < p), *(np.arange(max_q) < q)])] * starts[p, q].shape[1]
+        copies = panel.take(np.tile(np.arange(count), len(bounds)))
+        flat = np.hstack(list(starts.values())).reshape(1 + max_p + max_q, 1, -1)
+        reached = descend(partial(_errors, p=max_p), copies, flat, np.dstack(bounds))
+        edges = np.cumsum([trials.shape[1] * count for trials in starts.values()])
+        for order, own in zip(starts, np.split(np.arange(edges[-1]), edges)):
+            fits[order], losses[order] = reached.best_of(own.reshape(-1, count))
+    return fits, losses

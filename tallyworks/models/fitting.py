@@ -4,16 +4,20 @@ A recursion must step through time, but each step can be taken for hundreds of s
 trials together. Arrays are therefore laid out as (day or parameter, trial, series).
 """
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StructType
 
-SERIES_PER_CHUNK = 192
-MAX_ITERATIONS = 80
+# Series times days, padding included.
+CHUNK_CELLS = 75_000
+# Far more than any sound descent takes. One that is still moving then has failed.
+MAX_ITERATIONS = 2000
 RELATIVE_TOLERANCE = 1e-6
 NUDGE = 1e-7
 # The steps tried in each iteration: a factor on the current damping, and one on the step's length.
@@ -32,6 +36,20 @@ class Panel(NamedTuple):
         return self._make(np.take(part, series, axis=1) for part in self)
 
 
+class Descents(NamedTuple):
+    """Where descents ended: their parameters, their sums of squared errors, and whether they had converged."""
+
+    parameters: np.ndarray
+    loss: np.ndarray
+    converged: np.ndarray
+
+    def best_of(self, rivals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The parameters and loss of the best in each column of descent numbers; NaN if it did not converge."""
+        winners = np.take_along_axis(rivals, self.loss[rivals].argmin(axis=0)[None], 0)[0]
+        trusted = np.where(self.converged[winners], 1, np.nan)
+        return self.parameters[:, winners] * trusted, self.loss[winners] * trusted
+
+
 def side_by_side(series: Iterable[np.ndarray], extra_days: int = 0) -> tuple[Panel, np.ndarray]:
     """The panel of the series, with room for ``extra_days`` after the longest, and their lengths."""
     series = list(series)
@@ -42,19 +60,44 @@ def side_by_side(series: Iterable[np.ndarray], extra_days: int = 0) -> tuple[Pan
     return Panel(values.T.copy(), observed.T.astype(float, order="C")), lengths
 
 
-def series_function(kernel: Callable[..., dict], schema: str, **options) -> Callable[..., Column]:
-    """A column function that gives ``kernel`` a chunk of rows at a time and returns its result as a struct."""
+def series_function(
+    kernel: Callable[..., dict | list[dict]], schema: str, cells: int = CHUNK_CELLS, **options
+) -> Callable[..., Column]:
+    """A column function that gives ``kernel`` a chunk of rows at a time and returns its result as a struct.
+
+    A chunk whose arithmetic breaks down is tried again series by series, and one that fails alone gets nulls.
+    """
+    fields = StructType.fromDDL(schema).names
+
+    def fit(arguments: list[np.ndarray], rows: np.ndarray) -> list[pd.DataFrame]:
+        try:
+            return [pd.DataFrame(kernel(*(values[rows] for values in arguments), **options), rows, fields, object)]
+        except (ArithmeticError, ValueError):
+            if len(rows) > 1:
+                return [result for row in rows[:, None] for result in fit(arguments, row)]
+            logging.getLogger(__name__).exception("A series could not be fitted")
+            return [pd.DataFrame(dict.fromkeys(fields), rows, dtype=object)]
 
     def run(*columns: pd.Series) -> pd.DataFrame:
-        chunks = (slice(start, start + SERIES_PER_CHUNK) for start in range(0, len(columns[0]), SERIES_PER_CHUNK))
+        arguments = [column.to_numpy() for column in columns]
         with np.errstate(all="ignore"):
-            results = [kernel(*(column.to_numpy()[chunk] for column in columns), **options) for chunk in chunks]
-        return pd.concat(map(pd.DataFrame, results), ignore_index=True)
+            results = [result for rows in similar_lengths(arguments[0], cells) for result in fit(arguments, rows)]
+        return pd.concat(results).sort_index()
 
     # Fits are repeatable; the marking only stops the optimiser from copying one into a filter.
     return pandas_udf(run, schema).asNondeterministic()
 
 
+def similar_lengths(series: np.ndarray, cells: int) -> Iterator[np.ndarray]:
+    """Chunks of rows in which no series is twice as long as another, so that little of a panel is padding."""
+    lengths = np.array([len(values) for values in series])
+    sizes = np.frexp(lengths)[1]
+    for size in np.unique(sizes):
+        rows = np.flatnonzero(sizes == size)
+        per_chunk = max(cells // max(lengths[rows].max(), 1), 1)
+        yield from np.split(rows, range(per_chunk, len(rows), per_chunk))
+
+
 def log_likelihood(variance: np.ndarray, count: np.ndarray) -> np.ndarray:
     """The Gaussian log-likelihood of ``count`` errors whose mean square is ``variance``."""
     return -count / 2 * (np.log(2 * np.pi * np.maximum(variance, SMALLEST_VARIANCE)) + 1)
@@ -71,9 +114,15 @@ def least_squares(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each series' best parameters within ``bounds`` (lower, upper), and their sum of squared errors.
 
-    Levenberg-Marquardt descends from every start separately, so the result is never worse than any
-    of them, and each descent stops by its own progress alone.
+    The result is never worse than any of the starts, and it is NaN if the fit did not converge.
     """
+    return descend(errors_of, panel, starts, bounds).best_of(np.arange(starts[0].size).reshape(starts[0].shape))
+
+
+def descend(
+    errors_of: Callable[[np.ndarray, Panel], np.ndarray], panel: Panel, starts: np.ndarray, bounds: np.ndarray
+) -> Descents:
+    """Levenberg-Marquardt from every start of every series. Each descent stops by its own progress alone."""
     size, start_count, series_count = starts.shape
     owner = np.tile(np.arange(series_count), start_count)
     lower, upper = np.broadcast_to(bounds, (2, size, series_count))[:, :, owner]
@@ -102,8 +151,7 @@ def least_squares(
         damping[moving] = np.where(better, np.maximum(dampings[best], 1e-8), dampings[-1] * 100)
         moving = moving[np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)]
 
-    winners = loss.reshape(start_count, -1).argmin(axis=0) * series_count + np.arange(series_count)
-    return parameters[:, winners], loss[winners]
+    return Descents(parameters, loss, ~np.isin(np.arange(owner.size), moving))
 
 
 def _cross_products(probed: np.ndarray, panel: Panel) -> np.ndarray:
@@ -114,9 +162,9 @@ def _cross_products(probed: np.ndarray, panel: Panel) -> np.ndarray:
     probed[:, 1:] -= probed[:, :1]
     by_series, lengths = probed.transpose(2, 0, 1), np.count_nonzero(panel.observed, axis=0)
     products = np.empty((len(lengths), probed.shape[1], probed.shape[1]))
-    for length in np.unique(lengths):
-        alike = np.ascontiguousarray(by_series[lengths == length, :length])
-        products[lengths == length] = alike.mT @ alike
+    for series, length in enumerate(lengths):
+        own = np.ascontiguousarray(by_series[series, :length])
+        products[series] = own.T @ own
     return np.nan_to_num(products, posinf=0, neginf=0)
 
 

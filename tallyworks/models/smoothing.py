@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column
 
 from tallyworks.models.fitting import (
+    CHUNK_CELLS,
     Panel,
     least_squares,
     log_likelihood,
@@ -24,7 +25,13 @@ UNIT, FREE = (0.0, 1.0), (-np.inf, np.inf)
 TREND_DAMPING = {"none": (0.0, 0.0), "additive": (1.0, 1.0), "damped": (0.8, 0.98)}
 # Alpha, beta as a share of it, and damping from which non-seasonal fits start. They run from a level
 # that never moves to one that follows every value.
-TREND_STARTS = ((0, 0, 0.98), (0.03, 0.1, 0.98), (0.3, 0.6, 0.8), (1, 0, 0.8))
+TREND_STARTS = (
+    *((0, 0, damping) for damping in (0.98, 0.85)),
+    (0.001, 1, 0.98),
+    *product((0.03, 0.15, 0.4), (0, 0.1), (0.98,)),
+    *product((0.01, 0.07, 0.3), (0.6,), (0.95, 0.8)),
+    (1, 0, 0.8),
+)
 
 
 def holt_winters(history: Column, steps: int, season: int, fixed: tuple[float, float, float] | None = None) -> Column:
@@ -47,7 +54,8 @@ def trend_smoothing(history: Column, steps: int) -> Column:
     and no forecast.
     """
     model = "error_type: string, trend_type: string, log_likelihood: double, forecast: array<double>"
-    return series_function(_trend_smoothing, f"models array<struct<{model}>>", steps=steps)(history)["models"]
+    fit = series_function(_trend_smoothing, f"models array<struct<{model}>>", CHUNK_CELLS // 4, steps=steps)
+    return fit(history)["models"]
 
 
 def _follow(misses: np.ndarray, observed: np.ndarray, state: np.ndarray, rates: np.ndarray, damping=None) -> None:

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean, changes
-from tallyworks.models.arima import arima, arima_likelihoods
-from tallyworks.models.unit_root import dickey_fuller
+from tallyworks.functions.arrays import array_mean
+from tallyworks.models.arima import arima, arima_search
 from tallyworks.plans.demand.diagnostics import information_criteria, with_residual_checks
 from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
 from tallyworks.plans.demand.settings import ARIMA_ORDER, LARGEST_SEARCHED_ORDER, STATIONARY_BELOW
@@ -18,23 +17,14 @@ def fit_arima(histories: Histories, order: Order = ARIMA_ORDER) -> DataFrame:
     """One row per series that can be fitted: its parameters, residuals, test values and their forecasts."""
     rows = histories.split_by_fraction().varying().rows
     fitted = rows.withColumn("fit", arima(F.col("train"), F.size("test"), order))
-    return fitted.select(*histories.keys, "n_train", "origin", "fit.*", "test")
+    return fitted.select(*histories.keys, "n_train", "origin", "fit.*", "test").dropna(subset="log_likelihood")
 
 
 def arima_holdout(histories: Histories, output_dir: str, order: Order = ARIMA_ORDER) -> DataFrame:
     """Store the fits as ``arima_fits`` and return each test day with its forecast and its series' errors."""
     fits = write_table(fit_arima(histories, order).drop("residuals"), output_dir, "arima_fits")
-    mae = array_mean(F.zip_with("test", "forecast", lambda actual, forecast: F.abs(actual - forecast)))
-    return held_out_days(fits.withColumn("mae", mae)).select(
-        *histories.keys,
-        "ds",
-        "step",
-        "actual",
-        at_step("forecast").alias("forecast"),
-        "fitted_mean",
-        "sigma2",
-        "mae",
-        F.sqrt("mae").alias("rmae"),
+    return _scored_days(fits).select(
+        *histories.keys, "ds", "step", "actual", "forecast", "fitted_mean", "sigma2", "mae", "rmae"
     )
 
 
@@ -60,40 +50,58 @@ def arima_summary(histories: Histories, order: Order = ARIMA_ORDER) -> DataFrame
     )
 
 
-def search_orders(
+def select_arima(
     histories: Histories, max_p: int = LARGEST_SEARCHED_ORDER, max_q: int = LARGEST_SEARCHED_ORDER
 ) -> DataFrame:
-    """Every order up to (``max_p``, ``max_q``) per series; ``chosen`` marks the lowest AIC.
+    """``fit_arima`` with each series' order of lowest AIC, and the likelihoods of all ``orders`` that were tried.
 
     A series is differenced until the unit-root test finds it stationary, at most twice.
     """
-    train, d = F.col("train"), F.col("d")
-    differences = F.coalesce(
-        F.when(dickey_fuller(train)["statistic"] < STATIONARY_BELOW, 0),
-        F.when(dickey_fuller(changes(train))["statistic"] < STATIONARY_BELOW, 1),
-        F.lit(2),
+    rows = histories.split_by_fraction().varying().rows
+    fitted = rows.withColumn("fit", arima_search(F.col("train"), F.size("test"), max_p, max_q, STATIONARY_BELOW))
+    return fitted.select(*histories.keys, "n_train", "origin", "fit.*", "test").dropna(subset="log_likelihood")
+
+
+def search_orders(
+    histories: Histories, max_p: int = LARGEST_SEARCHED_ORDER, max_q: int = LARGEST_SEARCHED_ORDER
+) -> DataFrame:
+    """Every order up to (``max_p``, ``max_q``) per series; ``chosen`` marks the lowest AIC. A failed fit has none."""
+    tried = select_arima(histories, max_p, max_q).select(
+        *histories.keys, "d", "n_train", F.struct("p", "q").alias("best"), F.inline("orders")
+    )
+    scored = _with_criteria(tried).withColumn("chosen", F.struct("p", "q") == F.col("best"))
+    return scored.select(*histories.keys, "p", "q", "d", "n_train", "n_params", "log_likelihood", "aic", "chosen")
+
+
+def selected_forecasts(histories: Histories) -> DataFrame:
+    """Each test day with the forecast of its series' chosen order, and that series' errors."""
+    return _scored_days(select_arima(histories)).select(
+        *histories.keys, "ds", "step", "p", "d", "q", "log_likelihood", "actual", "forecast", "mae", "rmae"
     )
 
-    def scored(order: Column) -> Column:
-        n_params = _parameter_count(order["p"], d, order["q"])
-        aic = information_criteria(order["log_likelihood"], n_params, F.col("n_train") - d)["aic"]
-        return F.struct(aic.alias("aic"), n_params.alias("n_params"), order.alias("order"))
-
-    series = histories.split_by_fraction().varying().rows.withColumn("d", differences)
-    ranked = series.withColumn("ranked", F.sort_array(F.transform(arima_likelihoods(train, d, max_p, max_q), scored)))
-    return ranked.select("*", F.posexplode_outer("ranked").alias("place", "fit")).select(
-        *histories.keys,
-        "fit.order.p",
-        "fit.order.q",
-        "d",
-        "n_train",
-        "fit.n_params",
-        "fit.order.log_likelihood",
-        "fit.aic",
-        (F.col("place") == 0).alias("chosen"),
+
+def selected_summary(histories: Histories) -> DataFrame:
+    """Coefficients, information criteria and residual checks of every series' chosen order."""
+    sizes = ["p", "d", "q", "n_train", "n_obs", "n_params"]
+    parameters = ["fitted_mean", "sigma2", "ar_coefficients", "ma_coefficients"]
+    fits = _with_criteria(select_arima(histories))
+    return with_residual_checks(
+        fits.select(*histories.keys, *sizes, *parameters, "log_likelihood", "aic", "bic", "residuals")
     )
 
 
+def _scored_days(fits: DataFrame) -> DataFrame:
+    mae = array_mean(F.zip_with("test", "forecast", lambda actual, forecast: F.abs(actual - forecast)))
+    days = held_out_days(fits.withColumn("mae", mae))
+    return days.withColumns({"forecast": at_step("forecast"), "rmae": F.sqrt("mae")})
+
+
+def _with_criteria(fits: DataFrame) -> DataFrame:
+    n_obs, n_params = F.col("n_train") - F.col("d"), _parameter_count(F.col("p"), F.col("d"), F.col("q"))
+    criteria = information_criteria(F.col("log_likelihood"), n_params, n_obs)
+    return fits.withColumns({"n_obs": n_obs, "n_params": n_params, **criteria})
+
+
 def _parameter_count(p: Column, d: Column, q: Column) -> Column:
     """The coefficients, the error variance, and the mean of an undifferenced series."""
     return p + q + 1 + (d == 0).cast("int")

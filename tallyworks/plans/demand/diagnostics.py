@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean, autocorrelations, centred, changes, dot, partial_autocorrelations
+from tallyworks.functions.arrays import array_mean, autocorrelations, centred, changes, dot, partial_autocorrelations, varies
 from tallyworks.functions.distributions import dickey_fuller_p_value
 from tallyworks.models.unit_root import dickey_fuller
 from tallyworks.plans.demand.histories import Histories
@@ -43,7 +43,10 @@ def information_criteria(log_likelihood: Column, n_params: Column, count: Column
 
 
 def with_residual_checks(fits: DataFrame, lags: int = CORRELATION_LAGS) -> DataFrame:
-    """Add the mean, shape, Jarque-Bera statistic and autocorrelation of each row's ``residuals``."""
+    """Add the mean, shape, Jarque-Bera statistic and autocorrelation of each row's ``residuals``.
+
+    All but the mean are null for constant residuals.
+    """
 
     def moment(order: int) -> Column:
         return array_mean(F.transform("_deviations", lambda deviation: deviation**order))
@@ -55,7 +58,7 @@ def with_residual_checks(fits: DataFrame, lags: int = CORRELATION_LAGS) -> DataF
         "excess_kurtosis": F.try_divide(moment(4), moment(2) ** 2) - 3,
     }
     return (
-        fits.withColumn("_deviations", centred(F.col("residuals")))
+        fits.withColumn("_deviations", F.when(varies(F.col("residuals")), centred(F.col("residuals"))))
         .withColumns(shape)
         .withColumn("jarque_bera", F.size("residuals") / 6 * (skewness**2 + kurtosis**2 / 4))
         .withColumn("residual_acf", autocorrelations(F.col("_deviations"), lags))

@@ -172,6 +172,16 @@ def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return arima.search_orders(_subcategories(spark, data_dir))
 
 
+def forecast_selected_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts and errors of every subcategory's test days, by the ARIMA order that the search chose."""
+    return arima.selected_forecasts(_subcategories(spark, data_dir))
+
+
+def selected_arima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients, information criteria and residual checks of every subcategory's chosen ARIMA order."""
+    return arima.selected_summary(_subcategories(spark, data_dir))
+
+
 def arima_diagnostics(spark: SparkSession, data_dir: str, order: arima.Order = ARIMA_ORDER) -> DataFrame:
     """Parameters, information criteria and residual checks of every subcategory's ARIMA fit."""
     return arima.arima_summary(_subcategories(spark, data_dir), order)

@@ -5,14 +5,18 @@ from collections import defaultdict
 from datetime import date, timedelta
 from functools import cache
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tallyworks.definitions import sql_definition
-from tallyworks.plans.demand import arima, backtest, queries, smoothing
+from tallyworks.models import fitting
+from tallyworks.plans.demand import arima, backtest, queries, sales, smoothing
 from tallyworks.plans.demand.histories import Histories
+from tallyworks.sources.tables import read_table
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 
@@ -271,6 +275,118 @@ def test_the_order_search_is_complete_and_never_worse_with_more_lags(series, res
         ]
 
 
+def arma_errors(x: np.ndarray, ar, ma) -> np.ndarray:
+    """By the model's equation, day by day. Values and coefficients may each hold many trials side by side."""
+    errors = []
+    for day, value in enumerate(x):
+        carried = sum(weight * x[day - lag] for lag, weight in enumerate(ar[:day], 1))
+        errors.append(value - carried - sum(weight * errors[-lag] for lag, weight in enumerate(ma[:day], 1)))
+    return np.array(errors)
+
+
+def evolved_likelihood(x: np.ndarray, p: int, q: int, has_mean: bool) -> float:
+    """The best that differential evolution finds from many random starts, within the same bounds."""
+    rng, size = np.random.default_rng(0), 40 * (1 + p + q)
+
+    def polynomial(angles: np.ndarray) -> list[np.ndarray]:
+        weights = []
+        for partial in 0.999 * np.sin(angles):
+            weights = [*(weight + partial * mirror for weight, mirror in zip(weights, weights[::-1])), partial]
+        return [weight * 0.999**lag for lag, weight in enumerate(weights, 1)]
+
+    def variance(trials: np.ndarray) -> np.ndarray:
+        centred = x[:, None] - has_mean * (x.mean() + 0.1 * x.std() * trials[0])
+        ar = [-weight for weight in polynomial(trials[1 : 1 + p])]
+        return np.square(arma_errors(centred, ar, polynomial(trials[1 + p :]))).mean(axis=0)
+
+    crowd = rng.uniform(-1.5, 1.5, (1 + p + q, size))
+    fitness = variance(crowd)
+    for _ in range(80):
+        one, other = (crowd[:, rng.permutation(size)] for _ in range(2))
+        leaders = crowd[:, rng.choice(fitness.argsort()[: size // 5], size)]
+        trials = crowd + rng.uniform(0.3, 0.9, size) * (leaders - crowd + one - other)
+        scores = variance(trials)
+        crowd, fitness = np.where(scores < fitness, trials, crowd), np.minimum(scores, fitness)
+    return normal_likelihood(fitness.min(), len(x))
+
+
+def test_an_independent_search_finds_no_better_fit(spark, sample_dir):
+    # Series whose likelihoods have poor local optima, with fits that are known to be within reach.
+    reachable = {("Жилет, линия 00-0065", 3, 1): -1055.6, ("Бомбер, линия 00-0068", 2, 2): -1102.38}
+    names = [*(name for name, _, _ in reachable), "Парка, линия 00-0028"]
+    daily = read_table(spark, str(Path(sample_dir).with_name("sf0.1")), "daily_sales")
+    days = sales.group_days(daily.where(F.col("subcategory").isin(names)), "subcategory")
+    histories = Histories.of(days, ["subcategory"])
+    training = {row.subcategory: np.array(row.train) for row in histories.split_by_fraction().rows.collect()}
+    fits = arima.search_orders(histories).collect()
+    assert len(fits) == 16 * len(names)
+    for fit in fits:
+        rival = evolved_likelihood(np.diff(training[fit.subcategory], fit.d), fit.p, fit.q, fit.d == 0)
+        assert fit.log_likelihood > max(rival - 1, reachable.get(fit[:3], -math.inf)), fit
+    models = {row[:3]: row.log_likelihood for row in smoothing.automatic_smoothing(histories).collect()}
+    assert models[names[-1], "multiplicative", "additive"] > -1062.11
+
+
+def test_the_selected_model_is_the_chosen_one_and_follows_its_equation(series, result):
+    training, summaries = arima_training(series), result(queries.selected_arima_diagnostics)
+    assert summaries.keys() == result(queries.forecast_selected_arima).keys() == training.keys()
+    for name, [fit] in summaries.items():
+        y, days = training[name], result(queries.forecast_selected_arima)[name]
+        [chosen] = (row for row in result(queries.arima_order_selection)[name] if row.chosen)
+        assert all(fit[column] == chosen[column] for column in chosen.__fields__[:-1])
+        assert {day[3:7] for day in days} == {(fit.p, fit.d, fit.q, fit.log_likelihood)}
+
+        x = list(np.diff(y, fit.d) - fit.fitted_mean)
+        errors = list(arma_errors(x, fit.ar_coefficients, fit.ma_coefficients))
+        assert (len(fit.ar_coefficients), len(fit.ma_coefficients), fit.n_obs) == (fit.p, fit.q, len(x))
+        assert fit.residuals == approx(errors, abs=1e-6) and fit.sigma2 == approx(np.square(errors).mean(), abs=1e-9)
+        assert fit.log_likelihood == approx(normal_likelihood(fit.sigma2, len(x)))
+        assert fit.bic == approx(fit.n_params * math.log(len(x)) - 2 * fit.log_likelihood)
+        if np.ptp(fit.residuals):
+            assert_residual_checks(fit, np.array(fit.residuals))
+
+        for _ in days:
+            terms = [*zip(fit.ar_coefficients, x[::-1]), *zip(fit.ma_coefficients, errors[::-1])]
+            x.append(sum(weight * value for weight, value in terms))
+            errors.append(0)
+        forecast, actual = [day.forecast for day in days], series[name][len(y) + 3 :]
+        assert np.diff(np.append(y, forecast), fit.d) - fit.fitted_mean == approx(x, abs=1e-6)
+        assert (days[0].mae, days[0].rmae ** 2) == approx([np.abs(actual - forecast).mean()] * 2, abs=1e-6)
+
+
+def test_a_fit_that_did_not_converge_has_no_likelihood_and_is_never_chosen(spark, monkeypatch):
+    monkeypatch.setattr(fitting, "MAX_ITERATIONS", 1)
+    histories = histories_of(spark, wave=100 + 50 * np.sin(np.arange(200)) + np.random.default_rng(0).normal(0, 9, 200))
+    fits = rows_of(arima.search_orders(histories), "p", "q", "aic", "chosen")
+    assert fits[0][3] and [fit[2:] for fit in fits[1:]] == [(None, False)] * 15
+    assert arima.fit_arima(histories).isEmpty()
+
+
+def test_a_mean_is_bounded_only_where_it_strays_and_is_then_marked(spark):
+    noise = np.random.default_rng(0).normal(0, 3, 200)
+    histories = histories_of(spark, calm=100 + noise, settling=10_000 * 0.9 ** np.arange(200) + noise)
+    fits = arima.fit_arima(histories, (1, 0, 0))
+    assert rows_of(fits, "name", "mean_bounded") == [("calm", False), ("settling", True)]
+
+
+def test_a_series_that_breaks_its_chunk_fails_alone(spark):
+    def reciprocal(histories: np.ndarray) -> dict:
+        return {"value": [1 / int(values[0]) for values in histories], "path": list(histories)}
+
+    table = frame(spark, "y array<long>", ([4, 4, 4, 4],), ([0],), ([2],)).coalesce(1)
+    fitted = table.withColumn("fit", fitting.series_function(reciprocal, "value double, path array<long>")("y"))
+    assert rows_of(fitted) == [([0], (None, None)), ([2], (0.5, [2])), ([4] * 4, (0.25, [4] * 4))]
+
+
+def test_a_very_long_series_pads_no_other(spark):
+    rng = np.random.default_rng(0)
+    values = {"long": rng.poisson(9, 20_000), **{f"short {n}": rng.poisson(9, 150 + n) for n in range(40)}}
+    chunks = fitting.similar_lengths(list(values.values()), fitting.CHUNK_CELLS)
+    assert [rows.tolist() for rows in chunks] == [list(range(1, 41)), [0]]
+    forecasts = smoothing.holt_winters_forecasts(histories_of(spark, **values))
+    assert forecasts.dropna(subset="forecast").count() == 48 * len(values)
+
+
 @pytest.mark.parametrize("d", [0, 1])
 def test_arima_recovers_known_coefficients(spark, d):
     shocks, values = np.random.default_rng(1).normal(0, 100, 3000), [0.0]

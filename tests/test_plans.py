@@ -65,15 +65,35 @@ def test_steps_per_product_share_one_partitioning(plan_of, name, shuffles):
 
 
 @pytest.mark.parametrize(
-    ("name", "python_steps"),
-    [("forecast_ets_intervals", 1), ("forecast_auto_ets", 1), ("arima_diagnostics", 1), ("arima_order_selection", 2)],
+    "name",
+    [
+        "forecast_ets_intervals",
+        "forecast_auto_ets",
+        "arima_diagnostics",
+        "arima_order_selection",
+        "forecast_selected_arima",
+    ],
 )
-def test_a_model_is_fitted_once_after_the_series_are_gathered(plan_of, name, python_steps):
+def test_a_model_is_fitted_once_after_the_series_are_gathered(plan_of, name):
     plan = plan_of(name)
-    assert plan.count("ArrowEvalPython") == python_steps
+    assert plan.count("ArrowEvalPython") == 1
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_the_main_run_parses_each_catalogue_and_finds_the_snapshots_once(spark, sample_dir, monkeypatch):
+    frames, plans = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    JOBS["two_period_report"](spark, sample_dir)
+    for step in (r"kind#\d+ = cards", r"kind#\d+ = offers", r"Window \[max\(minute"):
+        assert len(re.findall(step, "".join(plans))) == 1
+
+
 def test_rule_arrays_are_never_broadcast(spark, sample_dir):
     labelled = LoanBook.read(spark, sample_dir).rows.where(f"{DEFAULTED} = 1").select("rule_values", "ltv_60")
     assert "Broadcast" not in executed_plan(labelled)
