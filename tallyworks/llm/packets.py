@@ -1,47 +1,113 @@
-"""Send very many small records through a shuffle as compressed packets, one for each destination.
+"""Send very many small records through a shuffle as compressed packets.
 
 A Spark row of a few numbers takes some fifty bytes; the same record takes under ten in a packet.
 """
 
+import math
+from collections.abc import Mapping
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
+from tallyworks.llm.corpus import task_count
 from tallyworks.llm.tasks import run_starts
 
-PACKETS = "destination int, packet binary"
+PACKETS = "box int, kind string, packet binary"
+# With more boxes than this, one sender's records would make too many small packets.
+DIRECT_BOXES = 2048
+BOXES_PER_TASK = 32
+
+Fields = list[tuple]
+
+
+class Post(NamedTuple):
+    """Numbered ``boxes`` that send each other structured arrays, of the kinds whose fields ``layouts`` gives.
+
+    Among many boxes, records go by way of a relay. Every sender and every relay then addresses only the
+    square root of all boxes, so packets stay large however the corpus grows.
+    """
+
+    boxes: int
+    layouts: Mapping[str, Fields]
+
+    def send(self, kind: str, sender: int, receivers: np.ndarray, records: np.ndarray, **extra) -> pa.Table:
+        """``PACKETS`` with the fields of a ``kind``, taken from ``extra`` or else from ``records``."""
+        fields = self.layouts[kind]
+        if self.boxes <= DIRECT_BOXES:
+            return _pack(kind, recast(records, fields, **extra), receivers)
+        side = math.isqrt(self.boxes) + 1
+        addressed = recast(records, _with_receiver(fields), receiver=receivers, **extra)
+        return _pack(kind, addressed, sender // side * side + addressed["receiver"] // side)
+
+    def deliver(self, packets: DataFrame) -> GroupedData:
+        """Everything that was sent, grouped by the box that it is for."""
+        if self.boxes > DIRECT_BOXES:
+            packets = self.by_box(packets).applyInArrow(lambda inbox: self._relay(inbox), PACKETS)
+        return self.by_box(packets)
+
+    def read(self, kind: str, inbox: pa.Table) -> np.ndarray:
+        """One box's records of a kind, in no particular order."""
+        return _unpack(kind, inbox, np.dtype(self.layouts[kind]))
+
+    def by_box(self, rows: DataFrame) -> GroupedData:
+        tasks = max(self.boxes // BOXES_PER_TASK, task_count(rows.sparkSession))
+        return rows.repartition(tasks, "box").groupBy("box")
+
+    def _relay(self, inbox: pa.Table) -> pa.Table:
+        onward = []
+        for kind, fields in self.layouts.items():
+            records = _unpack(kind, inbox, np.dtype(_with_receiver(fields)))
+            onward.append(_pack(kind, recast(records, fields), records["receiver"]))
+        return pa.concat_tables(onward)
+
+
+def own_box(rows: pa.Table) -> int:
+    return rows["box"][0].as_py()
+
+
+def recast(records: np.ndarray, fields: Fields, **values: np.ndarray | int) -> np.ndarray:
+    """As many records with other fields, from ``values`` where given. A number too wide keeps its low bits."""
+    result = np.empty(len(records), fields)
+    for name in result.dtype.names:
+        result[name] = values[name] if name in values else records[name]
+    return result
+
+
+def _with_receiver(fields: Fields) -> Fields:
+    return [*fields, ("receiver", "<i4")]
 
 
-def pack(records: np.ndarray, destinations: np.ndarray) -> pa.Table:
-    """``PACKETS`` that hold the records of a structured array."""
-    order = np.argsort(destinations.astype(np.min_scalar_type(destinations.max(initial=0))), kind="stable")
-    destinations = destinations[order]
-    starts = run_starts(destinations)
+def _pack(kind: str, records: np.ndarray, boxes: np.ndarray) -> pa.Table:
+    order = np.argsort(boxes.astype(np.min_scalar_type(boxes.max(initial=0))), kind="stable")
+    starts = run_starts(boxes[order])
     compressor = zstandard.ZstdCompressor(level=1)
     packets = [compressor.compress(_planes(records.take(rows))) for rows in np.split(order, starts)[1:]]
-    return pa.table({"destination": destinations[starts].astype(np.int32), "packet": pa.array(packets, pa.binary())})
+    columns = [boxes[order[starts]].astype(np.int32), pa.repeat(kind, len(starts)), pa.array(packets, pa.binary())]
+    return pa.table(columns, ["box", "kind", "packet"])
 
 
-def unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
-    """The records of all packets, in no particular order."""
-    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty(0, layout)]
-    for packet in packets["packet"]:
+def _unpack(kind: str, packets: pa.Table, layout: np.dtype) -> np.ndarray:
+    decompressor, parts = zstandard.ZstdDecompressor(), [np.empty((0, layout.itemsize), np.uint8)]
+    for packet in packets["packet"].filter(pc.equal(packets["kind"], kind)):
         planes = np.frombuffer(decompressor.decompress(packet.as_buffer()), np.uint8)
         count = len(planes) // layout.itemsize
-        records = np.empty((count, layout.itemsize), np.uint8)
-        for kind, start in layout.fields.values():
-            field = planes[count * start : count * (start + kind.itemsize)]
-            records[:, start : start + kind.itemsize] = field.reshape(count, -1, order=_byte_order(kind))
-        parts.append(records.view(layout).ravel())
-    return np.concatenate(parts)
+        parts.append(np.empty((count, layout.itemsize), np.uint8))
+        for field, start in layout.fields.values():
+            plane = planes[count * start : count * (start + field.itemsize)]
+            parts[-1][:, start : start + field.itemsize] = plane.reshape(count, -1, order=_byte_order(field))
+    return np.concatenate(parts).view(layout).ravel()
 
 
 def _planes(records: np.ndarray) -> bytes:
     matrix = records.view(np.uint8).reshape(len(records), -1)
     fields = records.dtype.fields.values()
-    return b"".join(matrix[:, start : start + kind.itemsize].tobytes(_byte_order(kind)) for kind, start in fields)
+    return b"".join(matrix[:, start : start + field.itemsize].tobytes(_byte_order(field)) for field, start in fields)
 
 
-def _byte_order(kind: np.dtype) -> str:
+def _byte_order(field: np.dtype) -> str:
     """Numbers compress best with their first bytes together, then their second; text as it is."""
-    return "C" if kind.shape else "F"
+    return "C" if field.shape else "F"

@@ -16,19 +16,17 @@ decide only the route; bytes decide every match.
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm.bwt import SHARD_SYMBOLS, repeated_intervals
-from tallyworks.llm.corpus import identified_texts, staged, task_count
+from tallyworks.llm.corpus import identified_texts
 from tallyworks.llm.fragments import cut_fragments, fragment_bytes, substring_hashes, widest_fragment
-from tallyworks.llm.packets import PACKETS, pack, unpack
+from tallyworks.llm.packets import PACKETS, Fields, Post, own_box, recast
 from tallyworks.llm.tasks import offsets_of, ranges, run_starts, scramble, slices_by_size, text_bytes
 
 MATCH_BYTES = 50
@@ -44,8 +42,6 @@ SHELVES_PER_SALT = 8
 # A run of windows, by its first byte on its shelf.
 PLACE = [("shelf", "<i4"), ("start", "<u4"), ("windows", "<i4")]
 SIGHTING = [("anchor", "<u4"), ("salted", "?"), ("doc_id", "<i8"), *PLACE]
-# Settled packets take places to their shelves; the others take windows to their second bucket.
-FINDINGS = f"{PACKETS}, settled boolean"
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -68,25 +64,33 @@ def remove_repeats(
     spark, texts = documents.sparkSession, identified_texts(documents)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # A prime, so that ids in any regular steps fill the shelves evenly.
-    buckets = _next_prime(max(size // shelf_bytes, spark.sparkContext.defaultParallelism))
+    post = Post(_next_prime(max(size // shelf_bytes, spark.sparkContext.defaultParallelism)), _layouts(length))
     crowded = _crowded_anchors(texts, length, crowded_documents)
 
-    def grouped(rows: DataFrame, key: str = "destination") -> GroupedData:
-        return rows.repartition(max(buckets, task_count(spark)), key).groupBy(key)
-
     def shelves() -> GroupedData:
-        return grouped(texts.withColumn("shelf", F.pmod("doc_id", F.lit(buckets)).cast("int")), "shelf")
+        return post.by_box(texts.withColumn("box", F.pmod("doc_id", F.lit(post.boxes)).cast("int")))
+
+    def in_buckets(packets: DataFrame, step: Callable[..., pa.Table]) -> DataFrame:
+        return post.deliver(packets).applyInArrow(lambda inbox: step(inbox, post, length), PACKETS)
+
+    def on_shelves(packets: DataFrame, step: Callable[..., pa.Table], schema: str) -> DataFrame:
+        together = shelves().cogroup(post.deliver(packets))
+        return together.applyInArrow(lambda rows, inbox: step(_Shelf(rows), inbox, post, length), schema)
 
-    def beside_shelves(packets: DataFrame, step: Callable[[_Shelf, pa.Table], pa.Table], schema: str) -> DataFrame:
-        return shelves().cogroup(grouped(packets)).applyInArrow(lambda rows, sent: step(_Shelf(rows), sent), schema)
+    sightings = shelves().applyInArrow(lambda rows: _sight(_Shelf(rows), crowded, post, length), PACKETS)
+    requests = post.deliver(sightings).applyInArrow(lambda inbox: _request_shared(inbox, post), PACKETS)
+    fragments = on_shelves(requests, _fetch_fragments, PACKETS)
+    findings = in_buckets(fragments, _find_repeats)
+    return on_shelves(in_buckets(findings, _settle) if len(crowded) else findings, _cut_out, RESULT)
 
-    sightings = shelves().applyInArrow(lambda rows: _sight(_Shelf(rows), length, crowded, buckets), PACKETS)
-    shared = grouped(sightings).applyInArrow(lambda sent: _keep_shared(sent), PACKETS)
-    fragments = beside_shelves(shared, partial(_fetch_fragments, length=length), PACKETS)
-    findings = grouped(fragments).applyInArrow(lambda sent: _find_repeats(sent, length, buckets), FINDINGS)
-    if len(crowded):
-        findings = grouped(findings).applyInArrow(lambda sent: _settle(sent, length), FINDINGS)
-    return beside_shelves(findings, partial(_cut_out, length=length), RESULT)
+
+def _layouts(length: int) -> dict[str, Fields]:
+    return {
+        "sightings": SIGHTING,
+        "requests": [*SIGHTING, ("bucket", "<i4")],
+        "fragments": [*SIGHTING, ("content", "u1", (widest_fragment(length),))],
+        "repeats": PLACE,
+    }
 
 
 class _Shelf:
@@ -94,26 +98,26 @@ class _Shelf:
 
     def __init__(self, rows: pa.Table) -> None:
         rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.number, self.doc_ids = rows["shelf"][0].as_py(), rows["doc_id"].to_numpy()
+        self.number, self.doc_ids = own_box(rows), rows["doc_id"].to_numpy()
         self.data, self.offsets = text_bytes(rows["text"])
 
     def rows_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, starts, side="right") - 1
 
 
-def _sight(shelf: _Shelf, length: int, crowded: np.ndarray, buckets: int) -> pa.Table:
+def _sight(shelf: _Shelf, crowded: np.ndarray, post: Post, length: int) -> pa.Table:
     anchors, starts, windows = cut_fragments(shelf.data, shelf.offsets, length)
     salted = np.isin(anchors, crowded)
     anchors[salted] = scramble(anchors[salted] + shelf.number // SHELVES_PER_SALT)
-    place = {"shelf": shelf.number, "start": starts, "windows": windows}
-    sightings = _records(SIGHTING, anchor=anchors, salted=salted, doc_id=shelf.doc_ids[shelf.rows_at(starts)], **place)
-    return pack(sightings, (anchors >> 32) % buckets)
+    places = recast(starts, PLACE, shelf=shelf.number, start=starts, windows=windows)
+    seen = {"anchor": anchors, "salted": salted, "doc_id": shelf.doc_ids[shelf.rows_at(starts)]}
+    return post.send("sightings", shelf.number, (anchors >> 32) % post.boxes, places, **seen)
 
 
-def _keep_shared(sent: pa.Table) -> pa.Table:
+def _request_shared(inbox: pa.Table, post: Post) -> pa.Table:
     """Tell the shelves which of their fragments this bucket needs."""
-    needed = _possible_repeats(unpack(sent, np.dtype(SIGHTING)))
-    return pack(_extended(needed, ("bucket", "<i4"), sent["destination"][0].as_py()), needed["shelf"])
+    needed = _possible_repeats(post.read("sightings", inbox))
+    return post.send("requests", own_box(inbox), needed["shelf"], needed, bucket=own_box(inbox))
 
 
 def _possible_repeats(records: np.ndarray) -> np.ndarray:
@@ -126,29 +130,28 @@ def _possible_repeats(records: np.ndarray) -> np.ndarray:
     return records.compress(possible)
 
 
-def _fetch_fragments(shelf: _Shelf, sent: pa.Table, length: int) -> pa.Table:
-    needed = unpack(sent, np.dtype([*SIGHTING, ("bucket", "<i4")]))
+def _fetch_fragments(shelf: _Shelf, inbox: pa.Table, post: Post, length: int) -> pa.Table:
+    needed = post.read("requests", inbox)
     content = fragment_bytes(shelf.data, needed["start"], needed["windows"], length)
-    return pack(_extended(needed, _content_field(length), content), needed["bucket"])
+    return post.send("fragments", shelf.number, needed["bucket"], needed, content=content)
 
 
-def _find_repeats(sent: pa.Table, length: int, buckets: int) -> pa.Table:
+def _find_repeats(inbox: pa.Table, post: Post, length: int) -> pa.Table:
     repeats, open_windows = [], []
-    for fragments, is_later in _judged(unpack(sent, np.dtype([*SIGHTING, _content_field(length)])), length):
+    for fragments, is_later in _judged(post.read("fragments", inbox), length):
         repeats.append(_places(fragments, is_later))
         salted = fragments["salted"]
         open_windows.append(_single_windows(fragments[salted], ~is_later[salted.repeat(fragments["windows"])], length))
     places, (windows, hashes) = np.concatenate(repeats), map(np.concatenate, zip(*open_windows))
-    onward = _findings(windows, (hashes >> 32) % buckets, settled=False)
-    return pa.concat_tables([_findings(places, places["shelf"], settled=True), onward])
+    onward = post.send("fragments", own_box(inbox), (hashes >> 32) % post.boxes, windows)
+    return pa.concat_tables([post.send("repeats", own_box(inbox), places["shelf"], places), onward])
 
 
-def _settle(sent: pa.Table, length: int) -> pa.Table:
-    """Judge the windows of salted anchors across their parts, and pass on what was settled before."""
-    windows = unpack(sent.filter(~pc.field("settled")), np.dtype([*SIGHTING, _content_field(length)]))
-    repeats = (_places(*verdict) for verdict in _judged(_possible_repeats(windows), length))
-    places = np.concatenate([np.empty(0, PLACE), *repeats])
-    return pa.concat_tables([sent.filter(sent["settled"]), _findings(places, places["shelf"], settled=True)])
+def _settle(inbox: pa.Table, post: Post, length: int) -> pa.Table:
+    """Judge the windows of salted anchors across their parts, and pass on the repeats found before."""
+    verdicts = _judged(_possible_repeats(post.read("fragments", inbox)), length)
+    places = np.concatenate([post.read("repeats", inbox), *(_places(*verdict) for verdict in verdicts)])
+    return post.send("repeats", own_box(inbox), places["shelf"], places)
 
 
 def _judged(fragments: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -192,7 +195,7 @@ def _places(fragments: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """The ``PLACE`` of each run of chosen windows."""
     places = ranges(fragments["shelf"].astype(np.int64) << 32 | fragments["start"], fragments["windows"])[chosen]
     runs = run_starts(places - np.arange(len(places)))
-    return _records(PLACE, shelf=places[runs] >> 32, start=places[runs], windows=np.diff(runs, append=len(places)))
+    return recast(runs, PLACE, shelf=places[runs] >> 32, start=places[runs], windows=np.diff(runs, append=len(places)))
 
 
 def _single_windows(fragments: np.ndarray, chosen: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -212,8 +215,8 @@ def _findings(records: np.ndarray, destinations: np.ndarray, settled: bool) -> p
     return packets.append_column("settled", pa.repeat(settled, len(packets)))
 
 
-def _cut_out(shelf: _Shelf, sent: pa.Table, length: int) -> pa.Table:
-    repeats = unpack(sent, np.dtype(PLACE))
+def _cut_out(shelf: _Shelf, inbox: pa.Table, post: Post, length: int) -> pa.Table:
+    repeats = post.read("repeats", inbox)
     repeats = repeats.take(np.argsort(repeats["start"]))
     starts = repeats["start"].astype(np.int64)
     reach, rows = np.maximum.accumulate(starts + repeats["windows"] + (length - 1)), shelf.rows_at(starts)
@@ -249,21 +252,5 @@ def _crowded_anchors(texts: DataFrame, length: int, documents: int) -> np.ndarra
     return np.array([row.anchor for row in most_seen.collect()], np.int64).view(np.uint64)
 
 
-def _records(fields: list[tuple], **columns: np.ndarray | int) -> np.ndarray:
-    """A structured array. A number too wide for its field keeps its low bits."""
-    records = np.empty(len(columns["start"]), fields)
-    for name, values in columns.items():
-        records[name] = values
-    return records
-
-
-def _extended(sightings: np.ndarray, field: tuple, values: np.ndarray | int) -> np.ndarray:
-    return _records([*SIGHTING, field], **{name: sightings[name] for name, _ in SIGHTING}, **{field[0]: values})
-
-
-def _content_field(length: int) -> tuple:
-    return "content", "u1", (widest_fragment(length),)
-
-
 def _next_prime(least: int) -> int:
     return next(n for n in count(max(least, 2)) if all(n % factor for factor in range(2, math.isqrt(n) + 1)))

@@ -3,6 +3,7 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tallyworks.definitions import sql_definition
 from tallyworks.llm import queries
 from tallyworks.llm.bwt import merge_transforms, suffix_order
 from tallyworks.llm.fragments import cut_fragments, most_windows
-from tallyworks.llm.packets import pack, unpack
+from tallyworks.llm.packets import Post
 from tallyworks.llm.repeats import remove_repeats
 from tallyworks.llm.tasks import offsets_of
 from tests.llm.samples import ODD_TEXTS, corpus, documents, prose
@@ -72,17 +73,27 @@ def test_fragments_hold_each_window_once_and_equal_windows_share_an_anchor(lengt
     assert held == [start for begin, end in zip(offsets, offsets[1:]) for start in range(begin, end - length + 1)]
 
 
-def test_packets_carry_records_to_their_destinations():
-    layout = np.dtype([("number", "<i8"), ("content", "u1", (3,))])
-    records = np.array([(n - 5, (n, 0, 255)) for n in range(10)], layout)
-    packets = pack(records, np.arange(10) % 2 * 70_000)
-    assert packets["destination"].to_pylist() == [0, 70_000]
-    assert (unpack(packets.slice(1), layout) == records[1::2]).all()
+def test_among_many_boxes_a_sender_still_makes_few_packets_and_all_arrive(spark):
+    fields = [("number", "<i8"), ("content", "u1", (3,))]
+    post, receivers = Post(10_000, {"notes": fields}), np.arange(0, 10_000, 20)
+    records = np.array([(-box, (box % 256, 0, 255)) for box in receivers], fields)
+    packets = post.send("notes", 9999, receivers, records)
+    assert len(packets) < 100
 
+    def opened(inbox: pa.Table) -> pa.Table:
+        notes = post.read("notes", inbox)
+        return pa.table({"box": inbox["box"], "number": notes["number"], "content": list(map(bytes, notes["content"]))})
 
-@pytest.mark.parametrize(("length", "crowded_documents"), [(50, 20_000), (7, 20), (50, 4)])
-def test_removal_equals_a_plain_search_with_and_without_salt(many_partitions, monkeypatch, length, crowded_documents):
+    arrived = post.deliver(spark.createDataFrame(packets)).applyInArrow(opened, "box int, number long, content binary")
+    assert rows_of(arrived) == [(box, -box, bytes([box % 256, 0, 255])) for box in receivers]
+
+
+@pytest.mark.parametrize(("length", "crowded_documents", "direct_boxes"), [(50, 20_000, 99), (7, 20, 99), (50, 4, 3)])
+def test_removal_equals_a_plain_search_with_and_without_salt_and_relays(
+    many_partitions, monkeypatch, length, crowded_documents, direct_boxes
+):
     monkeypatch.setattr("tallyworks.llm.repeats.SHARD_SYMBOLS", 100)
+    monkeypatch.setattr("tallyworks.llm.packets.DIRECT_BOXES", direct_boxes)
     rows = patchwork(length)
     result = remove_repeats(documents(many_partitions, *rows), length, 1500, crowded_documents)
     assert rows_of(result) == plain_removal(rows, length)
