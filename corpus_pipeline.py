@@ -6,8 +6,11 @@ all their columns unchanged, whatever those are named. Texts of any length are p
 documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks import build_session
 from tallyworks.llm.contamination import decontaminate
 from tallyworks.llm.corpus import read_input
 from tallyworks.llm.mixing import sample_mix
@@ -70,3 +73,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir, **options).write.parquet((attempt / "rows").path)
         docs = spark.read.parquet((attempt / "rows").path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="where the stages store their results")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir, given.output_dir).selectExpr("count(*)", "sum(n_tokens)").show()
