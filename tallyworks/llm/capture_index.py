@@ -44,7 +44,7 @@ def write_capture_index(records: DataFrame, folder: str, captures_per_part: int
     runs = staged(captures.mapInArrow(lambda batches: map(_sorted_run, batches), CAPTURE))
     total = runs.count()
     parts = max(math.ceil(total / captures_per_part), spark.sparkContext.defaultParallelism)
-    # The driver holds a fixed number of keys for each task, as it does for any sort in Spark.
+    # Collects a fixed number of keys for each task, as any sort in Spark does.
     sample = sorted(map(tuple, runs.select(KEY).sample(min(SAMPLES_PER_PART * parts / (total + 1), 1.0), 0).collect()))
     dividers = spark.sparkContext.broadcast(sample[SAMPLES_PER_PART::SAMPLES_PER_PART])
 

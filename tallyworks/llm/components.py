@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, without the driver."""
+"""Connected components of a graph that may be too large for any one machine."""
 
 import math
 from collections.abc import Iterator
@@ -17,14 +17,14 @@ LINKS_PER_TASK = 1_000_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Every ``node`` that is not the smallest of its component, with that smallest one as its ``root``.
 
-    ``links`` has the same two columns. In each step, tasks contract their share of the links into stars,
+    ``links`` has the same two columns. In each step, tasks reduce their share of the links to stars,
     and every node then jumps to its root's root. Links are dealt by their ``node``, so the root of a huge
     component is never a key to group by, and adaptive execution splits it in the join.
     """
     links = staged(links)
     while True:
         shares = links.repartition(max(math.ceil(links.count() / links_per_task), 1), "node")
-        stars = shares.mapInArrow(_contract, LINKS)
+        stars = shares.mapInArrow(_to_stars, LINKS)
         known = staged(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
         onward = known.select(F.col("node").alias("root"), F.array_min("roots").alias("next"))
         jumps = known.withColumn("root", F.explode("roots")).join(onward, "root", "left")
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             return links.drop("unsettled")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
     if not ends:
         return

@@ -12,7 +12,12 @@ from tests.support import rows_of
 @pytest.fixture(scope="module")
 def found():
     index = TemplateIndex(common_templates(), 0.8)
-    return lambda text: [(m["license"], m["coverage"], text[m["start"] : m["end"]]) for m in index.matches(text.encode())]
+
+    def scan(text: str) -> list[tuple[str, float, str]]:
+        matches = index.matches(text.encode())
+        return [(match["license"], match["coverage"], text[match["start"] : match["end"]]) for match in matches]
+
+    return scan
 
 
 def full_alignment_score(template: list[bytes], words: list[bytes]) -> int:
@@ -49,7 +54,8 @@ def test_an_edited_grant_is_found_with_its_coverage_and_span(found):
     edited = MIT_GRANT.upper().replace("ANY PERSON", "ANYBODY AT ALL").replace(" PUBLISH,", "").replace("\n", "\n * ")
     assert found(f"{prose(1, 50)} {edited} {prose(2, 50)}") == [("MIT", pytest.approx(84 / 87), edited[:-1])]
     assert found(MIT_GRANT[: len(MIT_GRANT) // 2]) == []
-    assert [name for name, *_ in found(f"{BSD_GRANT} {BSD_THIRD_CLAUSE} {BSD_GRANT}")] == ["BSD-3-Clause", "BSD-2-Clause"]
+    both = found(f"{BSD_GRANT} {BSD_THIRD_CLAUSE} {BSD_GRANT}")
+    assert [name for name, *_ in both] == ["BSD-3-Clause", "BSD-2-Clause"]
 
 
 def test_a_notice_for_another_license_is_no_match(found):

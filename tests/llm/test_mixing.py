@@ -84,5 +84,5 @@ def test_the_job_calibrates_the_sample_to_its_smoothed_shares(spark, sample_dir,
     assert len(mixed) == len(sample_documents)
     for name, exponent in mixing.TARGETS.items():
         totals = mixed.groupby(name)[["n_tokens", "expected"]].sum()
-        wanted = totals.n_tokens**exponent
-        assert (totals.expected / totals.expected.sum()).tolist() == pytest.approx(list(wanted / wanted.sum()), rel=1e-3)
+        drawn, wanted = ((tokens / tokens.sum()).tolist() for tokens in (totals.expected, totals.n_tokens**exponent))
+        assert drawn == pytest.approx(wanted, rel=1e-3)

@@ -14,7 +14,8 @@ ITEM = prose(1000, 30)
 CLEAN = [(n, prose(n, 100), "en" if n % 4 else None, f"s{n % 3}" if n % 5 else None) for n in range(200)]
 LONG = (200, prose(200, 30_000), "en", "s0")
 JUNK = [(300, prose(300, 100).upper(), "en", "s0"), *((301 + n, text, None, None) for n, text in enumerate(ODD_TEXTS))]
-COPIES = [CLEAN[1], (400, CLEAN[2][1], "de", "s1"), (401, f"{LONG[1]} more", "en", "s0"), (None, prose(402, 99), "en", "")]
+COPIES = [CLEAN[1], (400, CLEAN[2][1], "de", "s1"), (401, f"{LONG[1]} more", "en", "s0")]
+COPIES += [(None, CLEAN[3][1], "en", "")]
 LEAK = (500, f"{prose(500, 100)} {ITEM}", "en", "s0")
 
 

@@ -51,11 +51,11 @@ def test_odd_pages_survive_a_round_trip_although_tasks_fail(spark, tmp_path):
     rows = [(1, None, None), (2, "", ""), (3, "http://a.example/ü x\r\nWARC-Type: x", imitation), (4, "u", long)]
     rows += [rows[3], (5, "u", long), (5, "u", long), (None, "u", "left out")]
     manifest = write_archives(unreliable(documents(spark, *rows, columns=PAGES)), str(tmp_path), CRAWL, 0, 500)
-    records = read_archives(spark, str(tmp_path))
+    records, escaped = read_archives(spark, str(tmp_path)), "http://a.example/%C3%BC%20x%0D%0AWARC-Type:%20x"
     assert rows_of(records, "page_id", "url", "refers_to", "payload_bytes", "payload_digest", "payload") == [
         (1, "urn:page:1", None, 0, digest(b""), b""),
         (2, "urn:page:2", 1, 0, digest(b""), None),
-        (3, "http://a.example/%C3%BC%20x%0D%0AWARC-Type:%20x", None, 37, digest(imitation.encode()), imitation.encode()),
+        (3, escaped, None, 37, digest(imitation.encode()), imitation.encode()),
         *[(4, "u", None, len(long), digest(long.encode()), long.encode())] * 2,
         *[(5, "u", 4, len(long), digest(long.encode()), None)] * 2,
     ]
