@@ -7,7 +7,7 @@ operator therefore reads its input twice, and an expensive input should be mater
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import ratio
@@ -28,17 +28,21 @@ def with_share(frame: DataFrame, weight: str, name: str, keys: Sequence[str] = (
     return totalled.withColumn(name, ratio(F.col(weight), F.col("_weight"))).drop("_weight")
 
 
-def reallocate(frame: DataFrame, weights: dict[str, str], keys: Sequence[str] = ()) -> DataFrame:
+def reallocate(
+    frame: DataFrame, weights: dict[str, str], keys: Sequence[str] = (), across_groups: Sequence[str] = ()
+) -> DataFrame:
     """Replace each amount by the row's share of that amount's total in its group.
 
-    ``weights`` maps each amount to the column it is shared by. Totals are kept, except that a pool
-    whose weights add up to 0 goes to nobody.
+    ``weights`` maps each amount to the column it is shared by. The amounts named in ``across_groups``
+    have one pool for all of the few groups, which comes from the same aggregate. Totals are kept, except
+    that a pool whose weights add up to 0 goes to nobody.
     """
-    pools = {f"_total_{name}": F.sum(name) for name in {*weights, *weights.values()}}
-    shared = {
-        amount: F.coalesce(ratio(F.col(weight), F.col(f"_total_{weight}")) * F.col(f"_total_{amount}"), F.lit(0.0))
-        for amount, weight in weights.items()
-    }
+    pools, shared = {}, {}
+    for amount, weight in weights.items():
+        for role, column in ((f"_pool_{amount}", amount), (f"_weight_{amount}", weight)):
+            pools[role] = F.sum(F.sum(column)).over(Window.partitionBy()) if amount in across_groups else F.sum(column)
+        share = ratio(F.col(weight), F.col(f"_weight_{amount}"))
+        shared[amount] = F.coalesce(share * F.col(f"_pool_{amount}"), F.lit(0.0))
     return with_totals(frame, keys, **pools).withColumns(shared).drop(*pools)
 
 

@@ -116,8 +116,8 @@ def build_oz_report(sources: OzSources, period: Period, owners: DataFrame | None
 
 
 def reallocate_charges(facts: DataFrame) -> DataFrame:
-    """Replace each pooled charge by the row's share of its pool. ``facts`` is read several times."""
-    return reallocate(reallocate(facts, POOLED_OVERALL), POOLED_PER_ORG, ["org"])
+    """Replace each pooled charge by the row's share of its pool. ``facts`` is read twice."""
+    return reallocate(facts, POOLED_OVERALL | POOLED_PER_ORG, ["org"], across_groups=list(POOLED_OVERALL))
 
 
 def allocation_shares(facts: DataFrame) -> DataFrame:
