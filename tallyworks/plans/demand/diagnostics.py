@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean, autocorrelations, centred, changes, dot, partial_autocorrelations, varies
+from tallyworks.functions.arrays import (
+    array_mean,
+    autocorrelations,
+    centred,
+    changes,
+    dot,
+    partial_autocorrelations,
+    varies,
+)
 from tallyworks.functions.distributions import dickey_fuller_p_value
 from tallyworks.models.unit_root import dickey_fuller
 from tallyworks.plans.demand.histories import Histories

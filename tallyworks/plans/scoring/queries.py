@@ -9,9 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.plans.scoring import bands, grids, logistic, policies, ranking, scores, shortlist, significance, stability
+from tallyworks.plans.scoring import bands, grids, logistic, policies, ranking, scores, shortlist, significance
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook, mask_labels
 from tallyworks.plans.scoring.significance import THRESHOLDS, Thresholds
+from tallyworks.plans.scoring.stability import BASELINE_BEFORE, stability_indices
 from tallyworks.runtime import output_folder
 from tallyworks.sources.schemas import RULES
 from tallyworks.sources.tables import read_table, write_table
@@ -149,11 +150,9 @@ def rule_shortlist(
     return shortlist.shortlist(rule_information_value(spark, data_dir), stored, weak_up_to, max_overlap)
 
 
-def population_stability(
-    spark: SparkSession, data_dir: str, baseline_before: date = stability.BASELINE_BEFORE
-) -> DataFrame:
+def population_stability(spark: SparkSession, data_dir: str, baseline_before: date = BASELINE_BEFORE) -> DataFrame:
     """How far every rule and both scores have drifted from the baseline applications, month by month."""
-    return stability.stability_indices(LoanBook.read(spark, data_dir), baseline_before)
+    return stability_indices(LoanBook.read(spark, data_dir), baseline_before)
 
 
 def rule_decline_sequence(spark: SparkSession, data_dir: str, max_rules: int = 10) -> DataFrame:

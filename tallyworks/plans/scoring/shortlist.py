@@ -22,7 +22,9 @@ SUMS = ("n", "x", "y", "xx", "yy", "xy")
 # Products of 16-bit digits, summed over this many rows, are exact in a double.
 DIGIT_BITS = 16
 ROWS_PER_PRODUCT = 1 << 20
-SHORTLIST = "rule string, iv double, iv_rank int, closest_rule string, correlation double, pair_count long, verdict string"
+SHORTLIST = (
+    "rule string, iv double, iv_rank int, closest_rule string, correlation double, pair_count long, verdict string"
+)
 
 
 def rule_correlations(applications: DataFrame, rules: Sequence[str]) -> DataFrame:

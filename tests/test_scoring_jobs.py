@@ -187,7 +187,7 @@ def test_correlation_with_default_survives_a_large_offset(spark):
 
 
 def test_rule_correlations_are_exact_for_any_whole_numbers(spark):
-    rows = [(2**31 - 1, -(2**31), 5), (2**31 - 2, 1 - 2**31, 5), (2**31 - 3, 2 - 2**31, 5), (0, None, None), (None, 0, 7)]
+    rows = [(2**31 - 1 - step, step - 2**31, 5) for step in range(3)] + [(0, None, None), (None, 0, 7)]
     table = frame(spark, "a int, b int, c int", *rows).repartition(2)
     pairs = shortlist.rule_correlations(table, ["a", "b", "c"]).where("rule = 'a'")
     assert rows_of(pairs) == [("a", "a", 1, 4), ("a", "b", -1, 3), ("a", "c", None, 3)]
@@ -218,7 +218,7 @@ def test_stability_is_zero_without_drift_and_null_without_a_baseline(spark):
     columns = "application_date date, rule_values array<int>, score int, vendor_score double"
     book = LoanBook(frame(spark, columns, *rows), ("flag",))
     drift = 0.5 * math.log(2) + (1e-6 - 0.5) * math.log(2e-6)
-    assert rows_of(stability.stability_indices(book)) == [
-        (name, date(2024, 7, 1), 2, 2, psi) for name, psi in (("flag", approx(drift)), ("score", 0), ("vendor_score", 0))
-    ]
+    expected = {"flag": approx(drift), "score": 0, "vendor_score": 0}
+    indices = rows_of(stability.stability_indices(book))
+    assert indices == [(name, date(2024, 7, 1), 2, 2, psi) for name, psi in expected.items()]
     assert set(rows_of(stability.stability_indices(book, before), "baseline_count", "psi")) == {(0, None)}
