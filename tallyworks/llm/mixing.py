@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import let
-from tallyworks.llm.corpus import WORD, matching_rows, row_key, staged
+from tallyworks.llm.corpus import WORD, row_key, staged
 from tallyworks.operators.allocation import with_totals
 from tallyworks.operators.joins import join_null_safe
 from tallyworks.runtime import materialize
@@ -55,15 +55,8 @@ def calibrate_mix(
     gets probability 0, as does a null or empty text. The draw depends only on the seed and the row, so
     a repeated task draws alike, and so do repeated rows. A row needs no id; an empty table gives no rows.
     """
-    categories, key = _categories(targets, topic), _key(targets)
-    size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    rows = staged(documents.select("doc_id", key, *categories, F.nvl(size, F.lit(0)).cast("long").alias("n_tokens")))
-    cells = rake(rows.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets, keep_share)
-    weighted = join_null_safe(rows, staged(cells.drop("tokens")), list(targets), "left")
-
-    probability = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("probability")), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "row_key"), 11) / 2.0**53
-    return weighted.withColumns({"probability": probability, "sampled": draw < probability})
+    rows = staged(_measured(documents, targets, topic, tokens).drop("row"))
+    return _drawn(rows, targets, keep_share, seed)
 
 
 def sample_mix(
@@ -74,9 +67,9 @@ def sample_mix(
     topic: Column | None = None,
     tokens: Column | None = None,
 ) -> DataFrame:
-    """The rows that ``calibrate_mix`` samples, with all their columns. None is repeated."""
-    sampled = calibrate_mix(documents, targets, keep_share, seed, topic, tokens).where("sampled")
-    return matching_rows(documents, _key(targets), sampled, "semi")
+    """The rows that ``calibrate_mix`` samples, with all their columns: one scan counts, and a second draws."""
+    rows = _measured(documents, targets, topic, tokens)
+    return _drawn(rows, targets, keep_share, seed).where("sampled").select("row.*")
 
 
 def keyword_topic(text: Column, keywords: Mapping[str, tuple[str, ...]] = TOPIC_KEYWORDS) -> Column:
@@ -165,10 +158,23 @@ def _listed_weight(name: str, weights: Mapping[str | None, float]) -> Column:
     return F.coalesce(*listed, F.lit(0.0))
 
 
-def _categories(targets: Mapping[str, Target], topic: Column | None) -> list[Column]:
+def _measured(
+    documents: DataFrame, targets: Mapping[str, Target], topic: Column | None, tokens: Column | None
+) -> DataFrame:
     topic = keyword_topic(F.col("text")) if topic is None else topic
-    return [topic.alias(name) if name == "topic" else F.col(name) for name in targets]
+    size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
+    return documents.select(
+        "doc_id",
+        row_key("text", *(name for name in targets if name != "topic")),
+        *(topic.alias(name) if name == "topic" else F.col(name) for name in targets),
+        F.nvl(size, F.lit(0)).cast("long").alias("n_tokens"),
+        F.struct("*").alias("row"),
+    )
 
 
-def _key(targets: Mapping[str, Target]) -> Column:
-    return row_key("text", *(name for name in targets if name != "topic"))
+def _drawn(rows: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int) -> DataFrame:
+    cells = rake(rows.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets, keep_share)
+    weighted = join_null_safe(rows, staged(cells.drop("tokens")), list(targets), "left")
+    probability = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("probability")), F.lit(0.0))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "row_key"), 11) / 2.0**53
+    return weighted.withColumns({"probability": probability, "sampled": draw < probability}).drop("row_key")

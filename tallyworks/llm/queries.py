@@ -103,7 +103,7 @@ def warc_capture_index(
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability under the target mix, and whether it is drawn."""
-    return calibrate_mix(read_input(spark, data_dir, "documents")).drop("row_key")
+    return calibrate_mix(read_input(spark, data_dir, "documents"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

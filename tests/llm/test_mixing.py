@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm import mixing, queries
 from tallyworks.llm.mixing import calibrate_mix, keyword_topic, rake, sample_mix
 from tests.llm.samples import corpus, documents, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 COLUMNS = "doc_id long, text string, source string, lang string"
 CELLS = "source string, lang string, topic string, tokens long"
@@ -70,6 +70,7 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert mixed[-1] == mixed[-2]
     drawn = sample_mix(table, targets, 0.5)
     assert drawn.columns == table.columns and rows_of(drawn, "doc_id") == [row[:1] for row in mixed if row[-1]]
+    assert "hashpartitioning" not in executed_plan(drawn)
     assert sample_mix(table.limit(0)).isEmpty()
 
 
