@@ -8,6 +8,7 @@ from tallyworks.sources.tables import input_path
 
 # A word, where case and punctuation count: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+BROADCAST_IDS = 1_000_000
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,8 +47,11 @@ def row_key(*columns: str | Column) -> Column:
     return F.xxhash64(*(F.xxhash64(column) for column in columns)).alias("row_key")
 
 
-def matching_rows(documents: DataFrame, key: Column, verdicts: DataFrame, how: str) -> DataFrame:
-    """The rows that ``verdicts`` names (``semi``) or does not name (``anti``), with all their columns."""
-    rows = documents.select(F.col("doc_id").alias("id"), key.alias("key"), F.struct("*").alias("row"))
-    named = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("row_key"))
-    return rows.join(verdicts.select("doc_id", "row_key"), named, how).select("row.*")
+def narrowed(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, already in the scan, the documents that a later join with the stored table ``wanted`` would drop.
+
+    If that table is too large to be broadcast, all stay for the join.
+    """
+    if wanted.count() > BROADCAST_IDS:
+        return documents
+    return documents.join(F.broadcast(wanted.select("doc_id")), "doc_id", "semi")

@@ -5,7 +5,7 @@ tolerance an exact binomial bound on its false rejections, and only those within
 (Learn then Test; Angelopoulos et al., 2021). The error probability is divided among the strata, after
 Bonferroni. Within a stratum the tolerances are nested, so they are tested in a fixed sequence for free.
 
-Everything here is built-in Spark functions, and no text is shuffled to be measured.
+Everything here is built-in Spark functions, and no text is ever shuffled.
 """
 
 from typing import NamedTuple
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.arrays import let
 from tallyworks.llm.binomial import upper_bound
-from tallyworks.llm.corpus import WORD, matching_rows, row_key, staged
+from tallyworks.llm.corpus import WORD, narrowed, row_key, staged
 from tallyworks.operators.joins import join_null_safe
 
 MIN_WORDS = 50
@@ -63,32 +63,34 @@ def judge_quality(
     exactly on a cutoff passes, and an empty table gives no rows.
     """
     signals = staged(quality_signals(documents, stratum))
-    cutoffs = staged(certify_cutoffs(signals, labels, risk, confidence).select("stratum", "tolerance"))
-    within = F.coalesce(F.col("severity") <= F.col("tolerance"), F.lit(True))
-    return join_null_safe(signals, cutoffs, ["stratum"], "left").withColumn("kept", ~F.col("base_failed") & within)
+    return _with_verdicts(signals, certify_cutoffs(signals, labels, risk, confidence))
 
 
 def keep_quality(
     documents: DataFrame, labels: DataFrame, stratum: str = "lang", risk: float = RISK, confidence: float = CONFIDENCE
 ) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with all their columns."""
-    rejected = judge_quality(documents, labels, stratum, risk, confidence).where(~F.col("kept"))
-    return matching_rows(documents, row_key("text", stratum), staged(rejected.select("doc_id", "row_key")), "anti")
+    """The rows that ``judge_quality`` keeps, with all their columns.
+
+    The labelled documents are measured first, so that the corpus is then filtered as it is scanned.
+    """
+    cutoffs = certify_cutoffs(quality_signals(narrowed(documents, labels), stratum), labels, risk, confidence)
+    rows = quality_signals(documents, stratum, F.struct("*").alias("row"))
+    return _with_verdicts(rows, cutoffs).where("kept").select("row.*")
 
 
-def quality_signals(documents: DataFrame, stratum: str = "lang") -> DataFrame:
+def quality_signals(documents: DataFrame, stratum: str = "lang", *extra: Column) -> DataFrame:
     """Counts over each whole text, whether it fails the base rules, and its worst rule's ``severity``.
 
     ``word_chars`` counts the characters inside words, ``n_lines`` the lines with a word, ``n_dup_lines``
     those equal to an earlier one, and ``n_repeat_words`` the words in any three-word window that occurs
-    twice. The base rules ask for 50 words, at most half of them repeated.
+    twice. The base rules ask for 50 words, at most half of them repeated. ``extra`` columns are carried along.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     counts = let(F.regexp_extract_all(text, F.lit(WORD), 0), lambda words: _counts(text, words, lines))
     # As a generator the counts are taken once, however many later columns and filters use them.
     counted = documents.select(
-        "doc_id", row_key("text", stratum), F.col(stratum).alias("stratum"), F.inline(F.array(counts))
+        "doc_id", row_key("text", stratum), F.col(stratum).alias("stratum"), F.inline(F.array(counts)), *extra
     )
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     return counted.withColumns(
@@ -134,6 +136,12 @@ def certify_cutoffs(
     return best.select("trial.*").withColumns({name: rule.cutoff(F.col("tolerance")) for name, rule in RULES.items()})
 
 
+def _with_verdicts(signals: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    judged = join_null_safe(signals, staged(cutoffs.select("stratum", "tolerance")), ["stratum"], "left")
+    within = F.coalesce(F.col("severity") <= F.col("tolerance"), F.lit(True))
+    return judged.withColumn("kept", ~F.col("base_failed") & within)
+
+
 def _counts(text: Column, words: Column, lines: Column) -> Column:
     counts = {
         "n_words": F.size(words),

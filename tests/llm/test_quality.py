@@ -10,7 +10,7 @@ from tallyworks.llm import queries
 from tallyworks.llm.binomial import upper_bound
 from tallyworks.llm.quality import certify_cutoffs, judge_quality, keep_quality, quality_signals
 from tests.llm.samples import ODD_TEXTS, documents, prose
-from tests.support import frame, rows_of
+from tests.support import executed_plan, frame, rows_of
 
 COLUMNS = "doc_id long, text string, lang string"
 LABELS = "doc_id long, quality int"
@@ -74,7 +74,7 @@ def test_only_strata_with_enough_labels_reject_beyond_the_base_rules(spark):
     labels = frame(spark, LABELS, *((n, int(n < 100)) for n in range(2, 102)), (5, 0), (102, None), (None, 1))
     table = documents(spark, *rows, *odd, columns=COLUMNS)
     kept = keep_quality(table, labels)
-    assert kept.columns == table.columns
+    assert kept.columns == table.columns and "hashpartitioning" not in executed_plan(kept)
     assert Counter(rows_of(kept, "doc_id", "text", "lang")) == Counter([*rows[:100], rows[101], odd[2], rows[1]])
 
 
