@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyworks.llm.components import LINKS, connected_components
-from tallyworks.llm.corpus import identified_texts, row_key, staged, task_count
+from tallyworks.llm.corpus import identified_texts, narrowed, row_key, staged, task_count
 from tallyworks.llm.probminhash import signatures, weighted_shingles
 from tallyworks.llm.tasks import offsets_of, slices_by_size
 from tallyworks.llm.tiles import Similarity, screen_tiles, verify_tiles
@@ -49,8 +49,8 @@ def near_duplicate_classes(
 
     def links(tiles: DataFrame) -> DataFrame:
         signed = _by_tile(tiles.select(TILE_COLUMNS).join(distinct.select("doc_id", "row_key", "signature"), "doc_id"))
-        needed = signed.mapInArrow(partial(screen_tiles, similarity=similarity), signed.schema)
-        with_texts = _by_tile(needed.join(texts, ["doc_id", "row_key"]))
+        needed = staged(signed.mapInArrow(partial(screen_tiles, similarity=similarity), signed.schema))
+        with_texts = _by_tile(needed.join(narrowed(texts, needed), ["doc_id", "row_key"]))
         return with_texts.mapInArrow(partial(verify_tiles, similarity=similarity), LINKS)
 
     members = _bucket_members(distinct).withColumn("label", F.col("doc_id"))

@@ -78,8 +78,9 @@ def test_components_of_a_long_chain_and_a_large_star_over_many_tasks(spark):
     assert rows_of(found) == sorted((node, root) for node, root in roots.items() if node != root)
 
 
-@pytest.mark.parametrize("tile_documents", [500, 4])
-def test_classes_equal_a_comparison_of_all_pairs_however_crowded_the_buckets(spark, tile_documents):
+@pytest.mark.parametrize(("tile_documents", "broadcast_ids"), [(500, 10_000), (4, 0)])
+def test_classes_equal_a_comparison_of_all_pairs_however_crowded(spark, monkeypatch, tile_documents, broadcast_ids):
+    monkeypatch.setattr("tallyworks.llm.corpus.BROADCAST_IDS", broadcast_ids)
     original, boilerplate, chain = prose(1, 150), prose(2, 120), [prose(3, 150)]
     for step in range(12):
         chain.append(edited(chain[-1], 2, step))
@@ -112,4 +113,5 @@ def test_exactly_one_row_of_each_class_stays(spark):
 def test_the_job_equals_a_comparison_of_all_pairs_on_the_sample(spark, sample_dir, sample_documents):
     ids = [row["doc_id"] for row in sample_documents]
     classes = plain_classes([row["text"] for row in sample_documents])
-    assert rows_of(queries.near_duplicates(spark, sample_dir)) == [(ids[n], ids[root], n == root) for n, root in classes]
+    expected = [(ids[number], ids[root], number == root) for number, root in classes]
+    assert rows_of(queries.near_duplicates(spark, sample_dir)) == expected
