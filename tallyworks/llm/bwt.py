@@ -59,29 +59,32 @@ def merge_transforms(transforms: list[np.ndarray], limit: int) -> tuple[np.ndarr
     dealt from different blocks differ at that depth and open a new block; a block of one is settled.
     """
     transform = np.concatenate(transforms)
+    transform = transform.astype(np.min_scalar_type(transform.max()))
     bases = offsets_of(list(map(len, transforms)))
     shorter = np.concatenate([base + np.argsort(part, kind="stable") for base, part in zip(bases, transforms)])
     longer = _inverse(shorter)
 
     initials = transform[shorter]
-    interleave = np.argsort(initials, kind="stable")
-    slot_of, initials = _inverse(interleave).astype(np.int32), initials[interleave]
-    common = np.where((initials > 0) & (initials == np.roll(initials, 1)), limit, 0).astype(np.min_scalar_type(limit))
-    slots, block = np.arange(len(transform)), np.empty(len(transform), np.int32)
+    rows = np.argsort(initials, kind="stable")
+    initials = initials[rows]
+    opens = (initials == 0) | (initials != np.roll(initials, 1))
+    slots, interleave, common = np.arange(len(rows)), np.empty_like(rows), np.where(opens, 0, np.int16(limit))
 
+    # Only the unsettled part of the interleave is held: its slots, their rows, and which of them open a block.
     for depth in range(1, limit):
-        opens = common.take(slots) < limit
-        block[slots] = np.maximum.accumulate(slots * opens)
-        slots = slots.compress(~(opens & np.append(opens[1:], True)))
-        if not len(slots):
+        blocks, alone = opens.cumsum(dtype=np.int32), opens & np.append(opens[1:], True)
+        settled, unsettled = np.flatnonzero(alone), np.flatnonzero(~alone)
+        interleave[slots.take(settled)] = done = rows.take(settled)
+        # Rows that lead to a settled one are dealt first, as if they began a string, and dropped.
+        transform[shorter.take(done)] = 0
+        dealt = np.argsort(transform.take(rows), kind="stable")[len(done) :]
+        slots, opens, rows = slots.take(unsettled), opens.take(unsettled), longer.take(rows.take(dealt))
+        if not len(rows):
             break
-        sources = np.sort(slot_of.take(shorter.take(interleave.take(slots)))).astype(np.intp)
-        rows = interleave.take(sources)
-        dealt = np.argsort(transform.take(rows), kind="stable")
-        rows, blocks = longer.take(rows).take(dealt), block.take(sources).take(dealt)
-        interleave[slots], slot_of[rows] = rows, slots
-        parted = slots[1:].compress(blocks[1:] != blocks[:-1])
-        common[parted] = np.minimum(common.take(parted), depth)
+        origins = blocks.take(dealt)
+        parted = np.flatnonzero((origins[1:] != origins[:-1]) & ~opens[1:]) + 1
+        opens[parted], common[slots.take(parted)] = True, depth
+    interleave[slots] = rows
     return interleave, common
 
 
