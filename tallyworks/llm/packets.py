@@ -84,8 +84,8 @@ def _with_receiver(fields: Fields) -> Fields:
 def _pack(kind: str, records: np.ndarray, boxes: np.ndarray) -> pa.Table:
     order = np.argsort(boxes.astype(np.min_scalar_type(boxes.max(initial=0))), kind="stable")
     starts = run_starts(boxes[order])
-    compressor = zstandard.ZstdCompressor(level=1)
-    packets = [compressor.compress(_planes(records.take(rows))) for rows in np.split(order, starts)[1:]]
+    compressor = zstandard.ZstdCompressor()
+    packets = [_compressed(records.take(rows), compressor) for rows in np.split(order, starts)[1:]]
     columns = [boxes[order[starts]].astype(np.int32), pa.repeat(kind, len(starts)), pa.array(packets, pa.binary())]
     return pa.table(columns, ["box", "kind", "packet"])
 
@@ -102,10 +102,14 @@ def _unpack(kind: str, packets: pa.Table, layout: np.dtype) -> np.ndarray:
     return np.concatenate(parts).view(layout).ravel()
 
 
-def _planes(records: np.ndarray) -> bytes:
+def _compressed(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Each field is a block of its own, and so gets a code that fits its values."""
     matrix = records.view(np.uint8).reshape(len(records), -1)
-    fields = records.dtype.fields.values()
-    return b"".join(matrix[:, start : start + field.itemsize].tobytes(_byte_order(field)) for field, start in fields)
+    stream, blocks = compressor.compressobj(records.nbytes), []
+    for field, start in records.dtype.fields.values():
+        blocks.append(stream.compress(matrix[:, start : start + field.itemsize].tobytes(_byte_order(field))))
+        blocks.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join(blocks) + stream.flush()
 
 
 def _byte_order(field: np.dtype) -> str:
