@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +20,8 @@ from tallyworks.llm.corpus import staged
 from tallyworks.llm.tasks import run_starts
 
 KEY = ["url_key", "captured_at", "page_id", "file", "offset"]
+# A capture without a page id sorts as if it had the largest.
+NO_PAGE = 2**63 - 1
 CAPTURES_PER_PART = 200_000
 SAMPLES_PER_PART = 32
 CAPTURE = (
@@ -34,18 +37,19 @@ _URL = re.compile(
 
 
 def write_capture_index(records: DataFrame, folder: str, captures_per_part: int = CAPTURES_PER_PART) -> DataFrame:
-    """Merge the rows of ``warc.read_archives`` into the new table ``index``, and ``read_capture_index``.
+    """Merge rows of ``warc.read_archives`` or ``warc.read_crawl`` into the new table ``index``, and read that.
 
     Captures of one key at one time are ordered by page id and then by their place in the archives, so
-    repeated records all stay. No records give an empty index.
+    repeated records all stay; those without an id come last. No records give an empty index.
     """
     spark = records.sparkSession
     captures = records.select([field.split()[0] for field in CAPTURE.split(",")[1:]])
     runs = staged(captures.mapInArrow(lambda batches: map(_sorted_run, batches), CAPTURE))
     total = runs.count()
     parts = max(math.ceil(total / captures_per_part), spark.sparkContext.defaultParallelism)
+    keys = runs.select(KEY).withColumn("page_id", F.coalesce("page_id", F.lit(NO_PAGE)))
     # Collects a fixed number of keys for each task, as any sort in Spark does.
-    sample = sorted(map(tuple, runs.select(KEY).sample(min(SAMPLES_PER_PART * parts / (total + 1), 1.0), 0).collect()))
+    sample = sorted(map(tuple, keys.sample(min(SAMPLES_PER_PART * parts / (total + 1), 1.0), 0).collect()))
     dividers = spark.sparkContext.broadcast(sample[SAMPLES_PER_PART::SAMPLES_PER_PART])
 
     slices = runs.mapInArrow(
@@ -114,11 +118,15 @@ def loser_tree_merge[T](runs: Sequence[Iterable[T]]) -> Iterator[T]:
 
 def _sorted_run(captures: pa.RecordBatch) -> pa.RecordBatch:
     keyed = captures.add_column(0, "url_key", pa.array(map(url_key, captures["url"].to_pylist()), pa.string()))
-    return keyed.sort_by([(name, "ascending") for name in KEY])
+    return keyed.take(pc.sort_indices(_key_columns(keyed), [(name, "ascending") for name in KEY]))
+
+
+def _key_columns(captures: pa.RecordBatch) -> pa.RecordBatch:
+    return captures.select(KEY).set_column(KEY.index("page_id"), "page_id", captures["page_id"].fill_null(NO_PAGE))
 
 
 def _keys(captures: pa.RecordBatch) -> list[tuple]:
-    return list(zip(*(captures[name].to_numpy(zero_copy_only=False).tolist() for name in KEY)))
+    return list(zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in _key_columns(captures).columns)))
 
 
 def _slices(captures: pa.RecordBatch, dividers: list[tuple]) -> pa.RecordBatch:

@@ -16,7 +16,7 @@ from tallyworks.llm.quality import judge_quality
 from tallyworks.llm.repeats import remove_repeats
 from tallyworks.llm.token_files import read_token_files, write_token_files
 from tallyworks.llm.tokenizing import count_tokens, tokenizer_path
-from tallyworks.llm.warc import read_archives, write_archives
+from tallyworks.llm.warc import read_archives, read_crawl, write_archives
 from tallyworks.runtime import output_folder
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -101,6 +101,12 @@ def warc_capture_index(
     return index.select(*described, "url_key", "capture_no", "position")
 
 
+def crawl_index(spark: SparkSession, crawl_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Index the archives that any crawlers left below a folder, and list every capture in index order."""
+    captures = read_crawl(spark, crawl_dir, payloads=False)
+    return write_capture_index(captures, f"{output_folder(spark, output_dir)}/crawl")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's calibrated probability under the target mix, and whether it is drawn."""
     return calibrate_mix(read_input(spark, data_dir, "documents"))

@@ -1,11 +1,13 @@
 """Write web pages as WARC 1.1 archives (ISO 28500), each payload once, and read the archives back.
 
 A folder holds ``pages-*.warc.gz`` files, in which every record is a gzip member of its own, and the
-Parquet table ``manifest``, which lists them and is committed last.
+Parquet table ``manifest``, which lists them and is committed last. Other crawlers' archives, which have
+no manifest, are read by ``read_crawl``.
 """
 
 import base64
 import hashlib
+import re
 import string
 import uuid
 import zlib
@@ -31,6 +33,9 @@ BATCH_PAGES = 256
 READ_BYTES = 16 << 10
 GZIP = 31
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# The record types that stand for a fetch of a URL; the others describe the crawl or its requests.
+CAPTURE_TYPES = ("response", "resource", "revisit")
+DIGEST_NAMES = ("md5", "sha1", "sha256", "sha512")
 MANIFEST = "file string, n_records long, n_bytes long"
 RECORDS = (
     "page_id long, url string, captured_at string, record_type string, refers_to long, payload_bytes long,"
@@ -94,24 +99,22 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
     ``payload`` is null. Every digest is checked, so a damaged or cut-off archive is an error. Each
     archive is streamed by one task.
     """
-    uri, layout = Location(spark, folder).uri(), to_arrow_schema(StructType.fromDDL(RECORDS))
+    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
+    address = F.concat(F.lit(f"{Location(spark, folder).uri()}/"), "file")
+    return _read_files(files.select("file", address.alias("address")), payloads)
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for name in (name for batch in batches for name in batch["file"].to_pylist()):
-            with open_file(f"{uri}/{name}") as stream:
-                for offset, length, record in gzip_members(pa.BufferedInputStream(stream, BATCH_BYTES)):
-                    row = parse_record(record) | {"file": name, "offset": offset, "length": length}
-                    rows.append(row if payloads else row | {"payload": None})
-                    size += len(rows[-1]["payload"] or b"") + len(row["url"]) + 500
-                    if size >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, layout)
-                        rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, layout)
 
-    files = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("file")
-    records = files.repartition(max(files.count(), 1)).mapInArrow(read, RECORDS)
-    return records if payloads else records.drop("payload")
+def read_crawl(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """The rows of ``read_archives`` for all ``*.warc.gz`` files below a folder, whichever crawler wrote them.
+
+    Responses, resources and revisits of WARC 1.0 and 1.1 give rows, and ``file`` is the whole address.
+    ``page_id`` and ``refers_to`` are null unless this library wrote the record, as are a revisit's size
+    and digest unless it states them. Times are cut to the second. A payload is returned as it was sent,
+    with any chunks or compression. A file without a gzip member for each record is an error.
+    """
+    listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
+    address = F.col("_metadata.file_path")
+    return _read_files(listing.select(address.alias("file"), address.alias("address")), payloads)
 
 
 def format_record(page_id: int, url: str, date: str, payload: bytes, original: dict | None) -> bytes:
@@ -141,21 +144,30 @@ def format_record(page_id: int, url: str, date: str, payload: bytes, original: d
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 
 
-def parse_record(record: bytes) -> dict:
+def parse_record(record: bytes) -> dict | None:
+    """The row of a capture, or nothing for a record of another type."""
     fields, rest = _split_head(record)
-    block = rest[: int(fields["content-length"])]
-    http, payload = _split_head(block)
-    is_revisit, digest = fields["warc-type"] == "revisit", fields["warc-payload-digest"].removeprefix("sha1:")
-    if fields["warc-block-digest"] != f"sha1:{_digest(block)}" or not (is_revisit or digest == _digest(payload)):
+    size = int(fields["content-length"])
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError(f"The record {fields['warc-record-id']} does not fill exactly one gzip member")
+    if fields["warc-type"] not in CAPTURE_TYPES:
+        return None
+    block, is_revisit = rest[:size], fields["warc-type"] == "revisit"
+    http, payload = _split_head(block) if fields.get("content-type", "").startswith("application/http") else ({}, block)
+    # A payload sent in chunks may have been digested with or without them, so only its block is checked.
+    stated = fields.get("warc-payload-digest", "")
+    payload_holds = is_revisit or "transfer-encoding" in http or _matches(stated, payload)
+    if not (payload_holds and _matches(fields.get("warc-block-digest", ""), block)):
         raise ValueError(f"The record {fields['warc-record-id']} does not match its digest")
+    url = fields["warc-target-uri"]
     return {
-        "page_id": int(fields["page-id"]),
-        "url": fields["warc-target-uri"],
-        "captured_at": fields["warc-date"],
+        "page_id": _number(fields.get("page-id")),
+        "url": url.removeprefix("<").removesuffix(">") if record.startswith(b"WARC/1.0") else url,
+        "captured_at": re.sub(r"\.\d+", "", fields["warc-date"]),
         "record_type": fields["warc-type"],
-        "refers_to": int(fields["refers-to-page-id"]) if is_revisit else None,
-        "payload_bytes": int(http["content-length"]) if is_revisit else len(payload),
-        "payload_digest": digest,
+        "refers_to": _number(fields.get("refers-to-page-id")),
+        "payload_bytes": _number(http.get("content-length")) if is_revisit else len(payload),
+        "payload_digest": (stated.removeprefix("sha1:") or None) if is_revisit else _digest(payload),
         "payload": None if is_revisit else payload,
     }
 
@@ -183,10 +195,50 @@ def _revisits(rows: DataFrame) -> DataFrame:
     return staged(repeated.select("capture.page_id", "content", "original").distinct())
 
 
+def _read_files(files: DataFrame, payloads: bool) -> DataFrame:
+    """The captures of each ``file``, which one task streams from its ``address``."""
+    layout = to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for row in (row for batch in batches for entry in batch.to_pylist() for row in _captures(**entry)):
+            rows.append(row if payloads else row | {"payload": None})
+            size += len(rows[-1]["payload"] or b"") + len(row["url"]) + 500
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, layout)
+                rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, layout)
+
+    records = files.repartition(max(files.count(), 1)).mapInArrow(read, RECORDS)
+    return records if payloads else records.drop("payload")
+
+
+def _captures(file: str, address: str) -> Iterator[dict]:
+    with open_file(address) as stream:
+        for offset, length, record in gzip_members(pa.BufferedInputStream(stream, BATCH_BYTES)):
+            if row := parse_record(record):
+                yield row | {"file": file, "offset": offset, "length": length}
+
+
 def _split_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(b"\r\n\r\n")
-    lines = (line.partition(":") for line in head.decode().split("\r\n")[1:])
-    return {name.lower(): value.strip() for name, _, value in lines}, rest
+    """Header fields and what follows them. Servers may end lines with a bare line feed, and in any encoding."""
+    head, *rest = re.split(rb"\n\r?\n", message, maxsplit=1)
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in lines}, b"".join(rest)
+
+
+def _number(field: str | None) -> int | None:
+    number = int(field) if re.fullmatch("-?[0-9]{1,19}", field or "") else None
+    return number if number is not None and -(2**63) <= number < 2**63 else None
+
+
+def _matches(stated: str, content: bytes) -> bool:
+    """Whether content has a digest like ``sha1:VALUE``, in base 32 or 16. An absent or unknown kind passes."""
+    name, _, value = stated.partition(":")
+    if name.lower() not in DIGEST_NAMES:
+        return True
+    actual = hashlib.new(name.lower(), content).digest()
+    return value.upper().rstrip("=") in (base64.b32encode(actual).decode().rstrip("="), actual.hex().upper())
 
 
 def _digest(content: bytes) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm import queries
 from tallyworks.llm.capture_index import loser_tree_merge, url_key, write_capture_index
-from tallyworks.llm.warc import format_record, gzip_members, parse_record, read_archives, write_archives
+from tallyworks.llm.warc import format_record, gzip_members, parse_record, read_archives, read_crawl, write_archives
 from tests.llm.samples import documents, prose
 from tests.support import rows_of, unreliable
 
@@ -115,3 +115,56 @@ def test_the_job_accounts_for_every_sample_page(spark, sample_dir):
         role = ("response", None) if original == page["page_id"] else ("revisit", original)
         expected.append((page["page_id"], len(payload), digest(payload), *role))
     assert [row[:5] for row in rows_of(queries.warc_capture_index(spark, sample_dir))] == expected
+
+
+def foreign_record(kind: str, block: bytes, date: str = "2020-01-01T00:00:00Z", **more: str) -> bytes:
+    """A made-up record in the manner of other crawlers."""
+    fields = {"WARC-Type": kind, "WARC-Record-ID": "<urn:x>", "WARC-Date": date, "Content-Length": len(block)}
+    fields |= {"WARC-Target-URI": "<http://a.example/>", "Content-Type": "application/http; msgtype=response"}
+    fields |= {name.replace("_", "-"): value for name, value in more.items()}
+    head = "".join(f"{name}: {value}\r\n" for name, value in fields.items())
+    return b"WARC/1.0\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
+
+
+def test_captures_of_other_crawlers_are_read(spark, tmp_path):
+    chunks, stated = b"2\r\nhi\r\n0\r\n\r\n", {"WARC_Payload_Digest": f"sha1:{digest(b'hi')}"}
+    in_hex = f"sha256:{hashlib.sha256(b'hi').hexdigest()}"
+    records = [
+        foreign_record("warcinfo", b"software: none"),
+        foreign_record("request", b"GET / HTTP/1.1\r\n\r\n"),
+        foreign_record("response", b"HTTP/1.0 200 OK\nServer: \xe9\n\nhi", WARC_Payload_Digest=in_hex),
+        foreign_record("response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunks, **stated),
+        foreign_record("revisit", b"", "2020-01-01T00:00:00.25Z", **stated),
+        foreign_record("revisit", b"HTTP/1.1 304 Not Modified\r\nContent-Length: many\r\n\r\n"),
+        foreign_record("resource", b"a\n\nb", Content_Type="text/plain"),
+    ]
+    (tmp_path / "day 1").mkdir()
+    (tmp_path / "notes.txt").write_text("not an archive")
+    assert read_crawl(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "day 1" / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    captures = read_crawl(spark, str(tmp_path)).orderBy("offset").collect()
+    assert {row[:3] for row in captures} == {(None, "http://a.example/", "2020-01-01T00:00:00Z")}
+    assert [(row.record_type, row.payload_bytes, row.payload_digest, row.payload) for row in captures] == [
+        ("response", 2, digest(b"hi"), b"hi"),
+        ("response", len(chunks), digest(chunks), chunks),
+        ("revisit", None, digest(b"hi"), None),
+        ("revisit", None, None, None),
+        ("resource", 4, digest(b"a\n\nb"), b"a\n\nb"),
+    ]
+
+
+@pytest.mark.parametrize("member", [foreign_record("warcinfo", b"x") * 2, foreign_record("response", b"0123456")[:-6]])
+def test_a_member_must_hold_one_whole_record(member):
+    with pytest.raises(ValueError, match="exactly one gzip member"):
+        parse_record(member)
+
+
+def test_one_history_spans_the_archives_of_several_crawlers(spark, tmp_path):
+    crawls, days = tmp_path / "crawls", [f"2024-03-{9 + n % 3:02d}T02:30:00Z" for n in range(150)]
+    write_archives(documents(spark, (2**62 + 1, "https://www.a.example", "hi"), columns=PAGES), f"{crawls}/own", CRAWL)
+    for name in ("a.warc.gz", "b.warc.gz"):
+        (crawls / name).write_bytes(b"".join(gzip.compress(foreign_record("revisit", b"", day)) for day in days))
+    index = queries.crawl_index(spark, str(crawls)).orderBy("position").collect()
+    assert [(row.position, row.capture_no) for row in index] == [(n, n + 1) for n in range(301)]
+    assert index.pop(100).page_id == 2**62 + 1
+    assert index == sorted(index, key=lambda row: (row.captured_at, row.file, row.offset))
