@@ -3,7 +3,8 @@
 Texts with the same shingles are first reduced to one. The others meet in a bucket for each band of their
 signature, where ``tiles`` compares them. A bucket too large for one tile is never capped. Its members
 first meet its smallest document, which joins a group of copies in linear time; those that then remain
-outside the bucket's largest class meet all its members, in blocks.
+outside the bucket's largest class meet all its members, in blocks. Where those outsiders are many,
+``boilerplate`` first rules out the ones that share too little with other classes.
 """
 
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tallyworks.llm.boilerplate import shared_weights, thinned
 from tallyworks.llm.components import LINKS, connected_components
 from tallyworks.llm.corpus import identified_texts, narrowed, row_key, staged, task_count
 from tallyworks.llm.probminhash import signatures, weighted_shingles
@@ -28,7 +30,7 @@ SHINGLES_PER_DOCUMENT = 2000
 SKETCH_BYTES = 1 << 18
 SKETCH = "doc_id long, row_key long, content binary, load double, signature array<long>"
 BUCKET = ["band", "key"]
-TILE_COLUMNS = ["tile", "band", "doc_id", "label", "probe", "target"]
+TILE_COLUMNS = ["tile", "turn", "doc_id", "label", "probe", "target"]
 
 
 def near_duplicate_classes(
@@ -46,26 +48,7 @@ def near_duplicate_classes(
     sketched = texts.mapInArrow(partial(_sketch, similarity=similarity), SKETCH)
     sketches = staged(_first_of(sketched, "doc_id", "row_key"))
     distinct = staged(_first_of(sketches.dropna(subset=["content"]), "content", "doc_id"))
-
-    def links(tiles: DataFrame) -> DataFrame:
-        signed = _by_tile(tiles.select(TILE_COLUMNS).join(distinct.select("doc_id", "row_key", "signature"), "doc_id"))
-        needed = staged(signed.mapInArrow(partial(screen_tiles, similarity=similarity), signed.schema))
-        with_texts = _by_tile(needed.join(narrowed(texts, needed), ["doc_id", "row_key"]))
-        return with_texts.mapInArrow(partial(verify_tiles, similarity=similarity), LINKS)
-
-    members = _bucket_members(distinct).withColumn("label", F.col("doc_id"))
-    is_crowded = F.col("bucket_load") > tile_documents
-    crowded = members.where(is_crowded)
-    everyone = {"tile": F.xxhash64(*BUCKET), "probe": F.lit(True), "target": F.lit(True)}
-    whole = members.where(~is_crowded).withColumns(everyone).select(TILE_COLUMNS)
-    if crowded.isEmpty():
-        roots = connected_components(links(whole))
-    else:
-        roots = connected_components(links(whole.union(_in_blocks(_around_pivots(crowded), tile_documents))))
-        missed = staged(links(_in_blocks(_with_outsiders(crowded, roots), tile_documents)))
-        if not missed.isEmpty():
-            roots = connected_components(roots.union(missed))
-
+    roots = _linked(distinct, texts, similarity, tile_documents)
     classes = distinct.join(roots, F.col("doc_id") == F.col("node"), "left")
     lookup = staged(classes.select("content", F.coalesce("root", "doc_id").alias("class_id")))
     return sketches.join(lookup, "content", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
@@ -79,6 +62,45 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return rows.join(firsts, "doc_id", "semi").withColumn("copy", copy).where("copy = 1").select("row.*")
 
 
+def _linked(distinct: DataFrame, texts: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
+    """The ``connected_components`` of the verified links between the ``distinct`` sketches."""
+    members = _bucket_members(distinct).withColumn("label", F.col("doc_id"))
+    is_crowded = F.col("bucket_load") > tile_documents
+    crowded = members.where(is_crowded)
+    crowded_bands = crowded.groupBy("doc_id").agg(F.collect_list("band").alias("crowded_bands"))
+    described = distinct.select("doc_id", "row_key", "signature").join(crowded_bands, "doc_id", "left")
+
+    def with_texts(rows: DataFrame) -> DataFrame:
+        rows = staged(rows)
+        return rows.join(narrowed(texts, rows), ["doc_id", "row_key"])
+
+    def links(tiles: DataFrame) -> DataFrame:
+        signed = _by_tile(tiles.join(described, "doc_id"))
+        needed = signed.mapInArrow(partial(screen_tiles, similarity=similarity), signed.schema)
+        return _by_tile(with_texts(needed)).mapInArrow(partial(verify_tiles, similarity=similarity), LINKS)
+
+    def worth_comparing(labelled: DataFrame) -> DataFrame:
+        is_mixed = F.col("outside_load") > tile_documents
+        mixed = labelled.where(is_mixed)
+        if mixed.isEmpty():
+            return labelled
+        involved = mixed.select("doc_id", "label").distinct().join(distinct.select("doc_id", "row_key"), "doc_id")
+        weights = shared_weights(with_texts(involved), similarity.shingle_words)
+        return labelled.where(~is_mixed).union(thinned(mixed, BUCKET, weights, similarity.threshold))
+
+    def in_blocks(rows: DataFrame) -> DataFrame:
+        tiles = _in_blocks(rows, tile_documents)
+        return tiles.withColumn("turn", F.col("band") + similarity.bands).select(TILE_COLUMNS)
+
+    everyone = {"tile": F.xxhash64(*BUCKET), "turn": F.col("band"), "probe": F.lit(True), "target": F.lit(True)}
+    whole = members.where(~is_crowded).withColumns(everyone).select(TILE_COLUMNS)
+    if crowded.isEmpty():
+        return connected_components(links(whole))
+    roots = connected_components(links(whole.union(in_blocks(_around_pivots(crowded)))))
+    missed = staged(links(in_blocks(worth_comparing(_with_outsiders(crowded, roots)))))
+    return roots if missed.isEmpty() else connected_components(roots.union(missed))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     registers = similarity.bands * similarity.band_registers
     for batch in batches:
@@ -125,9 +147,12 @@ def _with_outsiders(crowded: DataFrame, roots: DataFrame) -> DataFrame:
     """Label members by their class so far. The probes are those outside their bucket's largest class."""
     rooted = crowded.join(roots, F.col("doc_id") == F.col("node"), "left")
     labelled = staged(rooted.select(*BUCKET, "doc_id", "load", F.coalesce("root", "doc_id").alias("label")))
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    leading = staged(labelled.groupBy(*BUCKET, "label").count().groupBy(BUCKET).agg(largest))
-    return labelled.join(leading, BUCKET).withColumn("probe", F.col("label") != F.col("largest"))
+    classes = labelled.groupBy(*BUCKET, "label").agg(F.sum("load").alias("load"))
+    leading = classes.groupBy(BUCKET).agg(
+        F.max_by("label", F.struct("load", "label")).alias("largest"),
+        (F.sum("load") - F.max("load")).alias("outside_load"),
+    )
+    return labelled.join(staged(leading), BUCKET).withColumn("probe", F.col("label") != F.col("largest"))
 
 
 def _in_blocks(members: DataFrame, tile_documents: int) -> DataFrame:
@@ -145,7 +170,7 @@ def _in_blocks(members: DataFrame, tile_documents: int) -> DataFrame:
     met = sides.withColumn("other", F.explode(F.sequence(F.lit(0), other_count - 1)))
     own = F.pmod(F.xxhash64("doc_id"), own_count)
     place = F.when(probe, F.array(own, "other")).otherwise(F.array("other", own))
-    return met.withColumns({"tile": F.xxhash64(*BUCKET, place), "target": ~probe}).select(TILE_COLUMNS)
+    return met.withColumns({"tile": F.xxhash64(*BUCKET, place), "target": ~probe})
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:

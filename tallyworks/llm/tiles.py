@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallyworks.llm.probminhash import TAG_BITS, Bag, probability_jaccard, similarity_ceilings, weighted_shingles
 from tallyworks.llm.tasks import run_starts
@@ -81,16 +82,19 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _candidates(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Per tile, its pairs worth verifying. A pair that shares several bands belongs to the first of them."""
+    """Per tile, its pairs worth verifying. A pair that shares several bands belongs to that with the first turn."""
     keys = rows["signature"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     tags, fewest = similarity.tags(keys), similarity.fewest_agreements()
-    labels, bands, is_probe, is_target = (rows[name].to_numpy() for name in ("label", "band", "probe", "target"))
+    labels, is_probe, is_target = (rows[name].to_numpy() for name in ("label", "probe", "target"))
+    is_earlier = _turns(rows["crowded_bands"].combine_chunks(), similarity.bands) < rows["turn"].to_numpy()[:, None]
+    # Keys are never negative, so in the other bands each row equals no other.
+    earlier_keys = np.where(is_earlier, keys, -1 - np.arange(len(rows))[:, None])
     for start, stop in pairwise([*run_starts(rows["tile"].to_numpy()).tolist(), len(rows)]):
         tile = slice(start, stop)
         meets = is_probe[tile, None] & is_target[tile]
         open_pairs = meets & np.where(meets.T, labels[tile, None] < labels[tile], labels[tile, None] != labels[tile])
         probes, targets = np.nonzero(open_pairs)
-        earlier, own_tags = keys[tile, : bands[tile].min()], tags[tile]
+        earlier, own_tags = earlier_keys[tile].compress(is_earlier[tile].any(axis=0), axis=1), tags[tile]
         likely = np.zeros(len(probes), bool)
         for first in range(0, len(probes), PAIRS_PER_STEP):
             left, right = probes[first : first + PAIRS_PER_STEP], targets[first : first + PAIRS_PER_STEP]
@@ -100,6 +104,13 @@ def _candidates(rows: pa.Table, similarity: Similarity) -> Iterator[tuple[slice,
             yield tile, probes[likely], targets[likely]
 
 
+def _turns(crowded_bands: pa.Array, bands: int) -> np.ndarray:
+    """The order of each row's bands. Those in which its bucket is crowded, and pairs are dear, come last."""
+    turns = np.tile(np.arange(bands), (len(crowded_bands), 1))
+    turns[pc.list_parent_indices(crowded_bands).to_numpy(), crowded_bands.flatten().to_numpy()] += bands
+    return turns
+
+
 def _spanning_links(
     bags: list[Bag], labels: np.ndarray, probes: np.ndarray, targets: np.ndarray, threshold: float
 ) -> Iterator[list[int]]:
