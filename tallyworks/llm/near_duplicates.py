@@ -27,6 +27,8 @@ from tallyworks.llm.tiles import Similarity, screen_tiles, verify_tiles
 # Each side of a tile holds about this many documents, or as many times 2,000 shingles if they are long.
 TILE_DOCUMENTS = 500
 SHINGLES_PER_DOCUMENT = 2000
+# A block of targets need only be large enough to outweigh its own copy of the probes.
+TARGETS_PER_PROBE = 32
 SKETCH_BYTES = 1 << 18
 SKETCH = "doc_id long, row_key long, content binary, load double, signature array<long>"
 BUCKET = ["band", "key"]
@@ -158,9 +160,10 @@ def _with_outsiders(crowded: DataFrame, roots: DataFrame) -> DataFrame:
 def _in_blocks(members: DataFrame, tile_documents: int) -> DataFrame:
     """Tiles in which each block of a bucket's probes meets each block of all its members."""
     members = staged(members)
+    probe_load = F.sum(F.when(F.col("probe"), F.col("load")))
     blocks = members.groupBy(BUCKET).agg(
-        F.ceil(F.sum(F.when(F.col("probe"), F.col("load"))) / tile_documents).alias("probe_blocks"),
-        F.ceil(F.sum("load") / tile_documents).alias("target_blocks"),
+        F.ceil(probe_load / tile_documents).alias("probe_blocks"),
+        F.ceil(F.sum("load") / F.least(F.lit(tile_documents), TARGETS_PER_PROBE * probe_load)).alias("target_blocks"),
     )
     sides = members.join(staged(blocks.dropna()), BUCKET).withColumn(
         "probe", F.explode(F.array_distinct(F.array(F.lit(False), "probe")))
