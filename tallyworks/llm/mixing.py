@@ -24,8 +24,6 @@ Target = Mapping[str | None, float] | float
 
 TARGETS: Mapping[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 KEEP_SHARE = 0.6
-# The sample is made smaller if it would need more than this share of any category's tokens.
-LARGEST_TAKE = 0.9
 # Under targets that cannot be met, the weight of a full cell would otherwise grow without end.
 LARGEST_WEIGHT = 1e6
 TOLERANCE = 1e-4
@@ -86,9 +84,10 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], keep_share: float = KE
     """Give cells of ``tokens`` the ``probability`` under which every expected marginal meets its target.
 
     Cells without tokens or without weight are left out, and the targets of the remaining categories are
-    scaled to add up to 1. The sample aims at ``keep_share`` of their tokens, or less if a category would
-    run out. A probability stops at 1, and the category's other cells make up for it. Targets that
-    contradict each other are met as far as the last of them allows, with a warning.
+    scaled to add up to 1. The sample aims at ``keep_share`` of their tokens. A category that holds less
+    than its target is taken whole, with a warning, and the others share its shortfall by their targets.
+    A probability stops at 1, and the category's other cells make up for it. Targets that contradict
+    each other are met as far as the last of them allows, with a warning.
     """
     if not 0 < keep_share <= 1:
         raise ValueError("keep_share must be above 0 and at most 1")
@@ -142,15 +141,38 @@ def _with_goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: flo
     for name, target in targets.items():
         cells = _with_sums(cells, name, few, **{f"held_{name}": F.col("tokens")})
         wanted[name] = _listed_weight(name, target) if isinstance(target, Mapping) else F.pow(held[name], float(target))
-    totals = cells.agg(
-        F.sum("tokens").alias("tokens"),
-        *(F.sum(wanted[name] * F.col("tokens") / held[name]).alias(f"wanted_{name}") for name in targets),
-        *(F.min(held[name] / wanted[name]).alias(f"scarcest_{name}") for name in targets),
-    )
-    total = totals.fillna(1).first()
-    possible = min(total[f"scarcest_{name}"] * total[f"wanted_{name}"] for name in targets)
-    budget = min(keep_share * total["tokens"], LARGEST_TAKE * possible)
-    return cells.withColumns({f"goal_{name}": wanted[name] * (budget / total[f"wanted_{name}"]) for name in targets})
+    cells = materialize(cells)
+    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+    return cells.withColumns({f"goal_{name}": _goal(cells, name, held[name], wanted[name], budget) for name in targets})
+
+
+def _goal(cells: DataFrame, name: str, held: Column, wanted: Column, budget: float) -> Column:
+    """Share the budget among one dimension's categories by ``wanted``, giving none more than it holds.
+
+    The tokens per unit of ``wanted`` rise with every category that runs out, until no further one does.
+    """
+    rate, known_full, part = 0.0, None, F.col("tokens") / held
+    while True:
+        full = held < wanted * rate
+        total = cells.agg(
+            F.count_if(full).alias("full_cells"),
+            F.sum(F.when(full, F.col("tokens")).otherwise(0)).alias("taken"),
+            F.sum(F.when(~full, wanted * part)).alias("wanted"),
+            F.sum(F.when(full, part)).alias("categories"),
+            F.sum(F.when(full, (wanted * rate - held) * part)).alias("shortfall"),
+            F.max_by(name, wanted * rate - held).alias("shortest"),
+        ).first()
+        if total.full_cells and not known_full and round(total.shortfall):
+            logger.warning(
+                "Categories of %s that hold less than their target are taken whole: %d, short by %d tokens, %r most",
+                name,
+                round(total.categories),
+                round(total.shortfall),
+                total.shortest,
+            )
+        if total.full_cells == known_full or not total.wanted:
+            return F.least(held, wanted * rate)
+        rate, known_full = max(rate, (budget - total.taken) / total.wanted), total.full_cells
 
 
 def _listed_weight(name: str, weights: Mapping[str | None, float]) -> Column:

@@ -27,12 +27,37 @@ def test_raking_equals_a_plain_fit(spark, monkeypatch, cells_per_task):
     assert [row[-1] for row in rows_of(rake(cells, WEIGHTS, 0.1))] == pytest.approx((fitted / tokens).ravel(), rel=1e-3)
 
 
-def test_a_scarce_category_shrinks_the_sample_and_full_cells_are_made_up_for(spark):
+@pytest.mark.parametrize(
+    ("keep_share", "by_source", "by_lang"),
+    [(0.6, [5600, 400], [5300, 700]), (0.072, [360, 360], [360, 360]), (1, [9600, 400], [9300, 700])],
+)
+def test_scarce_categories_and_full_cells_are_made_up_for(spark, keep_share, by_source, by_lang):
     cells = frame(spark, CELLS, ("0", "0", "0", 9000), ("0", "1", "0", 600), ("1", "0", "0", 300), ("1", "1", "0", 100))
-    raked = rake(cells, {"source": 0, "lang": 0}).toPandas().eval("drawn = tokens * probability")
+    raked = rake(cells, {"source": 0, "lang": 0}, keep_share).toPandas().eval("drawn = tokens * probability")
     assert raked.probability.max() == 1
-    for name in ("source", "lang"):
-        assert raked.groupby(name).drawn.sum().tolist() == pytest.approx([360, 360], rel=1e-3)
+    for name, expected in {"source": by_source, "lang": by_lang}.items():
+        assert raked.groupby(name).drawn.sum().tolist() == pytest.approx(expected, rel=1e-3)
+
+
+@pytest.mark.parametrize("cells_per_task", [100, 1])
+def test_a_shortfall_is_reported_and_shared_by_those_that_have_more(spark, monkeypatch, caplog, cells_per_task):
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    cells = frame(spark, "source string, tokens long", ("a", 100), ("b", 1100), ("c", 4000), ("d", 4800))
+    with caplog.at_level(logging.WARNING):
+        raked = rake(cells, {"source": {"a": 1, "b": 1, "c": 2, "d": 1}}, 0.5)
+    assert [tokens * share for _, tokens, share in rows_of(raked)] == pytest.approx([100, 1100, 7600 / 3, 3800 / 3])
+    assert "taken whole: 1, short by 900 tokens, 'a' most" in caplog.text and "cannot meet" not in caplog.text
+
+
+@pytest.mark.parametrize("scale", [1, 1000])
+@pytest.mark.parametrize("stray", [(None, "l0"), ("s0", None), ("new", "new")])
+def test_one_stray_document_leaves_the_kept_share_unchanged(spark, stray, scale):
+    rows = [(n, "text", f"s{n % 20}", f"l{n % 3}", 1000 * scale) for n in range(4000)]
+    table = frame(spark, f"{COLUMNS}, size long", *rows, (-1, "text", *stray, 60))
+    mixed = calibrate_mix(table, tokens=F.col("size")).toPandas().set_index("doc_id")
+    assert mixed.probability[-1] == pytest.approx(1, abs=1e-3)
+    assert np.average(mixed.probability, weights=mixed.n_tokens) == pytest.approx(mixing.KEEP_SHARE, rel=1e-3)
+    assert np.average(mixed.sampled, weights=mixed.n_tokens) == pytest.approx(mixing.KEEP_SHARE, abs=0.025)
 
 
 def test_contradicting_targets_give_a_warning(spark, caplog):
