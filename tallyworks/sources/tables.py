@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.prepare import quoted
-from tallyworks.sources.files import Location
+from tallyworks.sources.footers import missing_columns
 from tallyworks.sources.schemas import SCHEMAS
 
 
@@ -20,17 +20,10 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. A declared column that its files lack is an error, where Spark alone would read nulls.
-
-    Of several files the first and the last by name are checked, which are usually the oldest and the newest.
-    """
-    path = input_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    files = sorted(rows.inputFiles())
-    for file in {*files[:1], *files[-1:]}:
-        stored = {column.lower() for column in Location.of_uri(spark, file).parquet_columns()}
-        if missing := [column for column in rows.columns if column not in stored and f"/{column}=" not in file]:
-            raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
+    """An input table. A declared column that any of its files lacks is an error, where Spark would read nulls."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
+    if missing := missing_columns(spark, rows.inputFiles(), rows.columns):
+        raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
     return rows
 
 

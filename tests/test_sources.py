@@ -31,6 +31,27 @@ def test_a_declared_column_may_be_a_partition_but_not_missing(spark, tmp_path):
         read_table(spark, str(tmp_path), "wb_ad_ids")
 
 
+@pytest.mark.parametrize(("count", "mounted"), [(3, False), (40, True), (600, False)])
+def test_a_column_missing_from_a_middle_file_raises(spark, tmp_path, monkeypatch, count, mounted):
+    campaigns = table_of("wb_ad_ids", [{"external_id": 1, "organization_id": 12}])
+    data_dir = str(tmp_path / "дни 100%")
+    folder = tmp_path / "дни 100%" / "wb_ad_ids.parquet" / "organization_id=12"
+    folder.mkdir(parents=True)
+    stored = campaigns.drop_columns("organization_id")
+    for number in range(count):
+        pq.write_table(stored, folder / f"{number:03}.parquet")
+    if mounted:
+        mount = f"mount{uuid.uuid4().hex}"
+        spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./data", tmp_path.as_uri())
+        data_dir = f"viewfs://{mount}/data/дни 100%"
+    elif count > 100:
+        monkeypatch.delattr("tallyworks.sources.files.Location.parquet_columns")
+    assert len(read_table(spark, data_dir, "wb_ad_ids").inputFiles()) == count
+    pq.write_table(stored.rename_columns(["other"]), folder / f"{count - 2:03}.parquet")
+    with pytest.raises(ValueError, match="wb_ad_ids lacks the columns external_id$"):
+        read_table(spark, data_dir, "wb_ad_ids")
+
+
 @pytest.mark.parametrize(("last_note", "is_split"), [('say "hi", twice', True), ("two\nlines", False)])
 def test_one_csv_file_is_split_among_tasks_unless_its_text_has_line_breaks(spark, tmp_path, last_note, is_split):
     session, path = spark.newSession(), tmp_path / "export.csv"
