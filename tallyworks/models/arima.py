@@ -5,8 +5,8 @@ same observations. Both polynomials are searched through their partial autocorre
 every fit stationary and invertible (Monahan, 1984).
 """
 
+from collections.abc import Sequence
 from functools import partial
-from itertools import product
 
 import numpy as np
 from pyspark.sql import Column
@@ -23,7 +23,6 @@ from tallyworks.models.fitting import (
     side_by_side,
     sum_of_squares,
 )
-from tallyworks.models.unit_root import differences_needed
 
 # These keep the roots apart and clear of the unit circle, onto which a lone spike would push them.
 LARGEST_PARTIAL = 0.999
@@ -32,6 +31,8 @@ LARGEST_INVERSE_ROOT = 0.999
 LARGEST_MEAN_SHIFT = 1.99
 # Keeps the intermediate products of thousands of trials in the processor's cache.
 DAYS_PER_BLOCK = 16
+# An order starts from the fits with so many autoregressive and moving-average lags fewer.
+FEWER_LAGS = ((1, 0), (0, 1), (1, 1), (2, 2))
 FIT = (
     "fitted_mean double, sigma2 double, ar_coefficients array<double>, ma_coefficients array<double>,"
     " log_likelihood double, residuals array<double>, forecast array<double>"
@@ -47,15 +48,16 @@ def arima(history: Column, steps: Column, order: tuple[int, int, int]) -> Column
     return series_function(_arima, f"{FIT}, mean_bounded boolean", order=order)(history, steps)
 
 
-def arima_search(history: Column, steps: Column, max_p: int, max_q: int, stationary_below: float) -> Column:
-    """The likelihood of all ``orders`` up to the given ones, and the ``p``, ``d``, ``q`` and fit of the lowest AIC.
+def arima_from_smaller(
+    history: Column, steps: Column, order: Sequence[Column], smaller: Sequence[Column], max_p: int, max_q: int
+) -> Column:
+    """The fit of each row's own (p, d, q), and its ``parameters`` with room for ``max_p`` and ``max_q`` lags.
 
-    The unit-root test chooses d. No order is worse than one inside it, and of equal ones the smaller wins.
+    ``smaller`` holds the parameters of the orders with ``FEWER_LAGS``, or null. The fit is no worse than those.
     """
-    schema = f"orders array<struct<p: int, q: int, log_likelihood: double>>, p int, d int, q int, {FIT}"
-    options = {"max_p": max_p, "max_q": max_q, "stationary_below": stationary_below}
-    # Each series is copied for some fifty descents at once.
-    return series_function(_search, schema, CHUNK_CELLS // 6, **options)(history, steps)
+    # A row is copied for each of its starts, some ten on average.
+    fit = series_function(_from_smaller, f"{FIT}, parameters array<double>", CHUNK_CELLS // 2, max_p=max_p, max_q=max_q)
+    return fit(history, steps, *order, *smaller)
 
 
 def _polynomial(partials: np.ndarray) -> np.ndarray:
@@ -163,40 +165,30 @@ def _forecast(
     return forecast
 
 
-def _search(histories: np.ndarray, steps: np.ndarray, max_p: int, max_q: int, stationary_below: float) -> list[dict]:
-    differences = np.array([differences_needed(values, stationary_below) for values in histories])
-    panel, lengths, _, scales = _standardised(histories, differences)
-    fits, losses = _fit_orders(panel, differences, max_p, max_q)
-    orders = list(fits)
-    likelihoods = log_likelihood(np.array(list(losses.values())) * scales**2 / lengths, lengths).T
-    winners = np.nanargmax(likelihoods - np.sum(orders, axis=1), axis=1)
-    chosen = [(orders[winner][0], d, orders[winner][1]) for winner, d in zip(winners, differences)]
-    parameters = np.transpose([fits[p, q][:, row] for row, (p, _, q) in enumerate(chosen)])
-
-    results = _described(histories, steps, chosen, parameters, max_p)
-    for result, (p, d, q), row, winner in zip(results, chosen, likelihoods, winners):
-        result |= {"p": p, "d": d, "q": q, "log_likelihood": row[winner]}
-        scores = np.where(np.isfinite(row), row, None)
-        result["orders"] = [{"p": p, "q": q, "log_likelihood": score} for (p, q), score in zip(orders, scores)]
-    return results
-
-
-def _fit_orders(panel: Panel, differences: np.ndarray, max_p: int, max_q: int) -> tuple[dict, dict]:
-    """The parameters and the loss of every order. All descents for one number of lags run together."""
-    count = len(differences)
-    fits, losses = {(0, 0): np.zeros((1 + max_p + max_q, count))}, {(0, 0): (panel.values**2).sum(axis=0)}
-    for lags in range(1, max_p + max_q + 1):
-        starts, bounds = {}, []
-        for p, q in (order for order in product(range(max_p + 1), range(max_q + 1)) if sum(order) == lags):
-            nested = [fits[inner][:, None] for inner in ((p - 1, q), (p, q - 1)) if inner in fits]
-            smaller = [fits[p - fewer, q - fewer] for fewer in (1, 2) if fewer <= min(p, q)]
-            undifferenced = [with_unit_root(fits[0, 0], max_p)] if q else []
-            starts[p, q] = np.hstack([*nested, *undifferenced, *_paired_starts(smaller, panel, max_p)])
-            bounds += [_bounds(differences, [*(np.arange(max_p) < p), *(np.arange(max_q) < q)])] * starts[p, q].shape[1]
-        copies = panel.take(np.tile(np.arange(count), len(bounds)))
-        flat = np.hstack(list(starts.values())).reshape(1 + max_p + max_q, 1, -1)
-        reached = descend(partial(_errors, p=max_p), copies, flat, np.dstack(bounds))
-        edges = np.cumsum([trials.shape[1] * count for trials in starts.values()])
-        for order, own in zip(starts, np.split(np.arange(edges[-1]), edges)):
-            fits[order], losses[order] = reached.best_of(own.reshape(-1, count))
-    return fits, losses
+def _from_smaller(histories: np.ndarray, steps: np.ndarray, *columns: np.ndarray, max_p: int, max_q: int) -> list[dict]:
+    """The descents of all rows run together. White noise needs none, as the series are centred."""
+    orders, size = np.transpose(columns[:3]), 1 + max_p + max_q
+    smaller = np.array([[[np.nan] * size if fit is None else fit for fit in fits] for fits in columns[3:]], float)
+    panel, *_ = _standardised(histories, orders[:, 1])
+    parameters, starts, bounds, owners = np.zeros((size, len(orders))), [], [], []
+    for p, q in {(p, q) for p, _, q in orders.tolist() if p or q}:
+        rows = np.flatnonzero((orders[:, 0] == p) & (orders[:, 2] == q))
+        trials = _starts_from(smaller[:, rows].transpose(0, 2, 1), panel.take(rows), p, q, max_p)
+        starts.append(trials.reshape(size, 1, -1))
+        bounds += [_bounds(orders[rows, 1], [*(np.arange(max_p) < p), *(np.arange(max_q) < q)])] * trials.shape[1]
+        owners.append(np.tile(rows, (trials.shape[1], 1)))
+    if starts:
+        copies, first = panel.take(np.concatenate(owners, axis=None)), 0
+        reached = descend(partial(_errors, p=max_p), copies, np.dstack(starts), np.dstack(bounds))
+        for own in owners:
+            parameters[:, own[0]], _ = reached.best_of(first + np.arange(own.size).reshape(own.shape))
+            first += own.size
+    fits = _described(histories, steps, orders.tolist(), parameters, max_p)
+    return [fit | {"parameters": own} for fit, own in zip(fits, parameters.T)]
+
+
+def _starts_from(smaller: np.ndarray, panel: Panel, p: int, q: int, max_p: int) -> np.ndarray:
+    """The starts of one order, from the fits with ``FEWER_LAGS``."""
+    nested = [fit[:, None] for fit, lags in zip(smaller, (p, q)) if lags]
+    undifferenced = [with_unit_root(np.zeros(smaller[0].shape), max_p)] if q else []
+    return np.hstack([*nested, *undifferenced, *_paired_starts(list(smaller[2:][: min(p, q)]), panel, max_p)])

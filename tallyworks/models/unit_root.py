@@ -22,12 +22,6 @@ def dickey_fuller(values: Column) -> Column:
     return series_function(_test_all, "used_lag int, n_obs bigint, statistic double")(values)
 
 
-def differences_needed(values: np.ndarray, stationary_below: float) -> int:
-    """How often a series must be differenced for the test to find it stationary, at most twice."""
-    tests = (_test(np.diff(values.astype(float), d)) for d in (0, 1))
-    return next((d for d, test in enumerate(tests) if test and test[2] < stationary_below), 2)
-
-
 def _test_all(histories: np.ndarray) -> dict:
     used_lag, n_obs, statistic = zip(*(_test(values.astype(float)) or (None, None, np.nan) for values in histories))
     return {"used_lag": pd.array(used_lag, "Int32"), "n_obs": pd.array(n_obs, "Int64"), "statistic": statistic}

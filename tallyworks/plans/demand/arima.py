@@ -1,13 +1,17 @@
 """ARIMA for every series: fits of a given order, their forecasts and diagnostics, and an order search."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean
-from tallyworks.models.arima import arima, arima_search
+from tallyworks.functions.arrays import array_mean, changes
+from tallyworks.models.arima import FEWER_LAGS, arima, arima_from_smaller
+from tallyworks.models.unit_root import dickey_fuller
 from tallyworks.plans.demand.diagnostics import information_criteria, with_residual_checks
 from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
 from tallyworks.plans.demand.settings import ARIMA_ORDER, LARGEST_SEARCHED_ORDER, STATIONARY_BELOW
+from tallyworks.runtime import materialize, spread
 from tallyworks.sources.tables import write_table
 
 Order = tuple[int, int, int]
@@ -55,11 +59,19 @@ def select_arima(
 ) -> DataFrame:
     """``fit_arima`` with each series' order of lowest AIC, and the likelihoods of all ``orders`` that were tried.
 
-    A series is differenced until the unit-root test finds it stationary, at most twice.
+    A series is differenced until the unit-root test finds it stationary, at most twice. No order is worse
+    than one inside it, and of equal ones the smaller wins.
     """
-    rows = histories.split_by_fraction().varying().rows
-    fitted = rows.withColumn("fit", arima_search(F.col("train"), F.size("test"), max_p, max_q, STATIONARY_BELOW))
-    return fitted.select(*histories.keys, "n_train", "origin", "fit.*", "test").dropna(subset="log_likelihood")
+    keys, fits = histories.keys, _fit_orders(histories, max_p, max_q)
+    scored = _with_criteria(fits.select(*keys, "p", "q", "series.*", "fit", "fit.log_likelihood"))
+    fit = F.col("fit").dropFields("parameters").alias("fit")
+    rank = F.when(F.col("aic").isNotNull(), F.struct("aic", F.col("p") + F.col("q"), "p"))
+    chosen = scored.groupBy(*keys).agg(
+        F.min_by(F.struct("n_train", "origin", "p", "d", "q", fit, "test"), rank).alias("best"),
+        F.sort_array(F.collect_list(F.struct("p", "q", "log_likelihood"))).alias("orders"),
+    )
+    found = chosen.dropna(subset="best").select(*keys, "orders", "best.*")
+    return found.select(*keys, "n_train", "origin", "orders", "p", "d", "q", "fit.*", "test")
 
 
 def search_orders(
@@ -90,6 +102,47 @@ def selected_summary(histories: Histories) -> DataFrame:
     )
 
 
+def _fit_orders(histories: Histories, max_p: int, max_q: int) -> DataFrame:
+    """A row per ``series``, ``p`` and ``q`` with its ``fit``, in one pass per number of lags."""
+    keys, rows = histories.keys, histories.split_by_fraction().varying().rows
+    order = F.col("p"), F.col("series.d"), F.col("q")
+    smaller = [F.get("smaller", place) for place in range(len(FEWER_LAGS))]
+    fit = arima_from_smaller(F.col("series.train"), F.size("series.test"), order, smaller, max_p, max_q)
+
+    def fitted(orders: DataFrame) -> DataFrame:
+        return orders.select(*keys, "p", "q", "series", fit.alias("fit"))
+
+    series = F.struct("n_train", "origin", "train", "test", _differences_needed(F.col("train")).alias("d"))
+    white_noise = {"series": series, "p": F.lit(0), "q": F.lit(0), "smaller": F.array().cast("array<array<double>>")}
+    passes = [fitted(rows.withColumns(white_noise))]
+    for lags in range(1, max_p + max_q + 1):
+        passes[-1] = materialize(passes[-1])
+        passes.append(fitted(_larger_orders(reduce(DataFrame.unionByName, passes), keys, lags, max_p, max_q)))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _larger_orders(fits: DataFrame, keys: tuple[str, ...], lags: int, max_p: int, max_q: int) -> DataFrame:
+    """A row per series and order of so many ``lags``, with the parameters of the ``smaller`` fits it starts from."""
+    p, q = F.col("p"), F.col("q")
+    larger = (
+        F.struct((p + more_p).alias("p"), (q + more_q).alias("q"), F.lit(place).alias("place"))
+        for place, (more_p, more_q) in enumerate(FEWER_LAGS)
+    )
+    offered = fits.select(*keys, "series", "fit.parameters", F.inline(F.array(*larger)))
+    starts = spread(offered.where((p + q == lags) & (p <= max_p) & (q <= max_q)), *keys, "p", "q")
+    smaller = (
+        F.first(F.when(F.col("place") == place, F.col("parameters")), ignorenulls=True)
+        for place in range(len(FEWER_LAGS))
+    )
+    return starts.groupBy(*keys, "p", "q").agg(F.first("series").alias("series"), F.array(*smaller).alias("smaller"))
+
+
+def _differences_needed(values: Column) -> Column:
+    levels = values.cast("array<double>")
+    as_is, differenced = (dickey_fuller(tested)["statistic"] < STATIONARY_BELOW for tested in (levels, changes(levels)))
+    return F.when(as_is, 0).when(differenced, 1).otherwise(2)
+
+
 def _scored_days(fits: DataFrame) -> DataFrame:
     mae = array_mean(F.zip_with("test", "forecast", lambda actual, forecast: F.abs(actual - forecast)))
     days = held_out_days(fits.withColumn("mae", mae))

@@ -8,7 +8,7 @@ from tallyworks.jobs import JOBS
 from tallyworks.plans.marketplace.advertising import campaign_days, campaign_owners
 from tallyworks.plans.marketplace.settings import REPORT_PERIOD
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook
-from tests.support import executed_plan
+from tests.support import executed_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +80,24 @@ def test_a_model_is_fitted_once_after_the_series_are_gathered(plan_of, name):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+def test_the_order_search_shares_out_orders_in_passes_and_picks_by_aggregate(plan_of, spark, monkeypatch):
+    frames, stored = type(spark.range(0)), []
+    checkpoint = frames.checkpoint
+
+    def recorded(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(frames, "checkpoint", recorded)
+    plan = plan_of("arima_order_selection")
+    assert "min_by(" in plan and re.search(r"hashpartitioning\(subcategory#\d+, p#\d+, q#\d+", plan)
+    assert len(stored) == 6
+    series = stored[0].count()
+    for lags, fits in enumerate(stored):
+        orders = [(p, lags - p) for p in range(4) if 0 <= lags - p < 4]
+        assert rows_of(fits, "p", "q") == sorted(orders * series)
+
+
 def test_the_main_run_parses_each_catalogue_and_finds_the_snapshots_once(spark, sample_dir, monkeypatch):
     frames, plans = type(spark.range(0)), []
     checkpoint = frames.checkpoint
