@@ -4,9 +4,11 @@ import re
 import string
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tallyworks.llm.tasks import scramble
+from tallyworks.llm.tasks import offsets_of, scramble
 
 # ASCII letters and digits make up words, and so does every character beyond ASCII.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -16,6 +18,13 @@ _FOLDING = bytes.maketrans(
 )
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """What lies between ASCII white space in all texts, end to end, and the offsets between the texts."""
+    pieces = pc.ascii_split_whitespace(texts.fill_null(""))
+    is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
+    return pieces.flatten().filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
+
+
 def folded_words(text: bytes) -> list[bytes]:
     """The words of a UTF-8 text, with A to Z in lower case."""
     return text.translate(_FOLDING).split()
