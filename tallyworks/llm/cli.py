@@ -11,12 +11,15 @@ JOBS = {
     "quality_rules": queries.quality_rules,
     "license_scan": queries.license_scan,
     "repeated_passages": queries.repeated_passages,
+    "repeated_lines": queries.repeated_lines,
+    "periodic_runs": queries.periodic_runs,
     "near_duplicates": queries.near_duplicates,
     "benchmark_contamination": queries.benchmark_contamination,
     "language_id": queries.language_id,
     "source_mix": queries.source_mix,
     "token_counts": queries.token_counts,
     "packed_tokens": queries.packed_tokens,
+    "hard_negatives": queries.hard_negatives,
     "warc_capture_index": queries.warc_capture_index,
     "crawl_index": queries.crawl_index,
 }

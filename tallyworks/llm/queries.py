@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tallyworks.llm.capture_index import write_capture_index
 from tallyworks.llm.contamination import find_contamination
 from tallyworks.llm.corpus import read_input
+from tallyworks.llm.hard_negatives import mine_hard_negatives
 from tallyworks.llm.language import identify_languages, sample_languages
 from tallyworks.llm.licenses import scan_licenses
+from tallyworks.llm.lines import drop_repeated_lines
 from tallyworks.llm.mixing import calibrate_mix
 from tallyworks.llm.near_duplicates import near_duplicate_classes
+from tallyworks.llm.periodic_runs import find_periodic_runs
 from tallyworks.llm.quality import judge_quality
 from tallyworks.llm.repeats import remove_repeats
 from tallyworks.llm.token_files import read_token_files, write_token_files
@@ -23,6 +26,7 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 TRAINING_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
+ANCHOR_EVERY = 50
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +120,39 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of exact and near copies, and whether it is the one that stays."""
     classes = near_duplicate_classes(read_input(spark, data_dir, "documents"))
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's lines are boilerplate that a newer one keeps, and a digest of what remains."""
+    cleaned = drop_repeated_lines(read_input(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's loops of words: their number, the longest, and digests of all and of the text without them."""
+    return describe_runs(read_input(spark, data_dir, "documents"))
+
+
+def describe_runs(documents: DataFrame) -> DataFrame:
+    """``periodic_runs`` of any documents. Of equally long runs the first counts, and then the shortest period."""
+    ranked = F.transform("runs", lambda run: F.struct(-run.length, run.start, run.period, run.alias("run")))
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    found = find_periodic_runs(documents).withColumn("longest", F.array_min(ranked)["run"])
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(listed, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triples of anchor, positive and hard negative, with every fiftieth id of ``embeddings`` as an anchor."""
+    return training_triples(read_input(spark, data_dir, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame, anchor_every: int = ANCHOR_EVERY) -> DataFrame:
+    """``hard_negatives`` of any embeddings."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
