@@ -1,10 +1,12 @@
 """Levels that are captured now and then, such as stock: the day's last capture, and days between."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.aggregates import typed_totals
 from tallyworks.period import Period
 
 
@@ -55,6 +57,29 @@ def with_level_days(observed: DataFrame, keys: Sequence[str], day: str, level: s
     )
 
 
+def spells(
+    days: DataFrame, keys: Sequence[str], day: str, state: str, last_day: date, amounts: Mapping[str, str]
+) -> DataFrame:
+    """Each key's unbroken runs of one ``state``: their ``start_date``, ``end_date``, ``days`` and summed ``amounts``.
+
+    A state holds until another is observed, or to ``last_day``. A key has at most one observation a day, beside a few
+    rows with a null state that only carry amounts. Rows before its first observation belong to no run.
+    """
+    in_time = Window.partitionBy(*keys).orderBy(day, F.col(state).isNull())
+    so_far, before = (in_time.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    has_changed = F.col(state).isNotNull() & ~F.col(state).eqNullSafe(F.last(state, ignorenulls=True).over(before))
+    next_start = F.lead("start_date").over(Window.partitionBy(*keys).orderBy("start_date"))
+    return (
+        days.withColumn("start_date", F.when(has_changed, F.col(day)))
+        .withColumn("start_date", F.max("start_date").over(so_far))
+        .dropna(subset="start_date")
+        .groupBy(*keys, "start_date")
+        .agg(F.max(state).alias(state), *typed_totals(amounts))
+        .withColumn("end_date", F.coalesce(F.date_sub(next_start, 1), F.lit(last_day)))
+        .withColumn("days", F.datediff("end_date", "start_date") + 1)
+    )
+
+
 def _stretch(keys: Sequence[str], day: str, level: str, period: Period) -> dict[str, Column]:
     """How many days an observation stands for, and how far the level moves by the next one."""
     in_time = Window.partitionBy(*keys).orderBy(day)

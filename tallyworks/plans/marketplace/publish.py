@@ -1,9 +1,9 @@
 """Both marketplaces in one table: for one period, or beside a comparison period."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.aggregates import MONEY, REAL, UNITS
@@ -17,7 +17,7 @@ from tallyworks.plans.marketplace.pnl import LINES, oz_pnl, wb_pnl
 from tallyworks.plans.marketplace.report import Report
 from tallyworks.plans.marketplace.wb_report import Groundwork, WbSources, build_wb_report
 from tallyworks.runtime import concurrently, materialize, materialize_all
-from tallyworks.sources.tables import write_partition, write_table
+from tallyworks.sources.versions import Version, VersionedTable, publish_table
 
 KEY = {"mp": "string", "org": "string", "article": "string", "sku": "bigint"}
 # What readers see. A measure that a marketplace does not have is null there, not 0.
@@ -34,17 +34,27 @@ PAST_NAMES = {name: f"past_{name}" for name in LINES}
 PAST_LAYOUT = KEY | {PAST_NAMES[name]: data_type for name, data_type in LINES.items()}
 
 
-def publish_report(report: Report, output_dir: str, refreshed_on: date) -> DataFrame:
-    """Replace this marketplace and period in the table ``marketplace_report`` and read them back."""
-    rows = conform(report.rows, LAYOUT).withColumns({**report.period.stamp(), "refreshed_on": F.lit(refreshed_on)})
-    partition = {"period_start": report.period.start, "period_end": report.period.end, "mp": report.mp}
-    return write_partition(rows, output_dir, "marketplace_report", partition)
+def report_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """All published periods and marketplaces, in all their versions."""
+    return VersionedTable(spark, output_dir, "marketplace_report", ("period_start", "period_end", "mp"))
+
+
+def publish_reports(
+    reports: Sequence[Report], output_dir: str, refreshed_on: date, label: str | None = None
+) -> Version:
+    """Replace these marketplaces and periods in ``report_table``, all of them together or none."""
+
+    def stamped(report: Report) -> DataFrame:
+        return conform(report.rows, LAYOUT).withColumns({**report.period.stamp(), "refreshed_on": F.lit(refreshed_on)})
+
+    partitions = {(report.period.start, report.period.end, report.mp): stamped(report) for report in reports}
+    return report_table(reports[0].rows.sparkSession, output_dir).publish(partitions, label)
 
 
 def publish_two_periods(
     wb: WbSources, oz: OzSources, period: Period, comparison: Period, output_dir: str, refreshed_on: date
 ) -> DataFrame:
-    """Store each product's current measures beside its profit and loss in the comparison period.
+    """Publish each product's current measures beside its profit and loss in the comparison period.
 
     The four underlying reports are computed once each and serve both the table and its checks. The
     catalogues are parsed, and WB stock is reduced to days, once for both periods.
@@ -74,7 +84,7 @@ def publish_two_periods(
     )
     stored, _ = concurrently(
         spark,
-        lambda: write_table(table, output_dir, "two_period_report"),
+        lambda: publish_table(table, output_dir, "two_period_report"),
         lambda: record_checks(reports, output_dir, "two_period_report"),
     )
     return stored

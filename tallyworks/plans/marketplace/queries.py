@@ -15,6 +15,7 @@ from tallyworks.operators.prepare import stack
 from tallyworks.period import Period
 from tallyworks.plans.marketplace import (
     advertising,
+    assortment,
     audit,
     catalog,
     extract,
@@ -24,6 +25,7 @@ from tallyworks.plans.marketplace import (
     oz_stock,
     pnl,
     publish,
+    stockouts,
     wb_charges,
     wb_finance,
     wb_stock,
@@ -55,19 +57,20 @@ def wb_sku_report(
     fee_period: Period = FEE_PERIOD,
     with_costs: bool = False,
 ) -> DataFrame:
-    """WB revenue, fees, charges, advertising and stock per organisation and SKU, stored and checked.
+    """WB revenue, fees, charges, advertising and stock per organisation and SKU, published and checked.
 
     Unit prices come from ``wb_cost_sheet`` if ``with_costs``, and are otherwise 0.
     """
     report = build_wb_report(WbSources.read(spark, data_dir, fee_period, with_costs), period)
-    return _store_and_check(report, output_folder(spark, output_dir), "wb_sku_report")
+    return _publish_and_check(report, output_folder(spark, output_dir), "wb_sku_report")
 
 
 def oz_article_report(
     spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD, output_dir: str | None = None
 ) -> DataFrame:
-    """OZ revenue, charges, advertising and stock per organisation and article, stored and checked."""
-    return _store_and_check(_oz_report(spark, data_dir, period), output_folder(spark, output_dir), "oz_article_report")
+    """OZ revenue, charges, advertising and stock per organisation and article, published and checked."""
+    report = _oz_report(spark, data_dir, period)
+    return _publish_and_check(report, output_folder(spark, output_dir), "oz_article_report")
 
 
 def wb_period_pnl(
@@ -104,14 +107,10 @@ def marketplace_report_publish(
     output_dir: str | None = None,
     fee_period: Period = FEE_PERIOD,
 ) -> DataFrame:
-    """Publish both reports in one layout, replacing earlier rows of the same marketplace and period."""
+    """Publish both reports together in one layout, as a new version that replaces only this period's rows."""
     folder = output_folder(spark, output_dir)
-    published = concurrently(
-        spark,
-        lambda: publish.publish_report(_wb_report(spark, data_dir, period, fee_period), folder, refreshed_on),
-        lambda: publish.publish_report(_oz_report(spark, data_dir, period), folder, refreshed_on),
-    )
-    return stack(published)
+    version = publish.publish_reports(_both_reports(spark, data_dir, period, fee_period), folder, refreshed_on)
+    return publish.report_table(spark, folder).read(version, (period.start, period.end))
 
 
 def two_period_report(
@@ -218,6 +217,17 @@ def wb_sku_shares(spark: SparkSession, data_dir: str, period: Period = REPORT_PE
     return wb_finance.revenue_ranking(read_table(spark, data_dir, "wb_finance"), period)
 
 
+def assortment_abc_xyz(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = REPORT_PERIOD,
+    limits: assortment.ClassLimits = assortment.CLASS_LIMITS,
+) -> DataFrame:
+    """Every product of both marketplaces, classed by its weight in revenue and the steadiness of its weekly sales."""
+    finance, ledger = (read_table(spark, data_dir, name) for name in ("wb_finance", "oz_ledger"))
+    return assortment.classify_assortment(assortment.product_weeks(finance, ledger, period), period, limits)
+
+
 def wb_ad_stats_daily(spark: SparkSession, data_dir: str, since: date = REPORT_PERIOD.start) -> DataFrame:
     """WB advertising per day, campaign and SKU, with the campaign's organisation."""
     stats, campaigns = (read_table(spark, data_dir, name) for name in ("wb_ad_stats", "wb_ad_ids"))
@@ -250,6 +260,12 @@ def wb_stock_levels(spark: SparkSession, data_dir: str, period: Period = REPORT_
     return wb_stock.stock_levels(_wb_daily_stock(spark, data_dir, period), period)
 
 
+def wb_stockout_losses(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    """Every spell in which a WB SKU had nothing on the shelf, and the units and sales that it cost."""
+    captures, finance = (read_table(spark, data_dir, name) for name in ("wb_stock", "wb_finance"))
+    return stockouts.stockout_losses(captures, finance, period)
+
+
 def active_assortment_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many SKUs and sizes each WB warehouse had in stock every week."""
     return wb_stock.active_assortment(read_table(spark, data_dir, "wb_stock"))
@@ -383,7 +399,7 @@ def _both_reports(spark: SparkSession, data_dir: str, period: Period, fee_period
     )
 
 
-def _store_and_check(report: Report, folder: str, name: str) -> DataFrame:
-    stored = report.stored(folder, name)
+def _publish_and_check(report: Report, folder: str, name: str) -> DataFrame:
+    stored = report.published(folder, name)
     audit.record_checks([stored], folder, name)
     return stored.rows

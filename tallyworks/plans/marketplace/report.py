@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tallyworks.period import Period
 from tallyworks.runtime import materialize
-from tallyworks.sources.tables import write_table
+from tallyworks.sources.versions import publish_table
 
 
 @dataclass(frozen=True)
@@ -28,5 +28,5 @@ class Report:
     def materialized(self) -> "Report":
         return replace(self, rows=materialize(self.rows))
 
-    def stored(self, output_dir: str, name: str) -> "Report":
-        return replace(self, rows=write_table(self.rows, output_dir, name))
+    def published(self, output_dir: str, name: str) -> "Report":
+        return replace(self, rows=publish_table(self.rows, output_dir, name))

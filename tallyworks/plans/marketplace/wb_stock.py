@@ -40,6 +40,14 @@ def warehouse_stock(captures: DataFrame, period: Period, outbound_weight: float
     ).agg(*totals(QUANTITIES, UNITS)).withColumn("weighted_stock", weighted)
 
 
+def shelf_stock(captures: DataFrame, period: Period) -> DataFrame:
+    """The ``quantity`` on the shelves of all counted warehouses in each SKU's last snapshot of each day."""
+    marked = captures.withColumn("counted", F.col("warehouse_name") != EXCLUDED_WAREHOUSE)
+    minutes = _by_minute(marked.where(period.has_moment("created_at")), ["counted"], ["quantity"])
+    kept = last_snapshots(minutes.repartition("sku")).where("counted")
+    return kept.groupBy("sku", "stock_date").agg(*totals(["quantity"], UNITS))
+
+
 def on_hand_by_minute(captures: DataFrame) -> DataFrame:
     """Units on the shelf or coming back, per SKU, minute and ``organization_id``.
 

@@ -1,13 +1,16 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
 import re
+import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_NAMING = threading.Lock()
+
 
 class Location:
     """A file or folder on whatever file system the session can reach."""
@@ -53,6 +56,27 @@ class Location:
     def touch(self) -> None:
         self._system.createNewFile(self._target)
 
+    def create(self, text: str) -> bool:
+        """Write a small file that appears whole or not at all, unless the name is taken. Tell whether it was free.
+
+        Between processes this is as safe as the file system's rename: on HDFS, only one of them gets the name.
+        """
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        with closing(self._system.create(draft._target, False)) as stream:
+            stream.write(bytearray(text.encode()))
+        with _NAMING:
+            if not self.exists() and self._system.rename(draft._target, self._target):
+                return True
+        self._system.delete(draft._target, False)
+        if not self.exists():
+            raise OSError(f"Could not create {self.path}")
+        return False
+
+    def text(self) -> str:
+        """All of a small UTF-8 file."""
+        with closing(self._system.open(self._target)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 @contextmanager
 def scratch_folder(parent: Location, prefix: str) -> Iterator[Location]:

@@ -1,10 +1,10 @@
-"""Parquet tables: inputs under their declared schemas, and results that a rerun replaces.
+"""Parquet tables: inputs under their declared schemas, and working results that a rerun replaces.
 
 An input is ``<data_dir>/<name>.parquet``, a file or a folder. A result is ``<output_dir>/<name>``;
-nothing else in the output folder is touched.
+nothing else in the output folder is touched. Reports that others read are published instead (see ``versions``).
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +27,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """A fingerprint that changes whenever a file of these tables is added, removed or rewritten. None is opened."""
+    paths = [input_path(data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def read_result(spark: SparkSession, output_dir: str, name: str, schema: StructType) -> DataFrame:
     """A result table, with its partition columns back in the places that ``schema`` gives them."""
     return spark.read.schema(schema).parquet(f"{output_dir}/{name}").selectExpr(*quoted(schema.names))
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(
+    rows: DataFrame,
+    output_dir: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str | int] | None = None,
+) -> DataFrame:
     """Replace a whole result table and return its stored rows."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **(options or {}))
     writer.parquet(f"{output_dir}/{name}", partitionBy=list(partition_by) or None)
     return read_result(rows.sparkSession, output_dir, name, rows.schema)
 

@@ -15,6 +15,7 @@ from tallyworks.plans.marketplace.report import Report
 from tallyworks.plans.marketplace.settings import COMPARISON_PERIOD, REFRESH_DATE, REPORT_PERIOD, TaxRates
 from tallyworks.sources.schemas import SCHEMAS
 from tallyworks.sources.tables import read_table
+from tallyworks.sources.versions import read_published
 from tests.support import assert_same_rows, data_files, frame, rows_of, run_sql, write_tables
 
 ORG = "Организация 1"
@@ -96,7 +97,7 @@ def test_acceptance_is_actual_up_to_a_month_and_allocated_beyond(spark, awkward_
 def test_the_main_run_replaces_the_previous_one(spark, small_shop, awkward_dir, tmp_path):
     queries.two_period_report(spark, awkward_dir, output_dir=str(tmp_path))
     queries.two_period_report(spark, small_shop, output_dir=str(tmp_path))
-    table = stored(spark, tmp_path, "two_period_report")
+    table = read_published(spark, str(tmp_path), "two_period_report")
     assert rows_of(table, "sku", "past_net_revenue", "refreshed_on") == [(1, 300, REFRESH_DATE), (2, 100, REFRESH_DATE)]
     checks = rows_of(stored(spark, tmp_path, "two_period_report_revenue_check"), "mp", "period_start", "balanced")
     assert checks == [
@@ -105,18 +106,19 @@ def test_the_main_run_replaces_the_previous_one(spark, small_shop, awkward_dir,
 
 
 def test_publishing_replaces_only_its_marketplace_and_period(spark, tmp_path):
+    table = publish.report_table(spark, str(tmp_path))
+
     def put(mp: str, period: Period, *articles: str) -> list[tuple]:
         rows = frame(spark, "mp string, article string", *((mp, article) for article in articles))
-        return rows_of(
-            publish.publish_report(Report(mp, period, rows, {}, "revenue"), str(tmp_path), REFRESH_DATE), "article"
-        )
+        version = publish.publish_reports([Report(mp, period, rows, {}, "revenue")], str(tmp_path), REFRESH_DATE)
+        return rows_of(table.read(version, (period.start, period.end, mp)), "article")
 
     put("WB", REPORT_PERIOD, "old", "kept")
     put("OZ", REPORT_PERIOD, "withdrawn")
     put("WB", COMPARISON_PERIOD, "other period")
     assert put("WB", REPORT_PERIOD, "kept", "new") == [("kept",), ("new",)]
     assert put("OZ", REPORT_PERIOD) == []
-    assert rows_of(stored(spark, tmp_path, "marketplace_report"), "article") == [("kept",), ("new",), ("other period",)]
+    assert rows_of(table.read(), "article") == [("kept",), ("new",), ("other period",)]
 
 
 def test_the_extract_lands_and_quarantines_unchanged_rows_once(spark, awkward_dir, tmp_path):
