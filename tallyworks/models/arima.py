@@ -35,21 +35,21 @@ DAYS_PER_BLOCK = 16
 FEWER_LAGS = ((1, 0), (0, 1), (1, 1), (2, 2))
 FIT = (
     "fitted_mean double, sigma2 double, ar_coefficients array<double>, ma_coefficients array<double>,"
-    " log_likelihood double, residuals array<double>, forecast array<double>"
+    " log_likelihood double"
 )
 
 
-def arima(history: Column, steps: Column, order: tuple[int, int, int]) -> Column:
-    """The fit of one (p, d, q) and its next ``steps`` values. There is a mean only when d is 0.
+def arima(history: Column, order: tuple[int, int, int]) -> Column:
+    """The fit of one (p, d, q). There is a mean only when d is 0.
 
     The mean is fitted freely. If it strays beyond ``LARGEST_MEAN_SHIFT`` the fit is repeated within that
     bound, and marked as ``mean_bounded``.
     """
-    return series_function(_arima, f"{FIT}, mean_bounded boolean", order=order)(history, steps)
+    return series_function(_arima, f"{FIT}, mean_bounded boolean", order=order)(history)
 
 
 def arima_from_smaller(
-    history: Column, steps: Column, order: Sequence[Column], smaller: Sequence[Column], max_p: int, max_q: int
+    history: Column, order: Sequence[Column], smaller: Sequence[Column], max_p: int, max_q: int
 ) -> Column:
     """The fit of each row's own (p, d, q), and its ``parameters`` with room for ``max_p`` and ``max_q`` lags.
 
@@ -57,7 +57,7 @@ def arima_from_smaller(
     """
     # A row is copied for each of its starts, some ten on average.
     fit = series_function(_from_smaller, f"{FIT}, parameters array<double>", CHUNK_CELLS // 2, max_p=max_p, max_q=max_q)
-    return fit(history, steps, *order, *smaller)
+    return fit(history, *order, *smaller)
 
 
 def _polynomial(partials: np.ndarray) -> np.ndarray:
@@ -94,14 +94,14 @@ def _bounds(differences: np.ndarray, in_use: list[bool], mean_shift: float = np.
     return np.array([-upper, upper])
 
 
-def _arima(histories: np.ndarray, steps: np.ndarray, order: tuple[int, int, int]) -> list[dict]:
+def _arima(histories: np.ndarray, order: tuple[int, int, int]) -> list[dict]:
     p, d, _ = order
     panel, *_ = _standardised(histories, np.full(len(histories), d))
     parameters = _fit_order(panel, order, np.inf)
     strayed = np.abs(parameters[0]) > LARGEST_MEAN_SHIFT
     if strayed.any():
         parameters[:, strayed] = _fit_order(panel.take(np.flatnonzero(strayed)), order, LARGEST_MEAN_SHIFT)
-    fits = _described(histories, steps, [order] * len(histories), parameters, p)
+    fits = _described(histories, [order] * len(histories), parameters, p)
     return [fit | {"mean_bounded": bounded} for fit, bounded in zip(fits, strayed)]
 
 
@@ -127,7 +127,7 @@ def _paired_starts(smaller: list[np.ndarray], panel: Panel, p: int) -> list[np.n
 
 
 def _described(
-    histories: np.ndarray, steps: np.ndarray, orders: list[tuple[int, int, int]], parameters: np.ndarray, max_p: int
+    histories: np.ndarray, orders: list[tuple[int, int, int]], parameters: np.ndarray, max_p: int
 ) -> list[dict]:
     """Each series' ``FIT`` in its own units, from ``parameters`` with room for ``max_p`` autoregressive lags."""
     panel, lengths, centres, scales = _standardised(histories, np.array(orders)[:, 1])
@@ -135,37 +135,20 @@ def _described(
     all_ar, all_ma = -_polynomial(parameters[1 : 1 + max_p]).T, _polynomial(parameters[1 + max_p :]).T
     errors = (_errors(parameters[:, None], panel, max_p)[:, 0] * scales).T
     fits = []
-    for row, (p, d, q) in enumerate(orders):
-        ar, ma, residuals = all_ar[row, :p], all_ma[row, :q], errors[row, : lengths[row]]
-        variance = np.maximum(np.square(residuals).mean(), SMALLEST_VARIANCE)
+    for row, (p, _, q) in enumerate(orders):
+        variance = np.maximum(np.square(errors[row, : lengths[row]]).mean(), SMALLEST_VARIANCE)
         fit = {
             "fitted_mean": means[row],
             "sigma2": variance,
-            "ar_coefficients": ar,
-            "ma_coefficients": ma,
+            "ar_coefficients": all_ar[row, :p],
+            "ma_coefficients": all_ma[row, :q],
             "log_likelihood": log_likelihood(variance, lengths[row]),
-            "residuals": residuals,
-            "forecast": _forecast(histories[row], residuals, means[row], ar, ma, steps[row], d),
         }
         fits.append(fit if np.isfinite(variance) else dict.fromkeys(fit))
     return fits
 
 
-def _forecast(
-    history: np.ndarray, residuals: np.ndarray, mean: float, ar: np.ndarray, ma: np.ndarray, steps: int, d: int
-) -> np.ndarray:
-    padding = len(ar) + len(ma)
-    path = np.pad(np.diff(history, d) - mean, (padding, steps))
-    errors = np.pad(residuals, (padding, steps))
-    for day in range(len(path) - steps, len(path)):
-        path[day] = ar[::-1] @ path[day - len(ar) : day] + ma[::-1] @ errors[day - len(ma) : day]
-    forecast = path[len(path) - steps :] + mean
-    for order in reversed(range(d)):
-        forecast = np.diff(history, order)[-1] + forecast.cumsum()
-    return forecast
-
-
-def _from_smaller(histories: np.ndarray, steps: np.ndarray, *columns: np.ndarray, max_p: int, max_q: int) -> list[dict]:
+def _from_smaller(histories: np.ndarray, *columns: np.ndarray, max_p: int, max_q: int) -> list[dict]:
     """The descents of all rows run together. White noise needs none, as the series are centred."""
     orders, size = np.transpose(columns[:3]), 1 + max_p + max_q
     smaller = np.array([[[np.nan] * size if fit is None else fit for fit in fits] for fits in columns[3:]], float)
@@ -183,7 +166,7 @@ def _from_smaller(histories: np.ndarray, steps: np.ndarray, *columns: np.ndarray
         for own in owners:
             parameters[:, own[0]], _ = reached.best_of(first + np.arange(own.size).reshape(own.shape))
             first += own.size
-    fits = _described(histories, steps, orders.tolist(), parameters, max_p)
+    fits = _described(histories, orders.tolist(), parameters, max_p)
     return [fit | {"parameters": own} for fit, own in zip(fits, parameters.T)]
 
 

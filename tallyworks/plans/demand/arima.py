@@ -1,27 +1,45 @@
-"""ARIMA for every series: fits of a given order, their forecasts and diagnostics, and an order search."""
+"""ARIMA for every series: fits of a given or a searched order, and the forecasts and diagnostics of such fits.
 
-from functools import reduce
+A fit is one short row: its order and parameters, its last training day ``origin``, and the ``state`` of its
+equation on that day. Everything else follows from that row and the series, without Python and without a search,
+so fits can be stored once and used by many jobs.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import array_mean, changes
-from tallyworks.models.arima import FEWER_LAGS, arima, arima_from_smaller
-from tallyworks.models.unit_root import dickey_fuller
-from tallyworks.plans.demand.diagnostics import information_criteria, with_residual_checks
-from tallyworks.plans.demand.histories import Histories, at_step, held_out_days
-from tallyworks.plans.demand.settings import ARIMA_ORDER, LARGEST_SEARCHED_ORDER, STATIONARY_BELOW
-from tallyworks.runtime import materialize, spread
+from tallyworks.functions.arma import Arima
+from tallyworks.functions.arrays import array_mean, let
+from tallyworks.models.arima import arima
+from tallyworks.plans.demand.diagnostics import with_residual_checks
+from tallyworks.plans.demand.histories import Histories, Split, at_step, held_out_days
+from tallyworks.plans.demand.order_search import OrderSearch, with_criteria
+from tallyworks.plans.demand.settings import ARIMA_ORDER, LARGEST_SEARCHED_ORDER
 from tallyworks.sources.tables import write_table
+from tallyworks.sources.versions import VersionedTable
 
 Order = tuple[int, int, int]
 
 
+def equation() -> Arima:
+    """The model that a row of fits describes."""
+    return Arima(*map(F.col, ("d", "fitted_mean", "ar_coefficients", "ma_coefficients")))
+
+
 def fit_arima(histories: Histories, order: Order = ARIMA_ORDER) -> DataFrame:
     """One row per series that can be fitted: its parameters, residuals, test values and their forecasts."""
     rows = histories.split_by_fraction().varying().rows
-    fitted = rows.withColumn("fit", arima(F.col("train"), F.size("test"), order))
-    return fitted.select(*histories.keys, "n_train", "origin", "fit.*", "test").dropna(subset="log_likelihood")
+    fitted = rows.withColumns({"fit": arima(F.col("train"), order), **dict(zip("pdq", map(F.lit, order)))})
+    fits = fitted.select(*histories.keys, "n_train", "origin", "p", "d", "q", "fit.*", "train", "test")
+    return (
+        fits.dropna(subset="log_likelihood")
+        .withColumn("residuals", _residuals())
+        .withColumn("state", equation().state_after(F.col("train"), F.col("residuals")))
+        .withColumn("forecast", _forecast())
+        .drop("train")
+    )
 
 
 def arima_holdout(histories: Histories, output_dir: str, order: Order = ARIMA_ORDER) -> DataFrame:
@@ -34,127 +52,66 @@ def arima_holdout(histories: Histories, output_dir: str, order: Order = ARIMA_OR
 
 def arima_summary(histories: Histories, order: Order = ARIMA_ORDER) -> DataFrame:
     """Parameters, information criteria and residual checks of every series' fit."""
-    p, d, q = order
-    n_params = _parameter_count(F.lit(p), F.lit(d), F.lit(q))
-    criteria = information_criteria(F.col("log_likelihood"), n_params, F.size("residuals"))
-    fits = fit_arima(histories, order).withColumns(criteria)
-    coefficients = ["ar_coefficients", "ma_coefficients"] if p else ["ma_coefficients"]
+    parameters = ["fitted_mean", "sigma2", *(["ar_coefficients"] if order[0] else []), "ma_coefficients"]
+    fits = with_criteria(fit_arima(histories, order))
     return with_residual_checks(
-        fits.select(
-            *histories.keys,
-            "n_train",
-            "fitted_mean",
-            "sigma2",
-            *coefficients,
-            "log_likelihood",
-            "aic",
-            "bic",
-            "residuals",
-        )
+        fits.select(*histories.keys, "n_train", *parameters, "log_likelihood", "aic", "bic", "residuals")
     )
 
 
-def select_arima(
-    histories: Histories, max_p: int = LARGEST_SEARCHED_ORDER, max_q: int = LARGEST_SEARCHED_ORDER
-) -> DataFrame:
-    """``fit_arima`` with each series' order of lowest AIC, and the likelihoods of all ``orders`` that were tried.
-
-    A series is differenced until the unit-root test finds it stationary, at most twice. No order is worse
-    than one inside it, and of equal ones the smaller wins.
-    """
-    keys, fits = histories.keys, _fit_orders(histories, max_p, max_q)
-    scored = _with_criteria(fits.select(*keys, "p", "q", "series.*", "fit", "fit.log_likelihood"))
-    fit = F.col("fit").dropFields("parameters").alias("fit")
-    rank = F.when(F.col("aic").isNotNull(), F.struct("aic", F.col("p") + F.col("q"), "p"))
-    chosen = scored.groupBy(*keys).agg(
-        F.min_by(F.struct("n_train", "origin", "p", "d", "q", fit, "test"), rank).alias("best"),
-        F.sort_array(F.collect_list(F.struct("p", "q", "log_likelihood"))).alias("orders"),
-    )
-    found = chosen.dropna(subset="best").select(*keys, "orders", "best.*")
-    return found.select(*keys, "n_train", "origin", "orders", "p", "d", "q", "fit.*", "test")
+def select_arima(split: Split, max_p: int = LARGEST_SEARCHED_ORDER, max_q: int = LARGEST_SEARCHED_ORDER) -> DataFrame:
+    """Each series' fit of lowest AIC, with the likelihoods of all ``orders``. Only the winners get a ``state``."""
+    search = OrderSearch.of(split, max_p, max_q)
+    winners = search.chosen().join(search.series.select(*split.keys, "origin", "train"), list(split.keys))
+    state = let(_residuals(), lambda residuals: equation().state_after(F.col("train"), residuals))
+    return winners.withColumn("state", state).drop("train")
+
+
+def fit_store(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """Where the rows of ``select_arima`` are kept. A search that fails leaves the earlier fits in use."""
+    return VersionedTable(spark, output_dir, "chosen_arima_fits")
 
 
 def search_orders(
     histories: Histories, max_p: int = LARGEST_SEARCHED_ORDER, max_q: int = LARGEST_SEARCHED_ORDER
 ) -> DataFrame:
-    """Every order up to (``max_p``, ``max_q``) per series; ``chosen`` marks the lowest AIC. A failed fit has none."""
-    tried = select_arima(histories, max_p, max_q).select(
-        *histories.keys, "d", "n_train", F.struct("p", "q").alias("best"), F.inline("orders")
-    )
-    scored = _with_criteria(tried).withColumn("chosen", F.struct("p", "q") == F.col("best"))
-    return scored.select(*histories.keys, "p", "q", "d", "n_train", "n_params", "log_likelihood", "aic", "chosen")
+    """``tried_orders`` of a new search up to (``max_p``, ``max_q``)."""
+    return tried_orders(OrderSearch.of(histories.split_by_fraction(), max_p, max_q).chosen(), histories.keys)
+
 
+def tried_orders(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every order behind the chosen fits; ``chosen`` marks the lowest AIC. A failed fit has none."""
+    tried = fits.select(*keys, "d", "n_train", F.struct("p", "q").alias("best"), F.inline("orders"))
+    scored = with_criteria(tried).withColumn("chosen", F.struct("p", "q") == F.col("best"))
+    return scored.select(*keys, "p", "q", "d", "n_train", "n_params", "log_likelihood", "aic", "chosen")
 
-def selected_forecasts(histories: Histories) -> DataFrame:
-    """Each test day with the forecast of its series' chosen order, and that series' errors."""
-    return _scored_days(select_arima(histories)).select(
+
+def selected_forecasts(fits: DataFrame, histories: Histories) -> DataFrame:
+    """Each day after a fit's training with its forecast, and that series' errors."""
+    return _scored_days(histories.split_like(fits).rows.withColumn("forecast", _forecast())).select(
         *histories.keys, "ds", "step", "p", "d", "q", "log_likelihood", "actual", "forecast", "mae", "rmae"
     )
 
 
-def selected_summary(histories: Histories) -> DataFrame:
-    """Coefficients, information criteria and residual checks of every series' chosen order."""
+def selected_summary(fits: DataFrame, histories: Histories) -> DataFrame:
+    """Coefficients, information criteria and residual checks of every fit, on the days it was trained on."""
     sizes = ["p", "d", "q", "n_train", "n_obs", "n_params"]
     parameters = ["fitted_mean", "sigma2", "ar_coefficients", "ma_coefficients"]
-    fits = _with_criteria(select_arima(histories))
+    rows = with_criteria(histories.split_like(fits).rows).withColumn("residuals", _residuals())
     return with_residual_checks(
-        fits.select(*histories.keys, *sizes, *parameters, "log_likelihood", "aic", "bic", "residuals")
+        rows.select(*histories.keys, *sizes, *parameters, "log_likelihood", "aic", "bic", "residuals")
     )
 
 
-def _fit_orders(histories: Histories, max_p: int, max_q: int) -> DataFrame:
-    """A row per ``series``, ``p`` and ``q`` with its ``fit``, in one pass per number of lags."""
-    keys, rows = histories.keys, histories.split_by_fraction().varying().rows
-    order = F.col("p"), F.col("series.d"), F.col("q")
-    smaller = [F.get("smaller", place) for place in range(len(FEWER_LAGS))]
-    fit = arima_from_smaller(F.col("series.train"), F.size("series.test"), order, smaller, max_p, max_q)
-
-    def fitted(orders: DataFrame) -> DataFrame:
-        return orders.select(*keys, "p", "q", "series", fit.alias("fit"))
-
-    series = F.struct("n_train", "origin", "train", "test", _differences_needed(F.col("train")).alias("d"))
-    white_noise = {"series": series, "p": F.lit(0), "q": F.lit(0), "smaller": F.array().cast("array<array<double>>")}
-    passes = [fitted(rows.withColumns(white_noise))]
-    for lags in range(1, max_p + max_q + 1):
-        passes[-1] = materialize(passes[-1])
-        passes.append(fitted(_larger_orders(reduce(DataFrame.unionByName, passes), keys, lags, max_p, max_q)))
-    return reduce(DataFrame.unionByName, passes)
+def _residuals() -> Column:
+    return equation().residuals(F.col("train"))
 
 
-def _larger_orders(fits: DataFrame, keys: tuple[str, ...], lags: int, max_p: int, max_q: int) -> DataFrame:
-    """A row per series and order of so many ``lags``, with the parameters of the ``smaller`` fits it starts from."""
-    p, q = F.col("p"), F.col("q")
-    larger = (
-        F.struct((p + more_p).alias("p"), (q + more_q).alias("q"), F.lit(place).alias("place"))
-        for place, (more_p, more_q) in enumerate(FEWER_LAGS)
-    )
-    offered = fits.select(*keys, "series", "fit.parameters", F.inline(F.array(*larger)))
-    starts = spread(offered.where((p + q == lags) & (p <= max_p) & (q <= max_q)), *keys, "p", "q")
-    smaller = (
-        F.first(F.when(F.col("place") == place, F.col("parameters")), ignorenulls=True)
-        for place in range(len(FEWER_LAGS))
-    )
-    return starts.groupBy(*keys, "p", "q").agg(F.first("series").alias("series"), F.array(*smaller).alias("smaller"))
-
-
-def _differences_needed(values: Column) -> Column:
-    levels = values.cast("array<double>")
-    as_is, differenced = (dickey_fuller(tested)["statistic"] < STATIONARY_BELOW for tested in (levels, changes(levels)))
-    return F.when(as_is, 0).when(differenced, 1).otherwise(2)
+def _forecast() -> Column:
+    return equation().forecast(F.col("state"), F.size("test"))
 
 
 def _scored_days(fits: DataFrame) -> DataFrame:
     mae = array_mean(F.zip_with("test", "forecast", lambda actual, forecast: F.abs(actual - forecast)))
-    days = held_out_days(fits.withColumn("mae", mae))
+    days = held_out_days(fits.withColumn("mae", mae)).dropna(subset="step")
     return days.withColumns({"forecast": at_step("forecast"), "rmae": F.sqrt("mae")})
-
-
-def _with_criteria(fits: DataFrame) -> DataFrame:
-    n_obs, n_params = F.col("n_train") - F.col("d"), _parameter_count(F.col("p"), F.col("d"), F.col("q"))
-    criteria = information_criteria(F.col("log_likelihood"), n_params, n_obs)
-    return fits.withColumns({"n_obs": n_obs, "n_params": n_params, **criteria})
-
-
-def _parameter_count(p: Column, d: Column, q: Column) -> Column:
-    """The coefficients, the error variance, and the mean of an undifferenced series."""
-    return p + q + 1 + (d == 0).cast("int")

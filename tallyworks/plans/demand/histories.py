@@ -51,6 +51,20 @@ class Histories:
         """Train on a fraction of each series, less its first ``skip`` days, and test on the rest."""
         return self._split(skip, fraction_cut(F.col("n"), fraction), shortest_training)
 
+    def split_like(self, fits: DataFrame) -> Split:
+        """Each of the ``fits`` with the ``n_train`` days up to its ``origin`` and all later ones.
+
+        Days between the origin and the series' first count as 0, like any other day without sales.
+        """
+        known = F.datediff("origin", "first_day") + 1
+        cut, start = F.greatest(known, F.lit(0)), F.greatest(known - F.col("n_train").cast("int"), F.lit(0))
+        parts = {
+            "train": F.slice("values", start + 1, cut - start),
+            "test": F.concat(F.array_repeat(F.lit(0), -known), F.slice("values", cut + 1, F.col("n"))),
+        }
+        rows = fits.join(self.rows, list(self.keys)).withColumns(parts)
+        return Split(rows.drop("first_day", "n", "values"), self.keys)
+
     def _split(self, skip: int, cut: Column, shortest_training: int) -> Split:
         rows = self.rows.where(cut - skip >= shortest_training).select(
             *self.keys,

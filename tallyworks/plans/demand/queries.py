@@ -1,6 +1,7 @@
 """Demand jobs over a folder that holds ``daily_sales``.
 
-Jobs that store tables put them in ``output_dir``, or else in a new folder in the shared space.
+Jobs that store tables put them in ``output_dir``, or else in a new folder in the shared space. The jobs that
+search ARIMA orders leave the chosen fits there; with ``stored_fits`` they read those instead of searching again.
 """
 
 from datetime import date
@@ -8,19 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators import series
-from tallyworks.plans.demand import arima, backtest, baselines, diagnostics, sales, smoothing
+from tallyworks.plans.demand import arima, backtest, baselines, diagnostics, monitor, sales, smoothing
 from tallyworks.plans.demand.histories import Histories
 from tallyworks.plans.demand.settings import (
     ARIMA_ORDER,
     CORRELATION_LAGS,
+    DRIFT_LIMIT,
     HORIZON,
     ROLLING_WINDOW,
     SEASON,
     SKIPPED_DAYS,
     TRAIN_FRACTION,
+    UNUSUAL_LIMIT,
 )
 from tallyworks.plans.demand.study import run_demand_study
-from tallyworks.runtime import output_folder
+from tallyworks.runtime import materialize, output_folder
 from tallyworks.sources.tables import read_table, write_table
 
 BY_SUBCATEGORY = ("subcategory",)
@@ -167,19 +170,57 @@ def forecast_auto_ets(spark: SparkSession, data_dir: str, holdout: int = HORIZON
     return smoothing.automatic_smoothing(_subcategories(spark, data_dir), holdout)
 
 
-def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All small ARIMA orders of every subcategory, with the best by AIC marked."""
-    return arima.search_orders(_subcategories(spark, data_dir))
+def arima_order_selection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_fits: bool = False
+) -> DataFrame:
+    """All small ARIMA orders of every subcategory, with the best by AIC marked.
+
+    Without an ``output_dir`` nobody could find the chosen fits, so they are not completed and stored.
+    """
+    if output_dir is None and not stored_fits:
+        return arima.search_orders(_subcategories(spark, data_dir))
+    fits, _ = _chosen_fits(spark, data_dir, output_dir, stored_fits)
+    return arima.tried_orders(fits, BY_SUBCATEGORY)
 
 
-def forecast_selected_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_selected_arima(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_fits: bool = False
+) -> DataFrame:
     """Forecasts and errors of every subcategory's test days, by the ARIMA order that the search chose."""
-    return arima.selected_forecasts(_subcategories(spark, data_dir))
+    return arima.selected_forecasts(*_chosen_fits(spark, data_dir, output_dir, stored_fits))
 
 
-def selected_arima_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+def selected_arima_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, stored_fits: bool = False
+) -> DataFrame:
     """Coefficients, information criteria and residual checks of every subcategory's chosen ARIMA order."""
-    return arima.selected_summary(_subcategories(spark, data_dir))
+    return arima.selected_summary(*_chosen_fits(spark, data_dir, output_dir, stored_fits))
+
+
+def demand_forecast_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_fits: bool = False,
+    unusual_above: float = UNUSUAL_LIMIT,
+    drift_above: float = DRIFT_LIMIT,
+) -> DataFrame:
+    """Every day after training against its subcategory's stored ARIMA fit: unusual days, and models that drifted."""
+    fits, histories = _chosen_fits(spark, data_dir, output_dir, stored_fits)
+    return monitor.check_later_days(fits, histories, unusual_above, drift_above)
+
+
+def demand_forecast_refit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stored_fits: bool = False,
+    drift_above: float = DRIFT_LIMIT,
+) -> DataFrame:
+    """Search again only the subcategories whose stored ARIMA fit has drifted or is missing, and store all fits."""
+    folder = output_folder(spark, output_dir)
+    _, histories = _chosen_fits(spark, data_dir, folder, stored_fits)
+    return monitor.refit_drifted(arima.fit_store(spark, folder), histories, drift_above)
 
 
 def arima_diagnostics(spark: SparkSession, data_dir: str, order: arima.Order = ARIMA_ORDER) -> DataFrame:
@@ -199,5 +240,16 @@ def _subcategories(spark: SparkSession, data_dir: str) -> Histories:
     return Histories.for_fitting(sales.group_days(_sales(spark, data_dir), *BY_SUBCATEGORY), BY_SUBCATEGORY)
 
 
+def _chosen_fits(
+    spark: SparkSession, data_dir: str, output_dir: str | None, stored_fits: bool
+) -> tuple[DataFrame, Histories]:
+    """The stored fits, after a search unless they are there already, and the series. Sales are scanned once."""
+    histories, store = _subcategories(spark, data_dir), arima.fit_store(spark, output_folder(spark, output_dir))
+    if stored_fits:
+        return store.read(), histories
+    histories = Histories(materialize(histories.rows), histories.keys)
+    return store.read(store.publish(arima.select_arima(histories.split_by_fraction()))), histories
+
+
 def _products(spark: SparkSession, data_dir: str) -> Histories:
     return Histories.of(sales.product_days(_sales(spark, data_dir)), ["sku"])

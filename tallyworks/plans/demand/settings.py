@@ -15,3 +15,7 @@ LARGEST_SEARCHED_ORDER = 3
 
 # The Dickey-Fuller statistic below which a series counts as stationary, at the 5% level.
 STATIONARY_BELOW = -2.86
+
+# In standard deviations: the error beyond which a day is unusual, and the drift beyond which a refit is due.
+UNUSUAL_LIMIT = 3.0
+DRIFT_LIMIT = 3.0

@@ -21,8 +21,13 @@ def run_demand_study(daily_sales: DataFrame, output_dir: str, key: str = "subcat
     """
     series = write_table(fill_missing_days(sales.group_days(daily_sales, key), [key]), output_dir, "demand_series")
     histories = Histories.for_fitting(series, [key])
+
+    def search_orders() -> DataFrame:
+        fits = arima.fit_store(series.sparkSession, output_dir)
+        return arima.tried_orders(fits.read(fits.publish(arima.select_arima(histories.split_by_fraction()))), [key])
+
     results = {
-        "arima_order_selection": lambda: arima.search_orders(histories),
+        "arima_order_selection": search_orders,
         "demand_forecast_backtest": lambda: backtest.compare_models(histories, output_dir),
         "demand_arima_holdout": lambda: arima.arima_holdout(histories, output_dir),
         "forecast_ets_intervals": lambda: smoothing.prediction_intervals(histories),

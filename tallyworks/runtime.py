@@ -62,12 +62,13 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution sizes partitions by bytes and would hand such work to a few tasks; it
     leaves an explicit partition count alone.
     """
-    spark = frame.sparkSession
-    partitions = spark.sparkContext.defaultParallelism
-    if not _on_one_machine(spark):
-        # A cluster may add executors once there are tasks for them.
-        partitions = max(partitions, int(spark.conf.get(PARTITIONS_SETTING)))
-    return frame.repartition(partitions, *keys)
+    return frame.repartition(heavy_tasks(frame.sparkSession), *keys)
+
+
+def heavy_tasks(spark: SparkSession) -> int:
+    """How many partitions ``spread`` makes. A cluster may add executors once there are tasks for them."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _on_one_machine(spark) else max(cores, int(spark.conf.get(PARTITIONS_SETTING)))
 
 
 def with_shuffle_partitions(spark: SparkSession, count: int) -> SparkSession:

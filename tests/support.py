@@ -101,6 +101,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and, in any order, the same rows. Only doubles may differ, by rounding."""
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
+    actual, expected = actual.flatten(), expected.flatten()
     assert actual.column_names == expected.column_names
     assert [_family(field) for field in actual.schema] == [_family(field) for field in expected.schema]
     assert actual.num_rows == expected.num_rows
