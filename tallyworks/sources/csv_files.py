@@ -1,21 +1,36 @@
-"""Comma-separated UTF-8 files with a header, in the dialect that spreadsheets and pandas use."""
+"""Comma-separated UTF-8 files with a header, in the dialect that spreadsheets and pandas use.
+
+A file can be cut among tasks at any line, unless quoted text in it has line breaks. Quotes inside text are doubled,
+so such a record begins and ends in lines with an odd number of quotes. One parallel scan counts those, and each
+file then gets its own reader:
+
+- a file without them is split as usual, whatever the files beside it hold;
+- a small file with them is read by one task;
+- a large one is split all the same, and a running count of its odd lines puts the broken records together again.
+"""
+
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tallyworks.operators.prepare import conform, layout_of, nan_to_null
+from tallyworks.operators.ordering import running_totals
+from tallyworks.operators.prepare import conform, layout_of, nan_to_null, stack
 
-DIALECT = {
-    "header": True,
+QUOTING = {
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-STRICT = {"mode": "FAILFAST", "enforceSchema": False}
+PARSING = QUOTING | {"mode": "FAILFAST", "positiveInf": "inf", "negativeInf": "-inf"}
 INDEX_HEADER = ""
 ROWS_PER_FILE = 250_000
+# Up to this size, one task reads a file sooner than its lines could be shuffled.
+ONE_TASK_BYTES = 256 << 20
 
 
 def write_csv(rows: DataFrame, output_dir: str, name: str, index: bool = False) -> str:
@@ -24,31 +39,83 @@ def write_csv(rows: DataFrame, output_dir: str, name: str, index: bool = False)
     if index:
         rows = rows.select(F.monotonically_increasing_id().alias(INDEX_HEADER), "*")
     rows.write.mode("overwrite").options(
-        **DIALECT, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
-    ).csv(path)
+        **QUOTING, emptyValue="", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=ROWS_PER_FILE
+    ).csv(path, header=True)
     return path
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, index: bool = False, line_breaks: bool | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    index: bool = False,
+    line_breaks: bool | None = None,
+    one_task_bytes: int = ONE_TASK_BYTES,
 ) -> DataFrame:
     """Read a CSV file or folder. A wrong header or an unreadable value is an error.
 
-    Empty text and NaN become null, and ``index`` drops a leading unnamed column. Large files are split
-    among tasks, unless quoted text in them has ``line_breaks``. If the caller does not say, one parallel
-    scan finds out.
+    Empty text and NaN become null, and ``index`` drops a leading unnamed column. The scan for ``line_breaks`` is
+    spared if the caller rules them out or the schema has no text.
     """
     # Pandas writes a column of whole numbers as 1.0 and 0.0 as soon as it has a gap.
     small_integers = {field.name for field in schema if field.dataType == IntegerType()}
-    stored = [StructField(field.name, DoubleType()) if field.name in small_integers else field for field in schema]
-    if index:
-        stored.insert(0, StructField(INDEX_HEADER, StringType()))
+    fields = [StructField(field.name, DoubleType()) if field.name in small_integers else field for field in schema]
+    stored = StructType([StructField(INDEX_HEADER, StringType())] * index + fields)
     if line_breaks is None:
-        line_breaks = any(field.dataType == StringType() for field in schema) and _has_open_quotes(spark, path)
-    reader = spark.read.options(**DIALECT, **STRICT, multiLine=line_breaks, positiveInf="inf", negativeInf="-inf")
-    return conform(nan_to_null(reader.csv(path, StructType(stored))), layout_of(schema))
+        line_breaks = any(field.dataType == StringType() for field in schema)
+
+    # One short row per file, as in the listing that Spark keeps for any scan.
+    files = survey_csv(spark, path).collect() if line_breaks else []
+    clean, small, large = [], [], []
+    for file in files:
+        group = clean if not file.broken_records else small if file.size <= one_task_bytes else large
+        group.append(_literal_path(file.uri))
+    if not small and not large:
+        clean = [path]
+    parts = [
+        spark.read.options(**PARSING).csv(paths, stored, header=True, enforceSchema=False, multiLine=paths is small)
+        for paths in (clean, small)
+        if paths
+    ]
+    parts += [_read_rejoined(spark, large, stored)] if large else []
+    return stack(conform(nan_to_null(rows), layout_of(schema)) for rows in parts)
+
+
+def survey_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Per file that is not empty: its ``uri``, its ``size`` and how many ``broken_records`` span several lines."""
+    return _lines(spark, [path]).groupBy("uri", "size").agg(F.ceil(F.sum("is_odd") / 2).alias("broken_records"))
+
+
+def _lines(spark: SparkSession, paths: Sequence[str], ending: str | None = None) -> DataFrame:
+    return spark.read.text(list(paths), lineSep=ending).selectExpr(
+        "_metadata.file_path as uri",
+        "_metadata.file_size as size",
+        "_metadata.file_block_start as split",
+        "value as line",
+        """regexp_count(value, '"') % 2 as is_odd""",
+    )
+
+
+def _read_rejoined(spark: SparkSession, paths: Sequence[str], stored: StructType) -> DataFrame:
+    """Parse files in which records span lines, with every step shared among tasks."""
+    lines = _lines(spark, paths, ending="\n").withColumn("order", F.monotonically_increasing_id())
+    counted = running_totals(lines, ["uri"], [F.asc("split"), F.asc("order")], number=F.lit(1), odd=F.col("is_odd"))
+    is_piece = (F.col("is_odd") == 1) | (F.col("odd") % 2 == 1)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n")
+    pieces = counted.where(is_piece).groupBy("uri", F.ceil(F.col("odd") / 2).alias("pair"))
+    records = stack([counted.where(~is_piece), pieces.agg(F.min("number").alias("number"), whole.alias("line"))])
+
+    record = F.regexp_replace("line", r"\r\z", "")
+    names = [f"column_{place}" for place in range(len(stored))]
+    typed = ", ".join(f"{name} {field.dataType.simpleString()}" for name, field in zip(names, stored))
+    header = F.from_csv(record, ", ".join(f"{name} string" for name in names), PARSING)
+    expected = F.struct(*(F.lit(name.lower() or None).cast("string") for name in stored.names))
+    fits = F.lower(F.to_csv(header)) == F.to_csv(expected)
+    refusal = F.raise_error(F.concat(F.lit(f"The header is not {','.join(stored.names)} in "), "uri"))
+    is_row = F.when(F.col("number") > 1, F.trim(record) != "").when(fits, False).otherwise(refusal)
+    return records.where(is_row).select(F.inline(F.array(F.from_csv(record, typed, PARSING)))).toDF(*stored.names)
 
 
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    """Quotes inside text are doubled, so a line has an odd number of them only if its record goes on."""
-    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+def _literal_path(uri: str) -> str:
+    """The path that names exactly this file, although Spark takes paths for patterns."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri))
