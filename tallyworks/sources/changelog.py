@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,6 +15,9 @@ from tallyworks.sources.tables import write_table
 SEGMENTS_PER_COMPACTION = 8
 # Up to this many keys are broadcast to the stored rows; more are joined by a shuffle.
 BROADCAST_KEYS = 1_000_000
+# Up to this many are named in the scan, which then reads one page of a sorted segment for each.
+PUSHED_KEYS = 500
+ROWS_PER_PAGE = 1000
 
 
 class Segment(NamedTuple):
@@ -32,7 +35,8 @@ class ChangeLog:
     ``resolve`` reduces the rows of any run of batches to those that still count, such as each key's latest.
     Reading applies it, and so does compaction, which joins recent segments once they match the size of the
     one before them; a row is thus rewritten a logarithmic number of times. A segment counts only when it
-    is complete and is never changed, so readers see whole batches and a stop loses nothing.
+    is complete and is never changed, so readers see whole batches and a stop loses nothing. A log that is
+    looked up should be ``sorted_by`` its key, so that Parquet's index of pages leads to the rows of a few keys.
     """
 
     spark: SparkSession
@@ -40,14 +44,17 @@ class ChangeLog:
     name: str
     schema: StructType
     resolve: Callable[[DataFrame], DataFrame]
+    sorted_by: str | None = None
 
     def read(self) -> DataFrame:
         """The rows that count; none before the first batch."""
         return self.resolve(self._rows(self._segments()))
 
     def look_up(self, changes: DataFrame, key: str) -> DataFrame:
-        """``read`` for only the keys in ``changes``, which is read twice. Other rows never leave their scan."""
-        keys = changes.select(key)
+        """``read`` for only the keys in ``changes``, which is read repeatedly. Other rows never leave their scan."""
+        keys = changes.select(key).dropna()
+        if len(few := keys.take(PUSHED_KEYS + 1)) <= PUSHED_KEYS:
+            return self.resolve(self._rows(self._segments()).where(_equals_any(key, sorted({row[0] for row in few}))))
         count, lowest, highest = keys.agg(F.count(key), F.min(key), F.max(key)).first()
         nearby = self._rows(self._segments()).where(F.col(key).between(lowest, highest))
         return self.resolve(nearby.join(F.broadcast(keys) if count <= BROADCAST_KEYS else keys, key, "semi"))
@@ -77,7 +84,10 @@ class ChangeLog:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
         name = f"batches-{first}-{last}-{uuid.uuid4().hex}"
-        write_table(rows.select(self.schema.names), self._location().path, name)
+        rows, options = rows.select(self.schema.names), {}
+        if self.sorted_by:
+            rows, options = rows.orderBy(self.sorted_by), {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        write_table(rows, self._location().path, name, (), options)
         (self._location() / name / "_READY").touch()
 
     def _rows(self, segments: list[Segment]) -> DataFrame:
@@ -100,3 +110,10 @@ class ChangeLog:
 
     def _location(self) -> Location:
         return Location(self.spark, f"{self.output_dir}/{self.name}")
+
+
+def _equals_any(column: str, values: list) -> Column:
+    """A shallow tree of equalities. Of an ``IN`` list, the index of pages would heed only the two extremes."""
+    if len(values) > 1:
+        return _equals_any(column, values[::2]) | _equals_any(column, values[1::2])
+    return F.col(column) == F.lit(values[0]) if values else F.lit(False)

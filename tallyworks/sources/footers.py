@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,27 +27,30 @@ READER_THREADS = 8
 def missing_columns(spark: SparkSession, files: Sequence[str], columns: Sequence[str]) -> list[str]:
     """The columns that any of the files holds neither itself nor as a partition in its path.
 
-    Many files are shared among tasks, which return only names. If PyArrow cannot open one there, as on a
-    file system that only Hadoop reaches, all are read through the session instead.
+    Many files are shared among tasks, which return only names. A file that PyArrow cannot open there, as on a
+    file system that only Hadoop reaches, is read through the session instead.
     """
 
     def in_session(share: Sequence[str]) -> set[str]:
         return _missing(share, columns, lambda uri: Location.of_uri(spark, uri).parquet_columns())
 
-    def in_task(share: Iterable[str]) -> list[set[str] | None]:
-        try:
-            return [_missing(share, columns, _stored_columns)]
-        except (OSError, pa.ArrowException):
-            return [None]
+    def in_task(share: Iterable[str]) -> list[tuple[set[str], list[str]]]:
+        missing, unopened = set(), []
+        for file in share:
+            try:
+                missing |= _missing([file], columns, _stored_columns)
+            except (OSError, pa.ArrowException):
+                unopened.append(file)
+        return [(missing, unopened)]
 
     if len(files) <= FEW_FILES:
         found = [in_session(files)]
     else:
         tasks = 1 + len(files) // FILES_PER_TASK
-        found = spark.sparkContext.parallelize(files, tasks).mapPartitions(in_task).collect()
-    if None in found:
-        shares = (files[first::READER_THREADS] for first in range(READER_THREADS))
-        found = concurrently(spark, *(partial(in_session, share) for share in shares))
+        found, unopened = map(list, zip(*spark.sparkContext.parallelize(files, tasks).mapPartitions(in_task).collect()))
+        if left := list(chain.from_iterable(unopened)):
+            shares = (left[first::READER_THREADS] for first in range(READER_THREADS))
+            found += concurrently(spark, *(partial(in_session, share) for share in shares))
     missing = set().union(*found)
     return [column for column in columns if column in missing]
 

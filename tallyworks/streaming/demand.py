@@ -28,7 +28,7 @@ def keep_forecasts(sales: DataFrame, output_dir: str, window: int = MEAN_WINDOW)
 
     days = product_days(sales)
     schema = arrivals(days).withColumn("batch_id", F.lit(0).cast("bigint")).schema
-    table = ChangeLog(sales.sparkSession, output_dir, "sku_forecasts", schema, newest)
+    table = ChangeLog(sales.sparkSession, output_dir, "sku_forecasts", schema, newest, sorted_by="sku")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(arrivals(batch).selectExpr("sku", "days as new"))

@@ -36,7 +36,7 @@ def keep_loan_bands(applications: DataFrame, outcomes: DataFrame, output_dir: st
             outcomes.select("loan_id", is_issued().cast("int").alias("issued"), DEFAULTED),
         ]
     )
-    waiting = ChangeLog(halves.sparkSession, output_dir, "loans_waiting", halves.schema, _unmatched)
+    waiting = ChangeLog(halves.sparkSession, output_dir, "loans_waiting", halves.schema, _unmatched, "loan_id")
     bands = MergedTable(halves.sparkSession, output_dir, "loan_bands", _band_totals(halves).schema)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

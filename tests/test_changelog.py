@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -39,3 +41,20 @@ def test_compaction_joins_small_segments_and_leaves_a_large_one_alone(spark, log
     assert len(log.superseded()) == 3
     assert rows_of(log.read().where("key < 5")) == [(0, 3), (1, 1), (2, 2), (3, 3), (4, 0)]
     assert rows_of(early_reader.where("key = 0")) == [(0, 2)]
+
+
+@pytest.mark.parametrize("key", ["id", "format_string('SKU-%07d', id)"])
+def test_scattered_keys_read_only_a_small_part_of_a_large_log(spark, log, monkeypatch, key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    stored = session.range(1_000_000).selectExpr(f"{key} as key", "id as version")
+    log = replace(log, spark=session, schema=stored.schema, sorted_by="key")
+    log.append(stored.repartition(5))
+    wanted = stored.where("version % 20000 = 7")
+    found = log.look_up(wanted, "key")
+    assert sorted(map(tuple, found.collect())) == rows_of(wanted)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 50 <= scan.metrics().apply("numOutputRows").value() <= 60_000
+
+    monkeypatch.setattr(changelog, "PUSHED_KEYS", 10)
+    assert rows_of(log.look_up(wanted, "key")) == rows_of(wanted)
