@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.plans.scoring import bands, grids, logistic, policies, ranking, scores, shortlist, significance
+from tallyworks.plans.scoring.borrowers import MATURITY_DAYS, RECENT_DAYS, borrower_histories
+from tallyworks.plans.scoring.cutoffs import MIN_LABELLED, SCORE_LIMITS, VENDOR_FLOORS, replay_policies
 from tallyworks.plans.scoring.loans import DEFAULTED, LoanBook, mask_labels
 from tallyworks.plans.scoring.significance import THRESHOLDS, Thresholds
 from tallyworks.plans.scoring.stability import BASELINE_BEFORE, stability_indices
@@ -155,6 +157,25 @@ def population_stability(spark: SparkSession, data_dir: str, baseline_before: da
     return stability_indices(LoanBook.read(spark, data_dir), baseline_before)
 
 
+def score_cutoff_policies(
+    spark: SparkSession,
+    data_dir: str,
+    score_limits: Sequence[int] = SCORE_LIMITS,
+    vendor_floors: Sequence[int] = VENDOR_FLOORS,
+    min_labelled: int = MIN_LABELLED,
+) -> DataFrame:
+    """Every pair of limits on both scores replayed over past applications, with the unbeaten policies marked."""
+    return replay_policies(LoanBook.read(spark, data_dir, rules=()), score_limits, vendor_floors, min_labelled)
+
+
+def borrower_history(
+    spark: SparkSession, data_dir: str, recent_days: int = RECENT_DAYS, maturity_days: int = MATURITY_DAYS
+) -> DataFrame:
+    """Every application with its borrower's earlier decisions, loans and defaults, as known on its day."""
+    applications, outcomes = (read_table(spark, data_dir, name) for name in ("applications", "outcomes"))
+    return borrower_histories(applications, outcomes, recent_days, maturity_days)
+
+
 def rule_decline_sequence(spark: SparkSession, data_dir: str, max_rules: int = 10) -> DataFrame:
     """Decline rules picked one after another, and the default rate of the loans they let through."""
     return policies.decline_sequence(LoanBook.read(spark, data_dir), max_rules)

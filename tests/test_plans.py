@@ -34,6 +34,8 @@ def scans(plan: str, table: str) -> list[str]:
         ("rule_target_correlation", "applications"),
         ("score_correlations", "outcomes"),
         ("sku_baseline_backtest", "daily_sales"),
+        ("wb_stockout_losses", "wb_stock"),
+        ("score_cutoff_policies", "outcomes"),
     ],
 )
 def test_a_large_table_is_scanned_once_without_python_or_nested_loops(plan_of, name, table):
@@ -65,22 +67,21 @@ def test_steps_per_product_share_one_partitioning(plan_of, name, shuffles):
 
 
 @pytest.mark.parametrize(
-    "name",
-    [
-        "forecast_ets_intervals",
-        "forecast_auto_ets",
-        "arima_diagnostics",
-        "arima_order_selection",
-        "forecast_selected_arima",
-    ],
+    "name", ["forecast_ets_intervals", "forecast_auto_ets", "arima_diagnostics", "arima_order_selection"]
 )
 def test_a_model_is_fitted_once_after_the_series_are_gathered(plan_of, name):
     plan = plan_of(name)
     assert plan.count("ArrowEvalPython") == 1
+    assert len(re.findall("Exchange (hashpartitioning|shufflepartitionid)", plan)) == 2
+
+
+def test_the_selected_forecast_reads_its_fits_and_fits_nothing_again(plan_of):
+    plan = plan_of("forecast_selected_arima")
+    assert "chosen_arima_fits" in plan and "Python" not in plan and not scans(plan, "daily_sales")
     assert plan.count("Exchange hashpartitioning") == 2
 
 
-def test_the_order_search_shares_out_orders_in_passes_and_picks_by_aggregate(plan_of, spark, monkeypatch):
+def test_the_order_search_stores_the_series_once_and_only_parameters_in_its_passes(plan_of, spark, monkeypatch):
     frames, stored = type(spark.range(0)), []
     checkpoint = frames.checkpoint
 
@@ -89,13 +90,13 @@ def test_the_order_search_shares_out_orders_in_passes_and_picks_by_aggregate(pla
         return stored[-1]
 
     monkeypatch.setattr(frames, "checkpoint", recorded)
-    plan = plan_of("arima_order_selection")
-    assert "min_by(" in plan and re.search(r"hashpartitioning\(subcategory#\d+, p#\d+, q#\d+", plan)
-    assert len(stored) == 6
-    series = stored[0].count()
-    for lags, fits in enumerate(stored):
-        orders = [(p, lags - p) for p in range(4) if 0 <= lags - p < 4]
-        assert rows_of(fits, "p", "q") == sorted(orders * series)
+    assert "min_by(" in plan_of("arima_order_selection")
+    series, *passes = stored
+    assert len(passes) == 5
+    for lags, fits in enumerate(passes, 1):
+        orders = [(p, lags - p) for p in range(4) if 0 <= lags - p < 4] + [(0, 0)] * (lags == 1)
+        assert rows_of(fits, "p", "q") == sorted(orders * series.count())
+        assert fits.toArrow().nbytes < 300 * fits.count()
 
 
 def test_the_main_run_parses_each_catalogue_and_finds_the_snapshots_once(spark, sample_dir, monkeypatch):
