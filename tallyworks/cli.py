@@ -26,7 +26,13 @@ DAYS = {
 SWITCHES = {
     "line_breaks": "whether quoted CSV text has line breaks; by default a scan finds out",
     "with_costs": "whether the WB report takes unit prices from the cost sheet",
+    "stored_fits": "whether the ARIMA fits in OUTPUT_DIR are used instead of a new search",
 }
+VERSIONS = {
+    "old_version": "the published version to compare with; by default the one before the newer",
+    "new_version": "the newer published version; by default the current one",
+}
+FOLDERS = {"provisional_dir": "the input tables as they stood before late rows arrived"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -39,7 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = {name: Period(*days) for name in PERIODS if (days := getattr(given, name))}
     except ValueError as problem:
         parser.error(str(problem))
-    options |= {name: value for name in DAYS | SWITCHES if (value := getattr(given, name)) is not None}
+    plain = DAYS | SWITCHES | VERSIONS | FOLDERS
+    options |= {name: value for name in plain if (value := getattr(given, name)) is not None}
     if unknown := sorted(options.keys() - accepted.keys()):
         parser.error(f"{given.job} does not take {_flag(unknown[0])}")
     implied = {"output_dir": given.output_dir, "refreshed_on": date.today()}
@@ -74,8 +81,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     for name, meaning in PERIODS.items():
         parser.add_argument(_flag(name), nargs=2, type=date.fromisoformat, metavar=("FIRST", "LAST"), help=meaning)
-    for name, meaning in DAYS.items():
-        parser.add_argument(_flag(name), type=date.fromisoformat, metavar="DAY", help=meaning)
+    for options, parse, shown in ((DAYS, date.fromisoformat, "DAY"), (VERSIONS, int, "NUMBER"), (FOLDERS, str, "DIR")):
+        for name, meaning in options.items():
+            parser.add_argument(_flag(name), type=parse, metavar=shown, help=meaning)
     for name, meaning in SWITCHES.items():
         parser.add_argument(_flag(name), action=argparse.BooleanOptionalAction, help=meaning)
     return parser

@@ -1,4 +1,4 @@
-"""Every job that runs on a folder, by name: ``JOBS`` read Parquet tables and ``EXPORT_JOBS`` other files."""
+"""Every job that runs on a folder, by name: ``JOBS`` need only input tables, and ``EXPORT_JOBS`` other files."""
 
 import inspect
 from collections.abc import Callable
@@ -9,6 +9,7 @@ from tallyworks.plans.demand import queries as demand
 from tallyworks.plans.marketplace import queries as marketplace
 from tallyworks.plans.marketplace.deliveries import report_from_deliveries
 from tallyworks.plans.marketplace.extract import read_worksheets
+from tallyworks.plans.marketplace.restatement import compare_versions, restate_report
 from tallyworks.plans.scoring import queries as scoring
 from tallyworks.plans.scoring.study import run_score_study
 from tallyworks.streaming import queries as streaming
@@ -36,6 +37,8 @@ def score_study(spark: SparkSession, data_dir: str, output_dir: str, line_breaks
 
 EXPORT_JOBS: dict[str, Callable[..., DataFrame]] = {
     "marketplace_report_run": report_from_deliveries,
+    "report_restatement": restate_report,
+    "compare_versions": compare_versions,
     "score_study": score_study,
     "read_worksheets": read_worksheets,
 }
