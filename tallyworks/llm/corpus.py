@@ -1,14 +1,17 @@
 """DataFrame steps that the corpus operators share."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.runtime import PARTITIONS_SETTING, output_folder
+from tallyworks.runtime import PARTITIONS_SETTING, shared_folder
 from tallyworks.sources.tables import input_path
 
 # A word, where case and punctuation count: anything between ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_IDS = 1_000_000
+TASK_BYTES = 128 << 20
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,21 +28,30 @@ def identified_texts(documents: DataFrame) -> DataFrame:
     return texts_of(documents).where(F.col("doc_id").isNotNull())
 
 
+def total_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def staged(frame: DataFrame) -> DataFrame:
-    """Write an intermediate result to the shared folder and read it back.
+    """Write an intermediate result to the ``scratch_space`` and read it back.
 
     Like a checkpoint it outlives executors. Unlike one it is compressed, read by column, and has a
     size that Spark checks before it plans a broadcast.
     """
     spark = frame.sparkSession
-    path = output_folder(spark)
+    path = f"{scratch_space(spark)}/{uuid.uuid4().hex}"
     frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks should share work that is heavy for the bytes it reads."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING)))
+def scratch_space(spark: SparkSession) -> str:
+    """The one folder for all intermediate tables of this application. It may expire once the application has ended."""
+    return f"{shared_folder(spark)}/scratch-{spark.sparkContext.applicationId}"
+
+
+def task_count(spark: SparkSession, size: int = 0) -> int:
+    """How many tasks should share heavy work on ``size`` bytes: enough for all cores, and so that none is long."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get(PARTITIONS_SETTING)), size // TASK_BYTES)
 
 
 def row_key(*columns: str | Column) -> Column:

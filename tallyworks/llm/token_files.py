@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import identified_texts, task_count
+from tallyworks.llm.corpus import identified_texts, task_count, total_bytes
 from tallyworks.llm.pfor import BLOCK, WIDTH_PERCENTILE, pack_blocks, unpack_blocks
 from tallyworks.llm.tasks import new_file, offsets_of, open_file, slices_by_size
 from tallyworks.llm.tokenizing import BATCH_BYTES, Encoder, shared_encoder
@@ -57,7 +57,8 @@ def write_token_files(
     Each task writes the files of one range of ids; a repeated task writes the same files again. A null
     or empty text is stored as ``end_id`` alone, and a long one is never divided between files. Rows with
     the same id are all stored, ordered by text; rows without an id have no place and are left out. An
-    empty table gives an empty manifest. A ``folder`` that already has a manifest is refused.
+    empty table gives an empty manifest. Other columns are ignored, whatever their names. A ``folder`` that
+    already has a manifest is refused.
     """
     if not 0 < percentile <= 1:
         raise ValueError("percentile must be above 0 and at most 1")
@@ -73,7 +74,8 @@ def write_token_files(
             place = {"file": name, "part": np.int32(part), "number": np.int32(number)}
             yield pa.RecordBatch.from_pylist([place | totals])
 
-    ranged = identified_texts(documents).repartitionByRange(task_count(spark), "doc_id")
+    texts = identified_texts(documents)
+    ranged = texts.repartitionByRange(task_count(spark, total_bytes(texts)), "doc_id")
     ranged.sortWithinPartitions("doc_id", "text").mapInArrow(write, MANIFEST).write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 

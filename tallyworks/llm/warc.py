@@ -57,7 +57,8 @@ def write_archives(
     of the crawl or of each page; null is the start of 1970. Null html is an empty payload, a missing URL
     becomes ``urn:page:ID``, and blanks and non-ASCII characters in a URL are percent-encoded. Rows without
     an id cannot be referred to and are left out. A page is never divided between files, an empty table
-    gives an empty manifest, and a ``folder`` that already has a manifest is refused.
+    gives an empty manifest, and a ``folder`` that already has a manifest is refused. Other columns are ignored,
+    whatever their names.
     """
     spark, uri = pages.sparkSession, Location(pages.sparkSession, folder).uri()
     moment = F.lit(captured_at.isoformat()) if isinstance(captured_at, datetime) else captured_at
