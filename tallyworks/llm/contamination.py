@@ -1,31 +1,31 @@
-"""Find benchmark questions and answers in a corpus, with one Aho-Corasick automaton (1975).
+"""Find benchmark questions and answers in a corpus, with one Aho-Corasick automaton (see ``automaton``).
 
 The automaton holds every window of consecutive words of every item, normalised as in ``words``. Each
 text is normalised the same way and scanned once, and its hits are mapped back to the original.
 """
 
 import math
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import accumulate
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from tallyworks.llm.automaton import Automaton
 from tallyworks.llm.corpus import staged
-from tallyworks.llm.tasks import once_per_worker
-from tallyworks.llm.words import folded_words, word_spans
+from tallyworks.llm.tasks import offsets_of, once_per_worker, slices_by_size
+from tallyworks.llm.words import split_folded, word_spans
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
-# Benchmark text per automaton. Each of its bytes takes about 600 bytes of a worker's memory.
-AUTOMATON_BYTES = 1 << 20
+# Bounds what is collected and broadcast. A byte of benchmark takes about six in each worker, and 20 while building.
+AUTOMATON_BYTES = 128 << 20
+STEP_BYTES = 2 << 20
 HITS = (
     "n_words long, n_hit long, item_ids array<string>,"
     " spans array<struct<first_word: long, n_words: long, start: long, end: long>>"
@@ -49,8 +49,10 @@ def find_contamination(
     characters of the original. ``item_ids`` are sorted as text; an item without an id hits unnamed.
 
     A null or empty text has no words and is clean, as is every text under an empty benchmark. Rows are
-    judged whole and on their own, also repeated ones and those without an id. A benchmark of more than
-    ``automaton_bytes`` is divided, at the cost of one more scan for each part.
+    judged whole and on their own, also very long or repeated ones and those without an id. Other columns are
+    ignored, whatever their names, and an empty table gives no rows. The corpus is scanned once and never
+    shuffled. Only a benchmark that workers could not hold, beyond ``automaton_bytes``, is divided, at the cost of
+    one more scan for each part.
     """
     scanned = _scanned(documents.select("doc_id", "text"), benchmark, fields, window, automaton_bytes)
     return scanned.select("row.doc_id", "hits.*", _contaminated(percent).alias("contaminated"))
@@ -95,55 +97,50 @@ def _scanned(documents: DataFrame, benchmark: DataFrame, fields: Sequence[str],
 
 
 def _scanner(items: DataFrame, window: int) -> Callable[..., Column]:
-    automaton = once_per_worker(items.sparkSession, _automaton, [tuple(item) for item in items.collect()], window)
+    spark, table = items.sparkSession, items.toArrow()
+    automaton = once_per_worker(spark, Automaton, *Automaton.of(table["item"], window))
+    names = once_per_worker(spark, lambda chunks: chunks.combine_chunks(), table["item_id"])
     result = to_arrow_type(StructType.fromDDL(HITS))
 
     def scan(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
-        rows = zip(texts.cast(pa.large_binary()), spans.to_pylist(), item_ids.to_pylist())
-        return pa.array([_scan(automaton(), text.as_py() or b"", *earlier) for text, *earlier in rows], result)
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        steps = slices_by_size(offsets_of(pc.binary_length(texts).to_numpy()), STEP_BYTES)
+        found = (row for step in steps for row in _occurrences(automaton(), names(), texts[step]))
+        rows = zip(texts, found, spans.to_pylist(), item_ids.to_pylist())
+        return pa.array([_hits(text, *own, *earlier) for text, own, *earlier in rows], result)
 
     # Scans are repeatable; the marking only stops the optimiser from running one for each use.
     return F.arrow_udf(scan, HITS).asNondeterministic()
 
 
-def _spelled(words: list[bytes]) -> str:
-    """Words between single blanks, so that only whole words match, with one character to a byte."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _automaton(items: list[tuple[str | None, str]], window: int) -> ahocorasick.Automaton:
-    owners = defaultdict(set)
-    for item_id, text in items:
-        if words := folded_words(text.encode()):
-            for start in range(max(len(words) - window, 0) + 1):
-                owners[_spelled(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in owners.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, item_ids - {None}))
-    automaton.make_automaton()
-    return automaton
-
+def _occurrences(automaton: Automaton, names: pa.Array, texts: pa.Array) -> Iterator[tuple[int, list, list]]:
+    """Per text: its number of words, the first word and length of each window in it, and those windows' items."""
+    words, offsets = split_folded(texts)
+    firsts, lengths, outputs = automaton.find(words, offsets)
+    bounds, offsets = np.searchsorted(firsts, offsets).tolist(), offsets.tolist()
+    for start, end, own in zip(offsets, offsets[1:], map(slice, bounds, bounds[1:])):
+        if own.start == own.stop:
+            yield end - start, [], []
+        else:
+            windows = list(zip((firsts[own] - start).tolist(), lengths[own].tolist()))
+            yield end - start, windows, names.take(automaton.owners_of(outputs[own])).drop_null().to_pylist()
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, spans: list[dict] | None, item_ids: list[str] | None) -> dict:
-    """One text's hits, together with the ``spans`` and ``item_ids`` that earlier scans found."""
-    words = folded_words(text)
-    matches = list(automaton.iter(_spelled(words))) if len(automaton) else []
-    if not matches and not spans:
-        return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
 
-    blanks = list(accumulate((len(word) + 1 for word in words), initial=0))
-    hits = [(bisect_left(blanks, end) - size, size) for end, (size, _) in matches]
+def _hits(
+    text: pa.Scalar, n_words: int, windows: list, item_ids: list, earlier_spans: list | None, earlier_ids: list | None
+) -> dict:
+    """One text's ``HITS``, together with those that the scans for other parts of the benchmark found."""
     runs: list[list[int]] = []
-    for first, size in sorted(hits + [(span["first_word"], span["n_words"]) for span in spans or ()]):
+    for first, size in sorted(windows + [(span["first_word"], span["n_words"]) for span in earlier_spans or ()]):
         if runs and first <= runs[-1][1]:
             runs[-1][1] = max(runs[-1][1], first + size)
         else:
             runs.append([first, first + size])
-    places = word_spans(text)
+    places = word_spans(text.as_py()) if runs else []
     return {
-        "n_words": len(words),
+        "n_words": n_words,
         "n_hit": sum(stop - first for first, stop in runs),
-        "item_ids": sorted(set(item_ids or ()).union(*(owners for _, (_, owners) in matches))),
+        "item_ids": sorted({*item_ids, *(earlier_ids or ())}),
         "spans": [
             {"first_word": first, "n_words": stop - first, "start": places[first][0], "end": places[stop - 1][1]}
             for first, stop in runs

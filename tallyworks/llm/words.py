@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tallyworks.llm.tasks import offsets_of, scramble
+from tallyworks.llm.tasks import offsets_of, scramble, text_bytes
 
 # ASCII letters and digits make up words, and so does every character beyond ASCII.
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
@@ -30,6 +30,13 @@ def folded_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDING).split()
 
 
+def split_folded(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The ``folded_words`` of all texts, in the form that ``split_words`` gives."""
+    data, offsets = text_bytes(texts)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes().translate(_FOLDING))]
+    return split_words(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
+
+
 def word_spans(text: bytes) -> list[tuple[int, int]]:
     """Where each of ``folded_words`` starts and ends in the original, in characters from 0."""
     return [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]

@@ -1,10 +1,19 @@
+import pickle
+import re
+from collections import defaultdict
+
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyworks.definitions import sql_definition
 from tallyworks.llm import queries
+from tallyworks.llm.automaton import Automaton
 from tallyworks.llm.contamination import decontaminate, find_contamination
+from tallyworks.llm.words import split_folded
 from tests.llm.samples import ODD_TEXTS, corpus, documents, prose
 from tests.support import assert_same_rows, executed_plan, frame, rows_of, run_sql
 
@@ -29,6 +38,56 @@ def benchmark_items(spark):
     return frame(spark, "item_id long, text string", *ITEMS)
 
 
+def plain_hits(texts: list[str | None], items: list[str | None], window: int = 13) -> list[tuple]:
+    """Per text: its number of words, the set of those that are hit, and the numbers of the items that hit them."""
+
+    def words(text: str | None) -> list[bytes]:
+        return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+    worded, places = list(map(words, texts)), defaultdict(list)
+    for row, own in enumerate(worded):
+        for size in range(1, window + 1):
+            for start in range(len(own) - size + 1):
+                places[tuple(own[start : start + size])].append((row, range(start, start + size)))
+    found = [(len(own), set(), set()) for own in worded]
+    for number, own in enumerate(map(words, items)):
+        for start in range(max(len(own) - window, 0) + 1):
+            for row, hit in places.get(tuple(own[start : start + window]), ()):
+                found[row][1].update(hit)
+                found[row][2].add(number)
+    return found
+
+
+@given(*[st.lists(st.lists(st.sampled_from("aaabbc"), max_size=60).map(" ".join), max_size=6)] * 2, st.integers(1, 7))
+@settings(deadline=None, database=None, max_examples=200)
+def test_the_automaton_equals_a_plain_window_search(texts, items, window):
+    automaton, texts = Automaton.of(pa.array(items, pa.string()), window), ["d", *texts, " d ".join(items * 3)]
+    words, offsets = split_folded(pa.array(texts))
+    firsts, lengths, outputs = automaton.find(words, offsets)
+    for start, end, (count, hit, owners) in zip(offsets, offsets[1:], plain_hits(texts, items, window)):
+        own = (firsts >= start) & (firsts < end)
+        assert {first - start + step for first, size in zip(firsts[own], lengths[own]) for step in range(size)} == hit
+        assert (end - start, set(automaton.owners_of(outputs[own]))) == (count, owners)
+
+
+def test_a_benchmark_of_twenty_megabytes_takes_one_scan_and_no_shuffle(many_partitions):
+    rng, vocabulary = np.random.default_rng(0), np.array(prose(0, 50_000).split())
+    drawn = vocabulary[rng.zipf(1.2, (50_000, 130)) % len(vocabulary)].tolist()
+    items = [" ".join(words[: 4 + number % 126]) for number, words in enumerate(drawn)]
+    assert sum(map(len, items)) > 20_000_000
+    assert len(pickle.dumps(Automaton.of(pa.array(items[:5000]), 13))) < 7 * sum(map(len, items[:5000]))
+
+    texts = [*TEXTS, *(f"{prose(n, 9)} {items[n][n % 40 :]}, {items[-n][: n % 300]}" for n in range(0, 50_000, 333))]
+    benchmark = frame(many_partitions, "item_id long, text string", *enumerate(items))
+    found = find_contamination(frame(many_partitions, "doc_id long, text string", *enumerate(texts)), benchmark)
+    assert rows_of(found, "doc_id", "n_words", "n_hit", "item_ids") == [
+        (doc_id, count, len(hit), sorted(map(str, owners)))
+        for doc_id, (count, hit, owners) in enumerate(plain_hits(texts, items))
+    ]
+    plan = executed_plan(found)
+    assert plan.count("ArrowEvalPython") == 1 and not re.search("Exchange|FileScan", plan)
+
+
 def test_the_job_matches_its_definition(spark, sample_dir, tmp_path):
     pq.write_table(pa.table({"doc_id": range(len(TEXTS)), "text": TEXTS}), tmp_path / "documents.parquet")
     pq.write_table(pa.table(list(zip(*ITEMS)), ["item_id", "text"]), tmp_path / "benchmark.parquet")
