@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import texts_of
-from tallyworks.llm.tasks import offsets_of, once_per_worker, ranges, slices_by_size, text_bytes
+from tallyworks.llm.tasks import offsets_of, once_per_worker, slices_by_size, text_bytes
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -24,11 +24,12 @@ SAMPLE_ROWS = 128
 PASSAGE_CHARS = 256
 MAX_LANGUAGES = 256
 SLOTS_PER_ROW = 8
-# Texts are parsed in lanes, thousands side by side; a phrase ends with its lane.
-LANE_BYTES = 256
+# Texts are parsed in lanes, thousands side by side. These two affect only the speed, never a phrase.
+LANE_BYTES = 384
+RUN_UP_BYTES = 96
 STEP_BYTES = 2 << 20
 # Bytes that UTF-8 never uses, and which therefore match nothing.
-FILLING = 0xFF
+END = 0xFF
 SEPARATOR = b"\xfe"
 
 _BLANKED = bytes(code for code in range(128) if chr(code) not in string.ascii_lowercase)
@@ -62,14 +63,15 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, list[str]]) -
     The score is the share of cross entropy that the winner saves against the runner-up: 0 for a tie,
     which the first name wins, and 1 if only one language is known. A text that is null or has no letter
     is ``und`` with score 0, as is every text if there are no samples. Rows are judged on their own, also
-    repeated ones and those without an id; an empty table gives no rows.
+    very long or repeated ones and those without an id. Other columns are ignored, whatever their names, and an
+    empty table gives no rows.
     """
     names = np.array([*sorted(samples), UNDETERMINED])
     automata = once_per_worker(documents.sparkSession, _automata, [samples[name] for name in names[:-1]])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            effort = pc.binary_length(batch["text"]).to_numpy() + LANE_BYTES
+            effort = pc.binary_length(batch["text"]).to_numpy() + 1
             for rows in (batch[part] for part in slices_by_size(offsets_of(effort), STEP_BYTES)):
                 entropies = np.vstack([*cross_entropies(automata(), rows["text"]), np.full((2, len(rows)), np.inf)])
                 best, runner_up = np.sort(entropies, axis=0)[:2]
@@ -83,7 +85,11 @@ def identify_languages(documents: DataFrame, samples: Mapping[str, list[str]]) -
 
 
 class SuffixAutomaton:
-    """Accepts every substring of a sample (Blumer et al., 1985). A missing move leads back to state 0."""
+    """Accepts every substring of a sample (Blumer et al., 1985), and so tells where a longest match ends.
+
+    A move that is missing leads where the same symbol leads from the root, and begins a new phrase. A symbol that
+    the sample lacks is a phrase of its own.
+    """
 
     def __init__(self, sample: bytes) -> None:
         moves: list[dict[int, int]] = [{}]
@@ -109,37 +115,48 @@ class SuffixAutomaton:
                     state = links[state]
 
         self.phrase_cost = math.log(len(sample) + 2)
-        self.table = np.zeros((256, len(moves)), np.min_scalar_type(len(moves)))
-        for state, targets in enumerate(moves):
+        # Symbols that the sample lacks share the first row. An entry is twice its state, plus 1 if a phrase begins.
+        used = np.isin(np.arange(256), list(moves[0]))
+        numbers = np.where(used, used.cumsum(), 0)
+        table = np.ones((used.sum() + 1, len(moves)), np.min_scalar_type(2 * len(moves)))
+        for symbol, target in moves[0].items():
+            table[numbers[symbol]] = 2 * target + 1
+        for state, targets in enumerate(moves[1:], 1):
             for symbol, target in targets.items():
-                self.table[symbol, state] = target
-        # Symbols that the sample lacks share one empty row.
-        used = self.table.any(axis=1)
-        self.rows = np.where(used, used.cumsum(), 0) * len(moves)
-        self.table = np.pad(self.table[used], ((1, 0), (0, 0))).ravel()
-
-    def mismatches(self, lanes: np.ndarray) -> np.ndarray:
-        """For each column of bytes, how often its longest match ended, at a byte that could not extend it."""
-        states, ended = np.zeros(lanes.shape[1], self.table.dtype), np.zeros(lanes.shape[1], np.int32)
-        for symbols in lanes:
-            states = self.table.take(self.rows.take(symbols) + states)
-            ended += states == 0
-        return ended
+                table[numbers[symbol], state] = 2 * target
+        self.rows, self.table = numbers * len(moves), table.ravel()
+
+    def phrase_starts(self, lanes: np.ndarray) -> np.ndarray:
+        """For each byte of a text that runs down one column after the other, whether a phrase begins there.
+
+        Parses that begin at different places soon fall into step. So each lane guesses the state in which it is
+        entered from a short run-up, and the few lanes whose guess proves wrong are parsed again, in order.
+        """
+        guesses = np.append(0, self._parse(lanes[-RUN_UP_BYTES:, :-1], 0)[-1] >> 1)
+        entries = self._parse(lanes, guesses)
+        table, mended = memoryview(self.table), 0
+        for wrong in np.flatnonzero(guesses[1:] != entries[-1, :-1] >> 1).tolist():
+            lane = max(wrong + 1, mended)
+            while lane < len(guesses) and guesses[lane] != (entry := int(entries[-1, lane - 1])) >> 1:
+                entries[:, lane] = [entry := table[row + (entry >> 1)] for row in self.rows[lanes[:, lane]].tolist()]
+                mended = lane = lane + 1
+        return (entries.astype(np.uint8) & 1).T.ravel()
+
+    def _parse(self, lanes: np.ndarray, states: np.ndarray | int) -> np.ndarray:
+        entries = np.empty(lanes.shape, self.table.dtype)
+        for symbols, reached in zip(lanes, entries):
+            states = self.table.take(self.rows.take(symbols) + states, out=reached, mode="clip") >> 1
+        return entries
 
 
 def cross_entropies(automata: list[SuffixAutomaton], texts: pa.Array) -> Iterator[np.ndarray]:
     """For each automaton, the cost of all phrases of each text."""
     data, offsets = _letters(texts)
-    lengths = np.diff(offsets)
-    lane_counts = lengths // LANE_BYTES + 1
-    first_lanes = offsets_of(lane_counts)[:-1]
-    filled = lengths.repeat(lane_counts) - LANE_BYTES * ranges(np.zeros_like(lengths), lane_counts)
-    lanes = np.full((len(filled), LANE_BYTES), FILLING, np.uint8)
-    lanes[np.arange(LANE_BYTES) < filled[:, None]] = data
-    lanes = np.ascontiguousarray(lanes.T)
-    fillings = lane_counts * LANE_BYTES - lengths
+    firsts = offsets[:-1] + np.arange(len(texts))
+    ended = np.insert(data, offsets[1:], END)
+    lanes = np.ascontiguousarray(np.pad(ended, (0, -len(ended) % LANE_BYTES)).reshape(-1, LANE_BYTES).T)
     for automaton in automata:
-        phrases = np.add.reduceat(automaton.mismatches(lanes), first_lanes) - fillings + lane_counts
+        phrases = np.add.reduceat(automaton.phrase_starts(lanes)[: len(ended)], firsts, dtype=np.uint32) - 1
         yield phrases * automaton.phrase_cost
 
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tallyworks.llm import queries
+from tallyworks.llm import language, queries
 from tallyworks.llm.language import LANE_BYTES, SuffixAutomaton, cross_entropies, identify_languages, sample_languages
 from tests.llm.samples import corpus, documents, prose
 from tests.support import rows_of
@@ -16,21 +16,38 @@ ALPHABETS = {"north": "abcdeø", "south": "cdefgñ", "east": "жзикл漢"}
 
 
 def plain_phrases(text: bytes, sample: bytes) -> int:
-    phrases = 0
-    for start in range(0, len(text) + 1, LANE_BYTES):
-        phrase, phrases = b"", phrases + 1
-        for byte in text[start : start + LANE_BYTES]:
-            phrase += bytes([byte])
-            if phrase not in sample:
-                phrase, phrases = b"", phrases + 1
+    """Take the longest prefix that the sample holds, or else one byte, until nothing is left."""
+    phrases = start = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        phrases, start = phrases + 1, end
     return phrases
 
 
-def test_the_automaton_parses_like_a_substring_search():
-    sample = prose(0, 300, "abé").encode()
-    texts = ["", "z", *(prose(seed, 7 * seed, "abéc") for seed in range(1, 30)), sample.decode(), "a" * LANE_BYTES]
+@pytest.mark.parametrize(("lane", "run_up"), [(LANE_BYTES, language.RUN_UP_BYTES), (8, 2)])
+def test_the_automaton_parses_like_a_substring_search(monkeypatch, lane, run_up):
+    monkeypatch.setattr(language, "LANE_BYTES", lane)
+    monkeypatch.setattr(language, "RUN_UP_BYTES", run_up)
+    sample = prose(0, 700, "abé").encode()
+    texts = ["", "z", *(prose(seed, 7 * seed, "abéc") for seed in range(1, 30)), "a" * 5000, sample.decode()]
     [costs] = cross_entropies([SuffixAutomaton(sample)], pa.array(texts))
-    assert costs / math.log(len(sample) + 2) == pytest.approx([plain_phrases(text.encode(), sample) for text in texts])
+    expected = [plain_phrases(text.encode(), sample) for text in texts]
+    assert costs / math.log(len(sample) + 2) == pytest.approx(expected)
+    assert len(sample) > 5000 and expected[-1] == 1
+
+
+def test_predictions_and_scores_equal_a_plain_parse(spark):
+    samples = {name: [prose(n, 30 + 9 * len(name), letters) for n in range(5)] for name, letters in ALPHABETS.items()}
+    texts = [*(prose(n, 5 * n, "abcdefgøñ"[n % 4 :][:6]) for n in range(1, 40)), samples["east"][2]]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        joined = {name: language.SEPARATOR.join(map(str.encode, passages)) for name, passages in samples.items()}
+        costs = ((plain_phrases(text.encode(), own) * math.log(len(own) + 2), name) for name, own in joined.items())
+        (best, winner), (runner_up, _), _ = sorted(costs)
+        expected.append((doc_id, winner, pytest.approx(1 - best / runner_up)))
+    assert rows_of(identify_languages(corpus(spark, texts), samples)) == expected
 
 
 def test_samples_are_bounded_and_whole_texts_decide(spark):
