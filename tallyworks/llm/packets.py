@@ -53,6 +53,11 @@ class Post(NamedTuple):
         """One box's records of a kind, in no particular order."""
         return _unpack(kind, inbox, np.dtype(self.layouts[kind]))
 
+    def keep(self, kind: str, inbox: pa.Table) -> pa.Table:
+        """``PACKETS`` that bring one box's records of a kind back to it with the next delivery."""
+        records, box = self.read(kind, inbox), own_box(inbox) if len(inbox) else 0
+        return self.send(kind, box, np.full(len(records), box), records)
+
     def by_box(self, rows: DataFrame) -> GroupedData:
         tasks = max(self.boxes // BOXES_PER_TASK, task_count(rows.sparkSession))
         return rows.repartition(tasks, "box").groupBy("box")

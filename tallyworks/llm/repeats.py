@@ -9,9 +9,10 @@ one meet in the same bucket, and each bucket is indexed by one task:
    merges the transforms (see ``bwt``). Each repeated interval names the first document of one window.
 4. The windows of all later documents go back to their shelves, and are cut out there.
 
-An anchor found in too many documents for one bucket is salted, and so divided among many. The windows that
-come first in their part then meet once more, each in the bucket of its own hash. Hashes and samples
-decide only the route; bytes decide every match.
+An anchor with too many fragments for one bucket is crowded. A shelf sends its equal fragments of such an anchor
+once, and their twins share the verdict. The distinct ones are salted, and so divided among buckets by their
+number. The windows that come first in their part then meet once more, each in the bucket of its own hash. Hashes
+and samples decide only the route; bytes decide every match.
 """
 
 import math
@@ -24,24 +25,29 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyworks.llm.bwt import SHARD_SYMBOLS, repeated_intervals
-from tallyworks.llm.corpus import identified_texts
-from tallyworks.llm.fragments import cut_fragments, fragment_bytes, substring_hashes, widest_fragment
+from tallyworks.llm.corpus import identified_texts, total_bytes
+from tallyworks.llm.fragments import Fragments, cut_fragments, fragment_bytes, substring_hashes, widest_fragment
 from tallyworks.llm.packets import PACKETS, Fields, Post, own_box, recast
 from tallyworks.llm.tasks import offsets_of, ranges, run_starts, scramble, slices_by_size, text_bytes
 
 MATCH_BYTES = 50
 SHELF_BYTES = 6 << 20
 SHARDS_PER_MERGE = 4
-# An anchor is crowded from about this many documents; a sample that sees it 25 times then finds it.
-CROWDED_DOCUMENTS = 20_000
+# An anchor is crowded from about this many fragments; a sample that sees it 25 times then finds it.
+CROWDED_FRAGMENTS = 20_000
 CROWDED_SIGHTINGS = 25
-# Bounds the broadcast to 8 MB. Any further crowded anchors take the usual route.
-MAX_CROWDED_ANCHORS = 1_000_000
+SAMPLED_PIECE_BYTES = 512
+# Crowded anchors are marked by some of their bits, in at most 2^20 words of 64 marks, however many there are.
+# An anchor that merely shares a mark is salted too.
+MARK_WORD_BITS = 20
 SHELVES_PER_SALT = 8
+FRAGMENTS_PER_STEP = 1 << 15
 
 # A run of windows, by its first byte on its shelf.
 PLACE = [("shelf", "<i4"), ("start", "<u4"), ("windows", "<i4")]
 SIGHTING = [("anchor", "<u4"), ("salted", "?"), ("doc_id", "<i8"), *PLACE]
+# A fragment that equals the one at ``original`` on its shelf, which may lie in an earlier document.
+TWIN = [*PLACE, ("original", "<u4"), ("is_later", "?")]
 RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -49,7 +55,7 @@ def remove_repeats(
     documents: DataFrame,
     length: int = MATCH_BYTES,
     shelf_bytes: int = SHELF_BYTES,
-    crowded_documents: int = CROWDED_DOCUMENTS,
+    crowded_fragments: int = CROWDED_FRAGMENTS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans`` and the ``kept`` bytes of its UTF-8 text.
 
@@ -57,15 +63,17 @@ def remove_repeats(
     are judged on the input and never cross documents. Spans are maximal, with ``end`` excluded; they may
     divide a character, so ``kept`` is binary. Null, empty and shorter texts lose nothing, and neither
     does a text for repeating itself. Rows with one id are all returned and take nothing from each other.
-    Rows without an id have no place in the order and are left out. An empty table gives no rows.
+    Rows without an id have no place in the order and are left out. A text of any length lies whole on one shelf,
+    and loads no bucket more for being long or repetitive. Other columns are ignored, whatever their names. An
+    empty table gives no rows.
     """
     if not 2 <= length <= 1000:
         raise ValueError("length must be between 2 and 1000")
     spark, texts = documents.sparkSession, identified_texts(documents)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    size = total_bytes(texts)
     # A prime, so that ids in any regular steps fill the shelves evenly.
     post = Post(_next_prime(max(size // shelf_bytes, spark.sparkContext.defaultParallelism)), _layouts(length))
-    crowded = _crowded_anchors(texts, length, crowded_documents)
+    crowded = _crowded_anchors(texts, length, crowded_fragments)
 
     def shelves() -> GroupedData:
         return post.by_box(texts.withColumn("box", F.pmod("doc_id", F.lit(post.boxes)).cast("int")))
@@ -81,7 +89,7 @@ def remove_repeats(
     requests = post.deliver(sightings).applyInArrow(lambda inbox: _request_shared(inbox, post), PACKETS)
     fragments = on_shelves(requests, _fetch_fragments, PACKETS)
     findings = in_buckets(fragments, _find_repeats)
-    return on_shelves(in_buckets(findings, _settle) if len(crowded) else findings, _cut_out, RESULT)
+    return on_shelves(in_buckets(findings, _settle) if crowded.size else findings, _cut_out, RESULT)
 
 
 def _layouts(length: int) -> dict[str, Fields]:
@@ -90,6 +98,7 @@ def _layouts(length: int) -> dict[str, Fields]:
         "requests": [*SIGHTING, ("bucket", "<i4")],
         "fragments": [*SIGHTING, ("content", "u1", (widest_fragment(length),))],
         "repeats": PLACE,
+        "twins": TWIN,
     }
 
 
@@ -106,18 +115,46 @@ class _Shelf:
 
 
 def _sight(shelf: _Shelf, crowded: np.ndarray, post: Post, length: int) -> pa.Table:
-    anchors, starts, windows = cut_fragments(shelf.data, shelf.offsets, length)
-    salted = np.isin(anchors, crowded)
-    anchors[salted] = scramble(anchors[salted] + shelf.number // SHELVES_PER_SALT)
-    places = recast(starts, PLACE, shelf=shelf.number, start=starts, windows=windows)
-    seen = {"anchor": anchors, "salted": salted, "doc_id": shelf.doc_ids[shelf.rows_at(starts)]}
-    return post.send("sightings", shelf.number, (anchors >> 32) % post.boxes, places, **seen)
+    fragments = cut_fragments(shelf.data, shelf.offsets, length)
+    salted, doc_ids = _is_marked(fragments.anchors, crowded), shelf.doc_ids[shelf.rows_at(fragments.starts)]
+    originals = _originals(shelf, fragments, np.flatnonzero(salted), length)
+    is_twin = originals < np.arange(len(originals))
+    places = recast(originals, PLACE, shelf=shelf.number, start=fragments.starts, windows=fragments.windows)
+    kinship = {"original": fragments.starts[originals], "is_later": doc_ids > doc_ids[originals]}
+    twins = recast(places[is_twin], TWIN, **{name: values[is_twin] for name, values in kinship.items()})
+
+    anchors, salted = fragments.anchors[~is_twin], salted[~is_twin]
+    anchors[salted] = _with_salt(anchors[salted], shelf.number)
+    seen = {"anchor": anchors, "salted": salted, "doc_id": doc_ids[~is_twin]}
+    sightings = post.send("sightings", shelf.number, (anchors >> 32) % post.boxes, places.compress(~is_twin), **seen)
+    return pa.concat_tables([sightings, post.send("twins", shelf.number, twins["shelf"], twins)])
+
+
+def _originals(shelf: _Shelf, fragments: Fragments, compared: np.ndarray, length: int) -> np.ndarray:
+    """For each fragment the number of one that equals it: an earlier one of the ``compared``, or else its own."""
+    originals = np.arange(len(fragments.starts))
+    for first in range(0, len(compared), FRAGMENTS_PER_STEP):
+        step = compared[first : first + FRAGMENTS_PER_STEP]
+        anchors, starts, windows = fragments.where(step)
+        content = fragment_bytes(shelf.data, starts, windows, length)
+        numbers = _number_distinct(anchors, windows, content)
+        originals[step] = step[np.unique(numbers, return_index=True)[1][numbers]]
+    return originals
+
+
+def _with_salt(anchors: np.ndarray, shelf: int) -> np.ndarray:
+    """A few shelves share each salt, and each gives it no more than its part of what makes an anchor crowded."""
+    order, turns = np.argsort(anchors, kind="stable"), np.empty(len(anchors), np.uint64)
+    sizes = np.diff(run_starts(anchors[order]), append=len(order))
+    turns[order] = ranges(np.zeros_like(sizes), sizes) // (CROWDED_FRAGMENTS // SHELVES_PER_SALT)
+    return scramble(anchors + (turns << 32) + shelf // SHELVES_PER_SALT)
 
 
 def _request_shared(inbox: pa.Table, post: Post) -> pa.Table:
     """Tell the shelves which of their fragments this bucket needs."""
     needed = _possible_repeats(post.read("sightings", inbox))
-    return post.send("requests", own_box(inbox), needed["shelf"], needed, bucket=own_box(inbox))
+    requests = post.send("requests", own_box(inbox), needed["shelf"], needed, bucket=own_box(inbox))
+    return pa.concat_tables([requests, post.keep("twins", inbox)])
 
 
 def _possible_repeats(records: np.ndarray) -> np.ndarray:
@@ -133,31 +170,38 @@ def _possible_repeats(records: np.ndarray) -> np.ndarray:
 def _fetch_fragments(shelf: _Shelf, inbox: pa.Table, post: Post, length: int) -> pa.Table:
     needed = post.read("requests", inbox)
     content = fragment_bytes(shelf.data, needed["start"], needed["windows"], length)
-    return post.send("fragments", shelf.number, needed["bucket"], needed, content=content)
+    fragments = post.send("fragments", shelf.number, needed["bucket"], needed, content=content)
+    return pa.concat_tables([fragments, post.keep("twins", inbox)])
 
 
 def _find_repeats(inbox: pa.Table, post: Post, length: int) -> pa.Table:
-    repeats, open_windows = [], []
+    repeats, unsettled, is_open = [], [], []
     for fragments, is_later in _judged(post.read("fragments", inbox), length):
         repeats.append(_places(fragments, is_later))
-        salted = fragments["salted"]
-        open_windows.append(_single_windows(fragments[salted], ~is_later[salted.repeat(fragments["windows"])], length))
-    places, (windows, hashes) = np.concatenate(repeats), map(np.concatenate, zip(*open_windows))
-    onward = post.send("fragments", own_box(inbox), (hashes >> 32) % post.boxes, windows)
-    return pa.concat_tables([post.send("repeats", own_box(inbox), places["shelf"], places), onward])
+        unsettled.append(fragments[fragments["salted"]])
+        is_open.append(~is_later[fragments["salted"].repeat(fragments["windows"])])
+    outbox = [post.keep("twins", inbox)]
+    if repeats:
+        places, unsettled, is_open = map(np.concatenate, (repeats, unsettled, is_open))
+        outbox.append(post.send("repeats", own_box(inbox), places["shelf"], places))
+        cuts = np.arange(FRAGMENTS_PER_STEP, len(unsettled), FRAGMENTS_PER_STEP)
+        for step in zip(np.split(unsettled, cuts), np.split(is_open, offsets_of(unsettled["windows"])[cuts])):
+            windows, hashes = _single_windows(*step, length)
+            outbox.append(post.send("fragments", own_box(inbox), (hashes >> 32) % post.boxes, windows))
+    return pa.concat_tables(outbox)
 
 
 def _settle(inbox: pa.Table, post: Post, length: int) -> pa.Table:
     """Judge the windows of salted anchors across their parts, and pass on the repeats found before."""
     verdicts = _judged(_possible_repeats(post.read("fragments", inbox)), length)
     places = np.concatenate([post.read("repeats", inbox), *(_places(*verdict) for verdict in verdicts)])
-    return post.send("repeats", own_box(inbox), places["shelf"], places)
+    return pa.concat_tables([post.send("repeats", own_box(inbox), places["shelf"], places), post.keep("twins", inbox)])
 
 
 def _judged(fragments: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The fragments of some anchors at a time, with the ``_later_windows`` among them."""
     fragments = fragments.take(np.argsort(fragments["anchor"]))
-    strings = _number_distinct(fragments)
+    strings = _number_distinct(fragments["anchor"], fragments["windows"], fragments["content"])
     is_new = np.diff(np.maximum.accumulate(strings), prepend=-1) > 0
     bounds = np.append(run_starts(fragments["anchor"]), len(fragments))
     symbols_before = offsets_of((fragments["windows"] + length) * is_new)[bounds]
@@ -166,10 +210,9 @@ def _judged(fragments: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np
         yield fragments[rows], _later_windows(fragments[rows], strings[rows] - strings[rows][0], is_new[rows], length)
 
 
-def _number_distinct(fragments: np.ndarray) -> np.ndarray:
+def _number_distinct(anchors: np.ndarray, windows: np.ndarray, content: np.ndarray) -> np.ndarray:
     """Equal fragments of one anchor get one number, counted in order of first appearance."""
-    headers = (fragments[name].copy()[:, None].view(np.uint8) for name in ("anchor", "windows"))
-    rows = np.column_stack([*headers, fragments["content"]])
+    rows = np.column_stack([*(header.copy()[:, None].view(np.uint8) for header in (anchors, windows)), content])
     strings = pa.Array.from_buffers(pa.binary(rows.shape[1]), len(rows), [None, pa.py_buffer(rows)])
     return strings.dictionary_encode().indices.to_numpy()
 
@@ -210,13 +253,22 @@ def _single_windows(fragments: np.ndarray, chosen: np.ndarray, length: int) -> t
     return singles, hashes
 
 
-def _findings(records: np.ndarray, destinations: np.ndarray, settled: bool) -> pa.Table:
-    packets = pack(records, destinations)
-    return packets.append_column("settled", pa.repeat(settled, len(packets)))
+def _with_twins(repeats: np.ndarray, twins: np.ndarray) -> np.ndarray:
+    """Add the twins' repeated windows: all of a later document's twin, and else those that its original loses."""
+    repeats = repeats.take(np.argsort(repeats["start"]))
+    later, twins = twins[twins["is_later"]], twins[~twins["is_later"]]
+    begins, firsts = repeats["start"].astype(np.int64), twins["original"].astype(np.int64)
+    ends, stops = begins + repeats["windows"], firsts + twins["windows"]
+    earliest = np.searchsorted(ends, firsts, side="right")
+    overlaps = np.searchsorted(begins, stops) - earliest
+    runs, owners = ranges(earliest, overlaps), np.arange(len(twins)).repeat(overlaps)
+    begins, ends = np.maximum(begins[runs], firsts[owners]), np.minimum(ends[runs], stops[owners])
+    shared = recast(twins[owners], PLACE, start=begins + (twins["start"] - firsts)[owners], windows=ends - begins)
+    return np.concatenate([repeats, recast(later, PLACE), shared])
 
 
 def _cut_out(shelf: _Shelf, inbox: pa.Table, post: Post, length: int) -> pa.Table:
-    repeats = post.read("repeats", inbox)
+    repeats = _with_twins(post.read("repeats", inbox), post.read("twins", inbox))
     repeats = repeats.take(np.argsort(repeats["start"]))
     starts = repeats["start"].astype(np.int64)
     reach, rows = np.maximum.accumulate(starts + repeats["windows"] + (length - 1)), shelf.rows_at(starts)
@@ -239,17 +291,28 @@ def _cut_out(shelf: _Shelf, inbox: pa.Table, post: Post, length: int) -> pa.Tabl
     )
 
 
-def _crowded_anchors(texts: DataFrame, length: int, documents: int) -> np.ndarray:
-    @F.arrow_udf("array<long>")
-    def anchors(texts: pa.Array) -> pa.Array:
-        found = (cut_fragments(*text_bytes(texts[row : row + 1]), length).anchors for row in range(len(texts)))
-        return pa.array([np.unique(anchors).view(np.int64) for anchors in found], pa.list_(pa.int64()))
+def _crowded_anchors(texts: DataFrame, length: int, fragments: int) -> np.ndarray:
+    """The marks of the anchors with so many ``fragments``, from sampled pieces: word numbers, and their bits."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"anchor": cut_fragments(*text_bytes(batch["piece"]), length).anchors.view(np.int64)})
+
+    sightings = min(CROWDED_SIGHTINGS, fragments)
+    starts = F.sequence(F.lit(0), F.octet_length("text"), F.lit(SAMPLED_PIECE_BYTES))
+    drawn = F.filter(starts, lambda start: F.pmod(F.xxhash64("doc_id", start), F.lit(fragments)) < sightings)
+    piece = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.lit(SAMPLED_PIECE_BYTES + length - 1))
+    sample = texts.select("text", F.explode(drawn).alias("start")).select(piece.alias("piece"))
+    often = sample.mapInArrow(anchors, "anchor long").groupBy("anchor").count().where(F.col("count") >= sightings)
+    word = F.shiftrightunsigned("anchor", 64 - MARK_WORD_BITS)
+    marks = often.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(anchor & 63)))")).toArrow()
+    return np.array([column.to_numpy() for column in marks.columns], np.int64).view(np.uint64)
+
 
-    sightings = min(CROWDED_SIGHTINGS, documents)
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(documents)) < sightings)
-    seen = sample.select(F.explode(anchors.asNondeterministic()("text")).alias("anchor")).groupBy("anchor").count()
-    most_seen = seen.where(F.col("count") >= sightings).orderBy(F.desc("count")).limit(MAX_CROWDED_ANCHORS)
-    return np.array([row.anchor for row in most_seen.collect()], np.int64).view(np.uint64)
+def _is_marked(anchors: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    words = np.zeros(1 << MARK_WORD_BITS, np.uint64)
+    words[marks[0]] = marks[1]
+    return words[anchors >> 64 - MARK_WORD_BITS] >> (anchors & 63) & 1 == 1
 
 
 def _next_prime(least: int) -> int:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyworks.definitions import sql_definition
-from tallyworks.llm import queries
+from tallyworks.llm import queries, repeats
 from tallyworks.llm.bwt import merge_transforms, suffix_order
 from tallyworks.llm.fragments import cut_fragments, most_windows
 from tallyworks.llm.packets import Post
@@ -88,14 +88,14 @@ def test_among_many_boxes_a_sender_still_makes_few_packets_and_all_arrive(spark)
     assert rows_of(arrived) == [(box, -box, bytes([box % 256, 0, 255])) for box in receivers]
 
 
-@pytest.mark.parametrize(("length", "crowded_documents", "direct_boxes"), [(50, 20_000, 99), (7, 20, 99), (50, 4, 3)])
+@pytest.mark.parametrize(("length", "crowded_fragments", "direct_boxes"), [(50, 20_000, 99), (7, 20, 99), (50, 4, 3)])
 def test_removal_equals_a_plain_search_with_and_without_salt_and_relays(
-    many_partitions, monkeypatch, length, crowded_documents, direct_boxes
+    many_partitions, monkeypatch, length, crowded_fragments, direct_boxes
 ):
     monkeypatch.setattr("tallyworks.llm.repeats.SHARD_SYMBOLS", 100)
     monkeypatch.setattr("tallyworks.llm.packets.DIRECT_BOXES", direct_boxes)
     rows = patchwork(length)
-    result = remove_repeats(documents(many_partitions, *rows), length, 1500, crowded_documents)
+    result = remove_repeats(documents(many_partitions, *rows), length, 1500, crowded_fragments)
     assert rows_of(result) == plain_removal(rows, length)
 
 
@@ -107,6 +107,19 @@ def test_matches_need_fifty_bytes_within_one_document_and_are_judged_on_the_inpu
     assert [spans for _, _, spans, _ in result] == [[], [], [], [], [(0, 105)], [(0, 50)], [], [(0, 70)]]
 
 
+def test_long_repetitive_texts_load_no_bucket_and_equal_a_plain_search(spark):
+    rule, cells = "=" * 250_000, "".join(f"{'=' * 40}{number:05}" for number in range(3000))
+    rows = [*enumerate([rule[:60], cells, rule, f"{cells[::-1]}{rule}", rule, "-" * 100_000, "-+" * 50_000]), (1, rule)]
+    table = documents(spark, *rows)
+    assert rows_of(remove_repeats(table, crowded_fragments=1000)) == plain_removal(rows, 50)
+
+    doc_ids, texts = zip(*rows)
+    post, shelf = Post(101, repeats._layouts(50)), pa.table({"box": [0] * len(rows), "doc_id": doc_ids, "text": texts})
+    sent = repeats._sight(repeats._Shelf(shelf), repeats._crowded_anchors(table, 50, 1000), post, 50)
+    loads = np.unique(post.read("sightings", sent)["anchor"], return_counts=True)[1]
+    assert loads.max() <= 2500 < len(rule) // most_windows(50)
+
+
 def test_no_documents_and_no_bytes(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
     assert rows_of(remove_repeats(corpus(spark, [None, ""]))) == [(0, 0, [], b""), (1, 0, [], b"")]
