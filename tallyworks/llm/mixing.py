@@ -1,41 +1,22 @@
 """Sample a corpus so that its tokens follow target shares by source, language and topic at once.
 
 Tokens are summed per cell, that is, per combination of categories. Iterative proportional fitting
-(Deming and Stephan, 1940) rakes the cells' weights to one set of marginals after the other, and each
+(see ``raking``) takes the cells' weights to one set of marginals after the other, and each
 document is then drawn with its cell's weight as its probability. Only built-in Spark functions are used.
 """
 
-import logging
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.arrays import let
 from tallyworks.llm.corpus import WORD, row_key, staged
-from tallyworks.operators.allocation import with_totals
+from tallyworks.llm.raking import Target, rake
+from tallyworks.llm.topics import hashed_terms, learn_topics, topic_of
 from tallyworks.operators.joins import join_null_safe
-from tallyworks.runtime import materialize
-
-logger = logging.getLogger(__name__)
-
-# Weights by category, or an exponent on the corpus's own shares: 1 keeps them and 0 makes them equal.
-Target = Mapping[str | None, float] | float
 
 TARGETS: Mapping[str, Target] = {"source": 0.5, "lang": 0.7, "topic": 0.9}
 KEEP_SHARE = 0.6
-# Under targets that cannot be met, the weight of a full cell would otherwise grow without end.
-LARGEST_WEIGHT = 1e6
-TOLERANCE = 1e-4
-SWEEPS_PER_JOB = 5
-MAX_SWEEPS = 200
-CELLS_PER_TASK = 100_000
-# The first topic with a keyword in the text wins.
-TOPIC_KEYWORDS = {
-    "legal": ("license", "licence", "copyright", "rights reserved"),
-    "technical": ("password", "api_key", "token", "http"),
-    "contact": ("@", "phone"),
-}
 
 
 def calibrate_mix(
@@ -48,13 +29,15 @@ def calibrate_mix(
 ) -> DataFrame:
     """Per row: ``doc_id``, its categories, ``n_tokens``, its ``probability`` and whether it is ``sampled``.
 
-    ``targets`` are keyed by column name, or by ``topic``, which is ``keyword_topic`` unless given. Tokens
-    are words unless given. Null is a category like any other. A category missing from explicit weights
-    gets probability 0, as does a null or empty text. The draw depends only on the seed and the row, so
-    a repeated task draws alike, and so do repeated rows. A row needs no id; an empty table gives no rows.
+    ``targets`` are keyed by column name. The ``topic`` is the given expression, or else the column of that name, or
+    else it is learned from the texts (see ``topics``). Tokens are words unless given. Null is a category like any
+    other. A category missing from explicit weights gets probability 0, as does a null or empty text; weights that
+    name no category of the corpus are an error. Texts of any length are counted whole. The draw depends only on
+    the seed and the row, so a repeated task draws alike, and so do repeated rows. A row needs no id, columns that
+    no target names are ignored, and an empty table gives no rows.
     """
-    rows = staged(_measured(documents, targets, topic, tokens).drop("row"))
-    return _drawn(rows, targets, keep_share, seed)
+    counted, _ = _categorised(documents, targets, topic, tokens)
+    return _drawn(counted, counted, targets, keep_share, seed)
 
 
 def sample_mix(
@@ -66,136 +49,38 @@ def sample_mix(
     tokens: Column | None = None,
 ) -> DataFrame:
     """The rows that ``calibrate_mix`` samples, with all their columns: one scan counts, and a second draws."""
-    rows = _measured(documents, targets, topic, tokens)
-    return _drawn(rows, targets, keep_share, seed).where("sampled").select("row.*")
-
-
-def keyword_topic(text: Column, keywords: Mapping[str, tuple[str, ...]] = TOPIC_KEYWORDS) -> Column:
-    """A coarse topic for corpora that bring none: the first with a keyword in the text, or ``general``."""
-
-    def first_found(lowered: Column) -> Column:
-        found = (F.when(lowered.contains(word), topic) for topic, words in keywords.items() for word in words)
-        return F.coalesce(*found, F.lit("general"))
-
-    return let(F.lower(text), first_found)
-
-
-def rake(cells: DataFrame, targets: Mapping[str, Target], keep_share: float = KEEP_SHARE) -> DataFrame:
-    """Give cells of ``tokens`` the ``probability`` under which every expected marginal meets its target.
-
-    Cells without tokens or without weight are left out, and the targets of the remaining categories are
-    scaled to add up to 1. The sample aims at ``keep_share`` of their tokens. A category that holds less
-    than its target is taken whole, with a warning, and the others share its shortfall by their targets.
-    A probability stops at 1, and the category's other cells make up for it. Targets that contradict
-    each other are met as far as the last of them allows, with a warning.
-    """
-    if not 0 < keep_share <= 1:
-        raise ValueError("keep_share must be above 0 and at most 1")
-    cells = staged(_wanted_cells(cells, targets))
-    few = cells.count() <= CELLS_PER_TASK
-    cells = _with_goals(cells, targets, keep_share, few).withColumn("weight", F.lit(keep_share))
-    probability = F.least("weight", F.lit(1.0))
-    corrections = [f"correction_{name}" for name in targets]
-    for _ in range(MAX_SWEEPS // SWEEPS_PER_JOB):
-        cells = cells.withColumn("before", probability)
-        for name in list(targets) * SWEEPS_PER_JOB:
-            cells = _fit_marginal(cells, name, few)
-        cells = materialize(cells)
-        gaps = F.greatest(F.lit(0.0), *(F.abs(F.col(correction) - 1) for correction in corrections))
-        gap, movement = cells.agg(F.max(gaps), F.max(F.abs(probability - F.col("before")))).first()
-        if gap is None or gap < TOLERANCE or movement < TOLERANCE / 10:
-            break
-    if gap is not None and gap >= TOLERANCE:
-        logger.warning("The mix cannot meet all targets together: a marginal is off by %.2f%%", 100 * gap)
-    return cells.select(*targets, "tokens", probability.alias("probability"))
-
-
-def _fit_marginal(cells: DataFrame, name: str, few: bool) -> DataFrame:
-    """Scale the weights of each category towards its goal. Only cells that are not yet full can supply more."""
-    drawn, goal = F.col("tokens") * F.least("weight", F.lit(1.0)), F.col(f"goal_{name}")
-    cells = _with_sums(cells, name, few, expected=drawn, flexible=F.when(F.col("weight") < 1, drawn))
-    growth = 1 + (goal - F.col("expected")) / F.col("flexible")
-    correction = F.when(growth > 1, growth).otherwise(goal / F.col("expected"))
-    weight = F.least(F.col("weight") * correction, F.lit(LARGEST_WEIGHT))
-    return cells.withColumns({f"correction_{name}": correction, "weight": weight}).drop("expected", "flexible")
-
+    counted, rows = _categorised(documents, targets, topic, tokens)
+    return _drawn(counted, rows, targets, keep_share, seed).where("sampled").select("row.*")
 
-def _with_sums(cells: DataFrame, name: str, few: bool, **values: Column) -> DataFrame:
-    """Add sums per category: without a shuffle if one task can hold the cells, else by aggregating first."""
-    if few:
-        category = Window.partitionBy(name)
-        return cells.coalesce(1).withColumns({alias: F.sum(value).over(category) for alias, value in values.items()})
-    return with_totals(staged(cells), [name], **{alias: F.sum(value) for alias, value in values.items()})
 
-
-def _wanted_cells(cells: DataFrame, targets: Mapping[str, Target]) -> DataFrame:
-    for name, target in targets.items():
-        if isinstance(target, Mapping):
-            cells = cells.where(_listed_weight(name, target) > 0)
-    return cells.where(F.col("tokens") > 0)
-
-
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], keep_share: float, few: bool) -> DataFrame:
-    """Add ``goal_NAME``, the tokens that the sample should hold of the cell's category in each dimension."""
-    held, wanted = {name: F.col(f"held_{name}") for name in targets}, {}
-    for name, target in targets.items():
-        cells = _with_sums(cells, name, few, **{f"held_{name}": F.col("tokens")})
-        wanted[name] = _listed_weight(name, target) if isinstance(target, Mapping) else F.pow(held[name], float(target))
-    cells = materialize(cells)
-    budget = keep_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-    return cells.withColumns({f"goal_{name}": _goal(cells, name, held[name], wanted[name], budget) for name in targets})
-
-
-def _goal(cells: DataFrame, name: str, held: Column, wanted: Column, budget: float) -> Column:
-    """Share the budget among one dimension's categories by ``wanted``, giving none more than it holds.
-
-    The tokens per unit of ``wanted`` rise with every category that runs out, until no further one does.
-    """
-    rate, known_full, part = 0.0, None, F.col("tokens") / held
-    while True:
-        full = held < wanted * rate
-        total = cells.agg(
-            F.count_if(full).alias("full_cells"),
-            F.sum(F.when(full, F.col("tokens")).otherwise(0)).alias("taken"),
-            F.sum(F.when(~full, wanted * part)).alias("wanted"),
-            F.sum(F.when(full, part)).alias("categories"),
-            F.sum(F.when(full, (wanted * rate - held) * part)).alias("shortfall"),
-            F.max_by(name, wanted * rate - held).alias("shortest"),
-        ).first()
-        if total.full_cells and not known_full and round(total.shortfall):
-            logger.warning(
-                "Categories of %s that hold less than their target are taken whole: %d, short by %d tokens, %r most",
-                name,
-                round(total.categories),
-                round(total.shortfall),
-                total.shortest,
-            )
-        if total.full_cells == known_full or not total.wanted:
-            return F.least(held, wanted * rate)
-        rate, known_full = max(rate, (budget - total.taken) / total.wanted), total.full_cells
-
-
-def _listed_weight(name: str, weights: Mapping[str | None, float]) -> Column:
-    listed = (F.when(F.col(name).eqNullSafe(category), float(weight)) for category, weight in weights.items())
-    return F.coalesce(*listed, F.lit(0.0))
-
-
-def _measured(
+def _categorised(
     documents: DataFrame, targets: Mapping[str, Target], topic: Column | None, tokens: Column | None
-) -> DataFrame:
-    topic = keyword_topic(F.col("text")) if topic is None else topic
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's categories and ``n_tokens``: stored without the texts, and as a new scan with the whole ``row``."""
+    categories = {name: topic if name == "topic" and topic is not None else F.col(name) for name in targets}
+    is_learned = "topic" in targets and topic is None and "topic" not in documents.columns
+    if is_learned:
+        language = F.col("lang") if "lang" in documents.columns else F.lit("")
+        categories["topic"] = F.struct(language.alias("language"), hashed_terms(F.col("text")).alias("terms"))
     size = F.regexp_count("text", F.lit(WORD)) if tokens is None else tokens
-    return documents.select(
+    rows = documents.select(
         "doc_id",
         row_key("text", *(name for name in targets if name != "topic")),
-        *(topic.alias(name) if name == "topic" else F.col(name) for name in targets),
+        *(category.alias(name) for name, category in categories.items()),
         F.nvl(size, F.lit(0)).cast("long").alias("n_tokens"),
         F.struct("*").alias("row"),
     )
+    counted = staged(rows.drop("row"))
+    if not is_learned:
+        return counted, rows
+    learned = topic_of(F.col("topic.terms"), learn_topics(counted.select("topic.*"))).cast("string")
+    return staged(counted.withColumn("topic", learned)), rows.withColumn("topic", learned)
 
 
-def _drawn(rows: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int) -> DataFrame:
-    cells = rake(rows.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets, keep_share)
+def _drawn(
+    counted: DataFrame, rows: DataFrame, targets: Mapping[str, Target], keep_share: float, seed: int
+) -> DataFrame:
+    cells = rake(counted.groupBy(*targets).agg(F.sum("n_tokens").alias("tokens")), targets, keep_share)
     weighted = join_null_safe(rows, staged(cells.drop("tokens")), list(targets), "left")
     probability = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("probability")), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "row_key"), 11) / 2.0**53

@@ -1,13 +1,16 @@
 import logging
+import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.llm import mixing, queries
-from tallyworks.llm.mixing import calibrate_mix, keyword_topic, rake, sample_mix
-from tests.llm.samples import corpus, documents, prose
+from tallyworks.llm import mixing, queries, raking
+from tallyworks.llm.mixing import calibrate_mix, sample_mix
+from tallyworks.llm.raking import rake
+from tests.llm.samples import documents, prose
 from tests.support import executed_plan, frame, rows_of
 
 COLUMNS = "doc_id long, text string, source string, lang string"
@@ -17,7 +20,7 @@ WEIGHTS = {"source": {"0": 5, "1": 3, "2": 2}, "lang": {"0": 1, "1": 1}, "topic"
 
 @pytest.mark.parametrize("cells_per_task", [100, 1])
 def test_raking_equals_a_plain_fit(spark, monkeypatch, cells_per_task):
-    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", cells_per_task)
     tokens = np.random.default_rng(0).integers(100, 1000, (3, 2, 2))
     fitted = tokens.astype(float)
     for axis, weights in list(enumerate(WEIGHTS.values())) * 100:
@@ -41,7 +44,7 @@ def test_scarce_categories_and_full_cells_are_made_up_for(spark, keep_share, by_
 
 @pytest.mark.parametrize("cells_per_task", [100, 1])
 def test_a_shortfall_is_reported_and_shared_by_those_that_have_more(spark, monkeypatch, caplog, cells_per_task):
-    monkeypatch.setattr(mixing, "CELLS_PER_TASK", cells_per_task)
+    monkeypatch.setattr(raking, "CELLS_PER_TASK", cells_per_task)
     cells = frame(spark, "source string, tokens long", ("a", 100), ("b", 1100), ("c", 4000), ("d", 4800))
     with caplog.at_level(logging.WARNING):
         raked = rake(cells, {"source": {"a": 1, "b": 1, "c": 2, "d": 1}}, 0.5)
@@ -99,10 +102,45 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert sample_mix(table.limit(0)).isEmpty()
 
 
-def test_the_first_topic_with_a_keyword_wins(spark):
-    table = corpus(spark, ["See HTTP://a.example for the LICENSE", "http://a.example", "plain", None])
-    topics = [topic for _, topic in rows_of(table.select("doc_id", keyword_topic(F.col("text"))))]
-    assert topics == ["legal", "technical", "general", "general"]
+def test_a_tiny_sample_meets_its_targets_as_well_as_a_large_one(spark, monkeypatch, caplog):
+    sizes = {("0", "0"): 9000, ("0", "1"): 300, ("1", "0"): 200, ("1", "1"): 9000}
+    cells = frame(spark, CELLS, *((*cell, "0", tokens) for cell, tokens in sizes.items()))
+    targets = {"source": {"0": 3, "1": 2}, "lang": {"0": 11, "1": 9}}
+    with caplog.at_level(logging.WARNING):
+        raked = rake(cells, targets, 1e-5).toPandas().eval("share = tokens * probability / 0.185")
+    assert raked.groupby("source").share.sum().tolist() == pytest.approx([0.6, 0.4], rel=2e-4) and not caplog.text
+    assert raked.groupby("lang").share.sum().tolist() == pytest.approx([0.55, 0.45], rel=2e-4)
+    monkeypatch.setattr(raking, "SWEEPS_PER_JOB", (2, 2))
+    monkeypatch.setattr(raking, "MAX_JOBS", 2)
+    with caplog.at_level(logging.WARNING):
+        rake(cells, targets, 1e-5)
+    assert "has not converged" in caplog.text and "cannot meet" not in caplog.text
+
+
+def test_a_topic_column_is_honoured_and_weights_for_absent_topics_are_refused(spark):
+    rows = [(n, "two words", ["sport", "sport", "sport", "science", "gossip"][n % 5]) for n in range(100)]
+    table = frame(spark, "doc_id long, text string, topic string", *rows)
+    mixed = calibrate_mix(table, {"topic": {"sport": 1, "science": 1}}, 0.25)
+    assert dict(rows_of(mixed, "topic", "probability")) == pytest.approx({"sport": 1 / 6, "science": 0.5, "gossip": 0})
+    with pytest.raises(ValueError, match="weights of topic"):
+        calibrate_mix(table, {"topic": {"cooking": 1}})
+
+
+def test_planted_topics_are_learned_within_each_language_without_python(spark):
+    rng, rows = random.Random(0), []
+    for doc_id in range(2400):
+        lang, subject = doc_id % 2, doc_id % 3
+        everyday, special = prose(lang, 400).split(), prose(10 + 3 * lang + subject, 80).split()
+        rows.append((doc_id, " ".join(rng.choices(everyday, k=70) + rng.choices(special, k=30)), "web", str(lang)))
+    table = frame(spark, COLUMNS, *rows, (-1, None, "web", None), (-2, "", "web", "0"))
+    mixed = calibrate_mix(table).toPandas()
+    learned = mixed.query("doc_id >= 0").eval("subject = doc_id % 3")
+    purest = learned.value_counts(["lang", "topic", "subject"]).groupby(["lang", "topic"]).max()
+    assert purest.sum() >= 0.99 * len(rows)
+
+    drawn = sample_mix(table.repartition(5))
+    assert [doc_id for (doc_id,) in rows_of(drawn, "doc_id")] == sorted(mixed.query("sampled").doc_id)
+    assert not re.search("Python|Arrow|Pandas", executed_plan(drawn))
 
 
 def test_the_job_calibrates_the_sample_to_its_smoothed_shares(spark, sample_dir, sample_documents):
