@@ -2,13 +2,23 @@
 
 from typing import NamedTuple
 
+# The license of a template after which the text itself gives the identifier.
+AS_DECLARED = ""
+# What turns the mention of one version of a GNU license into that of another, or of all later ones.
+OTHER_VERSIONS = r"(?i)(\.0)?\+|\.[1-9]|(\.0)?[^.]{0,40}\bor\b[^.]{0,40}\b(later|newer|higher|above)\b"
+
 
 class Template(NamedTuple):
-    """One wording of a license. A match must hold the ``required`` phrases, which set it apart from its kin."""
+    """One wording of a license.
+
+    To set it apart from its kin, a match must hold the ``required`` phrases, and the text after it must not begin
+    with the pattern ``unless_before``.
+    """
 
     license: str
     text: str
     required: tuple[str, ...] = ()
+    unless_before: str = ""
 
 
 # The names by which one-line notices cite each license.
@@ -21,12 +31,13 @@ LICENSE_NAMES = {
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC0-1.0": ["CC0 1.0"],
 }
+# The name, version and date of each GNU license.
 GNU_LICENSES = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
 }
 COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
 COMMONS_LICENSES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
@@ -50,37 +61,86 @@ APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License"
 compliance with the License. You may obtain a copy of the License at"""
 MOZILLA_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at"""
-GNU_NOTICE = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
-the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+GNU_GRANT = "is free software: you can redistribute it and/or modify it under the terms of the"
+GNU_CITATIONS = (
+    "{name} as published by the Free Software Foundation, {either}version {version} of the License",
+    "{name} version {version} as published by the Free Software Foundation",
+)
+GNU_LATER_VERSIONS = ("or (at your option) any later version", "or any later version", "or later")
 UNLICENSE_GRANT = """This is free and unencumbered software released into the public domain. Anyone is free to copy,
 modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
 for any purpose, commercial or non-commercial, and by any means."""
 
+# How the full texts begin, and how those of the GNU licenses introduce their sample notice.
+OPENINGS = {
+    "Apache-2.0": """Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR
+        USE, REPRODUCTION, AND DISTRIBUTION""",
+    "MPL-2.0": """Mozilla Public License Version 2.0 1. Definitions 1.1. "Contributor" means each individual or legal
+        entity that creates, contributes to the creation of, or owns Covered Software.""",
+    "CC0-1.0": """Statement of Purpose The laws of most jurisdictions throughout the world automatically confer
+        exclusive Copyright and Related Rights (defined below) upon the creator and subsequent owner(s) (each and all,
+        an "owner") of an original work of authorship""",
+}
+GNU_OPENING = """{name} Version {version}, {date} Copyright (C) Free Software Foundation, Inc."""
+GNU_SAMPLE = """one line to give the program's name and a brief idea of what it does.> Copyright (C) <year>
+<name of author> This program"""
+
 
 def common_templates() -> list[Template]:
-    """Full grants, one-line notices and SPDX tags of the licenses above, and the reservation of all rights."""
+    """Grants, notices and the openings of the full texts above, SPDX tags, and the reservation of all rights."""
     templates = [
+        Template(AS_DECLARED, "SPDX-License-Identifier"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
-        Template("MIT", MIT_GRANT),
+        Template("MIT", MIT_GRANT, ("notice", "included")),
+        Template("MIT-0", MIT_GRANT.partition(", subject to")[0], ("to do so",), r"(?i)\W*(subject|provided)\b"),
         Template("ISC", ISC_GRANT),
         Template("BSD-2-Clause", BSD_GRANT),
         Template("BSD-3-Clause", f"{BSD_GRANT} {BSD_THIRD_CLAUSE}", ("endorse or promote",)),
         Template("Apache-2.0", APACHE_NOTICE, ("Apache License, Version 2.0",)),
         Template("MPL-2.0", MOZILLA_NOTICE, ("2.0",)),
         Template("Unlicense", UNLICENSE_GRANT),
+        *(Template(identifier, opening) for identifier, opening in OPENINGS.items()),
     ]
-    names = dict(LICENSE_NAMES)
-    for identifier, (name, version) in GNU_LICENSES.items():
-        names[identifier] = [f"{name}, version {version}", f"{name} v{version}"]
-        notice = GNU_NOTICE.format(name=name, version=version)
-        templates.append(Template(f"{identifier}-or-later", notice, (name, f"version {version} of")))
+    for identifier, names in LICENSE_NAMES.items():
+        templates += _one_line_notices(identifier, names)
+    for identifier, described in GNU_LICENSES.items():
+        templates += _gnu_templates(identifier, *described)
     for terms in COMMONS_LICENSES:
         spelled = " ".join(COMMONS_TERMS[term] for term in terms.split("-"))
         for version in ("3.0", "4.0"):
-            names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", f"Creative Commons {spelled} {version}"]
-    for identifier, spellings in names.items():
-        templates.append(Template(identifier, f"SPDX-License-Identifier: {identifier}", (f"Identifier {identifier}",)))
-        for name in spellings:
-            cited = name if identifier.startswith("CC") else f"the {name}"
-            templates += [Template(identifier, f"{verb} under {cited}", (name,)) for verb in ("Licensed", "Released")]
+            names = [f"CC {terms} {version}", f"Creative Commons {spelled} {version}"]
+            templates += _one_line_notices(f"CC-{terms}-{version}", names)
     return templates
+
+
+def _gnu_templates(identifier: str, name: str, version: str, date: str) -> list[Template]:
+    """A full notice grants one version only, or later ones too. The plain identifier leaves that open."""
+    own, or_later = (name, f"version {version}"), f"{identifier}-or-later"
+    sample = f"{GNU_GRANT} {GNU_CITATIONS[0]}, {GNU_LATER_VERSIONS[0]}"
+    templates = [
+        Template(identifier, GNU_OPENING, (f"{name} Version {version}, {date}",)),
+        Template(identifier, f"{GNU_SAMPLE} {sample}", (*own, "name of author")),
+    ]
+    for citation in GNU_CITATIONS:
+        notice = f"{GNU_GRANT} {citation}"
+        templates.append(Template(f"{identifier}-only", notice.replace("{either}", ""), own, OTHER_VERSIONS))
+        for later in GNU_LATER_VERSIONS:
+            granted = "any later version" if "any" in later else f"{citation.split()[-1]} {later}"
+            templates.append(Template(or_later, f"{notice}, {later}", (*own, granted)))
+    names = [f"{name}, version {version}", f"{name} v{version}"]
+    filled = {"name": name, "version": version, "date": date, "either": "either "}
+    return [
+        *(template._replace(text=template.text.format(**filled)) for template in templates),
+        *_one_line_notices(identifier, names, OTHER_VERSIONS),
+        *_one_line_notices(or_later, [f"{cited} {later}" for cited in names for later in GNU_LATER_VERSIONS]),
+    ]
+
+
+def _one_line_notices(identifier: str, names: list[str], unless_before: str = "") -> list[Template]:
+    """Without the word "under", a text only mentions a license."""
+    article = "" if identifier.startswith("CC") else "the "
+    return [
+        Template(identifier, f"{opening} {article}{name}", ("under", name), unless_before)
+        for name in names
+        for opening in ("Licensed under", "Released under", "under the terms of")
+    ]

@@ -5,6 +5,7 @@ inverted index of the templates' turns a text's into candidates, each a template
 Smith-Waterman alignment of words, in a band around those diagonals, measures each candidate.
 """
 
+import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tallyworks.llm.corpus import texts_of
-from tallyworks.llm.license_templates import Template, common_templates
+from tallyworks.llm.license_templates import AS_DECLARED, Template, common_templates
 from tallyworks.llm.tasks import once_per_worker
 from tallyworks.llm.words import folded_words, gram_hashes, word_spans
 
@@ -33,6 +34,10 @@ MATCH_SCORE, EDIT_COST = 2, 1
 MAX_TEMPLATE_CHARS = 16 << 20
 FILTER_BITS = 20
 MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
+# Typographic quotes, dashes, no-break spaces and the like part words, as their ASCII kin do.
+FOREIGN_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+SPDX_ID = r"\(*[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+SPDX_EXPRESSION = re.compile(rf"[ \t]*:[ \t]*({SPDX_ID}(?:\)* +(?:OR|AND|WITH) +{SPDX_ID}\)*)*)")
 
 
 def scan_licenses(
@@ -42,8 +47,9 @@ def scan_licenses(
 
     A match has the ``license``, the ``coverage`` (the share of its template's words found in order), and
     ``start`` and ``end`` in characters from 0, ``end`` excluded. Of overlapping matches the highest score
-    stays, then the fullest coverage, then the first template. A null or empty text has no matches. Rows
-    are scanned on their own, also repeated ones and those without an id; an empty table gives no rows.
+    stays, then the fullest coverage, then the first template. An SPDX tag gives its whole expression as written,
+    known or not. A null or empty text has no matches. Rows are scanned on their own, also very long or repeated
+    ones and those without an id. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
     templates = common_templates() if templates is None else templates
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
@@ -127,6 +133,8 @@ class TemplateIndex:
         self.needs = list(map(Counter, self.words))
 
     def matches(self, text: bytes) -> list[dict]:
+        if not text.isascii():
+            text = FOREIGN_SEPARATOR.sub(" ", text.decode(errors="replace")).encode()
         words = folded_words(text)
         found = [
             (alignment, alignment.matched / len(self.words[number]), number)
@@ -135,12 +143,11 @@ class TemplateIndex:
         ]
         if not found:
             return []
-        places, taken, matches = word_spans(text), np.zeros(len(words), bool), []
+        decoded, places, taken, matches = text.decode(), word_spans(text), np.zeros(len(words), bool), []
         for (_, _, first, stop), coverage, number in sorted(found, key=lambda hit: (-hit[0].score, -hit[1], hit[2])):
-            if not taken[first:stop].any():
-                taken[first:stop] = True
-                span = {"start": places[first][0], "end": places[stop - 1][1]}
-                matches.append({"license": self.templates[number].license, "coverage": coverage, **span})
+            if not taken[first:stop].any() and (named := _named(self.templates[number], decoded, places[stop - 1][1])):
+                taken[first : bisect_right(places, (named["end"], 0))] = True
+                matches.append({"coverage": coverage, "start": places[first][0], **named})
         return sorted(matches, key=lambda match: match["start"])
 
     def _candidates(self, words: list[bytes]) -> Iterator[tuple[int, int, int]]:
@@ -179,5 +186,15 @@ class TemplateIndex:
         return all(phrase in text for phrase in self.required[number])
 
 
+def _named(template: Template, text: str, end: int) -> dict | None:
+    """The ``license`` and the ``end`` of a match, given what follows it in the text; None if that rules it out."""
+    if template.license == AS_DECLARED:
+        declared = SPDX_EXPRESSION.match(text, end)
+        return declared and {"license": declared[1], "end": declared.end()}
+    if template.unless_before and re.compile(template.unless_before).match(text, end):
+        return None
+    return {"license": template.license, "end": end}
+
+
 def _joined(words: list[bytes]) -> bytes:
     return b" " + b" ".join(words) + b" "

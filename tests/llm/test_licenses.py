@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -45,7 +46,7 @@ def test_three_shared_words_share_a_fingerprint():
 
 
 def test_every_template_is_told_from_its_kin(found):
-    for template in common_templates():
+    for template in (template for template in common_templates() if template.license):
         text = f"é🎁 {prose(1, 30)}\n{template.text}\n{prose(2, 30)}"
         assert found(text) == [(template.license, 1, template.text.rstrip("."))]
 
@@ -58,6 +59,69 @@ def test_an_edited_grant_is_found_with_its_coverage_and_span(found):
     assert [name for name, *_ in both] == ["BSD-3-Clause", "BSD-2-Clause"]
 
 
+@pytest.mark.parametrize(
+    ("ending", "expected"),
+    [
+        ("; version 2 of the License.", "GPL-2.0-only"),
+        (", version 3.", "GPL-3.0-only"),
+        ("; either version 2 of the License, or\n# (at your option) any later version.", "GPL-2.0-or-later"),
+        ("; either version 2, or (at your option) any later version.", "GPL-2.0-or-later"),
+        (", version 3 of the License or later.", "GPL-3.0-or-later"),
+    ],
+)
+def test_later_versions_are_named_only_where_they_are_granted(found, ending, expected):
+    notice = """This program is free software; you can redistribute it and/or modify it under the terms of the
+        GNU General Public License as published by the Free Software Foundation"""
+    assert [name for name, *_ in found(f"{notice}{ending} See below or later.")] == [expected]
+
+
+def test_a_tag_gives_its_whole_expression(found):
+    known = {template.license for template in common_templates() if template.license}
+    others = {"BSD-3-Clause-Clear", "GPL-2.0+", "Zlib", "(MIT OR Apache-2.0)", "GPL-2.0-only WITH Linux-syscall-note"}
+    for expression in known | others:
+        tag = f"SPDX-License-Identifier: {expression}"
+        assert found(f"é🎁 /* {tag} */ or not.\n<!-- {tag}.-->") == [(expression, 1, tag)] * 2
+    assert found("Put an SPDX-License-Identifier in every file. SPDX-License-Identifier:\nnone") == []
+
+
+def test_typographic_marks_and_spaces_part_words(found):
+    assert found("«Licensed under the “MIT License”» — All\xa0rights\u202freserved…") == [
+        ("MIT", 1, "Licensed under the “MIT License"),
+        ("LicenseRef-All-Rights-Reserved", 1, "All\xa0rights\u202freserved"),
+    ]
+
+
+def test_a_license_that_is_only_mentioned_is_no_match(found):
+    others = "the GNU Lesser General Public License, Version 2.1, the GNU Affero General Public License, Version 3.0"
+    assert found(f"Secondary License means either {others}") == []
+
+
+@pytest.mark.parametrize("name", ["Apache-2.0", "CC0-1.0", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"])
+def test_a_full_text_gives_its_own_license_and_no_other(found, name):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("This system ships no license texts")
+    assert {license for license, *_ in found(path.read_text())} == {name if "." in name else f"{name}.0"}
+
+
+def test_index_and_band_find_what_aligning_every_template_everywhere_finds():
+    class Exhaustive(TemplateIndex):
+        def _candidates(self, words):
+            return ((number, -len(template), len(words)) for number, template in enumerate(self.words))
+
+    rng, templates = random.Random(0), common_templates()
+    indexed, exhaustive, matched = TemplateIndex(templates, 0.8), Exhaustive(templates, 0.8), 0
+    for seed, template in enumerate(templates * 2):
+        words = template.text.split()
+        for _ in range(rng.randint(1, 1 + len(words) // 7)):
+            place = rng.randrange(len(words))
+            words[place : place + rng.randint(0, 1)] = ["reworded"] * rng.randint(0, 2)
+        text = f"{prose(seed, 20)} {' '.join(words)}. {prose(-seed, 20)}".encode()
+        assert indexed.matches(text) == (expected := exhaustive.matches(text)), text
+        matched += len(expected)
+    assert matched > len(templates) / 2
+
+
 def test_a_notice_for_another_license_is_no_match(found):
     assert found("Released under the Foo License. Licensed under the Apache License, Version 1.0.") == []
 
