@@ -3,10 +3,13 @@
 A column of texts is encoded in batches of equal bytes, whatever the lengths of its rows. Batches end,
 and long texts are split, only at safe boundaries: places that no token can span. The pieces between
 such boundaries are mostly words, so each worker remembers them and encodes only those that are new.
+A long stretch without blanks is divided where punctuation follows a letter or digit, or a digit a letter.
 """
 
 import json
 import os
+import re
+import string
 from collections.abc import Callable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -26,6 +29,7 @@ BATCH_BYTES = 4 << 20
 # The tokenizer libraries need some hundred bytes of memory for each byte they are given.
 LIBRARY_CALL_BYTES = 64 << 10
 MEMO_BYTES = 32 << 20
+LONG_PIECE_BYTES = 4 << 10
 
 # Steps that treat the text on either side of a blank alike, with or without the other side.
 LOCAL_NORMALIZERS = [
@@ -33,6 +37,9 @@ LOCAL_NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# UTF-8 for characters that are letters in every version of Unicode: ASCII, Russian, and most kana and ideographs.
+CERTAIN_LETTER = rb"(?:[A-Za-z]|\xd0[\x90-\xbf]|\xd1[\x80-\x8f]|\xe3\x81[\x81-\xbf]|[\xe5-\xe8][\x80-\xbf]{2})"
+PUNCTUATION = string.punctuation + "、。，"
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -40,7 +47,8 @@ def count_tokens(documents: DataFrame, tokenizer_file: str, batch_bytes: int = B
 
     The count is the library's for the whole text, without begin or end tokens, truncation or padding.
     A null or empty text has 0 of both. Rows are counted on their own, also repeated ones and those
-    without an id; an empty table gives no rows.
+    without an id. Other columns are ignored, whatever their names, and an empty table gives no rows. Only a
+    stretch without any safe boundary, such as one endless word, is given to the library at once.
     """
     encoder = shared_encoder(documents.sparkSession, tokenizer_file, batch_bytes)
 
@@ -81,12 +89,27 @@ def splits_at_blanks(definition: dict) -> bool:
     return by_words and all(by_bytes[1:]) and all(step in LOCAL_NORMALIZERS for step in normalizers) and not spanning
 
 
+def word_ends(definition: dict) -> re.Pattern | None:
+    """For a tokenizer that ``splits_at_blanks``: a pattern for UTF-8 whose matches end at its other safe boundaries."""
+    splitter, added = definition["pre_tokenizer"], definition["added_tokens"]
+    by_classes = splitter.get("pretokenizers", [splitter])[0]["type"] in ("Split", "ByteLevel")
+    if not by_classes or any(token["single_word"] for token in added):
+        return None
+    reserved = set("".join(token["content"] for token in added))
+    marks, digits = (
+        b"|".join(re.escape(character.encode()) for character in characters if character not in reserved) or b"(?!)"
+        for characters in (PUNCTUATION, string.digits)
+    )
+    return re.compile(b"[0-9](?=%b)|%b(?=%b|%b)" % (marks, CERTAIN_LETTER, marks, digits))
+
+
 class Encoder:
     """One worker's tokenizer. Where no boundary inside a text is known to be safe, texts stay whole."""
 
     def __init__(self, model: bytes, suffix: str, batch_bytes: int) -> None:
         self.batch_bytes = batch_bytes
-        self.splits = suffix == ".json" and splits_at_blanks(json.loads(model))
+        self.splits = suffix == ".json" and splits_at_blanks(definition := json.loads(model))
+        self.word_ends = word_ends(definition) if self.splits else None
         self.encode_pieces = _json_tokenizer(model) if suffix == ".json" else _sentence_piece(model)
         self.ends_in_space = _space_endings()
         self._forget()
@@ -128,9 +151,17 @@ class Encoder:
                 safe[blanks[~self.ends_in_space[tuple(before)]]] = True
             cuts = np.flatnonzero(safe[1:]) + (start + 1)
             if len(cuts):
-                yield np.concatenate([[done], cuts])
+                yield self._dividing_long_pieces(data, np.concatenate([[done], cuts]))
                 done = cuts[-1]
 
+    def _dividing_long_pieces(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        cuts = []
+        for piece in np.flatnonzero(np.diff(bounds) > LONG_PIECE_BYTES) if self.word_ends else ():
+            cut, end = bounds[piece : piece + 2].tolist()
+            while found := self.word_ends.search(data.data, cut + LONG_PIECE_BYTES, end):
+                cuts.append(cut := found.end())
+        return np.sort(np.append(bounds, cuts)) if cuts else bounds
+
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """The place of each distinct piece in the memo, after encoding those that it lacks."""
         if self.known.nbytes > MEMO_BYTES:

@@ -48,6 +48,29 @@ def test_splitting_batching_and_forgetting_change_no_token(name, monkeypatch):
     agrees()
 
 
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL])
+def test_stretches_without_blanks_are_divided_and_keep_their_tokens(name, monkeypatch):
+    model = Path(tokenizer_path(name)).read_bytes()
+    encoder, whole, longest = Encoder(model, ".json", 1 << 16), Tokenizer.from_buffer(model), []
+    encode_pieces = encoder.encode_pieces
+
+    def measured(pieces: list[str]) -> list[list[int]]:
+        longest.append(max(len(piece.encode()) for piece in pieces))
+        return encode_pieces(pieces)
+
+    def agrees(text: str) -> None:
+        assert encoder.encode(pa.array([text]))[0].tolist() == whole.encode(text, add_special_tokens=False).ids
+
+    monkeypatch.setattr(encoder, "encode_pieces", measured)
+    for letters, mark in (("abcXYZ", ","), ("0123456789", ";"), ("0123456789abcdef", ""), ("漢字のを", "。"), ("жзи", "/")):
+        agrees(prose(0, 30_000, letters).replace(" ", mark))
+    assert max(longest) < 2 * tokenizing.LONG_PIECE_BYTES
+
+    monkeypatch.setattr(tokenizing, "LONG_PIECE_BYTES", 1)
+    pieces = st.sampled_from([*AWKWARD_PIECES, *"ab7,=<|漢。Яの\u0338", "'re", "<|startoftext|>"]) | st.text(max_size=2)
+    settings(deadline=None, database=None, max_examples=500)(given(st.lists(pieces).map("".join))(agrees))()
+
+
 def test_a_tokenizer_that_looks_across_blanks_gets_whole_texts():
     definition = json.loads(Path(tokenizer_path(BYTE_LEVEL)).read_text(encoding="utf-8"))
     for change in (
