@@ -48,6 +48,40 @@ def test_the_upper_bound_leaves_exactly_the_error_in_the_tail(spark, events, tri
     assert certain == [(1,), (1,)]
 
 
+def test_tolerances_and_verdicts_equal_a_plain_selection(spark):
+    def severity(text: str) -> float:
+        words, letters, symbols, repeated_lines, repeated_words, _ = plain_counts(text)
+        ratios = [symbols / words / 0.1, repeated_lines / len(text.split("\n")) / 0.3, repeated_words / words / 0.2]
+        return max(*ratios, sum(map(str.isupper, text)) / letters / 0.2, (letters / words - 7) / 3, 4 - letters / words)
+
+    def is_certified(lost: int, good: int) -> bool:
+        return sum(math.comb(good, k) * 0.05**k * 0.95 ** (good - k) for k in range(lost + 1)) <= 0.05 / 3
+
+    rng, rows, labels = np.random.default_rng(0), [], {}
+    for lang, count, noise in (("a", 700, 1), (None, 500, 4), ("few", 60, 1)):
+        for good in rng.random(count) < 0.8:
+            text = prose(len(rows), 97 if len(rows) % 40 else 20) + "#" * int(rng.exponential(noise if good else 30))
+            labels[len(rows)] = int(good) if len(rows) % 4 else None
+            rows.append((len(rows), text, lang))
+    severities = {doc_id: severity(text) for doc_id, text, _ in rows if not plain_counts(text)[-1]}
+    tolerances = {}
+    for lang in ("a", None, "few"):
+        own = [(labels[doc_id], value) for doc_id, value in severities.items() if rows[doc_id][2] == lang]
+        trials = []
+        for tolerance in (2 ** (step / 2) for step in range(-6, 7)):
+            rejected = Counter(label for label, value in own if value > tolerance)
+            if rejected[0] > rejected[1] and is_certified(rejected[1], sum(label == 1 for label, _ in own)):
+                trials.append((rejected[0] - rejected[1], tolerance))
+        tolerances[lang] = max(trials, default=(0, None))[1]
+    assert tolerances["a"] < tolerances[None] and tolerances["few"] is None
+
+    judged = judge_quality(documents(spark, *rows, columns=COLUMNS), frame(spark, LABELS, *labels.items()))
+    assert rows_of(judged, "doc_id", "tolerance", "kept") == [
+        (doc_id, tolerances[lang], doc_id in severities and severities[doc_id] <= (tolerances[lang] or math.inf))
+        for doc_id, _, lang in rows
+    ]
+
+
 def test_no_stratum_exceeds_the_risk_and_more_strata_need_more_labels(spark):
     # Good severities are exponential, so a tolerance t truly rejects exp(-t); bad ones tempt towards small t.
     rng, rows, labels = np.random.default_rng(0), [], []
