@@ -85,9 +85,9 @@ def apply_bitmaps(documents: DataFrame, keep: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``n_lines``, ``n_dropped``, ``keep`` and the kept lines as ``text``.
 
     A text without a bitmap stays whole, and so does one that has changed since its bitmap was made. A null
-    text becomes empty. Spark sends the bitmaps to the texts while they are small, and else joins by a shuffle.
+    text becomes empty. The bitmaps grow with the corpus, so they are never broadcast: the texts are shuffled once.
     """
-    joined = texts_of(documents).select("*", row_key("text")).join(keep, ["doc_id", "row_key"], "left")
+    joined = texts_of(documents).select("*", row_key("text")).join(keep.hint("merge"), ["doc_id", "row_key"], "left")
     shortened = F.arrow_udf(_kept_lines, "string")(F.when(F.col("keep").isNotNull(), F.col("text")), "keep")
     return joined.select(
         "doc_id",
