@@ -58,7 +58,7 @@ def _changes(recent_days: int, maturity_days: int) -> Column:
         typed = (F.lit(amounts.get(name, 0)).cast(kind).alias(name) for name, kind in TOTALS.items())
         return F.struct(day.alias("day"), F.lit(loan_day).cast("date").alias("loan_day"), *typed)
 
-    decided_on, is_loan = F.to_date("decided_at"), is_issued()
+    decided_on, is_loan = F.when(F.col("user_id").isNotNull(), F.to_date("decided_at")), is_issued()
     known_from, matured_from = F.date_add(decided_on, 1), F.date_add(F.to_date("issued_at"), maturity_days + 1)
     borrowed = F.coalesce(F.when(is_loan, finite(F.col("main_debt"))), F.lit(0.0))
     decision = {"prior_decisions": 1, "recent_decisions": 1, "prior_loans": is_loan, "prior_borrowed": borrowed}
