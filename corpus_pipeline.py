@@ -32,17 +32,26 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more repeats the benchmark. Texts without words stay."""
+    """Drop documents of which a twentieth or more repeats the benchmark.
+
+    Null and empty texts have no words and stay. Repeated rows are each judged, and so go or stay together.
+    """
     return decontaminate(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target shares of source, language and topic, null being a category. Empty texts go."""
+    """Sample to the target shares of source, language and topic, null being a category.
+
+    Topics are learned unless the documents have a ``topic``. Null and empty texts go, and repeated rows draw alike.
+    """
     return sample_mix(docs)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the token files, and return each document's place, length and checksum as read from them."""
+    """Write the token files, and return each document's place, length and checksum as read from them.
+
+    A null or empty text is stored as its end token alone. Repeated rows are all stored, and rows without an id none.
+    """
     return export_tokens(docs, output_dir)
 
 
