@@ -30,6 +30,8 @@ SHINGLES_PER_DOCUMENT = 2000
 # A block of targets need only be large enough to outweigh its own copy of the probes.
 TARGETS_PER_PROBE = 32
 SKETCH_BYTES = 1 << 18
+# About what a text and its signature take for each document's worth of load.
+BYTES_PER_LOAD = 4096
 SKETCH = "doc_id long, row_key long, content binary, load double, signature array<long>"
 BUCKET = ["band", "key"]
 TILE_COLUMNS = ["tile", "turn", "doc_id", "label", "probe", "target"]
@@ -43,8 +45,8 @@ def near_duplicate_classes(
     Two texts are similar if the probability Jaccard similarity of their ``weighted_shingles`` reaches the
     threshold. Signatures only propose pairs; every link is verified on both whole texts. A null text, or
     one without words, is a class of its own. Rows with one id are one document, and if their texts differ
-    the one with the smallest hash stands for it. Rows without an id are left out, and an empty table
-    gives no rows.
+    the one with the smallest hash stands for it. Rows without an id are left out. Other columns are ignored,
+    whatever their names, and an empty table gives no rows.
     """
     texts = identified_texts(documents).withColumn("row_key", row_key("text"))
     sketched = texts.mapInArrow(partial(_sketch, similarity=similarity), SKETCH)
@@ -57,11 +59,19 @@ def near_duplicate_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each of ``near_duplicate_classes``, that with the smallest id, with all its columns."""
+    """Exactly one row of each of ``near_duplicate_classes``, that with the smallest id, with all its columns.
+
+    Only the rows of ids that occur more than once are sorted, to choose one of them.
+    """
     firsts = near_duplicate_classes(documents, similarity).where("doc_id = class_id")
+    kept = staged(documents.groupBy("doc_id").count().join(firsts, "doc_id", "semi"))
     rows = documents.select("doc_id", row_key(F.coalesce("text", F.lit(""))), F.struct("*").alias("row"))
+    single, repeated = rows.join(kept.where("count = 1"), "doc_id", "semi").select("row.*"), kept.where("count > 1")
+    if repeated.isEmpty():
+        return single
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row_key"))
-    return rows.join(firsts, "doc_id", "semi").withColumn("copy", copy).where("copy = 1").select("row.*")
+    rivals = narrowed(rows, repeated).join(repeated, "doc_id", "semi")
+    return single.union(rivals.withColumn("copy", copy).where("copy = 1").select("row.*"))
 
 
 def _linked(distinct: DataFrame, texts: DataFrame, similarity: Similarity, tile_documents: int) -> DataFrame:
@@ -71,15 +81,20 @@ def _linked(distinct: DataFrame, texts: DataFrame, similarity: Similarity, tile_
     crowded = members.where(is_crowded)
     crowded_bands = crowded.groupBy("doc_id").agg(F.collect_list("band").alias("crowded_bands"))
     described = distinct.select("doc_id", "row_key", "signature").join(crowded_bands, "doc_id", "left")
+    load = distinct.agg(F.sum("load")).first()[0] or 0
+    tasks = task_count(distinct.sparkSession, int(load * BYTES_PER_LOAD))
+
+    def by_tile(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "tile").sortWithinPartitions("tile", "doc_id")
 
     def with_texts(rows: DataFrame) -> DataFrame:
         rows = staged(rows)
         return rows.join(narrowed(texts, rows), ["doc_id", "row_key"])
 
     def links(tiles: DataFrame) -> DataFrame:
-        signed = _by_tile(tiles.join(described, "doc_id"))
+        signed = by_tile(tiles.join(described, "doc_id"))
         needed = signed.mapInArrow(partial(screen_tiles, similarity=similarity), signed.schema)
-        return _by_tile(with_texts(needed)).mapInArrow(partial(verify_tiles, similarity=similarity), LINKS)
+        return by_tile(with_texts(needed)).mapInArrow(partial(verify_tiles, similarity=similarity), LINKS)
 
     def worth_comparing(labelled: DataFrame) -> DataFrame:
         is_mixed = F.col("outside_load") > tile_documents
@@ -174,7 +189,3 @@ def _in_blocks(members: DataFrame, tile_documents: int) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), own_count)
     place = F.when(probe, F.array(own, "other")).otherwise(F.array("other", own))
     return met.withColumns({"tile": F.xxhash64(*BUCKET, place), "target": ~probe})
-
-
-def _by_tile(rows: DataFrame) -> DataFrame:
-    return rows.repartition(task_count(rows.sparkSession), "tile").sortWithinPartitions("tile", "doc_id")
