@@ -7,6 +7,7 @@ division, each pass counts the terms per topic, and each document then joins the
 """
 
 from collections.abc import Sequence
+from itertools import batched, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +22,9 @@ TERM_BUCKETS = 4096
 TERM = r"\p{L}{5,}"
 # Added to the count of a term and to its expected count, so that rare terms weigh little.
 SMOOTHING = 5
-# Weights are whole multiples of a thousandth, so that their sums do not depend on the order of adding.
-WEIGHT_SCALE = 1000
+# Weights are small whole numbers, so one 64-bit sum holds the scores of three topics side by side.
+SCORES_PER_SUM, SCORE_BITS = 3, 21
+LARGEST_WEIGHT = (2**SCORE_BITS - 1) // TERM_BUCKETS
 
 Topics = Sequence[Sequence[int]]
 
@@ -51,9 +53,8 @@ def learn_topics(rows: DataFrame, count: int = TOPICS, passes: int = PASSES, see
         rate = F.col("all") / F.sum("all").over(language)
         expected = counts.withColumns({f"due_{k}": rate * F.sum(f"held_{k}").over(language) for k in numbers})
         lifts = ((F.sum(f"held_{k}") + SMOOTHING) / (F.sum(f"due_{k}") + SMOOTHING) for k in numbers)
-        weights = F.array(*(F.round(WEIGHT_SCALE * F.log(lift)).cast("int") for lift in lifts))
-        by_term = dict(expected.groupBy("term").agg(weights.alias("weights")).collect())
-        topics = list(zip(*(by_term.get(term, [0] * count) for term in range(TERM_BUCKETS))))
+        by_term = dict(expected.groupBy("term").agg(F.array(*map(F.log, lifts)).alias("weights")).collect())
+        topics = _in_whole_numbers(list(zip(*(by_term.get(term, [0] * count) for term in range(TERM_BUCKETS)))))
         topic = topic_of(F.col("terms"), topics)
     return topics
 
@@ -61,9 +62,22 @@ def learn_topics(rows: DataFrame, count: int = TOPICS, passes: int = PASSES, see
 def topic_of(terms: Column, topics: Topics) -> Column:
     """The number of the topic that weighs these terms highest; of equals, as for no terms, the first."""
 
-    def score(own: Column, weights: Sequence[int]) -> Column:
-        table = F.split(F.lit(" ".join(map(str, weights))), " ").cast("array<int>")
-        return F.aggregate(own, F.lit(0), lambda so_far, term: so_far + table[term])
+    def summed(own: Column, group: Topics) -> Column:
+        packed = (sum(weight << SCORE_BITS * slot for slot, weight in enumerate(term)) for term in zip(*group))
+        table = F.split(F.lit(" ".join(map(str, packed))), " ").cast("array<long>")
+        return F.aggregate(own, F.lit(0).cast("long"), lambda so_far, term: so_far + table[term])
 
-    scores = let(terms, lambda own: F.array(*(score(own, weights) for weights in topics)))
-    return let(scores, lambda each: F.array_position(each, F.array_max(each)) - 1)
+    def best(sums: Column) -> Column:
+        places = (divmod(number, SCORES_PER_SUM) for number in range(len(topics)))
+        scores = F.array(*(F.shiftright(sums[group], SCORE_BITS * slot) % 2**SCORE_BITS for group, slot in places))
+        return F.array_position(scores, F.array_max(scores)) - 1
+
+    groups = list(batched(topics, SCORES_PER_SUM))
+    return let(let(terms, lambda own: F.array(*(summed(own, group) for group in groups))), best)
+
+
+def _in_whole_numbers(topics: Sequence[Sequence[float]]) -> Topics:
+    """All weights shifted and stretched alike, from 0 to ``LARGEST_WEIGHT``, which keeps the order of scores."""
+    lowest, highest = min(chain(*topics)), max(chain(*topics))
+    stretch = LARGEST_WEIGHT / (highest - lowest or 1)
+    return [[round((weight - lowest) * stretch) for weight in weights] for weights in topics]
