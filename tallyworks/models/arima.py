@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 
 from tallyworks.models.arima_starts import from_partials, with_complex_pairs, with_real_pairs, with_unit_root
@@ -16,6 +17,7 @@ from tallyworks.models.fitting import (
     CHUNK_CELLS,
     SMALLEST_VARIANCE,
     Panel,
+    cross_products,
     descend,
     least_squares,
     log_likelihood,
@@ -29,8 +31,6 @@ LARGEST_PARTIAL = 0.999
 LARGEST_INVERSE_ROOT = 0.999
 # How far the mean of a given order may lie from the sample mean, in standard deviations.
 LARGEST_MEAN_SHIFT = 1.99
-# Keeps the intermediate products of thousands of trials in the processor's cache.
-DAYS_PER_BLOCK = 16
 # An order starts from the fits with so many autoregressive and moving-average lags fewer.
 FEWER_LAGS = ((1, 0), (0, 1), (1, 1), (2, 2))
 FIT = (
@@ -65,20 +65,51 @@ def _polynomial(partials: np.ndarray) -> np.ndarray:
     return (from_partials(partials).T * LARGEST_INVERSE_ROOT ** np.arange(1, len(partials) + 1)).T
 
 
+def _divide(rows: np.ndarray, ma: np.ndarray) -> None:
+    """Divide days by the moving-average polynomial, in place. One row of zeros per lag must precede them."""
+    oldest_first = ma[::-1].copy()
+    for day, row in enumerate(rows[len(ma) :] if len(ma) else ()):
+        row -= np.einsum("jn,jn->n", oldest_first, rows[day : day + len(ma)])
+
+
 def _errors(parameters: np.ndarray, panel: Panel, p: int) -> np.ndarray:
     """One-step errors for a mean, ``p`` autoregressive partials, and the moving-average partials."""
-    ar, oldest_first = _polynomial(parameters[1 : 1 + p]), _polynomial(parameters[1 + p :])[::-1].copy()
-    q, days = len(oldest_first), len(panel.values)
-    errors = np.zeros((q + days + p, *parameters.shape[1:]))
-    for first in range(0, days, DAYS_PER_BLOCK):
-        centred = panel.values[first : first + DAYS_PER_BLOCK, None] - parameters[0]
-        errors[q + first :][: len(centred)] += centred
-        for lag, coefficient in enumerate(ar, start=1):
-            errors[q + first + lag :][: len(centred)] += coefficient * centred
-    for day in range(days if q else 0):
-        errors[q + day] -= np.einsum("j...,j...->...", oldest_first, errors[day : q + day])
-    errors[q : q + days] *= panel.observed[:, None]
-    return errors[q : q + days]
+    flat, days = parameters.reshape(len(parameters), -1), len(panel.values)
+    ar, ma = np.insert(_polynomial(flat[1 : 1 + p]), 0, 1, axis=0), _polynomial(flat[1 + p :])
+    centred, padded = np.zeros((p + days, *parameters.shape[1:])), np.zeros((len(ma) + days, flat.shape[1]))
+    np.subtract(panel.values[:, None], parameters[0], out=centred[p:])
+    lagged = sliding_window_view(centred.reshape(p + days, -1), p + 1, axis=0)
+    np.einsum("tnj,jn->tn", lagged, ar[::-1].copy(), out=padded[len(ma) :])
+    _divide(padded, ma)
+    errors = padded[len(ma) :].reshape(days, *parameters.shape[1:])
+    errors *= panel.observed[:, None]
+    return errors
+
+
+def _products(parameters: np.ndarray, errors: np.ndarray, panel: Panel, p: int) -> np.ndarray:
+    """The ``cross_products`` of the exact derivatives, which take three recursions whatever the order.
+
+    The derivatives by one polynomial's coefficients are lagged copies of a single series (Box and Jenkins, 7.2).
+    """
+    (size, count), days = parameters.shape, len(errors)
+    ar, ma = np.insert(_polynomial(parameters[1 : 1 + p]), 0, 1, axis=0), _polynomial(parameters[1 + p :])
+    driving = np.zeros((size + days, 3, count))
+    driving[size:, 0] = (-ar.cumsum(axis=0))[np.minimum(np.arange(days), p)]
+    driving[size:, 1], driving[size:, 2] = panel.values - parameters[0], -errors
+    _divide(driving.reshape(size + days, -1)[size - len(ma) :], np.tile(ma, 3))
+
+    by_series = np.empty((count, 4, size + days))
+    by_series[:, 0, size:], by_series[:, 1:] = errors.T, driving.T
+    sources, lags = np.repeat(range(4), (1, 1, p, len(ma))), np.r_[0, 0, 1 : 1 + p, 1 : 1 + len(ma)]
+    lagged = sliding_window_view(by_series, days, axis=2)[:, :, ::-1]
+    products = cross_products((own[sources, lags] for own in lagged), panel)
+
+    # Coefficients are linear in each partial alone, so a whole step gives their exact derivative by it.
+    chain = np.tile(np.eye(1 + size), (count, 1, 1))
+    for side in slice(1, 1 + p), slice(1 + p, size):
+        stepped = _polynomial(parameters[side, None] + np.eye(size)[side, :, None])
+        chain[:, 1:, 1:][:, side] = (stepped - stepped[:, :1]).transpose(2, 0, 1)
+    return chain[:, 1:, 1:].mT @ products @ chain
 
 
 def _standardised(histories: np.ndarray, differences: np.ndarray) -> tuple[Panel, np.ndarray, np.ndarray, np.ndarray]:
@@ -109,13 +140,13 @@ def _fit_order(panel: Panel, order: tuple[int, int, int], mean_shift: float) ->
     """Start from white noise, and from the best model with at most one lag of each kind."""
     (p, d, q), count = order, panel.values.shape[1]
     starts = np.zeros((1 + p + q, 2, count))
-    first_lags = [0, *[1] * (p > 0), *[1 + p] * (q > 0)]
+    first_p, first_lags = min(p, 1), [0, *[1] * (p > 0), *[1 + p] * (q > 0)]
     bounds = _bounds(np.full(count, d), [True] * (p + q), mean_shift)
     starts[first_lags, 1], _ = least_squares(
-        partial(_errors, p=min(p, 1)), panel, starts[first_lags, :1], bounds[:, first_lags]
+        partial(_errors, p=first_p), panel, starts[first_lags, :1], bounds[:, first_lags], partial(_products, p=first_p)
     )
     paired = _paired_starts([starts[:, 0]] * min(p, q, 2), panel, p)
-    return least_squares(partial(_errors, p=p), panel, np.hstack([starts, *paired]), bounds)[0]
+    return least_squares(partial(_errors, p=p), panel, np.hstack([starts, *paired]), bounds, partial(_products, p=p))[0]
 
 
 def _paired_starts(smaller: list[np.ndarray], panel: Panel, p: int) -> list[np.ndarray]:
@@ -162,7 +193,8 @@ def _from_smaller(histories: np.ndarray, *columns: np.ndarray, max_p: int, max_q
         owners.append(np.tile(rows, (trials.shape[1], 1)))
     if starts:
         copies, first = panel.take(np.concatenate(owners, axis=None)), 0
-        reached = descend(partial(_errors, p=max_p), copies, np.dstack(starts), np.dstack(bounds))
+        errors_of, products_of = partial(_errors, p=max_p), partial(_products, p=max_p)
+        reached = descend(errors_of, copies, np.dstack(starts), np.dstack(bounds), products_of)
         for own in owners:
             parameters[:, own[0]], _ = reached.best_of(first + np.arange(own.size).reshape(own.shape))
             first += own.size

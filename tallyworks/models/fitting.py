@@ -36,6 +36,12 @@ class Panel(NamedTuple):
         return self._make(np.take(part, series, axis=1) for part in self)
 
 
+# The errors of trial parameters on a panel.
+ErrorsOf = Callable[[np.ndarray, Panel], np.ndarray]
+# From each series' parameters and their errors: the ``cross_products`` of the errors' derivatives.
+ProductsOf = Callable[[np.ndarray, np.ndarray, Panel], np.ndarray]
+
+
 class Descents(NamedTuple):
     """Where descents ended: their parameters, their sums of squared errors, and whether they had converged."""
 
@@ -110,38 +116,44 @@ def sum_of_squares(errors: np.ndarray) -> np.ndarray:
 
 
 def least_squares(
-    errors_of: Callable[[np.ndarray, Panel], np.ndarray], panel: Panel, starts: np.ndarray, bounds: np.ndarray
+    errors_of: ErrorsOf, panel: Panel, starts: np.ndarray, bounds: np.ndarray, products_of: ProductsOf | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each series' best parameters within ``bounds`` (lower, upper), and their sum of squared errors.
 
     The result is never worse than any of the starts, and it is NaN if the fit did not converge.
     """
-    return descend(errors_of, panel, starts, bounds).best_of(np.arange(starts[0].size).reshape(starts[0].shape))
+    reached = descend(errors_of, panel, starts, bounds, products_of)
+    return reached.best_of(np.arange(starts[0].size).reshape(starts[0].shape))
 
 
 def descend(
-    errors_of: Callable[[np.ndarray, Panel], np.ndarray], panel: Panel, starts: np.ndarray, bounds: np.ndarray
+    errors_of: ErrorsOf, panel: Panel, starts: np.ndarray, bounds: np.ndarray, products_of: ProductsOf | None = None
 ) -> Descents:
-    """Levenberg-Marquardt from every start of every series. Each descent stops by its own progress alone."""
+    """Levenberg-Marquardt from every start of every series. Each descent stops by its own progress alone.
+
+    Without ``products_of``, derivatives are estimated by nudging one parameter after the other.
+    """
     size, start_count, series_count = starts.shape
     owner = np.tile(np.arange(series_count), start_count)
     lower, upper = np.broadcast_to(bounds, (2, size, series_count))[:, :, owner]
     parameters = starts.reshape(size, -1).clip(lower, upper)
-    loss = sum_of_squares(errors_of(parameters[:, None], panel.take(owner)))[0]
+    errors = errors_of(parameters[:, None], panel.take(owner))[:, 0]
+    loss = sum_of_squares(errors)
     damping = np.full(owner.size, 0.01)
     damping_factors, stretches = np.array(TRIALS).T[:, :, None]
-    probes = NUDGE * np.eye(size, size + 1, 1)[:, :, None]
 
     moving = np.flatnonzero((loss > 0) & (loss < np.inf))
+    errors = errors.take(moving, axis=1)
     for _ in range(MAX_ITERATIONS):
         if not moving.size:
             break
         part, here, low, high = panel.take(owner[moving]), parameters[:, moving], lower[:, moving], upper[:, moving]
         dampings = damping_factors * damping[moving]
-        products = _cross_products(errors_of(here[:, None] + probes, part), part)
+        products = products_of(here, errors, part) if products_of else _nudged_products(errors_of, here, part)
         steps = _damped_steps(products, (here <= low).T, (here >= high).T, dampings)
         trials = np.ascontiguousarray((here[:, None] + stretches * steps).clip(low[:, None], high[:, None]))
-        losses = sum_of_squares(errors_of(trials, part))
+        tried = errors_of(trials, part)
+        losses = sum_of_squares(tried)
 
         best = losses.argmin(axis=0), np.arange(moving.size)
         gain = 1 - losses[best] / loss[moving]
@@ -149,28 +161,35 @@ def descend(
         parameters[:, moving] = np.where(better, trials[:, best[0], best[1]], here)
         loss[moving] = np.where(better, losses[best], loss[moving])
         damping[moving] = np.where(better, np.maximum(dampings[best], 1e-8), dampings[-1] * 100)
-        moving = moving[np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)]
+        goes_on = np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)
+        if products_of:
+            winning = tried.reshape(len(tried), -1).take(np.ravel_multi_index(best, losses.shape), axis=1)
+            errors = np.where(better, winning, errors).compress(goes_on, axis=1)
+        moving = moving[goes_on]
 
     return Descents(parameters, loss, ~np.isin(np.arange(owner.size), moving))
 
 
-def _cross_products(probed: np.ndarray, panel: Panel) -> np.ndarray:
-    """Per series, the cross products of its errors and of their changes under each parameter's nudge.
+def cross_products(by_series: Iterable[np.ndarray], panel: Panel) -> np.ndarray:
+    """Per series, the products of each derivative with the errors and with all derivatives, summed over days.
 
-    Padding is left out: it would alter the rounding, and so let a fit depend on the other series.
+    A series comes as a row of errors followed by one row per derivative. Padding is left out: it would alter
+    the rounding, and so let a fit depend on the other series.
     """
+    lengths = np.count_nonzero(panel.observed, axis=0)
+    observed = (np.ascontiguousarray(rows[:, :length]) for rows, length in zip(by_series, lengths))
+    return np.nan_to_num([rows[1:] @ rows.T for rows in observed], posinf=0, neginf=0)
+
+
+def _nudged_products(errors_of: ErrorsOf, parameters: np.ndarray, panel: Panel) -> np.ndarray:
+    probed = errors_of(parameters[:, None] + NUDGE * np.eye(len(parameters), len(parameters) + 1, 1)[:, :, None], panel)
     probed[:, 1:] -= probed[:, :1]
-    by_series, lengths = probed.transpose(2, 0, 1), np.count_nonzero(panel.observed, axis=0)
-    products = np.empty((len(lengths), probed.shape[1], probed.shape[1]))
-    for series, length in enumerate(lengths):
-        own = np.ascontiguousarray(by_series[series, :length])
-        products[series] = own.T @ own
-    return np.nan_to_num(products, posinf=0, neginf=0)
+    return cross_products(probed.T, panel) / (NUDGE * np.array([1, *[NUDGE] * len(parameters)]))
 
 
 def _damped_steps(products: np.ndarray, at_lower: np.ndarray, at_upper: np.ndarray, dampings: np.ndarray) -> np.ndarray:
     """One Gauss-Newton step per damping. A parameter that is pressed against its bound stays there."""
-    slope, curvature = products[:, 0, 1:] / NUDGE, products[:, 1:, 1:] / NUDGE**2
+    slope, curvature = products[:, :, 0], products[:, :, 1:]
     free = ~((at_lower & (slope >= 0)) | (at_upper & (slope <= 0)))
     curvature = curvature * free[:, :, None] * free[:, None, :]
     diagonal = np.einsum("mii->mi", curvature)
