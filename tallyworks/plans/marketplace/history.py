@@ -12,7 +12,7 @@ from tallyworks.plans.marketplace.pnl import LINES, WB_LINES, tax_on
 from tallyworks.plans.marketplace.settings import UNATTRIBUTED_SKU, WB_TAX, TaxRates
 from tallyworks.plans.marketplace.wb_finance import DERIVED_AMOUNTS, DERIVED_COUNTS
 from tallyworks.sources.merging import MergedTable, replacing
-from tallyworks.sources.tables import read_result, write_partition, write_partitions
+from tallyworks.sources.versions import VersionedTable
 
 DAILY_KEY = ("date_sales", "org", "sku")
 WEEKLY_TABLE = "wb_weekly_revenue"
@@ -55,20 +55,21 @@ def weekly_revenue(finance: DataFrame, rates: TaxRates = WB_TAX) -> DataFrame:
 def backfill_weeks(
     finance: DataFrame, output_dir: str, week_of: date | None = None, rates: TaxRates = WB_TAX
 ) -> DataFrame:
-    """Store every week, or only the one that holds ``week_of``, and return the whole history.
+    """Publish every week, or only the one that holds ``week_of``, and return the whole history.
 
+    Readers get all weeks of a run or none, and a run that fails leaves the earlier history as it was.
     The previous week's revenue is added on reading, so rerunning a week leaves the next one right.
     """
+    table = VersionedTable(finance.sparkSession, output_dir, WEEKLY_TABLE, ["week_start"])
     if week_of is None:
-        weeks = weekly_revenue(finance, rates)
-        write_partitions(weeks, output_dir, WEEKLY_TABLE, ["week_start"])
+        version = table.publish_occurring(weekly_revenue(finance, rates))
     else:
         monday = week_of - timedelta(week_of.weekday())
         weeks = weekly_revenue(finance.where(Period(monday, monday + timedelta(6)).has_day("date_sales")), rates)
-        write_partition(weeks, output_dir, WEEKLY_TABLE, {"week_start": monday})
+        version = table.publish({(monday,): weeks})
 
     in_time = Window.partitionBy("org", "sku").orderBy("week_start")
     follows_directly = F.datediff("week_start", F.lag("week_start").over(in_time)) == 7
-    return read_result(finance.sparkSession, output_dir, WEEKLY_TABLE, weeks.schema).withColumn(
+    return table.read(version).withColumn(
         "previous_net_revenue", F.when(follows_directly, F.lag("net_revenue").over(in_time))
     )

@@ -4,6 +4,7 @@ Rows are written to new folders below ``_parts``, where nobody looks for them. O
 file put into ``_commits`` under the next number, naming all folders that make up that version. Readers start
 from a commit, so they see a version whole or not at all, and a write that fails leaves the earlier one current.
 Nothing is ever changed or removed, and a version shares the folders of the partitions that it does not replace.
+A job that writes many partitions at once has one folder below ``_batches`` for all of them.
 """
 
 import json
@@ -13,9 +14,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, date, datetime
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.runtime import concurrently
@@ -24,11 +26,13 @@ from tallyworks.sources.files import Location
 # One value for each of a table's partition columns.
 Partition = tuple[str | int | date, ...]
 WHOLE: Partition = ()
+# How Spark names the folder of a null or empty partition value.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Version:
-    """A commit. ``parts`` maps each partition's folder to the write within it that counts."""
+    """A commit. ``parts`` maps each partition's folder to the write that counts, or to its place in a batch."""
 
     number: int
     committed_at: str
@@ -66,6 +70,36 @@ class VersionedTable:
         concurrently(self.spark, *writes)
         return self._commit(columns, dict.fromkeys(folders, write_id), label)
 
+    def publish_occurring(self, rows: DataFrame, label: str | None = None) -> Version:
+        """Replace the partitions that occur in ``rows`` together, by one job however many they are.
+
+        A small partition gets one file, and a large one many writers. A null or empty partition value is an error.
+        """
+        if not self.partition_by:
+            return self.publish(rows, label)
+        if earlier := self.labelled(label):
+            return earlier
+        # Spark keeps partition columns out of the files, so it is given copies of them.
+        copies = {f"by_{name}": F.col(name) for name in self.partition_by}
+        if taken := copies.keys() & set(rows.columns):
+            raise ValueError(f"{self.name} needs the names {sorted(taken)} for its folders")
+        batches, write_id = self._location() / "_batches", uuid.uuid4().hex
+        writer = rows.withColumns(copies).hint("rebalance", *copies).write
+        writer.partitionBy(*copies).parquet((batches / write_id).path)
+
+        places = {WHOLE: write_id}
+        for copy in copies:
+            places = {
+                (*values, unquote(name.removeprefix(f"{copy}="))): f"{place}/{name}"
+                for values, place in places.items()
+                for name in (batches / place).names()
+                if name.startswith(f"{copy}=")
+            }
+        if any(NO_VALUE in values for values in places):
+            raise ValueError(f"Some rows of {self.name} lack a value for {tuple(self.partition_by)}")
+        parts = {self._folder(values): place for values, place in places.items()}
+        return self._commit(rows.schema.toNullable().toDDL(), parts, label)
+
     def restore(self, number: int, within: Partition = WHOLE) -> Version:
         """Make an earlier version current again, or its partitions that begin with ``within``. No row is copied."""
         earlier = self.version(number)
@@ -107,11 +141,12 @@ class VersionedTable:
 
     def abandoned(self) -> list[str]:
         """The folders of writes that no version names. They may expire once no writer is running."""
-        named = {self._path(*part) for number in self.numbers() for part in self._load(number).parts.items()}
-        folders = [self._location() / "_parts"]
+        parts = {part for number in self.numbers() for part in self._load(number).parts.items()}
+        folders, batches = [self._location() / "_parts"], self._location() / "_batches"
         for _ in range(len(self.partition_by) + 1):
             folders = [folder / name for folder in folders for name in folder.names()]
-        return sorted({folder.path for folder in folders} - named)
+        folders += [batches / name for name in set(batches.names()) - {write.split("/")[0] for _, write in parts}]
+        return sorted({folder.path for folder in folders} - {self._path(*part) for part in parts})
 
     def _commit(
         self, columns: str, parts: Mapping[str, str], label: str | None, cleared: Partition | None = None
@@ -139,8 +174,9 @@ class VersionedTable:
     def _folder(self, partition: Partition) -> str:
         return "".join(f"{name}={quote(str(value), safe='')}/" for name, value in zip(self.partition_by, partition))
 
-    def _path(self, folder: str, write_id: str) -> str:
-        return f"{self.output_dir}/{self.name}/_parts/{folder}{write_id}"
+    def _path(self, folder: str, write: str) -> str:
+        place = f"_batches/{write}" if "/" in write else f"_parts/{folder}{write}"
+        return f"{self.output_dir}/{self.name}/{place}"
 
     def _commit_file(self, number: int) -> Location:
         return self._location() / "_commits" / f"{number:08}.json"

@@ -192,6 +192,16 @@ def test_rerunning_a_week_replaces_only_that_week(spark, awkward_dir, tmp_path):
     assert_same_rows(history.backfill_weeks(finance, str(tmp_path), week_of=thursday), complete)
 
 
+@pytest.mark.parametrize("week_of", [None, MONDAY])
+def test_a_failed_rerun_leaves_the_weekly_history_whole(spark, awkward_dir, tmp_path, week_of):
+    finance = read_table(spark, awkward_dir, "wb_finance")
+    complete = history.backfill_weeks(finance, str(tmp_path)).drop("previous_net_revenue").toArrow()
+    broken = finance.selectExpr("* except (org)", "if(sku >= 0, raise_error('disk full'), org) as org")
+    with pytest.raises(Exception, match="disk full"):
+        history.backfill_weeks(broken, str(tmp_path), week_of)
+    assert_same_rows(read_published(spark, str(tmp_path), history.WEEKLY_TABLE), complete)
+
+
 def test_assortment_estimates_are_close_to_the_exact_counts(spark, data_dir):
     exact = run_sql(
         """SELECT date_trunc('week', created_at)::DATE, warehouse_name, count(*),

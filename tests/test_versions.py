@@ -104,3 +104,28 @@ def test_columns_change_only_with_all_partitions(spark, table, sold):
         table.publish({(2025, "a"): renamed})
     table.publish({(2024, "a"): renamed, (2025, "a"): renamed})
     assert [table.read(table.version(number)).columns for number in table.numbers()] == [["units"], ["pieces sold"]]
+
+
+def test_one_job_replaces_the_partitions_that_occur_and_keeps_the_others(spark, table):
+    sales = partial(frame, spark, "year int, shop string, units long")
+    odd_shop = "a/b=c 5% [север]*"
+    first = table.publish_occurring(sales((2024, "x", 1), (2025, "x", 2), (2025, odd_shop, 3)), "first")
+    assert rows_of(table.read(within=(2025, odd_shop))) == [(2025, odd_shop, 3)]
+    table.publish({(2025, odd_shop): sales((2025, odd_shop, 30))})
+    table.publish_occurring(unreliable(sales((2025, "x", 20), (2026, "x", 40))))
+    assert table.publish_occurring(sales((2024, "x", 9)), "first") == first
+    assert units(table.read().select("units")) == [1, 20, 30, 40]
+    assert units(table.read(first).select("units")) == [1, 2, 3]
+    assert not table.abandoned()
+    assert units(table.read(table.publish_occurring(sales())).select("units")) == [1, 20, 30, 40]
+
+
+def test_a_job_of_many_partitions_commits_none_if_it_fails_or_a_row_has_no_partition(spark, table):
+    sales = partial(frame, spark, "year int, shop string, units long")
+    table.publish_occurring(sales((0, "x", 1)))
+    with pytest.raises(Exception, match="disk full"):
+        table.publish_occurring(failing_halfway(spark).selectExpr("int(units % 3) year", "'x' shop", "units"))
+    with pytest.raises(ValueError, match="lack a value"):
+        table.publish_occurring(sales((0, "x", 2), (0, None, 3)))
+    assert rows_of(table.read()) == [(0, "x", 1)]
+    assert units(spark.read.option("recursiveFileLookup", True).parquet(*table.abandoned()).select("units")) == [2, 3]
