@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,7 +37,8 @@ class MergedTable:
     """A result table with one writer, kept current by rewriting the partitions that changes touch.
 
     Plain Parquet has no transactions, so merged rows are first written beside the table and copied
-    in from there. If the copy is cut short, the next merge repeats it before doing anything else.
+    in from there. If the copy is cut short, the next merge repeats it before doing anything else,
+    and until then ``read`` takes those partitions from beside the table.
     """
 
     spark: SparkSession
@@ -47,52 +48,63 @@ class MergedTable:
     partition_by: str | None = None
 
     def read(self) -> DataFrame:
-        """The stored rows; none before the first merge."""
-        if self._location().exists():
-            return read_result(self.spark, self.output_dir, self.name, self.schema)
-        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+        """The rows after the last merge whose result was written whole; none before the first."""
+        rows = self._stored()
+        for pending, _ in self._interrupted_merges():
+            merged = self._rows_in(pending)
+            rows = rows.where(~self._is_touched_by(merged)).unionByName(merged)
+        return rows
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the touched partitions by ``combine(their stored rows, changes)``.
 
         A ``batch_id`` is applied once only, which makes a replayed micro-batch harmless.
         """
-        self._finish_interrupted_merges()
+        for interrupted in self._interrupted_merges():
+            self._copy_in(*interrupted)
         label = uuid.uuid4().hex if batch_id is None else f"batch-{batch_id}"
         if self._receipt(label).exists():
             return
+        stored = self._stored()
         if self._location().exists():
             changes = materialize(changes)
-            stored = self._touched_by(changes)
-        else:
-            stored = self.read()
+            stored = stored.where(self._is_touched_by(changes))
         with scratch_folder(self._location(".pending"), prefix=f"{label}.") as pending:
             combine(stored, changes).write.parquet(pending.path)
             (pending / "_READY").touch()
             self._copy_in(pending, label)
 
-    def _touched_by(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``changes`` has rows."""
+    def _stored(self) -> DataFrame:
+        if self._location().exists():
+            return read_result(self.spark, self.output_dir, self.name, self.schema)
+        return self.spark.createDataFrame([], self.schema).where(F.lit(False))
+
+    def _rows_in(self, pending: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(pending.path)
+
+    def _is_touched_by(self, changes: DataFrame) -> Column:
+        """Whether a row lies in a partition in which ``changes`` has rows. Null is a partition like any other."""
         if self.partition_by is None:
-            return self.read()
+            return F.lit(True)
         # One value per day, week or bucket, however many rows change.
-        touched = [row[0] for row in changes.select(self.partition_by).distinct().collect()]
-        return self.read().where(F.col(self.partition_by).isin(touched))
+        partition = F.col(self.partition_by)
+        touched = {row[0] for row in changes.select(partition).distinct().collect()}
+        return F.when(partition.isNull(), None in touched).otherwise(partition.isin(list(touched - {None})))
 
     def _copy_in(self, pending: Location, label: str) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(pending.path)
+        rows = self._rows_in(pending)
         if self.partition_by is None:
             write_table(rows, self.output_dir, self.name)
         else:
             write_partitions(rows, self.output_dir, self.name, [self.partition_by])
         self._receipt(label).touch()
 
-    def _finish_interrupted_merges(self) -> None:
+    def _interrupted_merges(self) -> list[tuple[Location, str]]:
+        """The folders and labels of merges that were written whole, but not copied in to the end."""
         folder = self._location(".pending")
-        for name in folder.names():
-            label = name.partition(".")[0]
-            if (folder / name / "_READY").exists() and not self._receipt(label).exists():
-                self._copy_in(folder / name, label)
+        begun = ((folder / name, name.partition(".")[0]) for name in folder.names())
+        ready = ((pending, label) for pending, label in begun if (pending / "_READY").exists())
+        return [(pending, label) for pending, label in ready if not self._receipt(label).exists()]
 
     def _receipt(self, label: str) -> Location:
         return self._location(".merged") / label

@@ -38,3 +38,17 @@ def test_a_merge_that_stopped_halfway_is_finished_by_the_next(spark, table, next
     assert (1, "a", 1) not in rows_of(table.read())
     table.merge(changes, adding(*KEY), batch_id=next_batch)
     assert rows_of(table.read()) == [(1, None, 2), (1, "a", total), (2, "a", 3)]
+
+
+def test_readers_get_a_whole_merge_although_its_copy_stopped_halfway(spark, table):
+    changes = frame(spark, COLUMNS, (1, "a", 10), (3, "b", 30))
+    with stopping_while_copying("totals"), pytest.raises(Stopped):
+        table.merge(changes, adding(*KEY), batch_id=1)
+    assert rows_of(table.read()) == [(1, None, 2), (1, "a", 11), (2, "a", 3), (3, "b", 30)]
+
+
+def test_rows_without_a_partition_value_are_merged_like_any_others(spark, table):
+    table.merge(frame(spark, COLUMNS, (None, "a", 5), (None, "b", 6)), adding(*KEY))
+    table.merge(frame(spark, COLUMNS, (None, "a", 50)), adding(*KEY))
+    assert rows_of(table.read().where("part is null"), "key", "total") == [("a", 55), ("b", 6)]
+    assert table.read().count() == 5
