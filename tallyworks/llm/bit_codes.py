@@ -4,6 +4,9 @@ A vector's code is the signs of its components after a fixed rotation, read as a
 its ``alignment`` along the code plus a residual at right angles to it. A query's product with the code takes a
 few population counts, and by the Cauchy-Schwarz inequality the residual adds no more than its length times
 that of the query's own part at right angles. The bounds hold for every pair, not merely for most.
+
+One code leaves a residual of about 0.6 of the vector's length, which rules out only rows that lie far off. The
+residual is therefore rotated and coded in turn. Each such layer shrinks it, and the interval, by that factor again.
 """
 
 from typing import NamedTuple
@@ -13,27 +16,34 @@ import numpy as np
 from tallyworks.llm.tasks import scramble
 
 ROTATION_STEPS = 3
-QUERY_BITS = 6
+LAYERS = 5
+# Enough to keep the rounding of a query, over all layers, well below the last residual.
+QUERY_BITS = 7
+TOP_LEVEL = 2**QUERY_BITS - 1
 # Relative to the product of both lengths; far above what rounding can do, even under a square root.
 ROUNDING_SLACK = 1e-6
 
 
 class Codes(NamedTuple):
-    """Per vector: its signs in 64-bit words, its length, and the cosine between it and its code."""
+    """Vectors along the last axis: each layer's signs in 64-bit words, and the vector's length.
+
+    ``alignment`` is the share of that length along each layer's code, and ``residual`` the share that none holds.
+    """
 
     bits: np.ndarray
     norm: np.ndarray
     alignment: np.ndarray
+    residual: np.ndarray
 
 
 class Probe(NamedTuple):
-    """A rotated query, rounded to ``step`` times a sum of sign ``planes`` that count 1, 2, 4 and so on.
+    """A query as each layer rotates it, rounded to its ``steps`` times a sum of sign ``planes`` that count 1, 2, 4...
 
-    ``norm`` is the length of the rounded query, and ``error`` its distance from the true one.
+    ``norm`` is the length of the last rounded query, and ``error`` the distance of all of them from the true ones.
     """
 
     planes: np.ndarray
-    step: float
+    steps: np.ndarray
     norm: float
     error: float
 
@@ -53,32 +63,43 @@ def rotate(vectors: np.ndarray) -> np.ndarray:
 
 
 def encode(vectors: np.ndarray) -> Codes:
-    turned = rotate(vectors)
-    norm, along = np.linalg.norm(turned, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
-    return Codes(_packed(turned > 0), norm, np.divide(along, norm, out=np.ones(len(norm)), where=norm > 0).clip(0, 1))
+    norm = np.linalg.norm(vectors, axis=1)
+    rest, bits, alignment = vectors / np.where(norm > 0, norm, 1)[:, None], [], []
+    for _ in range(LAYERS):
+        rest = rotate(rest)
+        code = np.where(rest > 0, 1, -1) / np.sqrt(rest.shape[1])
+        bits.append(_packed(rest > 0).T)
+        alignment.append(np.einsum("nd,nd->n", rest, code))
+        rest -= alignment[-1][:, None] * code
+    return Codes(np.array(bits, order="C"), norm, np.array(alignment), np.linalg.norm(rest, axis=1))
 
 
 def probes(queries: np.ndarray) -> list[Probe]:
-    turned, top = rotate(queries), 2**QUERY_BITS - 1
-    steps = np.abs(turned).max(axis=1, keepdims=True) / top
-    levels = np.rint((turned / np.where(steps > 0, steps, 1) + top) / 2).astype(np.uint8)
-    rounded = (2.0 * levels - top) * steps
-    planes = np.stack([_packed(levels >> plane & 1) for plane in range(QUERY_BITS)], axis=1)
-    norms, errors = np.linalg.norm(rounded, axis=1), np.linalg.norm(turned - rounded, axis=1)
-    return list(map(Probe, planes, steps[:, 0], norms, errors))
+    turned, planes, steps, errors = queries, [], [], []
+    for _ in range(LAYERS):
+        turned = rotate(turned)
+        step = np.abs(turned).max(axis=1, keepdims=True) / TOP_LEVEL
+        levels = np.rint((turned / np.where(step > 0, step, 1) + TOP_LEVEL) / 2).astype(np.uint8)
+        rounded = (2.0 * levels - TOP_LEVEL) * step
+        planes.append(np.stack([_packed(levels >> plane & 1) for plane in range(QUERY_BITS)], axis=1))
+        steps.append(step)
+        errors.append(np.linalg.norm(turned - rounded, axis=1))
+    norms, errors = np.linalg.norm(rounded, axis=1), np.linalg.norm(errors, axis=0)
+    return list(map(Probe, np.stack(planes, axis=2), np.hstack(steps), norms, errors))
 
 
 def estimate(probe: Probe, codes: Codes) -> tuple[np.ndarray, np.ndarray]:
     """The query's inner product with each vector, as the centre and the radius of an interval that holds it."""
-    size = 64 * codes.bits.shape[1]
-    differing = sum(
-        np.bitwise_count(codes.bits ^ signs).sum(axis=1, dtype=np.int32) << plane
-        for plane, signs in enumerate(probe.planes)
-    )
-    along = ((2**QUERY_BITS - 1) * size - 2 * differing) * (probe.step / np.sqrt(size))
-    residual = np.sqrt(np.maximum(probe.norm**2 - along**2, 0) * (1 - codes.alignment**2))
+    differing = np.zeros(codes.bits.shape, np.int16)
+    for signs in probe.planes[::-1]:
+        differing += differing
+        differing += np.bitwise_count(codes.bits ^ signs[:, :, None])
+    along = (64 * TOP_LEVEL - 2 * differing).sum(axis=1, dtype=float)
+    along *= probe.steps[:, None] / np.sqrt(64 * codes.bits.shape[1])
+    across = np.sqrt(np.maximum(probe.norm**2 - along[-1] ** 2, 0))
+    # The squares of a vector's shares add up to 1, so by the same inequality rounding costs at most the error.
     margin = probe.error + ROUNDING_SLACK * (probe.norm + probe.error)
-    return codes.norm * codes.alignment * along, codes.norm * (residual + margin)
+    return codes.norm * np.einsum("ln,ln->n", codes.alignment, along), codes.norm * (across * codes.residual + margin)
 
 
 def _packed(bits: np.ndarray) -> np.ndarray:

@@ -1,6 +1,6 @@
 """Mine triples for contrastive training: an anchor, a positive, and a negative that scores a little lower.
 
-Every vector gets a one-bit code (see ``bit_codes``). The anchors then meet all rows twice, to find their
+Every vector gets one-bit codes (see ``bit_codes``). The anchors then meet all rows twice, to find their
 positives and the negatives below each, in tiles of one block of anchors and one block of rows. A tile bounds
 each score by the codes, scores exactly those rows whose interval can still matter, and passes on only its best
 few. The result is therefore that of scoring every pair.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.bit_codes import Codes, Probe, encode, estimate, probes
+from tallyworks.llm.bit_codes import LAYERS, Codes, Probe, encode, estimate, probes
 from tallyworks.llm.corpus import staged
 from tallyworks.llm.tasks import text_bytes
 
@@ -33,9 +33,12 @@ BLOCK_VALUES = 1 << 21
 # Up to this squared length, every score fits 64 bits.
 LARGEST_SQUARE = 2.0**62
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
-# The rows with the highest estimates are scored first, and set the bar for the others.
-FIRST_SCORED = 256
-CODED = "vec_id long, label string, is_anchor boolean, vector array<int>, bits binary, norm double, alignment double"
+# For each match wanted, so many rows with the best estimates are scored first, and set the bar for the others.
+FIRST_SCORED = 8
+CODED = (
+    "vec_id long, label string, is_anchor boolean, vector array<int>,"
+    " bits binary, norm double, alignment binary, residual double"
+)
 MATCHES = "anchor_id long, band int, vec_id long, score long"
 
 
@@ -95,7 +98,7 @@ class Block(NamedTuple):
     codes: Codes
 
     def part(self, rows: slice) -> "Block":
-        return Block(self.ids[rows], self.vectors[rows], Codes(*(column[rows] for column in self.codes)))
+        return Block(self.ids[rows], self.vectors[rows], Codes(*(column[..., rows] for column in self.codes)))
 
     def scored_survivors(
         self, query: np.ndarray, probe: Probe, bands: np.ndarray, count: int, barred: slice = slice(0)
@@ -105,9 +108,10 @@ class Block(NamedTuple):
         upper = centre + radius
         may_fit = (upper >= bands[:, 0].min()) & (centre - radius <= bands[:, 1].max())
         may_fit[barred] = False
-        first = np.flatnonzero(may_fit)
-        if len(first) > FIRST_SCORED:
-            first = first[np.argpartition(centre[first], -FIRST_SCORED)[-FIRST_SCORED:]]
+        # The bar is that of the lowest band, which rows above it cannot raise.
+        first, few = np.flatnonzero(may_fit & (centre <= bands[:, 1].min())), FIRST_SCORED * count
+        if len(first) > few:
+            first = first[np.argpartition(centre[first], -few)[-few:]]
         scores = self._scores(first, query)
         bar = min(_bar(scores, low, high, count) for low, high in bands)
         may_fit[first] = False
@@ -150,14 +154,29 @@ def _coded(rows: DataFrame, block_values: int) -> tuple[DataFrame, Tiling]:
     def with_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[first : first + per_block] for batch in batches for first in range(0, len(batch), per_block))
         for part in parts:
-            bits, norm, alignment = encode(_matrix(part["vector"], width))
-            codes = {"bits": pa.array(map(bytes, bits), pa.binary()), "norm": norm, "alignment": alignment}
+            codes = _code_columns(encode(_matrix(part["vector"], width)))
             yield pa.record_batch(dict(zip(part.column_names, part.columns)) | codes)
 
     tiling = Tiling(width, anchor_blocks, math.ceil(max(count / per_block, cores / anchor_blocks)))
     return staged(rows.mapInArrow(with_codes, CODED)), tiling
 
 
+def _code_columns(codes: Codes) -> dict[str, pa.Array | np.ndarray]:
+    def as_bytes(layers: np.ndarray) -> pa.Array:
+        return pa.array(map(bytes, np.ascontiguousarray(np.moveaxis(layers, -1, 0))), pa.binary())
+
+    return codes._asdict() | {"bits": as_bytes(codes.bits), "alignment": as_bytes(codes.alignment)}
+
+
+def _stored_codes(rows: pa.Table) -> Codes:
+    def layers(name: str, data_type: type) -> np.ndarray:
+        by_row = text_bytes(rows[name])[0].view(data_type).reshape(len(rows), LAYERS, -1)
+        return np.ascontiguousarray(np.moveaxis(by_row, 0, -1))
+
+    norm, residual = rows["norm"].to_numpy(), rows["residual"].to_numpy()
+    return Codes(layers("bits", np.uint64), norm, layers("alignment", np.float64)[:, 0], residual)
+
+
 def _best_matches(anchors: DataFrame, rows: DataFrame, tiling: Tiling, count: int, same_label: bool) -> DataFrame:
     """``MATCHES`` with their ``rank``: the first ``count`` rows in each of every anchor's ``bands`` of scores."""
     width, anchor_blocks, row_blocks = tiling
@@ -191,9 +210,7 @@ def _search_tile(anchors: pa.Table, rows: pa.Table, width: int, count: int, same
 
     found = [np.empty((0, 4), np.int64)]
     if len(rows) and len(anchors):
-        bits = text_bytes(rows["bits"])[0].view(np.uint64).reshape(len(rows), -1)
-        ids, norm, alignment = (rows[name].to_numpy() for name in ("vec_id", "norm", "alignment"))
-        block = Block(ids, vectors, Codes(bits, norm, alignment))
+        block = Block(rows["vec_id"].to_numpy(), vectors, _stored_codes(rows))
         described = anchors.select(["anchor_id", "bands"]).to_pylist()
         for anchor, query, probe, alike in zip(described, queries, probes(queries), label_rows):
             bands = np.array([(band["low"], band["high"]) for band in anchor["bands"]])

@@ -74,6 +74,36 @@ def test_intervals_spare_most_rows_of_other_clusters_their_scoring():
     assert set(np.argsort(-np.where(scores <= high, scores, 0))[:3]) <= set(ids)
 
 
+def test_intervals_spare_most_rows_even_where_nothing_clusters():
+    vectors = np.floor(32 * np.random.default_rng(0).normal(size=(10_000, 64))).astype(np.int32)
+    block = Block(np.arange(len(vectors)), vectors, encode(vectors))
+    for query, probe in zip(vectors, probes(vectors[:20])):
+        scores = vectors @ query
+        bands = np.array([(top // 2, top * 95 // 100) for top in np.sort(scores[-1000:])[-5:]])
+        ids, exact = block.scored_survivors(query, probe, bands, 3)
+        assert len(set(ids)) == len(ids) < len(vectors) / 10 and (exact == scores[ids]).all()
+        for _, high in bands:
+            third = np.sort(scores[scores <= high])[-3]
+            assert set(np.flatnonzero((scores >= third) & (scores <= high))) <= set(ids)
+
+
+@pytest.mark.parametrize("width", [64, 200])
+def test_the_intervals_of_dense_and_of_parallel_vectors_hold_and_are_narrow(width):
+    vectors = np.random.default_rng(width).integers(-99, 99, (500, width))
+    vectors = np.vstack([vectors, -vectors, 7 * vectors])
+    codes = encode(vectors)
+    assert np.allclose(np.square(codes.alignment).sum(axis=0) + codes.residual**2, 1)
+    for query, probe in zip(vectors, probes(vectors[:100])):
+        centre, radius = estimate(probe, codes)
+        assert (np.abs(vectors @ query - centre) <= radius).all()
+        assert (radius < 0.2 * np.linalg.norm(query) * codes.norm).all()
+
+
+def test_codes_of_several_words_are_stored_and_read_back(spark):
+    rows = clustered(400, 150, 3)
+    assert mined(spark, rows) == plain_triples(rows) != []
+
+
 def test_the_sample_equals_scoring_every_pair(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet", columns=["vec_id", "label", "embedding"])
     expected = plain_triples([tuple(row.values()) for row in table.to_pylist()])
