@@ -1,12 +1,13 @@
 """Reading JSON text strictly as a whole, and leniently field by field.
 
 Spark's own readers stop after the first value they meet, and either refuse repeated keys or give up an
-array for one mistyped element. Here each level is read as text, and only the leaves are given types.
+array for one mistyped element. Here the leaves are read as text and given their types afterwards. An object
+whose nesting is as declared takes one pass; any other text is taken apart level by level.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
 from tallyworks.functions.arrays import let
 from tallyworks.functions.numbers import parse_number
@@ -23,29 +24,67 @@ def parse_json(text: Column, data_type: DataType) -> Column:
     Any part of the wrong type is null and costs nothing else. Of repeated keys the last counts. Numbers
     may be quoted, and a number or truth value in place of text is read as it is spelled.
     """
+    readers = (_in_one_pass, _level_by_level) if isinstance(data_type, StructType) else (_level_by_level,)
+    marked = F.regexp_replace(text, STRING, f'"{MARK}$1"')
+    nested = let(marked, lambda whole: F.coalesce(*(read(whole, _outline(data_type)) for read in readers)))
+    return let(nested, lambda value: _typed(value, data_type))
+
+
+def _outline(data_type: DataType) -> DataType:
+    """The same nesting, with marked keys and text for every leaf."""
+    if isinstance(data_type, StructType):
+        return StructType([StructField(MARK + part.name, _outline(part.dataType)) for part in data_type])
+    return ArrayType(_outline(data_type.elementType)) if isinstance(data_type, ArrayType) else StringType()
+
+
+def _in_one_pass(marked: Column, outline: StructType) -> Column:
+    """Null unless the text is one valid object in which every object and array is where it belongs."""
+    # No marked text has the key "end", so that comes second only if exactly one value precedes it.
+    wrapped = F.concat(F.lit('{"both":['), marked, F.lit(',{"end":true}]}'))
+    either = StructType([*outline, StructField("end", BooleanType())])
+    schema = StructType([StructField("both", ArrayType(either)), StructField("misfit", StringType())])
+
+    def unwrapped(found: Column) -> Column:
+        value, last = F.get(found["both"], 0), F.get(found["both"], 1)
+        return F.when(found["misfit"].isNull() & last["end"], value.dropFields("end"))
+
+    return let(F.from_json(wrapped, schema, STRICT | {"columnNameOfCorruptRecord": "misfit"}), unwrapped)
+
+
+def _level_by_level(marked: Column, outline: DataType) -> Column:
+    """Null unless the text is one valid value. An object or array that is missing from its place is null alone."""
 
     def sealed(seal: Column) -> Column:
         # A text cannot hold its own hash, so the seal comes second only if exactly one value precedes it.
-        marked = F.concat(F.lit("["), F.regexp_replace(text, STRING, f'"{MARK}$1"'), F.lit(',"'), seal, F.lit('"]'))
-        return let(_elements(marked), lambda both: F.when(F.get(both, 1) == seal, both[0]))
+        wrapped = F.concat(F.lit("["), marked, F.lit(',"'), seal, F.lit('"]'))
+        return let(_elements(wrapped), lambda both: F.when(F.get(both, 1) == seal, both[0]))
 
-    return let(let(F.sha2(text, 256), sealed), lambda value: _typed(value, data_type))
+    return let(let(F.sha2(marked, 256), sealed), lambda value: _opened(value, outline))
 
 
 def _elements(array: Column) -> Column:
     return F.from_json(array, "array<string>", STRICT)
 
 
-def _typed(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StructType):
+def _opened(value: Column, outline: DataType) -> Column:
+    if isinstance(outline, StructType):
 
-        def typed_fields(found: Column) -> Column:
-            return F.struct(*(_typed(found[MARK + part.name], part.dataType).alias(part.name) for part in data_type))
+        def opened_fields(found: Column) -> Column:
+            return F.struct(*(_opened(found[part.name], part.dataType).alias(part.name) for part in outline))
 
-        fields = F.from_json(value, ", ".join(f"`{MARK}{name}` string" for name in data_type.names), STRICT)
-        return F.when(value.startswith("{"), let(fields, typed_fields))
-    if isinstance(data_type, ArrayType):
-        elements = F.transform(_elements(value), lambda element: _typed(element, data_type.elementType))
+        fields = F.from_json(value, ", ".join(f"`{name}` string" for name in outline.names), STRICT)
+        return F.when(value.startswith("{"), let(fields, opened_fields))
+    if isinstance(outline, ArrayType):
+        elements = F.transform(_elements(value), lambda element: _opened(element, outline.elementType))
         return F.when(value.startswith("["), elements)
+    return value
+
+
+def _typed(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StructType):
+        fields = (_typed(value[MARK + part.name], part.dataType).alias(part.name) for part in data_type)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(data_type, ArrayType):
+        return F.transform(value, lambda element: _typed(element, data_type.elementType))
     scalar = F.when(value.startswith(MARK), F.substr(value, F.lit(2))).when(~value.substr(1, 1).isin("{", "["), value)
     return scalar if isinstance(data_type, StringType) else parse_number(scalar, data_type)
