@@ -21,6 +21,12 @@ class Period:
     def __str__(self) -> str:
         return f"{self.start} to {self.end}"
 
+    @classmethod
+    def week_of(cls, day: date) -> "Period":
+        """From the Monday to the Sunday around a day."""
+        monday = day - timedelta(day.weekday())
+        return cls(monday, monday + timedelta(6))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1

@@ -1,6 +1,6 @@
 """Stored WB history, by day and by week, that can be refreshed piece by piece."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,9 +64,8 @@ def backfill_weeks(
     if week_of is None:
         version = table.publish_occurring(weekly_revenue(finance, rates))
     else:
-        monday = week_of - timedelta(week_of.weekday())
-        weeks = weekly_revenue(finance.where(Period(monday, monday + timedelta(6)).has_day("date_sales")), rates)
-        version = table.publish({(monday,): weeks})
+        week = Period.week_of(week_of)
+        version = table.publish({(week.start,): weekly_revenue(finance.where(week.has_day("date_sales")), rates)})
 
     in_time = Window.partitionBy("org", "sku").orderBy("week_start")
     follows_directly = F.datediff("week_start", F.lag("week_start").over(in_time)) == 7

@@ -53,8 +53,9 @@ class OzSources:
     pages: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "OzSources":
-        return cls(*(read_table(spark, data_dir, name) for name in cls.TABLES))
+    def read(cls, spark: SparkSession, data_dir: str, span: Period | None = None) -> "OzSources":
+        """The sources of any report within ``span``, or of any at all."""
+        return cls(*(read_table(spark, data_dir, name, span) for name in cls.TABLES))
 
 
 @dataclass(frozen=True)

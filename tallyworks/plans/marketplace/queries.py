@@ -61,7 +61,7 @@ def wb_sku_report(
 
     Unit prices come from ``wb_cost_sheet`` if ``with_costs``, and are otherwise 0.
     """
-    report = build_wb_report(WbSources.read(spark, data_dir, fee_period, with_costs), period)
+    report = build_wb_report(WbSources.read(spark, data_dir, fee_period, with_costs, period), period)
     return _publish_and_check(report, output_folder(spark, output_dir), "wb_sku_report")
 
 
@@ -123,7 +123,8 @@ def two_period_report(
     fee_period: Period = FEE_PERIOD,
 ) -> DataFrame:
     """The main run: both marketplaces' current measures beside the comparison period's profit and loss."""
-    wb, oz = WbSources.read(spark, data_dir, fee_period), OzSources.read(spark, data_dir)
+    span = period.spanning(comparison)
+    wb, oz = WbSources.read(spark, data_dir, fee_period, span=span), OzSources.read(spark, data_dir, span)
     stored = publish.publish_two_periods(wb, oz, period, comparison, output_folder(spark, output_dir), refreshed_on)
     return stored.drop("refreshed_on")
 
@@ -191,12 +192,13 @@ def weekly_revenue_backfill(
     spark: SparkSession, data_dir: str, week_of: date | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """WB revenue, units and tax for every week of history, or again for one week."""
-    return history.backfill_weeks(read_table(spark, data_dir, "wb_finance"), output_folder(spark, output_dir), week_of)
+    finance = read_table(spark, data_dir, "wb_finance", Period.week_of(week_of) if week_of else None)
+    return history.backfill_weeks(finance, output_folder(spark, output_dir), week_of)
 
 
 def wb_finance_rollup(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """WB settlement totals per organisation and SKU."""
-    return wb_finance.finance_rollup(read_table(spark, data_dir, "wb_finance"), period)
+    return wb_finance.finance_rollup(read_table(spark, data_dir, "wb_finance", period), period)
 
 
 def wb_deductions(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -214,7 +216,7 @@ def wb_penalty_spread(spark: SparkSession, data_dir: str, period: Period = REPOR
 
 def wb_sku_shares(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The whole WB assortment ranked by revenue, with shares and cumulative shares."""
-    return wb_finance.revenue_ranking(read_table(spark, data_dir, "wb_finance"), period)
+    return wb_finance.revenue_ranking(read_table(spark, data_dir, "wb_finance", period), period)
 
 
 def assortment_abc_xyz(
@@ -224,7 +226,7 @@ def assortment_abc_xyz(
     limits: assortment.ClassLimits = assortment.CLASS_LIMITS,
 ) -> DataFrame:
     """Every product of both marketplaces, classed by its weight in revenue and the steadiness of its weekly sales."""
-    finance, ledger = (read_table(spark, data_dir, name) for name in ("wb_finance", "oz_ledger"))
+    finance, ledger = (read_table(spark, data_dir, name, period) for name in ("wb_finance", "oz_ledger"))
     return assortment.classify_assortment(assortment.product_weeks(finance, ledger, period), period, limits)
 
 
@@ -236,13 +238,13 @@ def wb_ad_stats_daily(spark: SparkSession, data_dir: str, since: date = REPORT_P
 
 def wb_ad_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """On-platform and off-platform advertising spend per WB SKU."""
-    stats, sheets = (read_table(spark, data_dir, name) for name in ("wb_ad_stats", "sheet_rows"))
+    stats, sheets = (read_table(spark, data_dir, name, period) for name in ("wb_ad_stats", "sheet_rows"))
     return advertising.wb_spend(stats, sheets, period)
 
 
 def wb_warehouse_stock(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Each day's last WB stock snapshot per SKU and warehouse."""
-    return wb_stock.warehouse_stock(read_table(spark, data_dir, "wb_stock"), period)
+    return wb_stock.warehouse_stock(read_table(spark, data_dir, "wb_stock", period), period)
 
 
 def wb_stock_daily(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -262,7 +264,7 @@ def wb_stock_levels(spark: SparkSession, data_dir: str, period: Period = REPORT_
 
 def wb_stockout_losses(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Every spell in which a WB SKU had nothing on the shelf, and the units and sales that it cost."""
-    captures, finance = (read_table(spark, data_dir, name) for name in ("wb_stock", "wb_finance"))
+    captures, finance = (read_table(spark, data_dir, name, period) for name in ("wb_stock", "wb_finance"))
     return stockouts.stockout_losses(captures, finance, period)
 
 
@@ -290,17 +292,19 @@ def wb_contained_charges(spark: SparkSession, data_dir: str, period: Period = RE
 
 def oz_ledger_revenue(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """OZ orders, units, sales, returns and discount per article, SKU and organisation."""
-    return oz_ledger.ledger_totals(read_table(spark, data_dir, "oz_ledger"), period, oz_ledger.REVENUE_MEASURES)
+    ledger = read_table(spark, data_dir, "oz_ledger", period)
+    return oz_ledger.ledger_totals(ledger, period, oz_ledger.REVENUE_MEASURES)
 
 
 def oz_ledger_charges(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """OZ commission, logistics, storage and other charges per article, SKU and organisation."""
-    return oz_ledger.ledger_totals(read_table(spark, data_dir, "oz_ledger"), period, oz_ledger.CHARGE_MEASURES)
+    ledger = read_table(spark, data_dir, "oz_ledger", period)
+    return oz_ledger.ledger_totals(ledger, period, oz_ledger.CHARGE_MEASURES)
 
 
 def ledger_coverage_audit(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Which kinds of OZ accrual the classification misses or counts twice."""
-    return oz_ledger.coverage_audit(read_table(spark, data_dir, "oz_ledger"), period)
+    return oz_ledger.coverage_audit(read_table(spark, data_dir, "oz_ledger", period), period)
 
 
 def oz_stock_daily(spark: SparkSession, data_dir: str, since: date = REPORT_PERIOD.start) -> DataFrame:
@@ -310,7 +314,7 @@ def oz_stock_daily(spark: SparkSession, data_dir: str, since: date = REPORT_PERI
 
 def oz_stock_levels(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Closing and average OZ stock per article, from observed days only."""
-    return oz_stock.article_levels(read_table(spark, data_dir, "oz_stock"), period)
+    return oz_stock.article_levels(read_table(spark, data_dir, "oz_stock", period), period)
 
 
 def oz_ad_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -320,7 +324,7 @@ def oz_ad_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERI
 
 def oz_article_facts(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """OZ ledger totals, stock and advertising per size-level article and organisation."""
-    return OzTotals.of(OzSources.read(spark, data_dir), period).facts()
+    return OzTotals.of(OzSources.read(spark, data_dir, period), period).facts()
 
 
 def oz_reallocated_costs(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
@@ -336,7 +340,7 @@ def oz_allocation_shares(spark: SparkSession, data_dir: str, period: Period = RE
 
 def oz_order_value(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """The realised unit price and the value of orders per OZ article."""
-    ledger, pages = (read_table(spark, data_dir, name) for name in ("oz_ledger", "api_pages"))
+    ledger, pages = (read_table(spark, data_dir, name, period) for name in ("oz_ledger", "api_pages"))
     return oz_report.order_value(ledger, pages, period)
 
 
@@ -347,7 +351,7 @@ def oz_unit_costs(spark: SparkSession, data_dir: str, packaging: float = PACKAGI
 
 def oz_article_margin(spark: SparkSession, data_dir: str, period: Period = COMPARISON_PERIOD) -> DataFrame:
     """What each OZ article earned after fees, tax, advertising and the cost of goods."""
-    sources = OzSources.read(spark, data_dir)
+    sources = OzSources.read(spark, data_dir, period)
     totals = OzTotals.of(sources, period)
     facts = materialize(totals.facts())
     return pnl.article_margin(pnl.oz_pnl(totals.report(facts).rows), facts, sources.sheets)
@@ -377,20 +381,20 @@ def duplicate_articles(
 
 def wb_lost_spend(spark: SparkSession, data_dir: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Which hand-entered off-platform expenses reach the WB report, and why the rest do not."""
-    tables = (read_table(spark, data_dir, name) for name in ("sheet_rows", "wb_finance", "wb_stock", "wb_ad_stats"))
-    return audit.off_platform_fates(*tables, period)
+    names = "sheet_rows", "wb_finance", "wb_stock", "wb_ad_stats"
+    return audit.off_platform_fates(*(read_table(spark, data_dir, name, period) for name in names), period)
 
 
 def _wb_daily_stock(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
-    return wb_stock.daily_stock(read_table(spark, data_dir, "wb_stock"), period)
+    return wb_stock.daily_stock(read_table(spark, data_dir, "wb_stock", period), period)
 
 
 def _wb_report(spark: SparkSession, data_dir: str, period: Period, fee_period: Period) -> Report:
-    return build_wb_report(WbSources.read(spark, data_dir, fee_period), period)
+    return build_wb_report(WbSources.read(spark, data_dir, fee_period, span=period), period)
 
 
 def _oz_report(spark: SparkSession, data_dir: str, period: Period) -> Report:
-    return build_oz_report(OzSources.read(spark, data_dir), period)
+    return build_oz_report(OzSources.read(spark, data_dir, period), period)
 
 
 def _both_reports(spark: SparkSession, data_dir: str, period: Period, fee_period: Period) -> list[Report]:

@@ -29,9 +29,11 @@ class Edition:
     stamp: str
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, fee_period: Period = FEE_PERIOD) -> "Edition":
+    def read(
+        cls, spark: SparkSession, data_dir: str, fee_period: Period = FEE_PERIOD, span: Period | None = None
+    ) -> "Edition":
         stamp = input_stamp(spark, data_dir, {*WbSources.TABLES, *OzSources.TABLES})
-        return cls(WbSources.read(spark, data_dir, fee_period), OzSources.read(spark, data_dir), stamp)
+        return cls(WbSources.read(spark, data_dir, fee_period, span=span), OzSources.read(spark, data_dir, span), stamp)
 
     def has_stock_and_pages_of(self, other: "Edition") -> bool:
         return self.wb.stock is other.wb.stock and self.wb.pages is other.wb.pages and self.oz.pages is other.oz.pages
@@ -50,8 +52,8 @@ def restate_report(
 
     With ``provisional_dir``, an earlier state of the sources, that is published first and compared with.
     """
-    provisional = Edition.read(spark, provisional_dir, fee_period) if provisional_dir else None
-    final = Edition.read(spark, data_dir, fee_period)
+    provisional = Edition.read(spark, provisional_dir, fee_period, period) if provisional_dir else None
+    final = Edition.read(spark, data_dir, fee_period, period)
     return restate(provisional, final, period, output_folder(spark, output_dir), refreshed_on)
 
 

@@ -60,10 +60,16 @@ class WbSources:
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, fee_period: Period = FEE_PERIOD, with_costs: bool = False
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        fee_period: Period = FEE_PERIOD,
+        with_costs: bool = False,
+        span: Period | None = None,
     ) -> "WbSources":
+        """The sources of any report within ``span``, or of any at all."""
         costs = read_table(spark, data_dir, "wb_cost_sheet") if with_costs else None
-        return cls(*(read_table(spark, data_dir, name) for name in cls.TABLES), costs, fee_period)
+        return cls(*(read_table(spark, data_dir, name, span) for name in cls.TABLES), costs, fee_period)
 
     def groundwork(self, span: Period) -> "Groundwork":
         cards = current_cards(complete_cards(self.pages)).select([name for name in LABELS if name != "mp"])

@@ -147,3 +147,12 @@ SCHEMAS = {
         dpd_20_75=INT,
     ),
 }
+
+# The tables that gain rows every day, and the column that dates a row.
+DATED_BY = {
+    "wb_finance": "date_sales",
+    "wb_stock": "created_at",
+    "wb_ad_stats": "stat_date",
+    "oz_ledger": "accrual_date",
+    "oz_stock": "created_at",
+}

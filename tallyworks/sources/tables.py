@@ -4,29 +4,45 @@ An input is ``<data_dir>/<name>.parquet``, a file or a folder. A result is ``<ou
 nothing else in the output folder is touched. Reports that others read are published instead (see ``versions``).
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tallyworks.operators.prepare import quoted
+from tallyworks.period import Period
 from tallyworks.sources.footers import missing_columns
-from tallyworks.sources.schemas import SCHEMAS
+from tallyworks.sources.schemas import DATED_BY, SCHEMAS
 
 
 def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table. A declared column that any of its files lacks is an error, where Spark would read nulls."""
+def read_table(spark: SparkSession, data_dir: str, name: str, period: Period | None = None) -> DataFrame:
+    """An input table. A declared column that any of its files lacks is an error, where Spark would read nulls.
+
+    A table in ``DATED_BY`` is cut to the ``period``, and its partitions of other days are not even opened.
+    Any other table is read whole.
+    """
     rows = spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
-    if missing := missing_columns(spark, rows.inputFiles(), rows.columns):
+    files = rows.inputFiles()
+    if period and (dating := DATED_BY.get(name)):
+        is_day = SCHEMAS[name][dating].dataType == DateType()
+        rows = rows.where(period.has_day(dating) if is_day else period.has_moment(dating))
+        files = [file for file in files if _may_hold(file.rpartition(f"/{name}.parquet")[2], dating, period)]
+    if missing := missing_columns(spark, files, rows.columns):
         raise ValueError(f"Table {name} lacks the columns {', '.join(missing)}")
     return rows
 
 
+def _may_hold(place_in_table: str, dating: str, period: Period) -> bool:
+    day = re.search(rf"/{dating}=(\d{{4}}-\d\d-\d\d)[^/]*/", place_in_table)
+    return not day or period.start.isoformat() <= day[1] <= period.end.isoformat()
+
+
 def input_stamp(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
     """A fingerprint that changes whenever a file of these tables is added, removed or rewritten. None is opened."""
     paths = [input_path(data_dir, name) for name in names]
