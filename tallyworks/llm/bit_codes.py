@@ -22,6 +22,8 @@ QUERY_BITS = 7
 TOP_LEVEL = 2**QUERY_BITS - 1
 # Relative to the product of both lengths; far above what rounding can do, even under a square root.
 ROUNDING_SLACK = 1e-6
+# The first six levels of the Walsh-Hadamard transform, which are quicker as one product.
+HADAMARD = (-1.0) ** np.bitwise_count(np.arange(64)[:, None] & np.arange(64))
 
 
 class Codes(NamedTuple):
@@ -51,15 +53,16 @@ class Probe(NamedTuple):
 def rotate(vectors: np.ndarray) -> np.ndarray:
     """Pad rows to a power of two, then flip fixed signs and apply the Walsh-Hadamard transform, several times."""
     count, size = len(vectors), max(64, 1 << (vectors.shape[1] - 1).bit_length())
-    turned = np.zeros((size, count))
-    turned[: vectors.shape[1]] = vectors.T
+    turned = np.zeros((count, size))
+    turned[:, : vectors.shape[1]] = vectors
     flips = scramble(np.arange(1, ROTATION_STEPS * size + 1, dtype=np.uint64)) >> 63
-    for signs in (1 - 2.0 * flips).reshape(ROTATION_STEPS, size, 1):
+    for signs in (1 - 2.0 * flips).reshape(ROTATION_STEPS, size):
         turned *= signs / np.sqrt(size)
-        for level in range(size.bit_length() - 1):
-            upper, lower = turned.reshape(size >> level + 1, 2, count << level).transpose(1, 0, 2)
+        turned = (turned.reshape(-1, 64) @ HADAMARD).reshape(count, size)
+        for level in range(6, size.bit_length() - 1):
+            upper, lower = turned.reshape(-1, 2, 1 << level).transpose(1, 0, 2)
             upper[:], lower[:] = upper + lower, upper - lower
-    return np.ascontiguousarray(turned.T)
+    return turned
 
 
 def encode(vectors: np.ndarray) -> Codes:
@@ -67,8 +70,8 @@ def encode(vectors: np.ndarray) -> Codes:
     rest, bits, alignment = vectors / np.where(norm > 0, norm, 1)[:, None], [], []
     for _ in range(LAYERS):
         rest = rotate(rest)
-        code = np.where(rest > 0, 1, -1) / np.sqrt(rest.shape[1])
-        bits.append(_packed(rest > 0).T)
+        code = np.copysign(rest.shape[1] ** -0.5, rest)
+        bits.append(_packed(code > 0).T)
         alignment.append(np.einsum("nd,nd->n", rest, code))
         rest -= alignment[-1][:, None] * code
     return Codes(np.array(bits, order="C"), norm, np.array(alignment), np.linalg.norm(rest, axis=1))
