@@ -25,6 +25,11 @@ def once_per_worker(spark: SparkSession, build: Callable[..., Any], *arguments:
     return get
 
 
+def release_arrow_memory() -> None:
+    """Return what Arrow has freed. It would keep that space, which NumPy cannot use, even while a worker is idle."""
+    pa.default_memory_pool().release_unused()
+
+
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and the offsets between them. A null text is empty."""
     texts = texts.cast(pa.large_binary()).fill_null(b"")

@@ -23,12 +23,15 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyworks.llm.corpus import texts_of
-from tallyworks.llm.tasks import offsets_of, once_per_worker, ranges, slices_by_size, text_bytes
+from tallyworks.llm.tasks import offsets_of, once_per_worker, ranges, release_arrow_memory, slices_by_size, text_bytes
 
 BATCH_BYTES = 4 << 20
 # The tokenizer libraries need some hundred bytes of memory for each byte they are given.
 LIBRARY_CALL_BYTES = 64 << 10
+# Of the remembered pieces, their ids and their offsets together.
 MEMO_BYTES = 32 << 20
+# Looking up a token takes six times the memory of its id.
+LOOKUP_PIECES = 1 << 16
 LONG_PIECE_BYTES = 4 << 10
 
 # Steps that treat the text on either side of a blank alike, with or without the other side.
@@ -122,7 +125,9 @@ class Encoder:
         """The ids of all texts, end to end, and the number that each text has."""
         ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(texts), np.int64)
         for counts, starts, sizes in self._encoded_batches(texts):
-            ids.append(self.known_ids[ranges(starts, sizes)])
+            for first in range(0, len(starts), LOOKUP_PIECES):
+                part = slice(first, first + LOOKUP_PIECES)
+                ids.append(self.known_ids[ranges(starts[part], sizes[part])])
             lengths += counts
         return np.concatenate(ids), lengths
 
@@ -164,21 +169,24 @@ class Encoder:
 
     def _entries(self, pieces: pa.Array) -> np.ndarray:
         """The place of each distinct piece in the memo, after encoding those that it lacks."""
-        if self.known.nbytes > MEMO_BYTES:
+        if self.known.nbytes + self.known_ids.nbytes + self.known_offsets.nbytes > MEMO_BYTES:
             self._forget()
         found = pc.index_in(self.known, value_set=pieces).fill_null(-1).to_numpy()
+        release_arrow_memory()
         entries, present = np.full(len(pieces), -1), np.flatnonzero(found >= 0)
         entries[found[present]] = present
         new = pieces.filter(entries < 0)
         entries[entries < 0] = len(self.known) + np.arange(len(new))
 
-        ids, offsets = [self.known_ids], [self.known_offsets]
+        ids, offsets = [], [self.known_offsets[-1:].copy()]
         for part in slices_by_size(offsets_of(pc.binary_length(new).to_numpy()), LIBRARY_CALL_BYTES):
             encoded = self.encode_pieces([piece.decode(errors="replace") for piece in new[part].to_numpy(False)])
             ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
             offsets.append(offsets[-1][-1] + np.cumsum(list(map(len, encoded))))
         self.known = pa.concat_arrays([self.known, new])
-        self.known_ids, self.known_offsets = np.concatenate(ids), np.concatenate(offsets)
+        release_arrow_memory()
+        self.known_ids = np.concatenate([self.known_ids, *ids])
+        self.known_offsets = np.concatenate([self.known_offsets, *offsets[1:]])
         return entries
 
     def _forget(self) -> None:

@@ -148,3 +148,17 @@ def test_the_jobs_equal_the_library_on_the_sample(spark, sample_dir, sample_docu
     starts = accumulate(map(len, stored), initial=0)
     expected = zip(doc_ids, starts, map(len, stored), map(zlib.crc32, stored))
     assert rows_of(queries.packed_tokens(spark, sample_dir)) == list(expected)
+
+
+def test_the_limit_of_the_memo_covers_its_ids_and_offsets(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMO_BYTES", 100_000)
+    encoder = Encoder(Path(tokenizer_path(WORD_LEVEL)).read_bytes(), ".json", 1 << 16)
+    for first in range(10**9, 10**9 + 5000, 100):
+        encoder.encode(pa.array([" ".join(map(str, range(first, first + 100)))]))
+        assert encoder.known.nbytes + encoder.known_ids.nbytes + encoder.known_offsets.nbytes < 110_000
+
+
+def test_a_batch_of_very_many_pieces_keeps_its_tokens():
+    texts = [" ".join(str(number % 977) for number in range(70_000)), "and a short one"]
+    encoder = Encoder(Path(tokenizer_path(WORD_LEVEL)).read_bytes(), ".json", tokenizing.BATCH_BYTES)
+    assert encoder.encode(pa.array(texts))[0].tolist() == sum(library_ids(WORD_LEVEL, texts), [])
