@@ -16,6 +16,10 @@ from pyspark.sql.types import StructType
 
 # Series times days, padding included.
 CHUNK_CELLS = 75_000
+# Trials times days whose errors are held at once, however many series and starts are waiting.
+WORKING_CELLS = 1_500_000
+# Descents begin in groups. The errors of a lone one would be summed in another order, and so rounded differently.
+SMALLEST_INTAKE = 8
 # Far more than any sound descent takes. One that is still moving then has failed.
 MAX_ITERATIONS = 2000
 RELATIVE_TOLERANCE = 1e-6
@@ -115,6 +119,13 @@ def sum_of_squares(errors: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(squares), np.inf, squares)
 
 
+def series_groups(panel: Panel, trials: int) -> list[np.ndarray]:
+    """The panel's series in groups so small that the errors of ``trials`` for each fit into ``WORKING_CELLS``."""
+    days, count = panel.values.shape
+    per_group = max(WORKING_CELLS // (days * trials), 1)
+    return np.split(np.arange(count), range(per_group, count, per_group))
+
+
 def least_squares(
     errors_of: ErrorsOf, panel: Panel, starts: np.ndarray, bounds: np.ndarray, products_of: ProductsOf | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -122,31 +133,48 @@ def least_squares(
 
     The result is never worse than any of the starts, and it is NaN if the fit did not converge.
     """
-    reached = descend(errors_of, panel, starts, bounds, products_of)
-    return reached.best_of(np.arange(starts[0].size).reshape(starts[0].shape))
+    size, start_count, series_count = starts.shape
+    owner = np.tile(np.arange(series_count), start_count)
+    bounds = np.broadcast_to(bounds, (2, size, series_count))
+    reached = descend(errors_of, panel, starts.reshape(size, -1), owner, bounds, products_of)
+    return reached.best_of(np.arange(owner.size).reshape(start_count, series_count))
 
 
 def descend(
-    errors_of: ErrorsOf, panel: Panel, starts: np.ndarray, bounds: np.ndarray, products_of: ProductsOf | None = None
+    errors_of: ErrorsOf,
+    panel: Panel,
+    starts: np.ndarray,
+    owner: np.ndarray,
+    bounds: np.ndarray,
+    products_of: ProductsOf | None = None,
 ) -> Descents:
-    """Levenberg-Marquardt from every start of every series. Each descent stops by its own progress alone.
+    """Levenberg-Marquardt from every start, on the series that is its ``owner`` and within that series' ``bounds``.
 
+    Each descent stops by its own progress alone, and then makes room for a waiting one. So memory is bounded by
+    ``WORKING_CELLS``, and slow descents share their steps through time with new ones instead of running on alone.
     Without ``products_of``, derivatives are estimated by nudging one parameter after the other.
     """
-    size, start_count, series_count = starts.shape
-    owner = np.tile(np.arange(series_count), start_count)
-    lower, upper = np.broadcast_to(bounds, (2, size, series_count))[:, :, owner]
-    parameters = starts.reshape(size, -1).clip(lower, upper)
-    errors = errors_of(parameters[:, None], panel.take(owner))[:, 0]
-    loss = sum_of_squares(errors)
-    damping = np.full(owner.size, 0.01)
+    lower, upper = bounds[:, :, owner]
+    parameters, days = starts.clip(lower, upper), len(panel.values)
+    loss, damping = np.empty(owner.size), np.full(owner.size, 0.01)
+    iterations, converged = np.zeros(owner.size, int), np.ones(owner.size, bool)
     damping_factors, stretches = np.array(TRIALS).T[:, :, None]
 
-    moving = np.flatnonzero((loss > 0) & (loss < np.inf))
-    errors = errors.take(moving, axis=1)
-    for _ in range(MAX_ITERATIONS):
-        if not moving.size:
-            break
+    trials_each = len(TRIALS) if products_of else max(len(TRIALS), len(starts) + 1)
+    places = max(WORKING_CELLS // (days * trials_each), SMALLEST_INTAKE)
+    waiting = np.array_split(np.arange(owner.size), -(-owner.size // max(places // 4, SMALLEST_INTAKE)))
+    moving, errors = np.empty(0, int), np.empty((days, 0))
+    while waiting or moving.size:
+        if waiting and moving.size + waiting[-1].size <= places:
+            new = waiting.pop()
+            first_errors = errors_of(parameters.take(new, axis=1)[:, None], panel.take(owner[new]))[:, 0]
+            loss[new] = sum_of_squares(first_errors)
+            can_improve = (loss[new] > 0) & (loss[new] < np.inf)
+            moving = np.append(moving, new[can_improve])
+            if products_of:
+                errors = np.hstack([errors, first_errors.compress(can_improve, axis=1)])
+            continue
+
         part, here, low, high = panel.take(owner[moving]), parameters[:, moving], lower[:, moving], upper[:, moving]
         dampings = damping_factors * damping[moving]
         products = products_of(here, errors, part) if products_of else _nudged_products(errors_of, here, part)
@@ -161,13 +189,17 @@ def descend(
         parameters[:, moving] = np.where(better, trials[:, best[0], best[1]], here)
         loss[moving] = np.where(better, losses[best], loss[moving])
         damping[moving] = np.where(better, np.maximum(dampings[best], 1e-8), dampings[-1] * 100)
-        goes_on = np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)
+        converged[moving] = ~np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)
+        iterations[moving] += 1
+        goes_on = ~converged[moving] & (iterations[moving] < MAX_ITERATIONS)
         if products_of:
-            winning = tried.reshape(len(tried), -1).take(np.ravel_multi_index(best, losses.shape), axis=1)
-            errors = np.where(better, winning, errors).compress(goes_on, axis=1)
+            unmoved = errors[:, goes_on & ~better]
+            errors = tried.reshape(days, -1).take(np.ravel_multi_index(best, losses.shape)[goes_on], axis=1)
+            errors[:, ~better[goes_on]] = unmoved
         moving = moving[goes_on]
+        del tried
 
-    return Descents(parameters, loss, ~np.isin(np.arange(owner.size), moving))
+    return Descents(parameters, loss, converged)
 
 
 def cross_products(by_series: Iterable[np.ndarray], panel: Panel) -> np.ndarray:
