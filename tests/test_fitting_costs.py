@@ -31,3 +31,7 @@ def test_thousands_of_descents_run_in_bounded_memory():
     starts, bounds = np.zeros((2, 100, 100)), arima._bounds(np.zeros(100), [True])
     errors_of, products_of = partial(arima._errors, p=1), partial(arima._products, p=1)
     assert peak_megabytes(fitting.least_squares, errors_of, panel_of(100), starts, bounds, products_of) < 60
+
+
+def test_frequencies_are_scanned_in_bounded_memory():
+    assert peak_megabytes(arima._paired_starts, [np.zeros((5, 100))] * 2, panel_of(100), 2) < 30
