@@ -35,3 +35,8 @@ def test_thousands_of_descents_run_in_bounded_memory():
 
 def test_frequencies_are_scanned_in_bounded_memory():
     assert peak_megabytes(arima._paired_starts, [np.zeros((5, 100))] * 2, panel_of(100), 2) < 30
+
+
+def test_a_pass_of_the_order_search_runs_in_bounded_memory():
+    orders, smaller = np.tile([[2], [0], [2]], 80), np.zeros((4, 80, 7))
+    assert peak_megabytes(partial(arima._from_smaller, max_p=3, max_q=3), demand(80), *orders, *smaller) < 60
