@@ -40,3 +40,10 @@ def test_frequencies_are_scanned_in_bounded_memory():
 def test_a_pass_of_the_order_search_runs_in_bounded_memory():
     orders, smaller = np.tile([[2], [0], [2]], 80), np.zeros((4, 80, 7))
     assert peak_megabytes(partial(arima._from_smaller, max_p=3, max_q=3), demand(80), *orders, *smaller) < 60
+
+
+def test_waiting_for_a_place_changes_no_fit(monkeypatch):
+    panel = panel_of(6, 60)
+    together = arima._fit_order(panel, (2, 0, 2), np.inf)
+    monkeypatch.setattr(fitting, "WORKING_CELLS", 4000)
+    assert np.array_equal(arima._fit_order(panel, (2, 0, 2), np.inf), together)
