@@ -6,6 +6,7 @@ trials together. Arrays are therefore laid out as (day or parameter, trial, seri
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 CHUNK_CELLS = 75_000
 # Trials times days whose errors are held at once, however many series and starts are waiting.
 WORKING_CELLS = 1_500_000
+# Values that stay in a core's cache between the steps that use them.
+CACHE_CELLS = 32_000
 # Descents begin in groups. The errors of a lone one would be summed in another order, and so rounded differently.
 SMALLEST_INTAKE = 8
 # Far more than any sound descent takes. One that is still moving then has failed.
@@ -162,8 +165,10 @@ def descend(
 
     trials_each = len(TRIALS) if products_of else max(len(TRIALS), len(starts) + 1)
     places = max(WORKING_CELLS // (days * trials_each), SMALLEST_INTAKE)
-    waiting = np.array_split(np.arange(owner.size), -(-owner.size // max(places // 4, SMALLEST_INTAKE)))
-    moving, errors = np.empty(0, int), np.empty((days, 0))
+    by_length = panel.observed.sum(axis=0)[owner].argsort(kind="stable")
+    waiting = np.array_split(by_length, -(-owner.size // max(places // 4, SMALLEST_INTAKE)))
+    # A descent that found no better step keeps its products. These lead ``moving``, and ``errors`` are the others'.
+    moving, kept, errors = np.empty(0, int), np.empty((0, len(starts), 1 + len(starts))), np.empty((days, 0))
     while waiting or moving.size:
         if waiting and moving.size + waiting[-1].size <= places:
             new = waiting.pop()
@@ -171,13 +176,16 @@ def descend(
             loss[new] = sum_of_squares(first_errors)
             can_improve = (loss[new] > 0) & (loss[new] < np.inf)
             moving = np.append(moving, new[can_improve])
-            if products_of:
-                errors = np.hstack([errors, first_errors.compress(can_improve, axis=1)])
+            errors = np.hstack([errors, first_errors.compress(can_improve, axis=1)])
             continue
 
         part, here, low, high = panel.take(owner[moving]), parameters[:, moving], lower[:, moving], upper[:, moving]
         dampings = damping_factors * damping[moving]
-        products = products_of(here, errors, part) if products_of else _nudged_products(errors_of, here, part)
+        products = kept
+        if errors.size:
+            at, on = here[:, len(kept) :], Panel._make(side[:, len(kept) :] for side in part)
+            fresh = products_of(at, errors, on) if products_of else _nudged_products(errors_of, at, on)
+            products = np.concatenate([kept, fresh])
         steps = _damped_steps(products, (here <= low).T, (here >= high).T, dampings)
         trials = np.ascontiguousarray((here[:, None] + stretches * steps).clip(low[:, None], high[:, None]))
         tried = errors_of(trials, part)
@@ -192,31 +200,38 @@ def descend(
         converged[moving] = ~np.where(better, (gain > RELATIVE_TOLERANCE) & (gain < 1), damping[moving] < 1e4)
         iterations[moving] += 1
         goes_on = ~converged[moving] & (iterations[moving] < MAX_ITERATIONS)
-        if products_of:
-            unmoved = errors[:, goes_on & ~better]
-            errors = tried.reshape(days, -1).take(np.ravel_multi_index(best, losses.shape)[goes_on], axis=1)
-            errors[:, ~better[goes_on]] = unmoved
-        moving = moving[goes_on]
+        stayed, moved = goes_on & ~better, goes_on & better
+        errors = tried.reshape(days, -1).take(np.ravel_multi_index(best, losses.shape)[moved], axis=1)
+        moving, kept = np.append(moving[stayed], moving[moved]), products[stayed]
         del tried
 
     return Descents(parameters, loss, converged)
 
 
-def cross_products(by_series: Iterable[np.ndarray], panel: Panel) -> np.ndarray:
-    """Per series, the products of each derivative with the errors and with all derivatives, summed over days.
+def cross_products(fill: Callable[[np.ndarray, slice], None], size: int, panel: Panel) -> np.ndarray:
+    """Per series, the products of each of ``size`` derivatives with the errors and all derivatives, summed over days.
 
-    A series comes as a row of errors followed by one row per derivative. Padding is left out: it would alter
-    the rounding, and so let a fit depend on the other series.
+    ``fill`` writes the errors and then the derivatives of a few series into an array of (row, series, day). Padding
+    is left out: it would alter the rounding, and so let a fit depend on the other series.
     """
-    lengths = np.count_nonzero(panel.observed, axis=0)
-    observed = (np.ascontiguousarray(rows[:, :length]) for rows, length in zip(by_series, lengths))
-    return np.nan_to_num([rows[1:] @ rows.T for rows in observed], posinf=0, neginf=0)
+    days, count = panel.values.shape
+    lengths, at_once = panel.observed.sum(axis=0).astype(int).tolist(), max(2 * CACHE_CELLS // ((1 + size) * days), 1)
+    products, rows = np.empty((count, size, 1 + size)), np.empty((at_once, 1 + size, days))
+    for first in range(0, count, at_once):
+        series, done = slice(first, first + at_once), 0
+        fill(rows[: count - first].swapaxes(0, 1), series)
+        for length, run in groupby(lengths[series]):
+            alike = slice(done, done := done + len(list(run)))
+            np.matmul(rows[alike, 1:, :length], rows[alike, :, :length].mT, out=products[series][alike])
+    return np.nan_to_num(products, copy=False, posinf=0, neginf=0)
 
 
 def _nudged_products(errors_of: ErrorsOf, parameters: np.ndarray, panel: Panel) -> np.ndarray:
     probed = errors_of(parameters[:, None] + NUDGE * np.eye(len(parameters), len(parameters) + 1, 1)[:, :, None], panel)
     probed[:, 1:] -= probed[:, :1]
-    return cross_products(probed.T, panel) / (NUDGE * np.array([1, *[NUDGE] * len(parameters)]))
+    by_row = probed.transpose(1, 2, 0)
+    products = cross_products(lambda rows, series: np.copyto(rows, by_row[:, series]), len(parameters), panel)
+    return products / (NUDGE * np.array([1, *[NUDGE] * len(parameters)]))
 
 
 def _damped_steps(products: np.ndarray, at_lower: np.ndarray, at_upper: np.ndarray, dampings: np.ndarray) -> np.ndarray:

@@ -52,3 +52,15 @@ def test_waiting_for_a_place_changes_no_fit(monkeypatch):
 def test_smoothing_runs_in_bounded_memory():
     assert peak_megabytes(smoothing._best_shares, panel_of(600), 24) < 60
     assert peak_megabytes(smoothing._trend_smoothing, demand(30), 48) < 80
+
+
+def test_derivatives_are_taken_once_at_each_point():
+    points = []
+
+    def products_of(parameters: np.ndarray, errors: np.ndarray, panel: fitting.Panel) -> np.ndarray:
+        points.extend(parameters.T.tolist())
+        return arima._products(parameters, errors, panel, 1)
+
+    starts, no_room = np.zeros((2, 2, 1)), np.zeros((2, 2, 1))
+    fitting.least_squares(partial(arima._errors, p=1), panel_of(1), starts, no_room, products_of)
+    assert points == [[0, 0]] * 2
