@@ -64,3 +64,12 @@ def test_derivatives_are_taken_once_at_each_point():
     starts, no_room = np.zeros((2, 2, 1)), np.zeros((2, 2, 1))
     fitting.least_squares(partial(arima._errors, p=1), panel_of(1), starts, no_room, products_of)
     assert points == [[0, 0]] * 2
+
+
+def test_short_stretches_and_unused_lags_change_no_error(monkeypatch):
+    panel, _ = fitting.side_by_side(np.sin(np.arange(days)) for days in (60, 37, 2))
+    parameters = np.random.default_rng(0).uniform(-0.7, 0.7, (4, 2, 3))
+    whole = arima._errors(parameters, panel, 2)
+    for cells in 1, 42:
+        monkeypatch.setattr(arima, "CACHE_CELLS", cells)
+        assert np.array_equal(arima._errors(np.insert(parameters, [3, 4, 4], 0, axis=0), panel, 3), whole)
