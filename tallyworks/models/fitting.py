@@ -6,6 +6,8 @@ trials together. Arrays are therefore laid out as (day or parameter, trial, seri
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from typing import NamedTuple
 
@@ -33,14 +35,20 @@ TRIALS = ((0.1, 2.5), (0.1, 1), (3, 0.55), (100, 1))
 SMALLEST_VARIANCE = 1e-12
 
 
-class Panel(NamedTuple):
-    """Series side by side, padded with zeros to one length; ``observed`` is 1 on their real days."""
+@dataclass(frozen=True)
+class Panel:
+    """Series of the given ``lengths`` side by side, padded with zeros to one length."""
 
     values: np.ndarray
-    observed: np.ndarray
+    lengths: np.ndarray
+
+    @cached_property
+    def observed(self) -> np.ndarray:
+        """1 on each series' real days, and 0 on its padding."""
+        return (np.arange(len(self.values))[:, None] < self.lengths).astype(float)
 
     def take(self, series: np.ndarray) -> "Panel":
-        return self._make(np.take(part, series, axis=1) for part in self)
+        return Panel(self.values.take(series, axis=1), self.lengths[series])
 
 
 # The errors of trial parameters on a panel.
@@ -70,15 +78,20 @@ def side_by_side(series: Iterable[np.ndarray], extra_days: int = 0) -> tuple[Pan
     observed = np.arange(lengths.max() + extra_days) < lengths[:, None]
     values = np.zeros(observed.shape)
     values[observed] = np.concatenate(series)
-    return Panel(values.T.copy(), observed.T.astype(float, order="C")), lengths
+    return Panel(values.T.copy(), lengths), lengths
 
 
 def series_function(
-    kernel: Callable[..., dict | list[dict]], schema: str, cells: int = CHUNK_CELLS, **options
+    kernel: Callable[..., dict | list[dict]],
+    schema: str,
+    cells: int = CHUNK_CELLS,
+    sorted_by: int | None = None,
+    **options,
 ) -> Callable[..., Column]:
     """A column function that gives ``kernel`` a chunk of rows at a time and returns its result as a struct.
 
     A chunk whose arithmetic breaks down is tried again series by series, and one that fails alone gets nulls.
+    Rows that are equal in the argument at position ``sorted_by`` share their chunks as far as possible.
     """
     fields = StructType.fromDDL(schema).names
 
@@ -93,8 +106,10 @@ def series_function(
 
     def run(*columns: pd.Series) -> pd.DataFrame:
         arguments = [column.to_numpy() for column in columns]
+        order = np.arange(len(arguments[0])) if sorted_by is None else arguments[sorted_by].argsort(kind="stable")
+        chunks = similar_lengths(arguments[0][order], cells)
         with np.errstate(all="ignore"):
-            results = [result for rows in similar_lengths(arguments[0], cells) for result in fit(arguments, rows)]
+            results = [result for rows in chunks for result in fit(arguments, order[rows])]
         return pd.concat(results).sort_index()
 
     # Fits are repeatable; the marking only stops the optimiser from copying one into a filter.
@@ -122,11 +137,16 @@ def sum_of_squares(errors: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(squares), np.inf, squares)
 
 
+def bounded_groups(count: int, cells_each: int) -> list[np.ndarray]:
+    """The numbers below ``count`` in groups so small that ``cells_each`` for each fit into ``WORKING_CELLS``."""
+    per_group = max(WORKING_CELLS // cells_each, 1)
+    return [np.arange(first, min(first + per_group, count)) for first in range(0, count, per_group)]
+
+
 def series_groups(panel: Panel, trials: int) -> list[np.ndarray]:
     """The panel's series in groups so small that the errors of ``trials`` for each fit into ``WORKING_CELLS``."""
     days, count = panel.values.shape
-    per_group = max(WORKING_CELLS // (days * trials), 1)
-    return np.split(np.arange(count), range(per_group, count, per_group))
+    return bounded_groups(count, days * trials)
 
 
 def least_squares(
@@ -165,7 +185,7 @@ def descend(
 
     trials_each = len(TRIALS) if products_of else max(len(TRIALS), len(starts) + 1)
     places = max(WORKING_CELLS // (days * trials_each), SMALLEST_INTAKE)
-    by_length = panel.observed.sum(axis=0)[owner].argsort(kind="stable")
+    by_length = panel.lengths[owner].argsort(kind="stable")
     waiting = np.array_split(by_length, -(-owner.size // max(places // 4, SMALLEST_INTAKE)))
     # A descent that found no better step keeps its products. These lead ``moving``, and ``errors`` are the others'.
     moving, kept, errors = np.empty(0, int), np.empty((0, len(starts), 1 + len(starts))), np.empty((days, 0))
@@ -183,7 +203,7 @@ def descend(
         dampings = damping_factors * damping[moving]
         products = kept
         if errors.size:
-            at, on = here[:, len(kept) :], Panel._make(side[:, len(kept) :] for side in part)
+            at, on = here[:, len(kept) :], Panel(part.values[:, len(kept) :], part.lengths[len(kept) :])
             fresh = products_of(at, errors, on) if products_of else _nudged_products(errors_of, at, on)
             products = np.concatenate([kept, fresh])
         steps = _damped_steps(products, (here <= low).T, (here >= high).T, dampings)
@@ -215,7 +235,7 @@ def cross_products(fill: Callable[[np.ndarray, slice], None], size: int, panel:
     is left out: it would alter the rounding, and so let a fit depend on the other series.
     """
     days, count = panel.values.shape
-    lengths, at_once = panel.observed.sum(axis=0).astype(int).tolist(), max(2 * CACHE_CELLS // ((1 + size) * days), 1)
+    lengths, at_once = panel.lengths.tolist(), max(2 * CACHE_CELLS // ((1 + size) * days), 1)
     products, rows = np.empty((count, size, 1 + size)), np.empty((at_once, 1 + size, days))
     for first in range(0, count, at_once):
         series, done = slice(first, first + at_once), 0

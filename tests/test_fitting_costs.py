@@ -5,8 +5,10 @@ from collections.abc import Callable
 from functools import partial
 
 import numpy as np
+import pandas as pd
+from pytest import approx
 
-from tallyworks.models import arima, fitting, smoothing
+from tallyworks.models import arima, arima_starts, fitting, smoothing
 
 
 def demand(count: int, days: int = 350) -> np.ndarray:
@@ -73,3 +75,42 @@ def test_short_stretches_and_unused_lags_change_no_error(monkeypatch):
     for cells in 1, 42:
         monkeypatch.setattr(arima, "CACHE_CELLS", cells)
         assert np.array_equal(arima._errors(np.insert(parameters, [3, 4, 4], 0, axis=0), panel, 3), whole)
+
+
+def test_the_scan_of_frequencies_runs_through_each_series_once(monkeypatch):
+    errors_of, recursions = arima._errors, []
+
+    def counted(parameters: np.ndarray, panel: fitting.Panel, p: int) -> np.ndarray:
+        recursions.append(parameters[0].size)
+        return errors_of(parameters, panel, p)
+
+    monkeypatch.setattr(arima, "_errors", counted)
+    arima._complex_starts(np.zeros((5, 3)), panel_of(3, 60), 2)
+    assert sum(recursions) == 3
+
+
+def test_the_scan_picks_the_starts_of_a_day_by_day_scan_even_among_ties(monkeypatch):
+    spikes, wave = np.eye(50)[[0, 20, 48, 49]], np.sin(np.arange(90) * np.pi / 2)
+    panel, _ = fitting.side_by_side([*demand(3), *demand(2, 200), *spikes, wave, np.zeros(48)])
+    fit = np.zeros((7, 11))
+    fit[[0, 1, 4], :5], fit[:, 2] = np.random.default_rng(0).uniform(-0.99, 0.99, (3, 5)), np.nan
+    quick = arima._paired_losses(fit, panel, 3)
+
+    def day_by_day(trials: np.ndarray, *factors: np.ndarray) -> np.ndarray:
+        losses = fitting.sum_of_squares(arima._errors(trials, panel, 3))
+        assert quick(trials, *factors) == approx(losses, rel=fitting.RELATIVE_TOLERANCE)
+        return losses
+
+    expected = arima_starts.with_complex_pairs(fit, 3, day_by_day)
+    for cells in fitting.WORKING_CELLS, 100_000:
+        monkeypatch.setattr(fitting, "WORKING_CELLS", cells)
+        assert np.array_equal(arima._complex_starts(fit, panel, 3), expected, equal_nan=True)
+
+
+def test_rows_of_one_order_share_their_chunks_and_keep_their_places(spark):
+    def kernel(histories: np.ndarray, lags: np.ndarray) -> dict:
+        return {"first": [values[0] for values in histories], "orders": len(set(lags))}
+
+    run = fitting.series_function(kernel, "first long, orders int", cells=40, sorted_by=1).func
+    found = run(pd.Series([np.full(10, row) for row in range(12)]), pd.Series([0, 1, 2] * 4))
+    assert found.to_numpy().tolist() == [[row, 1] for row in range(12)]
